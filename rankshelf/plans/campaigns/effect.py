@@ -5,7 +5,7 @@ estimate here is the step in log position between the 24 hours on either side of
 and of its end. Other explanations are taken out as follows:
 
 - the daily rhythm cancels, since both sides span a whole day;
-- market drift is the movement of all unadvertised placements in the same run and city;
+- market drift is the movement of never advertised placements in the same run and city;
 - price changes are removed with a slope learned on days without a switch;
 - a switch that coincides with that of another campaign on the same placements is not used.
 
@@ -79,35 +79,34 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
 def _scope_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Per scope and run: log `rank` and `price` net of placement and market, and the campaigns running (`dose`)."""
-    cells = materialize(
-        sightings(positions)
-        .where("position >= 1")
-        .groupBy(*matching.CELL)
-        .agg(F.expr("ln(min(position)) as level"), F.expr("ln(min(price) filter (where price >= 1)) as price"))
-    )
-    doses = matching.over_running_campaigns(cells.select(*matching.CELL), campaigns, F.sum, F.lit(1), "dose")
+    logs = sightings(positions).where("position >= 1").selectExpr(*matching.CELL, "ln(position) as rank", "ln(price) as price")
+    cells = materialize(matching.in_scopes(logs, campaigns).groupBy("scope", *matching.CELL).agg(*_means("rank", "price")))
+    doses = matching.over_running_campaigns(cells.drop("rank", "price"), campaigns, F.sum, F.lit(1), "dose")
 
-    def against_own_norm(column: str) -> Column:
+    def net(column: str) -> Column:
         unadvertised = F.when(F.col("dose") == 0, F.col(column))
-        return F.col(column) - F.avg(unadvertised).over(Window.partitionBy(*PLACEMENT))
+        own_norm = F.avg(unadvertised).over(Window.partitionBy("scope", *PLACEMENT))
+        return F.col(column) - own_norm - F.col(f"market_{column}")
 
-    deviations = materialize(
+    return (
         cells.join(doses, list(matching.CELL), "left")
-        .fillna(0, "dose")
-        .withColumns({"rank": against_own_norm("level"), "price": against_own_norm("price")})
+        .join(_market_movement(logs, campaigns), list(LOOKUP), "left")
+        .fillna(0, ["dose", "market_rank", "market_price"])
+        .withColumns({"level": F.col("rank"), "rank": net("rank"), "price": net("price")})
         .where("rank is not null")
+        .groupBy(*matching.SCOPE_RUN)
+        .agg(*_means("rank", "price", "dose", "level"))
     )
-    market = deviations.where("dose = 0").groupBy(*LOOKUP).agg(F.avg("rank").alias("market_rank"), F.avg("price").alias("market_price"))
+
+
+def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per run and city: how far the placements that are never advertised stand from their own norms."""
+    controls = logs.join(campaigns.select("brand", "query").distinct(), ["brand", "query"], "left_anti")
+    norms = controls.groupBy(*PLACEMENT).agg(F.avg("rank").alias("usual_rank"), F.avg("price").alias("usual_price"))
     return (
-        matching.in_scopes(deviations, campaigns)
-        .join(market, list(LOOKUP), "left")
-        .groupBy(matching.SCOPE_RUN)
-        .agg(
-            F.expr("avg(rank - coalesce(market_rank, 0)) as rank"),
-            F.expr("avg(price - coalesce(market_price, 0)) as price"),
-            F.avg("dose").alias("dose"),
-            F.avg("level").alias("level"),
-        )
+        controls.join(norms, list(PLACEMENT))
+        .groupBy(*LOOKUP)
+        .agg(F.expr("avg(rank - usual_rank) as market_rank"), F.expr("avg(price - usual_price) as market_price"))
     )
 
 
@@ -123,7 +122,7 @@ def _daily_steps(series: DataFrame, campaigns: DataFrame) -> DataFrame:
         .withColumn("day", F.floor(F.when(F.col("near_end"), since_end).otherwise(since_start) / SECONDS_PER_DAY))
         .where(f"abs(day) <= {DAYS_AROUND_SWITCH} and (near_end or ends_at is null or created_at < ends_at)")
         .groupBy("campaign_id", "near_end", "day")
-        .agg(F.count("*").alias("runs"), *[F.avg(name).alias(name) for name in ("rank", "price", "dose", "level")])
+        .agg(F.count("*").alias("runs"), *_means("rank", "price", "dose", "level"))
         .where(F.col("runs") >= MIN_RUNS_PER_DAY)
     )
 
@@ -149,3 +148,7 @@ def _fit_placebos(placebos: DataFrame) -> tuple[float, float | None]:
 
 def _in_places(log_gain: Column) -> Column:
     return F.col("promoted_position") * F.expm1(log_gain)
+
+
+def _means(*columns: str) -> list[Column]:
+    return [F.avg(column).alias(column) for column in columns]

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from rankshelf.model import PLACEMENT
 
 CELL = (*PLACEMENT, "created_at")
-SCOPE_RUN = ["scope", "created_at"]
-RUNNING = "created_at >= starts_at and (ends_at is null or created_at < ends_at)"
+SCOPE_RUN = ("scope", "created_at")
 
 
 def with_scope(campaigns: DataFrame) -> DataFrame:
@@ -23,37 +22,44 @@ def with_scope(campaigns: DataFrame) -> DataFrame:
     return campaigns.withColumn("scope", F.struct(*PLACEMENT)).drop(*PLACEMENT)
 
 
-def advertised(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The rows whose brand has a campaign under their phrase, at any time."""
-    return rows.join(campaigns.select("brand", "query").distinct(), ["brand", "query"], "left_semi")
-
-
 def in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each row with its `scope`, once for each kind of targeting in use for its brand and phrase."""
-    kinds = campaigns.selectExpr("brand", "query", "name is not null as by_name", "city is not null as by_city")
-    scope = F.expr("struct(brand, if(by_name, name, null) as name, query, if(by_city, city, null) as city)")
+    """Each row once for every campaign `scope` that it lies in, whatever the time.
+
+    The scopes of a brand and phrase are summed up in a 64-bit Bloom filter per kind of targeting. That
+    drops most unadvertised rows within the join. The few that slip through get a scope that no campaign
+    has, and fall away in the next join.
+    """
+    scope_bit = F.expr("shiftleft(1L, pmod(hash(scope), 64))")
+    kinds = (
+        with_scope(campaigns)
+        .groupBy("scope.brand", "scope.query", *[F.isnull(f"scope.{part}").alias(f"any_{part}") for part in ("name", "city")])
+        .agg(F.bit_or(scope_bit).alias("scope_bits"))
+    )
     return (
-        rows.join(kinds.distinct(), ["brand", "query"])
-        .where("not (by_name and name is null or by_city and city is null)")
-        .select(*rows.columns, scope.alias("scope"))
+        rows.join(kinds, ["brand", "query"])
+        .where("(any_name or name is not null) and (any_city or city is not null)")
+        .withColumn("scope", F.expr("struct(brand, if(any_name, null, name) as name, query, if(any_city, null, city) as city)"))
+        .where(F.col("scope_bits").bitwiseAND(scope_bit) != 0)
+        .select("scope", *rows.columns)
     )
 
 
 def over_running_campaigns(
     cells: DataFrame, campaigns: DataFrame, combine: Callable[[Column], Column], value: Column, name: str
 ) -> DataFrame:
-    """The `cells` (one per placement and run) that some running campaign covers, with a new column `name`.
+    """Aggregate `value` over the campaigns that cover a placement in a run, into a column `name`.
 
-    That column is `value` aggregated over the covering campaigns. `combine` is applied within each
-    scope and then across scopes, so it must be one like `sum` or `max`.
+    `cells` has one row per scope, placement and run, and is read twice. The result has one row per
+    covered placement and run. `combine` is applied within each scope and then across scopes, so it
+    must be an aggregate like `sum` or `max`.
     """
-    scoped = in_scopes(cells, campaigns)
     per_scope = (
-        scoped.select(SCOPE_RUN)
+        cells.select(*SCOPE_RUN)
         .distinct()
         .join(with_scope(campaigns), "scope")
-        .where(RUNNING)
-        .groupBy(SCOPE_RUN)
+        .where("created_at >= starts_at and (ends_at is null or created_at < ends_at)")
+        .groupBy(*SCOPE_RUN)
         .agg(combine(value).alias(name))
     )
-    return scoped.join(per_scope, SCOPE_RUN).groupBy(cells.columns).agg(combine(F.col(name)).alias(name))
+    covered = cells.join(per_scope, list(SCOPE_RUN))
+    return covered.groupBy(cells.drop("scope").columns).agg(combine(F.col(name)).alias(name))

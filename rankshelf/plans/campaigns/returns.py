@@ -18,7 +18,7 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     periods = matching.with_scope(campaigns).withColumn("ends_at", F.coalesce("ends_at", horizon))
     runs = (
         matching.in_scopes(positions.dropna(subset=["created_at", "position"]), campaigns)
-        .groupBy(matching.SCOPE_RUN)
+        .groupBy(*matching.SCOPE_RUN)
         .agg(F.count("*").alias("n"), F.sum("position").alias("total"))
     )
 
@@ -39,8 +39,8 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 def cost_per_impression(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Each campaign's spend per impression. Of several running campaigns, the latest to start is credited."""
     cells = materialize(
-        matching.advertised(positions, campaigns)
-        .groupBy(*matching.CELL)
+        matching.in_scopes(positions, campaigns)
+        .groupBy("scope", *matching.CELL)
         .agg(F.count("*").alias("impressions"), F.count_if(F.col("position") <= TOP_TEN).alias("top_ten"))
     )
     credited = (

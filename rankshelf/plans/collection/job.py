@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.functions import urls
-from rankshelf.functions.clock import moscow_now, wall_time
-from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST, RUN
+from rankshelf.functions.clock import moscow_now
+from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST
 from rankshelf.plans.collection import landing, planning
 from rankshelf.plans.collection.watchlists import Watchlists
 from rankshelf.plans.ingest.loading import load_runs
-from rankshelf.sources.scratch import materialize
-from rankshelf.sources.table import BY_DAY, Table
+from rankshelf.sources.runs import Runs
+from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.transport import HttpTransport, ReplayTransport, Transport
 from rankshelf.sources.warehouse import Warehouse
 
@@ -44,45 +44,39 @@ def collect_run(
     warehouse: Warehouse,
     stamp: datetime | None = None,
 ) -> DataFrame:
-    """Carry out one run and return its audit record. `stamp` defaults to the current Moscow time.
+    """Carry out one run and return its audit record. `stamp` is Moscow wall time and defaults to now.
 
     Give the same stamp again to resume a run that was stopped.
     """
     spark = warehouse.spark
-    run = spark.range(1).select(wall_time(stamp or current_stamp(spark)).alias("created_at"))
-    return collect_runs(run, watchlists, gazetteer, marketplace, warehouse)
+    return collect_runs(Runs(spark, (stamp or current_stamp(spark),)), watchlists, gazetteer, marketplace, warehouse)
 
 
 def collect_runs(
-    runs: DataFrame, watchlists: Watchlists, gazetteer: DataFrame, marketplace: Marketplace, warehouse: Warehouse
+    runs: Runs, watchlists: Watchlists, gazetteer: DataFrame, marketplace: Marketplace, warehouse: Warehouse
 ) -> DataFrame:
-    """Carry out one run per distinct `created_at` of `runs`, all in one pass, and return their audit records.
+    """Carry out all `runs` in one pass, and return their audit records.
 
     Answers that have landed are not asked for again, and a run's rows replace those of an earlier
     attempt. So repeating a run, finished or not, leaves the same history.
     """
-    runs = materialize(runs.select(*RUN).distinct())
-    located = planning.locate_cities(runs, watchlists.cities, gazetteer)
-    lookups = landing.land_lookups(planning.lookup_requests(located, marketplace.geo_url), marketplace.geo, warehouse)
-    city_params = store_city_params(planning.resolve_cities(located, _rows_of(runs, lookups)), runs, warehouse)
+    located = planning.locate_cities(runs.frame(), watchlists.cities, gazetteer)
+    lookups = planning.lookup_requests(located, marketplace.geo_url)
+    geo_responses = landing.land_lookups(lookups, runs, marketplace.geo, warehouse)
+    city_params = store_city_params(planning.resolve_cities(located, geo_responses), runs, warehouse)
 
     requests = planning.search_requests(
         city_params, watchlists.queries, marketplace.search_url, marketplace.depth, marketplace.escape_phrases
     )
-    responses = _rows_of(runs, landing.land_pages(requests, marketplace.search, warehouse))
+    responses = landing.land_pages(requests, runs, marketplace.search, warehouse)
     return load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
 
 
-def store_city_params(city_params: DataFrame, runs: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_city_params(city_params: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:
     """Store how each city resolved in `runs`, and read that back for the request step."""
-    table = warehouse.table("city_params", city_params.schema, BY_DAY)
-    return table.upsert(city_params, RUN, scope=runs).join(runs, *RUN, "left_semi")
+    return runs.replace(warehouse.table("city_params", city_params.schema, BY_DAY), city_params)
 
 
 def current_stamp(spark: SparkSession) -> datetime:
     """The current Moscow wall time, by the cluster's clock and time-zone rules."""
-    return spark.range(1, numPartitions=1).select(moscow_now()).first()[0]
-
-
-def _rows_of(runs: DataFrame, table: Table) -> DataFrame:
-    return table.read_touched(runs).join(runs, *RUN, "left_semi")
+    return spark.sql("select 1").select(moscow_now()).first()[0]

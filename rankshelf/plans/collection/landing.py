@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from rankshelf.functions import payload
 from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST, SCHEMAS
 from rankshelf.plans.ingest.cards import parsed_attempts
-from rankshelf.sources.table import BY_DAY, BY_RUN, Table
+from rankshelf.sources.runs import Runs
+from rankshelf.sources.table import BY_DAY, BY_RUN
 from rankshelf.sources.transport import Transport
 from rankshelf.sources.warehouse import Warehouse
 
 
-def land_lookups(requests: DataFrame, transport: Transport, warehouse: Warehouse) -> Table:
-    """Send the city lookups that have no landed answer yet, and add the answers to `geo_responses`."""
+def land_lookups(requests: DataFrame, runs: Runs, transport: Transport, warehouse: Warehouse) -> DataFrame:
+    """Send the city lookups of `runs` that have no answer in `geo_responses` yet, and return all that has landed."""
     table = warehouse.table("geo_responses", SCHEMAS["geo_responses"], BY_DAY)
-    table.append(_fetch_missing(requests, transport, table, LOOKUP, "lookup_id"))
-    return table
+    table.append(_fetch_missing(requests, transport, runs.read(table), LOOKUP, "lookup_id"))
+    return runs.read(table)
 
 
-def land_pages(requests: DataFrame, transport: Transport, warehouse: Warehouse) -> Table:
-    """Send the page requests that have no landed answer yet, and add the answers to `search_responses`.
+def land_pages(requests: DataFrame, runs: Runs, transport: Transport, warehouse: Warehouse) -> DataFrame:
+    """Send the page requests of `runs` that have no answer in `search_responses` yet, and return all that has landed.
 
     A task that is retried asks again, but only one of its attempts is committed, so a request lands once.
     """
     table = warehouse.table("search_responses", SCHEMAS["search_responses"], BY_RUN)
-    table.append(_fetch_missing(requests, transport, table, REQUEST, "response_id"), rebalance=False)
-    return table
+    table.append(_fetch_missing(requests, transport, runs.read(table), REQUEST, "response_id"), rebalance=False)
+    return runs.read(table)
 
 
 def describe_pages(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
@@ -43,8 +44,7 @@ def describe_pages(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
 
 
 def _fetch_missing(
-    requests: DataFrame, transport: Transport, table: Table, key: Sequence[str], id_column: str
+    requests: DataFrame, transport: Transport, landed: DataFrame, key: Sequence[str], id_column: str
 ) -> DataFrame:
-    landed = table.read_touched(requests)
     answers = transport(requests.join(landed, list(key), "left_anti"))
     return answers.withColumn(id_column, F.xxhash64(*key)).select(*landed.columns)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions import payload, urls
-from rankshelf.model import HTTP_OK, LOOKUP, PAGE_DEPTH, REQUEST, RUN
+from rankshelf.model import HTTP_OK, LOOKUP, PAGE_DEPTH, REQUEST
 from rankshelf.operators.grid import sharded_grid
 from rankshelf.operators.picking import latest_per_key
 
 
 def locate_cities(runs: DataFrame, cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each watched city in each run, with its coordinates; null if the gazetteer does not know it."""
+    """Each watched city in each of the distinct `runs`, with its coordinates; null if the gazetteer does not know it."""
     located = cities.select("city").distinct().join(gazetteer, "city", "left")
-    return sharded_grid(located, runs.select(*RUN).distinct(), shard_by="city")
+    return sharded_grid(located, runs, shard_by="city")
 
 
 def lookup_requests(located: DataFrame, base_url: str = urls.GEO_URL) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.functions import urls
-from rankshelf.model import RUN
 from rankshelf.plans.collection import job, landing, planning, watchlists
 from rankshelf.plans.collection.job import Marketplace
 from rankshelf.plans.collection.watchlists import Watchlists
 from rankshelf.sources.inputs import Inputs
+from rankshelf.sources.runs import Runs
 from rankshelf.sources.warehouse import Warehouse
 
 GEO_URL_SETTING = "spark.rankshelf.geoUrl"
@@ -18,18 +18,18 @@ def load_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three watchlists without repeats, and point out entries that look like typing variants."""
     lists = Watchlists.read(Inputs(spark, data_dir))
     watchlists.store_watchlists(lists, Warehouse.temporary(spark))
-    return watchlists.review_entries(lists)
+    return watchlists.check_entries(lists)
 
 
 def phrase_url_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched phrases as the unescaped URL sends them, and their safe encoding."""
-    return watchlists.review_phrase_urls(Inputs(spark, data_dir).watch_queries)
+    return watchlists.check_phrase_urls(Inputs(spark, data_dir).watch_queries)
 
 
 def resolve_city_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every watched city in every recorded run, store the result and read it back."""
     inputs = Inputs(spark, data_dir)
-    runs = inputs.geo_responses.select(*RUN).distinct()
+    runs = Runs.found_in(inputs.geo_responses)
     return job.store_city_params(_recorded_city_params(inputs), runs, Warehouse.temporary(spark))
 
 
@@ -43,15 +43,16 @@ def fetch_and_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every planned page from the recorded traffic, land the answers and describe what landed."""
     inputs = Inputs(spark, data_dir)
     transport = Marketplace.recorded(inputs.geo_responses, inputs.search_responses).search
-    landed = landing.land_pages(search_request_grid(spark, data_dir), transport, Warehouse.temporary(spark))
-    return landing.describe_pages(landed.read())
+    requests, runs = search_request_grid(spark, data_dir), Runs.found_in(inputs.geo_responses)
+    return landing.describe_pages(landing.land_pages(requests, runs, transport, Warehouse.temporary(spark)))
 
 
 def hourly_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every recorded run from start to end, and read back the history that results."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     marketplace = Marketplace.recorded(inputs.geo_responses, inputs.search_responses)
-    job.collect_runs(inputs.geo_responses, Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
+    runs = Runs.found_in(inputs.geo_responses)
+    job.collect_runs(runs, Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
     return warehouse.history().read()
 
 
@@ -70,5 +71,6 @@ def live_marketplace_collection(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _recorded_city_params(inputs: Inputs) -> DataFrame:
-    located = planning.locate_cities(inputs.geo_responses, inputs.watch_cities, inputs.gazetteer)
+    runs = inputs.geo_responses.select("created_at").distinct()
+    located = planning.locate_cities(runs, inputs.watch_cities, inputs.gazetteer)
     return planning.resolve_cities(located, inputs.geo_responses)

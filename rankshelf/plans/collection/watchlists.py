@@ -1,14 +1,14 @@
 """The cities, phrases and brands to watch. Entries are plain text and are compared exactly."""
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankshelf.functions.text import spelling_key
 from rankshelf.functions.urls import breaks_url, percent_encode, strip_blanks
 from rankshelf.operators.groups import with_group_size
+from rankshelf.operators.stacking import stack
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.warehouse import Warehouse
 
@@ -26,6 +26,12 @@ class Watchlists:
         """The watchlists of a data folder."""
         return cls(inputs.watch_cities, inputs.watch_queries, inputs.watch_brands)
 
+    @classmethod
+    def from_text(cls, spark: SparkSession, cities: str, queries: str, brands: str) -> "Watchlists":
+        """Watchlists from three text files with one entry per line. Empty lines are skipped."""
+        files = {"city": cities, "query": queries, "brand": brands}
+        return cls(*[spark.read.text(path).where("value != ''").toDF(column) for column, path in files.items()])
+
     def by_name(self) -> dict[str, DataFrame]:
         """Each list under its name."""
         return {"cities": self.cities, "queries": self.queries, "brands": self.brands}
@@ -37,15 +43,15 @@ def store_watchlists(watchlists: Watchlists, warehouse: Warehouse) -> None:
         warehouse[f"watch_{name}"].overwrite(entries.distinct())
 
 
-def review_entries(watchlists: Watchlists) -> DataFrame:
+def check_entries(watchlists: Watchlists) -> DataFrame:
     """Each distinct entry, how often it is listed, and how many others differ only in case or spaces."""
     lists = [rows.toDF("entry").withColumn("list_name", F.lit(name)) for name, rows in watchlists.by_name().items()]
-    entries = reduce(DataFrame.union, lists).groupBy("list_name", "entry").agg(F.count("*").alias("times_listed"))
+    entries = stack(*lists).groupBy("list_name", "entry").agg(F.count("*").alias("times_listed"))
     variants = with_group_size(entries.withColumn("key", spelling_key("entry")), ["list_name", "key"], "variants")
     return variants.selectExpr("list_name", "entry", "times_listed", "variants - 1 as lookalikes")
 
 
-def review_phrase_urls(queries: DataFrame) -> DataFrame:
+def check_phrase_urls(queries: DataFrame) -> DataFrame:
     """How each phrase is really sent, whether that distorts it or merges it with others, and its safe form."""
     phrases = queries.select("query").distinct().withColumn("sent_as", strip_blanks("query"))
     return with_group_size(phrases, ["sent_as"], "sharing").select(

@@ -1,13 +1,14 @@
 """Recompute all cards and publish each as a table for a BI tool to show."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import hour_label, moscow_now
 from rankshelf.model import PRODUCT
+from rankshelf.operators.stacking import stack
 from rankshelf.plans.dashboard import cards, matrix
 from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history.totals import as_totals, roll_up
@@ -27,7 +28,7 @@ class Dashboard:
 
     def long_form(self) -> DataFrame:
         """Every published number as a row of `card`, `label`, `query`, `measure` and `value`."""
-        return reduce(DataFrame.union, [_unpivot(name, card) for name, card in self.cards.items()])
+        return stack(*[_unpivot(name, card) for name, card in self.cards.items()])
 
 
 def refresh_dashboard(positions: DataFrame, selection: Selection, brand: str, warehouse: Warehouse) -> Dashboard:

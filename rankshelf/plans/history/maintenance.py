@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.model import IMPRESSION, RUN, SLOT
+from rankshelf.operators.stacking import stack
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
@@ -18,10 +19,8 @@ def append_runs(history: Table, impressions: DataFrame, runs: DataFrame) -> Data
     """
     before = history.read()
     states = {"rows_before": before, "rows_appended": history.append(impressions), "rows_after": history.read()}
-    tagged = runs.select(*RUN, F.lit("offered").alias("state"))
-    for state, rows in states.items():
-        tagged = tagged.union(rows.select(*RUN, F.lit(state)))
-    return tagged.groupBy(*RUN).agg(*[F.count_if(F.col("state") == state).alias(state) for state in states])
+    marked = [rows.select(*RUN, F.lit(True).alias(state)) for state, rows in states.items()]
+    return stack(runs.select(*RUN), *marked).groupBy(*RUN).agg(*[F.count(state).alias(state) for state in states])
 
 
 def repair_slots(history: Table, impressions: DataFrame) -> None:
@@ -38,11 +37,11 @@ def one_row_per_slot(positions: DataFrame) -> DataFrame:
     The best row has the fewest nulls; ties go to the lowest brand, name and price, nulls last.
     """
     nulls = sum(F.isnull(column).cast("int") for column in SLOT_CONTENT)
-    preference = [part for column in SLOT_CONTENT for part in (F.isnull(column), column)]
+    order = [part for column in SLOT_CONTENT for part in (F.isnull(column), column)]
     slots = (
         positions.where(_has_slot())
         .groupBy(*SLOT)
-        .agg(F.min(F.struct(nulls, *preference)).alias("best"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(nulls, *order)).alias("best"), F.count("*").alias("copies"))
     )
     return slots.select("*", "best.*").select(*IMPRESSION, "copies")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import day_of
 from rankshelf.model import IMPRESSION, NO_PRICE, PLACEMENT, PRODUCT, RUN, SLOT, SLOTS_PER_SEARCH
+from rankshelf.operators.stacking import stack
 from rankshelf.plans.ingest.cards import mark_tracked
 
 
@@ -16,7 +17,7 @@ def history_totals(positions: DataFrame) -> DataFrame:
     """
     runs = positions.groupBy(*RUN).count()
     placements = positions.select(*PLACEMENT).distinct()
-    return runs.unionByName(placements, allowMissingColumns=True).agg(
+    return stack(runs, placements).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
         F.count("created_at").alias("n_runs"),
         F.count_distinct("city").alias("n_cities"),

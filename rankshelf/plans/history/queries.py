@@ -10,7 +10,7 @@ from rankshelf.functions.clock import wall_time
 from rankshelf.model import SLOTS_PER_SEARCH
 from rankshelf.plans.history import maintenance, profile, totals
 from rankshelf.plans.ingest.loading import accepted_impressions
-from rankshelf.sources.database import DatabaseTable, embedded_database_url
+from rankshelf.sources.database import DatabaseTable, embedded_table
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
@@ -69,8 +69,7 @@ def positions_database_load(
     """
     positions = Inputs(spark, data_dir).positions
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    # Concurrent writers only slow the embedded database down.
-    table = DatabaseTable(spark, url) if url else DatabaseTable(spark, embedded_database_url(spark), writers=1)
+    table = DatabaseTable(spark, url) if url else embedded_table(spark)
     earlier = F.coalesce(F.col("created_at") < wall_time(split_at), F.lit(False))
     for load in (positions.where(earlier), positions.where(~earlier)):
         log.info("added %d rows to %s", table.append(load), table.name)

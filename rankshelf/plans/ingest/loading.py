@@ -7,92 +7,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import seconds_between, utc_to_moscow
-from rankshelf.model import HTTP_OK, PAGE_DEPTH, RUN
+from rankshelf.functions.numbers import sum_or_zero
+from rankshelf.model import HTTP_OK, PAGE_DEPTH
+from rankshelf.operators.stacking import stack
 from rankshelf.plans.ingest import screening
+from rankshelf.sources.runs import Runs
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.warehouse import Warehouse
 
 
-def store_runs(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store each accepted run of the screened `pages` whole, and set the rejected runs aside.
+def store_runs(pages: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:
+    """Store each accepted run whole and set the rejected ones aside. `pages` are all screened pages of `runs`.
 
     Returns the impressions as read back from the files that this load added to the history.
     """
-    runs = pages.select(*RUN).distinct()
     rejections = screening.rejected_runs(pages)
-    rejected = warehouse.table("rejected_runs", rejections.schema, BY_DAY).upsert(rejections, RUN, scope=runs)
-
-    history = warehouse.history()
+    rejected = runs.replace(warehouse.table("rejected_runs", rejections.schema, BY_DAY), rejections)
     accepted = screening.impressions(pages, rejected)
-    if history.read_touched(runs).join(runs, *RUN, "left_semi").isEmpty():
-        return history.append(accepted)
-    return history.upsert(accepted, RUN, scope=runs).join(runs, *RUN, "left_semi")
+    history = warehouse.history()
+    return history.append(accepted) if runs.read(history).isEmpty() else runs.replace(history, accepted)
 
 
 def load_runs(
-    responses: DataFrame,
-    brands: DataFrame,
-    warehouse: Warehouse,
-    runs: DataFrame | None = None,
-    depth: int = PAGE_DEPTH,
+    responses: DataFrame, brands: DataFrame, warehouse: Warehouse, runs: Runs | None = None, depth: int = PAGE_DEPTH
 ) -> DataFrame:
-    """Screen and store the runs of `responses`, then record and return one audit row for each.
-
-    `runs` names further runs to account for, such as those in which no request could be made.
-    """
+    """Screen and store the `runs`, by default all in `responses`, then record and return an audit row for each."""
+    runs = runs or Runs.found_in(responses)
+    responses = responses.where(runs.contains_row())
     pages = materialize(screening.screen_pages(responses, brands, depth))
-    stored = store_runs(pages, warehouse)
-    attempts = responses.select(*RUN, "fetched_at")
-    if runs is not None:
-        attempts = attempts.unionByName(runs.select(*RUN), allowMissingColumns=True)
-
-    records = audit_records(attempts, pages, stored)
-    audited = attempts.select(*RUN).distinct()
-    written = warehouse.table("run_audit", records.schema, BY_DAY).upsert(records, RUN, scope=audited)
-    return written.join(audited, *RUN, "left_semi")
+    records = audit_records(runs.frame(), responses, pages, store_runs(pages, runs, warehouse))
+    return runs.replace(warehouse.table("run_audit", records.schema, BY_DAY), records)
 
 
-def audit_records(attempts: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
+def audit_records(runs: DataFrame, responses: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run: pages, failures, rows collected and stored, time until its last answer, and outcome."""
-    last_answers = attempts.groupBy(*RUN).agg(F.max("fetched_at").alias("last_answer"))
-    screened = pages.groupBy(*RUN).agg(
-        F.count("*").alias("pages"),
+    evidence = stack(
+        runs,
+        responses.select("created_at", "fetched_at"),
+        pages.selectExpr("created_at", "response_id", "status", "reason", "size(hits) as hits"),
+        stored.selectExpr("created_at", "true as inserted"),
+    )
+    totals = evidence.groupBy("created_at").agg(
+        F.count("response_id").alias("pages"),
         F.count_if(F.col("status") != HTTP_OK).alias("pages_failed"),
-        F.sum(F.size("hits")).alias("hits"),
-        F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("response_id"))).alias("error"),
+        sum_or_zero("hits").alias("hits"),
+        F.count("inserted").alias("rows_inserted"),
+        F.max("fetched_at").alias("last_answer"),
+        screening.earliest_fault("reason").alias("error"),
     )
-    inserted = stored.groupBy(*RUN).agg(F.count("*").alias("rows_inserted"))
-
     rejected = F.col("error").isNotNull()
-    return (
-        last_answers.join(screened, *RUN, "left")
-        .join(inserted, *RUN, "left")
-        .fillna(0)
-        .select(
-            *RUN,
-            "pages",
-            "pages_failed",
-            F.when(rejected, 0).otherwise(F.col("hits")).alias("rows_collected"),
-            "rows_inserted",
-            seconds_between("created_at", utc_to_moscow("last_answer")).alias("duration_s"),
-            F.when(rejected, "rejected").when(F.col("hits") == 0, "empty").otherwise("loaded").alias("outcome"),
-            "error",
-        )
+    return totals.select(
+        "created_at",
+        "pages",
+        "pages_failed",
+        F.when(rejected, 0).otherwise(F.col("hits")).alias("rows_collected"),
+        "rows_inserted",
+        seconds_between("created_at", utc_to_moscow("last_answer")).alias("duration_s"),
+        F.when(rejected, "rejected").when(F.col("hits") == 0, "empty").otherwise("loaded").alias("outcome"),
+        "error",
     )
 
 
 def quarantine_pages(responses: DataFrame, brands: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep every faulty page of the runs in `responses`, with reason and raw body, for inspection."""
+    """Keep every faulty page of `responses`, with its reason and raw body, and read those pages back."""
     faults = materialize(screening.page_faults(screening.screen_pages(responses, brands)))
     bodies = responses.join(faults, "response_id", "left_semi").select("response_id", "body", "error").distinct()
     evidence = faults.join(bodies, "response_id").select(*faults.columns, "body", "error")
-    quarantine = warehouse.table("quarantined_pages", evidence.schema, BY_DAY)
-    quarantine.upsert(evidence, RUN, scope=responses.select(*RUN).distinct())
-    return quarantine.read()
+    return Runs.found_in(responses).replace(warehouse.table("quarantined_pages", evidence.schema, BY_DAY), evidence)
 
 
 def accepted_impressions(responses: DataFrame, brands: DataFrame) -> DataFrame:
     """The history rows that the runs of `responses` give, without storing them anywhere."""
     pages = materialize(screening.screen_pages(responses, brands))
-    return screening.impressions(pages, screening.page_faults(pages).select(*RUN).distinct())
+    return screening.impressions(pages, Runs.found_in(screening.page_faults(pages)).frame())

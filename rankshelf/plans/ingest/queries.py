@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.plans.ingest import cards, loading, screening
 from rankshelf.sources.inputs import Inputs
+from rankshelf.sources.runs import Runs
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def ingest_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new history from all landed pages, and read it back."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     pages = materialize(screening.screen_pages(inputs.search_responses, inputs.watch_brands))
-    loading.store_runs(pages, warehouse)
+    loading.store_runs(pages, Runs.found_in(pages), warehouse)
     return warehouse.history().read()
 
 

@@ -7,7 +7,7 @@ dashboard. A status other than 200 is no fault, only a page without cards.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankshelf.functions import payload
+from rankshelf.functions import ColumnOrName, payload
 from rankshelf.functions.numbers import sum_or_zero
 from rankshelf.model import HTTP_OK, IMPRESSION, PAGE_DEPTH, REQUEST, SEARCH
 from rankshelf.operators.picking import latest_per_key
@@ -43,14 +43,17 @@ def page_faults(pages: DataFrame) -> DataFrame:
     return pages.where("reason is not null").select(*REQUEST, "response_id", "reason")
 
 
+def earliest_fault(detail: ColumnOrName) -> Column:
+    """An aggregate over screened pages: `detail` of the faulty one with the lowest `response_id`, if any."""
+    return F.min_by(detail, F.when(F.col("reason").isNotNull(), F.col("response_id")))
+
+
 def rejected_runs(pages: DataFrame) -> DataFrame:
     """Each run with a faulty page: its earliest fault, and the tracked cards lost on its sound pages."""
-    faulty = F.col("reason").isNotNull()
-    fault = F.struct("reason", "response_id", "city", "query", "page")
     runs = pages.groupBy("created_at").agg(
-        F.min_by(fault, F.when(faulty, F.col("response_id"))).alias("fault"),
+        earliest_fault(F.struct("reason", "response_id", "city", "query", "page")).alias("fault"),
         F.count("reason").alias("faulty_pages"),
-        sum_or_zero(F.when(~faulty, F.size("hits"))).alias("impressions_lost"),
+        sum_or_zero(F.when(F.col("reason").isNull(), F.size("hits"))).alias("impressions_lost"),
     )
     return runs.where("faulty_pages > 0").select("created_at", "fault.*", "faulty_pages", "impressions_lost")
 

@@ -20,9 +20,9 @@ FEATURES = (
     "days_seen",
     "days_in_top_ten",
     # How long ago it was last seen, and if it is still there, how far it has slipped to or past the edge.
-    "ln(24 - last_hour)",
-    "int(last_hour = 23)",
-    f"int(last_hour = 23) * greatest(closing_level - ln({TOP_TEN} - 2), 0)",
+    "log1p(hours_unseen)",
+    "int(hours_unseen = 0)",
+    f"int(hours_unseen = 0) * greatest(closing_level - ln({TOP_TEN} - 2), 0)",
 )
 RIDGE_PENALTY = 0.005
 RISK_DECIMALS = 4
@@ -36,18 +36,27 @@ def exit_risk(positions: DataFrame, cutoff: date) -> DataFrame:
     """
     days = materialize(placement_days(positions))
     last_day = days.agg(F.max("day")).scalar()
-    cases = (
+    # Absence is measured up to the city's last run of the day, so that a missed run alarms nobody.
+    closings = days.groupBy("city", "day").agg(F.max("last_hour").alias("closing_hour"))
+    cases = materialize(
         days.where((F.col("best_position") <= TOP_TEN) & (F.col("day") < last_day))
-        .withColumn("exited", F.expr(f"coalesce(next_best > {TOP_TEN}, true)"))
-        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURES)})")))
-    )
+        .join(closings, ["city", "day"])
+        .withColumn("hours_unseen", F.expr("closing_hour - last_hour"))
+        .selectExpr(
+            *PLACEMENT,
+            "day",
+            "best_position",
+            f"coalesce(next_best > {TOP_TEN}, true) as exited",
+            f"array({', '.join(FEATURES)}) as features",
+        )
+    ).withColumn("features", array_to_vector("features"))
 
     training = cases.where(F.date_add("day", 1) < cutoff).selectExpr("features", "double(exited) as label")
     later = cases.where(F.col("day") >= cutoff)
     if training.isEmpty():
         scored = later.withColumn("risk", F.lit(0.5))
     else:
-        model = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4).fit(training)
+        model = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=15).fit(training)
         scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])
     return scored.select(*PLACEMENT, "day", "best_position", "exited", "risk")
 

@@ -1,4 +1,4 @@
-"""The models over a data folder. They train on the days before `cutoff` and are judged on those after."""
+"""The models over a data folder. They train on the days before `cutoff` and are tested on those after."""
 
 import logging
 from collections.abc import Callable
@@ -49,7 +49,7 @@ def phrase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_phrases(levels, inputs.watch_brands)
 
 
-def _with_logged_quality(predictions: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    overall = judge(predictions).where("day is null").drop("day").first()
+def _with_logged_quality(predictions: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    overall = measure(predictions).where("day is null").drop("day").first()
     log.info("quality from the cut-off on: %s", overall.asDict() if overall else "no cases")
     return predictions

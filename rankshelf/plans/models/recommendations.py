@@ -1,9 +1,9 @@
 """Phrases worth trying for a product, learned from the products that show next to it.
 
 This is neighbourhood collaborative filtering with phrases as the items. If many of the products under
-phrase A also show under phrase B, a product seen only under A is a candidate for B, and where those
-shared products rank under B, given their rank under A, says where it would land. Only phrases that
-overlap are ever compared, never all products with all phrases.
+phrase A also show under phrase B, a product seen only under A is a candidate for B. Those shared
+products also show how much of a product's standing under A carries over to B, which says where it would
+rank. Only phrases that overlap are ever compared, never all products with all phrases.
 """
 
 from pyspark.sql import DataFrame
@@ -12,21 +12,19 @@ from pyspark.sql import functions as F
 from rankshelf.model import PRODUCT
 from rankshelf.operators.picking import top_per_group
 from rankshelf.operators.set_joins import overlapping_sets
+from rankshelf.operators.stacking import stack
 from rankshelf.plans.phrases.overlap import MIN_SHARED_PRODUCTS
 from rankshelf.sources.scratch import materialize
 
-# Both shrink what is learned from few products: the link's strength towards 0, and its slope too.
+# What is learned from few products is shrunk: a link's strength towards 0, its carry-over towards one half.
 PRIOR_PRODUCTS = 5
-SLOPE_PENALTY = 2.0
+PRIOR_CARRY_OVER = 0.5
 
 
 def shelf_levels(*sources: DataFrame) -> DataFrame:
     """Each product's `level` (mean log position) under each phrase, over impressions and ranked cards."""
-    columns = [*PRODUCT, "query", "position"]
-    rows = sources[0].select(columns)
-    for source in sources[1:]:
-        rows = rows.union(source.select(columns))
-    return rows.dropna(subset=[*PRODUCT, "query"]).groupBy(*PRODUCT, "query").agg(F.avg(F.ln("position")).alias("level"))
+    shown = stack(*sources).dropna(subset=[*PRODUCT, "query"])
+    return shown.groupBy(*PRODUCT, "query").agg(F.avg(F.ln("position")).alias("level"))
 
 
 def recommend_phrases(
@@ -39,38 +37,36 @@ def recommend_phrases(
     `because_of` is the product's own phrase that points there most strongly.
     """
     levels = materialize(levels)
+    shelves = levels.groupBy("query").agg(F.avg("level").alias("shelf_level")).dropna()
+    standings = levels.join(shelves, "query").selectExpr(*PRODUCT, "query", "coalesce(level - shelf_level, 0) as standing")
+    members = levels.select(F.col("query").alias("owner"), F.struct(*PRODUCT).alias("item"))
     votes = (
-        levels.join(brands, "brand", "left_semi")
+        standings.join(brands, "brand", "left_semi")
         .withColumnRenamed("query", "source")
-        .join(_phrase_links(levels, min_shared), "source")
+        .join(_phrase_links(overlapping_sets(members, min_shared), standings), "source")
         .join(levels, [*PRODUCT, "query"], "left_anti")
-        .withColumn("guess", F.expr("target_level + slope * coalesce(level - source_level, 0)"))
     )
     candidates = votes.groupBy(*PRODUCT, "query").agg(
         F.expr("-expm1(sum(log1p(-strength))) as affinity"),
-        F.expr("greatest(exp(sum(guess * strength) / sum(strength)), 1) as expected_position"),
+        F.expr("sum(standing * carry_over * strength) / sum(strength) as standing"),
         F.expr("min_by(source, struct(-strength, source)) as because_of"),
     )
-    scored = candidates.withColumn("score", F.expr("affinity / log2(1 + expected_position)"))
+    scored = (
+        candidates.join(shelves, "query")
+        .withColumn("expected_position", F.expr("greatest(exp(shelf_level + standing), 1)"))
+        .withColumn("score", F.expr("affinity / log2(1 + expected_position)"))
+    )
     best = top_per_group(scored, PRODUCT, [F.desc("score"), "query"], per_product)
     return best.select(*PRODUCT, "place", "query", "score", "affinity", "expected_position", "because_of")
 
 
-def _phrase_links(levels: DataFrame, min_shared: int) -> DataFrame:
-    """From `source` to `query`: the share of products that carry over, and a line from level to level."""
-    members = levels.select(F.col("query").alias("owner"), F.struct(*PRODUCT).alias("item"))
-    directed = overlapping_sets(members, min_shared).selectExpr(
-        "stack(2, owner_a, owner_b, owner_b, owner_a) as (source, query)"
-    )
+def _phrase_links(pairs: DataFrame, standings: DataFrame) -> DataFrame:
+    """From `source` to `query`: the share of products that show under both, and how their standing carries over."""
+    carry_over = f"(sum(x * y) + {PRIOR_PRODUCTS * PRIOR_CARRY_OVER}) / (sum(if(y is null, 0, x * x)) + {PRIOR_PRODUCTS})"
     return (
-        directed.join(levels.selectExpr(*PRODUCT, "query as source", "level as x"), "source")
-        .join(levels.withColumnRenamed("level", "y"), [*PRODUCT, "query"], "left")
+        pairs.selectExpr("stack(2, owner_a, owner_b, owner_b, owner_a) as (source, query)")
+        .join(standings.toDF(*PRODUCT, "source", "x"), "source")
+        .join(standings.toDF(*PRODUCT, "query", "y"), [*PRODUCT, "query"], "left")
         .groupBy("source", "query")
-        .agg(
-            F.expr(f"regr_count(y, x) / (count(*) + {PRIOR_PRODUCTS}) as strength"),
-            F.expr("regr_avgx(y, x) as source_level"),
-            F.expr("regr_avgy(y, x) as target_level"),
-            F.expr(f"greatest(regr_sxy(y, x), 0) / (regr_sxx(y, x) + {SLOPE_PENALTY}) as slope"),
-        )
-        .where("strength > 0")
+        .agg(F.expr(f"count(y) / (count(*) + {PRIOR_PRODUCTS}) as strength"), F.expr(f"{carry_over} as carry_over"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, hour_of, seconds_between, utc_to_moscow
 from rankshelf.model import HTTP_OK, LOOKUP, REQUEST
+from rankshelf.operators.stacking import stack
 
 
 def collection_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -12,7 +13,7 @@ def collection_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     planned = requests.select(*REQUEST, F.lit(True).alias("wanted"))
     landed = responses.select(*REQUEST, "response_id", "status")
     pages = (
-        planned.unionByName(landed, allowMissingColumns=True)
+        stack(planned, landed)
         .groupBy(*REQUEST)
         .agg(
             F.expr("count(wanted) > 0 as wanted"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import add_hours
 from rankshelf.model import PRODUCT
+from rankshelf.session import local_frame
 from rankshelf.sources.scratch import materialize
 
 COVER_SCHEMA = "pick int, query string, new_products bigint, covered bigint, covered_share double"
@@ -42,4 +43,4 @@ def greedy_cover(positions: DataFrame, budget: int = 10) -> DataFrame:
         chosen.append(phrase)
         covered += gain
         picks.append((len(chosen), phrase, gain, covered, covered / products))
-    return positions.sparkSession.createDataFrame(picks, COVER_SCHEMA)
+    return local_frame(positions.sparkSession, picks, COVER_SCHEMA)

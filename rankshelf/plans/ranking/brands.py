@@ -104,7 +104,7 @@ def head_to_head(positions: DataFrame) -> DataFrame:
     duels = (
         line_ups.select("*", F.posexplode("line_up").alias("index", "a"))
         .selectExpr("searches", "a", "explode(slice(line_up, index + 2, size(line_up))) as b")
-        .selectExpr("a.brand as brand_a", "b.brand as brand_b", "b.best - a.best as lead", "searches")
+        .selectExpr("a.brand as brand_a", "b.brand as brand_b", "bigint(b.best) - a.best as lead", "searches")
     )
     return duels.groupBy("brand_a", "brand_b").agg(
         F.expr("sum(searches) as meetings"),

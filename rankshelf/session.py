@@ -1,10 +1,13 @@
-"""The Spark session: the settings that the jobs are written for, and running jobs side by side."""
+"""The Spark session: the settings that the jobs are written for, and two conveniences."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DEFAULTS = {
     # JSON allows a key twice, the last one winning. Spark would otherwise call such a page invalid.
@@ -14,6 +17,13 @@ DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "20",
     # ...and from handing a file of a few megabytes to a single task.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task may hold a sketch per brand and day (16 KB at most) before it falls back to sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state never expires here, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -25,9 +35,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def get_session(app_name: str = "rankshelf") -> SparkSession:
-    """The session for a command-line job. Master, memory and parallelism come from `spark-submit`."""
-    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame. Passed as Arrow, they become part of the plan and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:

@@ -43,6 +43,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self._entry(name).toString())
 
+    def remove_if_empty(self) -> None:
+        """Take back a folder that a write of ours made but put nothing into."""
+        if not self.names():
+            self._files.delete(self._location, False)
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         child = self._entry(f"{prefix}-{uuid.uuid4().hex}")

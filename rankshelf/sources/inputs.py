@@ -29,5 +29,5 @@ class Inputs:
         """One table. If it is partitioned by day or run, partitions outside the given days are skipped."""
         table = Table(self.spark, f"{self.folder}/{name}")
         if table.exists():
-            return table.read_days(first_day, last_day)
+            return table.read(first_day, last_day)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -7,7 +7,7 @@ Parquet writer, and counts only once a small manifest names it:
     <table>/write=<id>/part=<day or run>/*.parquet
     <table>/_manifests/<version>.json
 
-Nothing is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
+No data is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
 writer at a time; of two that race, the second fails. On a cluster with a transactional table format,
 this class is the only one to replace.
 """
@@ -28,6 +28,8 @@ BY_RUN = "created_at"
 BY_DAY = "cast(created_at as date)"
 UNPARTITIONED = "'all'"
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -44,6 +46,13 @@ class _Manifest:
         text = F.translate(F.expr(self.partition_by).cast("string"), " :", "_-")
         return F.coalesce(text, F.lit("undated"))
 
+    def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[str]:
+        """The stored partitions that can hold rows of the days given, both included."""
+        if self.partition_by == UNPARTITIONED or not (first_day or last_day):
+            return list(self.writes)
+        low, high = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        return [part for part in self.writes if low <= part[: len(high)] <= high]
+
 
 class Table:
     """A partitioned Parquet table whose writes become visible whole or not at all."""
@@ -64,18 +73,10 @@ class Table:
             self._publish(_Manifest(fields.toNullable().jsonValue(), partition_by))
         return self
 
-    def read(self) -> DataFrame:
-        """All rows as of now."""
-        manifest = self._current()
-        return self._scan(manifest, manifest.writes)
-
-    def read_days(self, first: date | None, last: date | None) -> DataFrame:
-        """The partitions of the days from `first` to `last`, both included. No other file is listed."""
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows as of now. Day or run partitions outside the days given are not even listed."""
         manifest = self._current()
-        if manifest.partition_by == UNPARTITIONED or (first is None and last is None):
-            return self._scan(manifest, manifest.writes)
-        low, high = (first or date.min).isoformat(), (last or date.max).isoformat()
-        return self._scan(manifest, [part for part in manifest.writes if low <= part[: len(high)] <= high])
+        return self._scan(manifest, manifest.parts(first_day, last_day))
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The partitions into which `rows` fall, as of now."""
@@ -89,11 +90,14 @@ class Table:
         """
         return self._commit(self._current(), rows, rebalance=rebalance)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content, columns included, creating the table if need be."""
+    def overwrite(self, rows: DataFrame, first_day: date | None = None) -> DataFrame:
+        """Replace the content, or that from `first_day` on, by `rows`, and return them as stored.
+
+        The table is created if need be, and takes on the columns of `rows`.
+        """
         manifest = self.create_if_absent(rows.schema)._current()
         reshaped = replace(manifest, schema=rows.schema.toNullable().jsonValue())
-        return self._commit(reshaped, rows, replaced=manifest.writes)
+        return self._commit(reshaped, rows, replaced=manifest.parts(first_day))
 
     def rewrite(
         self, touching: DataFrame, rebuild: Callable[[DataFrame], DataFrame], load_id: str | None = None
@@ -111,14 +115,9 @@ class Table:
         touched = self._touched(manifest, touching)
         return self._commit(manifest, rebuild(self._scan(manifest, touched)), replaced=touched)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
-        """Put `rows` in place of the stored rows with their `key`, which must determine the partition.
-
-        A null key matches nothing. If `scope` is given, the stored rows with *its* keys go instead, so
-        a key can also end up without rows. Returns the new content of the partitions concerned.
-        """
-        keys = (rows if scope is None else scope).select(*key)
-        return self.rewrite(keys, lambda stored: stored.join(keys, list(key), "left_anti").unionByName(rows))
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put `rows` in place of all stored rows with the same non-null `key`, which must fix the partition."""
+        self.rewrite(rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced or never committed, for a retention policy to act on."""
@@ -128,7 +127,7 @@ class Table:
             for write in Folder(self.spark, self.path).names()
             if write.startswith("write=")
             for part in Folder(self.spark, f"{self.path}/{write}").names()
-            if part != "_SUCCESS" and write not in live.get(part.removeprefix("part="), ())
+            if write not in live.get(part.removeprefix("part="), ())
         ]
 
     def _commit(
@@ -142,10 +141,12 @@ class Table:
             # Adaptive execution splits a large partition over many tasks and joins small ones.
             labelled = labelled.hint("rebalance", *([] if manifest.partition_by == UNPARTITIONED else ["part"]))
         write = f"write={uuid.uuid4().hex}"
-        labelled.write.partitionBy("part").parquet(f"{self.path}/{write}")
+        labelled.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(f"{self.path}/{write}")
 
-        entries = Folder(self.spark, f"{self.path}/{write}").names()
-        added = {name.removeprefix("part="): [write] for name in entries if name.startswith("part=")}
+        folder = Folder(self.spark, f"{self.path}/{write}")
+        added = {name.removeprefix("part="): [write] for name in folder.names() if name.startswith("part=")}
+        if not added:
+            folder.remove_if_empty()
         if added or replaced:
             kept = {part: writes for part, writes in manifest.writes.items() if part not in replaced}
             merged = {part: kept.get(part, []) + added.get(part, []) for part in kept | added}
@@ -163,8 +164,9 @@ class Table:
     def _touched(manifest: _Manifest, rows: DataFrame) -> list[str]:
         if not manifest.writes or manifest.partition_by == UNPARTITIONED:
             return list(manifest.writes)
-        labels = rows.select(manifest.label()).distinct().collect()
-        return [part for (part,) in labels if part in manifest.writes]
+        labels = rows.select(manifest.label())
+        found = {part for (part,) in (labels if rows.isLocal() else labels.distinct()).collect()}
+        return [part for part in manifest.writes if part in found]
 
     def _current(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so a galloping search finds it without a listing."""

@@ -13,6 +13,7 @@ from rankshelf.operators.picking import latest_per_key
 from rankshelf.plans.ingest.cards import within_depth
 from rankshelf.plans.ingest.loading import store_runs
 from rankshelf.plans.ingest.screening import screen_pages
+from rankshelf.sources.runs import Runs
 from rankshelf.sources.table import BY_RUN
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import for_each_batch
@@ -32,9 +33,9 @@ def start_ingest(
     screened = warehouse.table("screened_pages", screen_pages(responses, brands).schema, BY_RUN)
 
     def update(batch: DataFrame) -> None:
-        arrived = screen_pages(batch, brands)
-        pages = screened.rewrite(batch, lambda stored: latest_per_key(stored.unionByName(arrived), REQUEST, "response_id"))
-        store_runs(pages, warehouse)
+        runs = Runs.found_in(batch)
+        attempts = runs.read(screened).unionByName(screen_pages(batch, brands))
+        store_runs(runs.replace(screened, latest_per_key(attempts, REQUEST, "response_id")), runs, warehouse)
 
     return for_each_batch(within_depth(responses), update, warehouse.checkpoint("positions"), every)
 

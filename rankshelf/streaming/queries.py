@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.sources.inputs import Inputs
-from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.warehouse import Warehouse
-from rankshelf.streaming import pages, ranks, trends
+from rankshelf.streaming import alerts, pages, ranks, trends
 from rankshelf.streaming.plumbing import replay
 
 
@@ -46,6 +45,6 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rank_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall out of the top ten."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark, BY_DAY)
-    ranks.start_rank_drop_alerts(replay(inputs, "positions"), warehouse).awaitTermination()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    alerts.start_rank_drop_alerts(replay(inputs, "positions"), warehouse).awaitTermination()
     return warehouse["rank_drop_alerts"].read()

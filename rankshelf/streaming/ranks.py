@@ -1,19 +1,14 @@
-"""Current ranks and top-ten alerts from a stream of impressions. The tables themselves are the state."""
+"""Each placement's current rank and price, from a stream of impressions. The table itself is the state."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankshelf.functions.clock import wall_time
-from rankshelf.model import PLACEMENT, RUN, TOP_TEN
-from rankshelf.operators.picking import latest_per_key
-from rankshelf.plans.ranking.placements import best_positions, sightings
-from rankshelf.sources.table import BY_DAY
+from rankshelf.model import PLACEMENT
+from rankshelf.plans.ranking.placements import sightings
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import for_each_batch
 
-SIGHTING = (*PLACEMENT, "created_at", "position")
-
 
 def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `latest_positions`: when each placement was first and last seen, and its last rank and price."""
@@ -25,38 +20,6 @@ def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: st
     return for_each_batch(positions, update, warehouse.checkpoint("latest_positions"), every)
 
 
-def start_rank_drop_alerts(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep `rank_drop_alerts`: each sighting outside the top ten whose previous one was inside.
-
-    A late row can add, change or withdraw alerts, but none before its own run. So a batch recomputes the
-    runs from its earliest one on, and reads no older history: `rank_trail` links every sighting to the
-    one before it, and `rank_trail_ends` has the last sighting of placements that have not shown since.
-    """
-    sighting = positions.select(*SIGHTING)
-    linked = _link(sighting).schema
-    trail = warehouse.table("rank_trail", linked, warehouse.grain)
-    ends = warehouse.table("rank_trail_ends", sighting.schema)
-    alerts = warehouse.table("rank_drop_alerts", linked, BY_DAY)
-
-    def update(batch: DataFrame) -> None:
-        arrived = sightings(batch).select(*SIGHTING)
-        earliest = arrived.agg(F.min("created_at")).first()[0]
-        if earliest is None:
-            return
-        affected = F.col("created_at") >= wall_time(earliest)
-        recent = trail.read_days(earliest.date(), None).where(affected)
-        lead_in = recent.select(*PLACEMENT, "previous_run", "previous_position").toDF(*SIGHTING).union(ends.read())
-        redone = recent.select(*SIGHTING).union(arrived)
-
-        relinked = _link(best_positions(redone.union(lead_in.where(~affected)))).where(affected)
-        written = trail.rewrite(redone, lambda stored: stored.where(~affected).union(relinked)).where(affected)
-        drops = written.where(f"position > {TOP_TEN} and previous_position <= {TOP_TEN}")
-        alerts.rewrite(written.select(*RUN), lambda stored: stored.where(~affected).union(drops))
-        ends.overwrite(latest_per_key(ends.read().union(written.select(*SIGHTING)), PLACEMENT, "created_at"))
-
-    return for_each_batch(positions, update, warehouse.checkpoint("rank_drop_alerts"), every)
-
-
 def _as_spans(positions: DataFrame) -> DataFrame:
     return sightings(positions).selectExpr(
         *PLACEMENT, "created_at as first_seen", "created_at as last_seen", "position", "price"
@@ -68,10 +31,3 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     merit = F.expr("struct(last_seen, -bigint(position), -bigint(price), position, price)")
     merged = spans.groupBy(*PLACEMENT).agg(F.min("first_seen").alias("first_seen"), F.max(merit).alias("best"))
     return merged.select(*PLACEMENT, "first_seen", "best.last_seen", "best.position", "best.price")
-
-
-def _link(seen: DataFrame) -> DataFrame:
-    by_run = Window.partitionBy(*PLACEMENT).orderBy("created_at")
-    return seen.withColumns(
-        {"previous_run": F.lag("created_at").over(by_run), "previous_position": F.lag("position").over(by_run)}
-    )

@@ -18,7 +18,7 @@ def start_hourly_trends(positions: DataFrame, warehouse: Warehouse, every: str |
         .groupBy(hour_of("created_at").alias("hour"))
         .agg(F.count("*").alias("impressions"), nearest_int(F.avg("price")).alias("avg_price"))
     )
-    table = warehouse.table("hourly_trends", hours.schema, partition_by="trunc(date(hour), 'month')")
+    table = warehouse.table("hourly_trends", hours.schema)
     return for_each_batch(hours, upsert_into(table, ["hour"]), warehouse.checkpoint("hourly_trends"), every)
 
 
