@@ -15,8 +15,8 @@ from rankshelf.model import NO_PRICE
 # The search service states prices in thousandths of the stored unit.
 PRICE_DIVISOR = 1000
 
-# A JSON value's type by its first character. Anything else starts a number.
-JSON_TYPES = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+# JSON's names for Spark's variant types. All the others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
 _END_MARK = "end of body"
 
@@ -70,7 +70,7 @@ def json_long(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The name of a value's JSON type."""
     types = F.create_map(*[F.lit(text) for entry in JSON_TYPES.items() for text in entry])
-    return F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+    return F.coalesce(types[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def card_price(sizes: Column) -> Column:

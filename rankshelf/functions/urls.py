@@ -23,7 +23,7 @@ FORM_TO_PERCENT_ENCODING = {"+": "%20", "*": "%2A", "%7E": "~"}
 
 def strip_blanks(text: ColumnOrName) -> Column:
     """The text without spaces and line feeds, as a search URL carries it."""
-    return F.translate(text, " \n", "")
+    return F.replace(F.replace(text, F.lit(" ")), F.lit("\n"))
 
 
 def percent_encode(text: ColumnOrName) -> Column:

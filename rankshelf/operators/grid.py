@@ -12,6 +12,7 @@ def sharded_grid(items: DataFrame, settings: DataFrame, shard_by: str) -> DataFr
     both, is produced evenly by all tasks.
     """
     shards = items.sparkSession.sparkContext.defaultParallelism
-    dealt = items.withColumn("shard", F.pmod(F.hash(shard_by), F.lit(shards))).repartitionById(shards, "shard")
+    dealt = items.withColumn("shard", F.pmod(F.hash(shard_by), F.lit(shards)))
     repeated = settings.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    dealt, repeated = (side.repartitionById(shards, "shard") for side in (dealt, repeated))
     return dealt.join(repeated, "shard").drop("shard")

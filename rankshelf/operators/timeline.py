@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import day_of
+from rankshelf.sources.scratch import materialize
 
 
 def number_moments(rows: DataFrame, column: str) -> DataFrame:
@@ -12,7 +13,7 @@ def number_moments(rows: DataFrame, column: str) -> DataFrame:
     Times are numbered within their day, in parallel. Only one count per day passes through the
     running total that links the days.
     """
-    moments = rows.select(column).dropna().distinct().withColumn("day", day_of(column))
+    moments = materialize(rows.select(column).dropna().distinct()).withColumn("day", day_of(column))
     calendar = Window.orderBy("day")
     days = (
         moments.groupBy("day")

@@ -79,8 +79,10 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
 def _scope_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Per scope and run: log `rank` and `price` net of placement and market, and the campaigns running (`dose`)."""
-    logs = sightings(positions).where("position >= 1").selectExpr(*matching.CELL, "ln(position) as rank", "ln(price) as price")
-    cells = materialize(matching.in_scopes(logs, campaigns).groupBy("scope", *matching.CELL).agg(*_means("rank", "price")))
+    ranked = sightings(positions).where("position >= 1")
+    logs = ranked.selectExpr(*matching.CELL, "ln(position) as rank", "ln(price) as price")
+    scoped = matching.in_scopes(logs, campaigns)
+    cells = materialize(scoped.groupBy("scope", *matching.CELL).agg(*_means("rank", "price")))
     doses = matching.over_running_campaigns(cells.drop("rank", "price"), campaigns, F.sum, F.lit(1), "dose")
 
     def net(column: str) -> Column:

@@ -32,13 +32,15 @@ def in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     scope_bit = F.expr("shiftleft(1L, pmod(hash(scope), 64))")
     kinds = (
         with_scope(campaigns)
-        .groupBy("scope.brand", "scope.query", *[F.isnull(f"scope.{part}").alias(f"any_{part}") for part in ("name", "city")])
+        .withColumns({"any_name": F.isnull("scope.name"), "any_city": F.isnull("scope.city")})
+        .groupBy("scope.brand", "scope.query", "any_name", "any_city")
         .agg(F.bit_or(scope_bit).alias("scope_bits"))
     )
+    scope = F.expr("struct(brand, if(any_name, null, name) as name, query, if(any_city, null, city) as city)")
     return (
         rows.join(kinds, ["brand", "query"])
         .where("(any_name or name is not null) and (any_city or city is not null)")
-        .withColumn("scope", F.expr("struct(brand, if(any_name, null, name) as name, query, if(any_city, null, city) as city)"))
+        .withColumn("scope", scope)
         .where(F.col("scope_bits").bitwiseAND(scope_bit) != 0)
         .select("scope", *rows.columns)
     )

@@ -2,7 +2,8 @@ WITH credited AS (
     SELECT campaign_id, position
     FROM (SELECT *, row_number() OVER () AS impression FROM positions) p
     JOIN ad_campaigns c
-        ON p.brand = c.brand AND p.query = c.query AND (c.name IS NULL OR p.name = c.name) AND (c.city IS NULL OR p.city = c.city)
+        ON p.brand = c.brand AND p.query = c.query AND (c.name IS NULL OR p.name = c.name)
+            AND (c.city IS NULL OR p.city = c.city)
         AND created_at >= starts_at AND (ends_at IS NULL OR created_at < ends_at)
     QUALIFY row_number() OVER (PARTITION BY impression ORDER BY starts_at DESC, campaign_id DESC) = 1
 )

@@ -72,6 +72,16 @@ def collect_runs(
     return load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
 
 
+def city_report(runs: Runs, warehouse: Warehouse) -> DataFrame:
+    """For each of the finished `runs` and each watched city: whether it resolved, and what was stored for it."""
+    cities = runs.read(warehouse["city_params"]).selectExpr(*LOOKUP, "outcome as city_outcome")
+    lookups = runs.read(warehouse["geo_responses"]).selectExpr(*LOOKUP, "error as lookup_error")
+    stored = runs.read(warehouse.history()).groupBy(*LOOKUP).count().withColumnRenamed("count", "impressions")
+    audit = runs.read(warehouse["run_audit"]).selectExpr("created_at", "outcome as run_outcome", "error as run_error")
+    detailed = cities.join(lookups, list(LOOKUP), "left").join(stored, list(LOOKUP), "left").fillna(0)
+    return detailed.join(audit, "created_at")
+
+
 def store_city_params(city_params: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:
     """Store how each city resolved in `runs`, and read that back for the request step."""
     return runs.replace(warehouse.table("city_params", city_params.schema, BY_DAY), city_params)

@@ -10,7 +10,7 @@ from rankshelf.operators.picking import latest_per_key
 
 
 def locate_cities(runs: DataFrame, cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each watched city in each of the distinct `runs`, with its coordinates; null if the gazetteer does not know it."""
+    """Each watched city in each of the distinct `runs`, with its coordinates if the gazetteer knows them."""
     located = cities.select("city").distinct().join(gazetteer, "city", "left")
     return sharded_grid(located, runs, shard_by="city")
 

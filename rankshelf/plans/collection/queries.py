@@ -1,8 +1,9 @@
 """The collection steps over a data folder. They write to a temporary warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.functions import urls
 from rankshelf.plans.collection import job, landing, planning, watchlists
 from rankshelf.plans.collection.job import Marketplace
 from rankshelf.plans.collection.watchlists import Watchlists
@@ -13,6 +14,8 @@ from rankshelf.sources.warehouse import Warehouse
 GEO_URL_SETTING = "spark.rankshelf.geoUrl"
 SEARCH_URL_SETTING = "spark.rankshelf.searchUrl"
 
+log = logging.getLogger(__name__)
+
 
 def load_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three watchlists without repeats, and point out entries that look like typing variants."""
@@ -57,17 +60,23 @@ def hourly_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_marketplace_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out one run over HTTP, stamped with the current Moscow time, and return its audit record.
+    """Carry out one run over HTTP, stamped with the current Moscow time, and report how it went in each city.
 
     The addresses come from the session settings `spark.rankshelf.geoUrl` and `spark.rankshelf.searchUrl`.
     While they are unset or out of reach, no city resolves and the run is recorded as empty.
     """
-    inputs = Inputs(spark, data_dir)
-    marketplace = Marketplace(
-        geo_url=spark.conf.get(GEO_URL_SETTING, urls.GEO_URL),
-        search_url=spark.conf.get(SEARCH_URL_SETTING, urls.SEARCH_URL),
-    )
-    return job.collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, Warehouse.temporary(spark))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    marketplace = Marketplace(_address(spark, GEO_URL_SETTING), _address(spark, SEARCH_URL_SETTING))
+    audit = job.collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
+    return job.city_report(Runs.found_in(audit), warehouse)
+
+
+def _address(spark: SparkSession, setting: str) -> str:
+    """The configured address, or else one that fails at once without touching the network."""
+    address = spark.conf.get(setting, None)
+    if not address:
+        log.warning("%s is not set, so nothing can be collected", setting)
+    return address or f"unset:{setting}"
 
 
 def _recorded_city_params(inputs: Inputs) -> DataFrame:

@@ -16,5 +16,6 @@ WITH answers AS (
         END AS outcome
     FROM wanted LEFT JOIN gazetteer USING (city) LEFT JOIN answers USING (created_at, city)
 )
-SELECT created_at, city, latitude, longitude, CASE WHEN outcome = 'resolved' THEN doc ->> '$.xinfo' END AS xinfo, outcome
+SELECT
+    created_at, city, latitude, longitude, CASE WHEN outcome = 'resolved' THEN doc ->> '$.xinfo' END AS xinfo, outcome
 FROM judged

@@ -39,7 +39,8 @@ def refresh_dashboard(positions: DataFrame, selection: Selection, brand: str, wa
     The clock is published last and thereby marks a finished refresh.
     """
     spark = warehouse.spark
-    summaries = [cards.hourly_trends(positions), roll_up(as_totals(selection.apply(positions)), "day", *PRODUCT, "query")]
+    selected = as_totals(selection.apply(positions))
+    summaries = [cards.hourly_trends(positions), roll_up(selected, "day", *PRODUCT, "query")]
     trends, totals = run_together(spark, [partial(materialize, summary) for summary in summaries])
     computed = {
         "hourly_impressions": trends.select("hour", "impressions"),

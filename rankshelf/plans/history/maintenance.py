@@ -18,7 +18,8 @@ def append_runs(history: Table, impressions: DataFrame, runs: DataFrame) -> Data
     The runs in `runs` are reported even if they have no rows at all.
     """
     before = history.read()
-    states = {"rows_before": before, "rows_appended": history.append(impressions), "rows_after": history.read()}
+    history.append(impressions)
+    states = {"rows_before": before, "rows_appended": impressions, "rows_after": history.read()}
     marked = [rows.select(*RUN, F.lit(True).alias(state)) for state, rows in states.items()]
     return stack(runs.select(*RUN), *marked).groupBy(*RUN).agg(*[F.count(state).alias(state) for state in states])
 

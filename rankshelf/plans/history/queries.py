@@ -16,6 +16,7 @@ from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
 
 JDBC_URL_SETTING = "spark.rankshelf.jdbcUrl"
+SHIFTS = {"night": (0, 7), "day": (8, 15), "evening": (16, 23)}
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +52,11 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact(Inputs(spark, data_dir).positions, Warehouse.temporary(spark))
 
 
-def incremental_daily_summary(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Build the daily summary load by load. Runs are dealt out at random, so each load revisits old days."""
+def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily summary from the night, day and evening runs in turn, so each load revisits old days."""
     positions, warehouse = Inputs(spark, data_dir).positions, Warehouse.temporary(spark)
-    load_of_run = F.pmod(F.xxhash64("created_at"), F.lit(loads))
-    for load in range(loads):
-        totals.merge_into_daily_summary(positions.where(load_of_run == load), f"load-{load}", warehouse)
+    for shift, hours in SHIFTS.items():
+        totals.merge_into_daily_summary(positions.where(F.hour("created_at").between(*hours)), shift, warehouse)
     return warehouse["daily_summary"].read()
 
 

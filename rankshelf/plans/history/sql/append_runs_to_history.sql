@@ -4,6 +4,8 @@ WITH counts AS (
     UNION ALL SELECT created_at, 0, 1 FROM ingest_landed_runs
     UNION ALL SELECT created_at, 0, 0 FROM search_responses
 )
-SELECT created_at, sum(stored)::BIGINT AS rows_before, sum(added)::BIGINT AS rows_appended, sum(stored + added)::BIGINT AS rows_after
+SELECT
+    created_at, sum(stored)::BIGINT AS rows_before, sum(added)::BIGINT AS rows_appended,
+    sum(stored + added)::BIGINT AS rows_after
 FROM counts
 GROUP BY created_at

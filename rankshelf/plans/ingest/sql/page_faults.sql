@@ -13,7 +13,8 @@ WITH defects AS (
         CASE
             WHEN status IS NULL THEN 'transport_error'
             WHEN status <> 200 THEN NULL
-            WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' OR json_type(doc, '$.products') <> 'ARRAY' THEN 'invalid_body'
+            WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' THEN 'invalid_body'
+            WHEN json_type(doc, '$.products') <> 'ARRAY' THEN 'invalid_body'
             WHEN no_brand THEN 'missing_brand'
             WHEN no_name THEN 'missing_name'
             WHEN no_price THEN 'missing_price'

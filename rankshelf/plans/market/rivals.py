@@ -30,7 +30,10 @@ def competitors_ranked_above(results: DataFrame, brands: DataFrame, per_brand: i
     # The null rival stands for the search itself.
     above = F.expr("array_append(filter(rivals, rival -> rival.order < order).brand, string(null))")
     counts = materialize(
-        searches.select("rivals", F.inline("own")).select("brand", F.explode(above).alias("rival")).groupBy("brand", "rival").count()
+        searches.select("rivals", F.inline("own"))
+        .select("brand", F.explode(above).alias("rival"))
+        .groupBy("brand", "rival")
+        .count()
     )
 
     shown = counts.where("rival is null").select("brand", F.col("count").alias("searches"))

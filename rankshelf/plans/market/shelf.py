@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from rankshelf.functions.clock import hour_of
 from rankshelf.model import LOOKUP, PLACEMENT, PRODUCT, SEARCH, SLOTS_PER_SEARCH, TOP_TEN
 from rankshelf.plans.ingest.cards import mark_tracked
+from rankshelf.sources.scratch import materialize
 
 
 def measured_presence_share(cards: DataFrame, brands: DataFrame) -> DataFrame:
     """Per hour and city: tracked cards as a share of the cards received, and of the slots assumed."""
     counts = {"searches": "position = 1", "cards": "true", "tracked_cards": "tracked"}
-    runs = mark_tracked(cards, brands).groupBy(*LOOKUP).agg(*[F.expr(f"count_if({test}) as {name}") for name, test in counts.items()])
+    counted = [F.expr(f"count_if({test}) as {name}") for name, test in counts.items()]
+    runs = mark_tracked(cards, brands).groupBy(*LOOKUP).agg(*counted)
     hours = runs.groupBy(hour_of("created_at").alias("hour"), "city").agg(*[F.sum(name).alias(name) for name in counts])
     return hours.selectExpr(
         "*",
@@ -21,15 +23,23 @@ def measured_presence_share(cards: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def share_of_shelf(cards: DataFrame, brands: DataFrame) -> DataFrame:
-    """Per phrase and brand: its cards, its share of the phrase's cards, and its place among the brands."""
-    shelves = cards.groupBy("query", "brand").agg(
-        F.count("*").alias("cards"), F.count_if(F.col("position") <= TOP_TEN).alias("top_ten")
-    )
+    """Per phrase and brand: its cards, its share of the phrase's cards, and its place among the brands.
+
+    Share and place depend only on the number of cards. They are worked out once per distinct number,
+    of which a phrase with n cards has fewer than the square root of 2n, however many brands it shows.
+    """
+    top_ten = F.count_if(F.col("position") <= TOP_TEN)
+    shelves = materialize(cards.groupBy("query", "brand").agg(F.count("*").alias("cards"), top_ten.alias("top_ten")))
     by_cards = Window.partitionBy("query").orderBy(F.desc("cards"))
-    all_cards = F.sum("cards").over(by_cards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return mark_tracked(shelves, brands).select(
-        *shelves.columns, (F.col("cards") / all_cards).alias("share"), F.rank().over(by_cards).alias("place"), "tracked"
+    whole = by_cards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tiers = (
+        shelves.groupBy("query", "cards")
+        .agg(F.count("*").alias("tied"))
+        .withColumn("share", F.col("cards") / F.sum(F.col("cards") * F.col("tied")).over(whole))
+        .withColumn("place", (F.sum("tied").over(by_cards) - F.col("tied") + 1).cast("int"))
     )
+    placed = mark_tracked(shelves.join(tiers, ["query", "cards"]), brands)
+    return placed.select(*shelves.columns, "share", "place", "tracked")
 
 
 def result_churn(results: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: ranked_cards
 WITH hours AS (
     SELECT
-        date_trunc('hour', created_at) AS hour, city, count(DISTINCT (created_at, query)) AS searches, count(*) AS cards,
+        date_trunc('hour', created_at) AS hour, city, count(DISTINCT (created_at, query)) AS searches,
+        count(*) AS cards,
         count(*) FILTER (brand IN (SELECT brand FROM watch_brands)) AS tracked_cards
     FROM ranked_cards
     GROUP BY 1, 2

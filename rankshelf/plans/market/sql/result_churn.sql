@@ -5,7 +5,9 @@ WITH products AS (
     WHERE brand IS NOT NULL AND name IS NOT NULL
     GROUP BY ALL
 ), searches AS (
-    SELECT created_at, city, query, count(*) AS size, lag(created_at) OVER runs AS previous_run, lag(count(*)) OVER runs AS previous_size
+    SELECT
+        created_at, city, query, count(*) AS size, lag(created_at) OVER runs AS previous_run,
+        lag(count(*)) OVER runs AS previous_size
     FROM products
     GROUP BY created_at, city, query
     WINDOW runs AS (PARTITION BY city, query ORDER BY created_at)

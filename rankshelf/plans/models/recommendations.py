@@ -1,12 +1,12 @@
 """Phrases worth trying for a product, learned from the products that show next to it.
 
 This is neighbourhood collaborative filtering with phrases as the items. If many of the products under
-phrase A also show under phrase B, a product seen only under A is a candidate for B. Those shared
-products also show how much of a product's standing under A carries over to B, which says where it would
-rank. Only phrases that overlap are ever compared, never all products with all phrases.
+phrase A also show under phrase B, a product seen only under A is a candidate for B. Where it would rank
+there follows from how long B's shelf is and from how the product stands on its present shelves. Only
+phrases that overlap are ever compared, never all products with all phrases.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.model import PRODUCT
@@ -16,9 +16,8 @@ from rankshelf.operators.stacking import stack
 from rankshelf.plans.phrases.overlap import MIN_SHARED_PRODUCTS
 from rankshelf.sources.scratch import materialize
 
-# What is learned from few products is shrunk: a link's strength towards 0, its carry-over towards one half.
+# Added to a phrase's number of products, so that links learned from a handful of them stay weak.
 PRIOR_PRODUCTS = 5
-PRIOR_CARRY_OVER = 0.5
 
 
 def shelf_levels(*sources: DataFrame) -> DataFrame:
@@ -37,36 +36,40 @@ def recommend_phrases(
     `because_of` is the product's own phrase that points there most strongly.
     """
     levels = materialize(levels)
-    shelves = levels.groupBy("query").agg(F.avg("level").alias("shelf_level")).dropna()
-    standings = levels.join(shelves, "query").selectExpr(*PRODUCT, "query", "coalesce(level - shelf_level, 0) as standing")
+    shelves = levels.groupBy("query").agg(F.count("*").alias("products"), F.avg("level").alias("shelf_level"))
+    standings = levels.join(shelves, "query").withColumn("standing", F.expr("coalesce(level - shelf_level, 0)"))
     members = levels.select(F.col("query").alias("owner"), F.struct(*PRODUCT).alias("item"))
-    votes = (
+    links = overlapping_sets(members, min_shared).selectExpr(
+        "stack(2, owner_a, owner_b, owner_b, owner_a) as (source, query)", "shared"
+    )
+
+    candidates = (
         standings.join(brands, "brand", "left_semi")
         .withColumnRenamed("query", "source")
-        .join(_phrase_links(overlapping_sets(members, min_shared), standings), "source")
+        .join(links, "source")
+        .withColumn("strength", F.col("shared") / (F.col("products") + PRIOR_PRODUCTS))
+        .groupBy(*PRODUCT, "query")
+        .agg(
+            F.expr("-expm1(sum(log1p(-strength))) as affinity"),
+            F.expr("sum(standing * strength) / sum(strength) as standing"),
+            F.expr("min_by(source, struct(-strength, source)) as because_of"),
+        )
         .join(levels, [*PRODUCT, "query"], "left_anti")
     )
-    candidates = votes.groupBy(*PRODUCT, "query").agg(
-        F.expr("-expm1(sum(log1p(-strength))) as affinity"),
-        F.expr("sum(standing * carry_over * strength) / sum(strength) as standing"),
-        F.expr("min_by(source, struct(-strength, source)) as because_of"),
-    )
+    expected_level = F.col("shelf_level") + F.col("standing") * _carry_over(standings)
     scored = (
-        candidates.join(shelves, "query")
-        .withColumn("expected_position", F.expr("greatest(exp(shelf_level + standing), 1)"))
+        candidates.join(shelves.dropna(), "query")
+        .withColumn("expected_position", F.greatest(F.exp(expected_level), F.lit(1)))
         .withColumn("score", F.expr("affinity / log2(1 + expected_position)"))
     )
     best = top_per_group(scored, PRODUCT, [F.desc("score"), "query"], per_product)
     return best.select(*PRODUCT, "place", "query", "score", "affinity", "expected_position", "because_of")
 
 
-def _phrase_links(pairs: DataFrame, standings: DataFrame) -> DataFrame:
-    """From `source` to `query`: the share of products that show under both, and how their standing carries over."""
-    carry_over = f"(sum(x * y) + {PRIOR_PRODUCTS * PRIOR_CARRY_OVER}) / (sum(if(y is null, 0, x * x)) + {PRIOR_PRODUCTS})"
-    return (
-        pairs.selectExpr("stack(2, owner_a, owner_b, owner_b, owner_a) as (source, query)")
-        .join(standings.toDF(*PRODUCT, "source", "x"), "source")
-        .join(standings.toDF(*PRODUCT, "query", "y"), [*PRODUCT, "query"], "left")
-        .groupBy("source", "query")
-        .agg(F.expr(f"count(y) / (count(*) + {PRIOR_PRODUCTS}) as strength"), F.expr(f"{carry_over} as carry_over"))
+def _carry_over(standings: DataFrame) -> Column:
+    """How much of a product's standing under one phrase holds under another: their intraclass correlation."""
+    products = standings.groupBy(*PRODUCT).agg(
+        F.expr("count(*) as n"), F.expr("sum(standing) as total"), F.expr("sum(standing * standing) as squares")
     )
+    correlation = "try_divide(sum((total * total - squares) / (n - 1)), sum(squares))"
+    return products.where("n > 1").agg(F.expr(f"greatest({correlation}, 0)")).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankshelf.model import PRODUCT
 from rankshelf.sources.scratch import materialize
 
-TRAITS = ("impressions", "avg_position", "avg_price")
+TRAITS = {"impressions": "count(*)", "avg_position": "avg(position)", "avg_price": "avg(price)"}
 
 
 def product_segments(positions: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -20,7 +20,7 @@ def product_segments(positions: DataFrame, segments: int = 5, seed: int = 0) ->
         positions.dropna(subset=PRODUCT)
         .where("position >= 1 and price >= 1")
         .groupBy(*PRODUCT)
-        .agg(F.count("*").alias("impressions"), F.avg("position").alias("avg_position"), F.avg("price").alias("avg_price"))
+        .agg(*[F.expr(aggregate).alias(trait) for trait, aggregate in TRAITS.items()])
     )
     scales = products.select([F.struct(F.avg(F.ln(trait)), F.stddev_pop(F.ln(trait))) for trait in TRAITS]).first()
     axes = [(F.ln(trait) - mean) / spread for trait, (mean, spread) in zip(TRAITS, scales) if spread]

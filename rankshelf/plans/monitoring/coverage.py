@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, hour_of, seconds_between, utc_to_moscow
-from rankshelf.model import HTTP_OK, LOOKUP, REQUEST
+from rankshelf.model import CARDS_PER_PAGE, HTTP_OK, LOOKUP, REQUEST, TOP_TEN
 from rankshelf.operators.stacking import stack
 
 
@@ -31,6 +31,48 @@ def collection_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return cities.withColumn("coverage", F.try_divide("ok", "planned"))
 
 
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """By the status of a request's first attempt: how often it was tried again, at what cost, and to what end.
+
+    A null status stands for a transport failure. `recovery_rate` is the part of the retried requests
+    whose last attempt got status 200, and `avg_wait_s` the mean time from their first answer to the last.
+    """
+    attempts = responses.select(*REQUEST, "response_id", "status", "fetched_at").distinct()
+    requests = attempts.groupBy(*REQUEST).agg(
+        F.min_by("status", "response_id").alias("first_status"),
+        F.max_by("status", "response_id").alias("last_status"),
+        F.expr("count(*) - 1 as retries"),
+        seconds_between(F.min("fetched_at"), F.max("fetched_at")).alias("wait_s"),
+    )
+    return requests.groupBy("first_status").agg(
+        F.expr("count(*) as requests"),
+        F.expr("count_if(retries > 0) as retried"),
+        F.expr("sum(retries) as extra_attempts"),
+        F.expr(f"avg(int(last_status <=> {HTTP_OK})) filter (where retries > 0) as recovery_rate"),
+        F.expr("avg(wait_s) filter (where retries > 0) as avg_wait_s"),
+    )
+
+
+def shifted_rank_bias(results: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per tracked brand: how much its mean position is flattered by searches that got no cards on page one.
+
+    In such a search the later cards take the first ranks. `avg_corrected_position` puts them back
+    behind the full pages that are missing. `results` has one row per search (see `search_results`).
+    """
+    cards = results.selectExpr("get(cards, 0).page - 1 as pages_lost", "posexplode(cards.brand) as (index, brand)")
+    return (
+        cards.join(brands, "brand", "left_semi")
+        .groupBy("brand")
+        .agg(
+            F.expr("count(*) as cards"),
+            F.expr("count_if(pages_lost > 0) as shifted_cards"),
+            F.expr(f"count_if(pages_lost > 0 and index < {TOP_TEN}) as false_top_ten"),
+            F.expr("avg(index + 1) as avg_position"),
+            F.expr(f"avg(index + 1 + pages_lost * {CARDS_PER_PAGE}) as avg_corrected_position"),
+        )
+    )
+
+
 def missed_hours(positions: DataFrame) -> DataFrame:
     """Per city, each stretch of hours between its first and last one in which nothing was stored for it."""
     runs = positions.select("city", "created_at").dropna().distinct().withColumn("hour", hour_of("created_at"))

@@ -74,7 +74,7 @@ def audit_log_files(run_logs: DataFrame) -> DataFrame:
             F.count_if(F.col("logged_at").isNull()).alias("other_lines"),
         )
     )
-    outcome = F.expr("case when error is not null then 'failed' when duration_s is null then 'unfinished' else 'ok' end")
+    outcome = F.when(F.isnotnull("error"), "failed").when(F.isnull("duration_s"), "unfinished").otherwise("ok")
     return files.select(*files.columns[:-1], outcome.alias("outcome"), "other_lines")
 
 
@@ -83,7 +83,11 @@ def phase_durations(run_logs: DataFrame, stall_s: float = 60) -> DataFrame:
     events = dict.fromkeys(event for ends in PHASES.values() for event in ends)
     first_times = [F.min_by("logged_at", _on(event, "line_no")).alias(event) for event in events]
     phases = [
-        F.struct(F.lit(phase).alias("phase"), F.hour(start).alias("hour_of_day"), seconds_between(start, end).alias("seconds"))
+        F.struct(
+            F.lit(phase).alias("phase"),
+            F.hour(start).alias("hour_of_day"),
+            seconds_between(start, end).alias("seconds"),
+        )
         for phase, (start, end) in PHASES.items()
     ]
     histogram = (
@@ -124,7 +128,8 @@ def reconcile_loads(log_audit: DataFrame, positions: DataFrame) -> DataFrame:
         .when(F.expr("inserted = collected"), "match")
         .otherwise("misreported")
     )
-    return logged.dropna(subset="run_minute").join(stored, "run_minute", "left").fillna(0).withColumn("verdict", verdict)
+    compared = logged.dropna(subset="run_minute").join(stored, "run_minute", "left").fillna(0)
+    return compared.withColumn("verdict", verdict)
 
 
 def _on(event: str, column: str) -> Column:

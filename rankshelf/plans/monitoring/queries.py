@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.plans.collection.queries import search_request_grid
+from rankshelf.plans.ingest.cards import search_results
 from rankshelf.plans.monitoring import coverage, drift, logs
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.warehouse import Warehouse
@@ -30,6 +31,17 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.collection_coverage(search_request_grid(spark, data_dir), Inputs(spark, data_dir).search_responses)
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which failures are worth trying again, by the status of the first attempt."""
+    return coverage.retry_outcomes(Inputs(spark, data_dir).search_responses)
+
+
+def shifted_rank_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much lost first pages flatter each tracked brand's mean position."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.shifted_rank_bias(search_results(inputs.search_responses, ["brand"]), inputs.watch_brands)
+
+
 def missed_run_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which nothing was stored for a city."""
     return coverage.missed_hours(Inputs(spark, data_dir).positions)

@@ -1,5 +1,6 @@
 WITH covered AS (
-    SELECT DISTINCT city, date_trunc('hour', created_at) AS hour FROM positions WHERE city IS NOT NULL AND created_at IS NOT NULL
+    SELECT DISTINCT city, date_trunc('hour', created_at) AS hour
+    FROM positions WHERE city IS NOT NULL AND created_at IS NOT NULL
 ), expected AS (
     SELECT city, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM covered GROUP BY city
 ), missed AS (

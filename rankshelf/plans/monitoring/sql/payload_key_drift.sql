@@ -6,8 +6,9 @@ WITH objects AS (
 )
 SELECT
     card_key,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
-        AS json_type,
+    CASE
+        WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind)
+    END AS json_type,
     count(*) AS cards, count(*) / (SELECT count(*) FROM objects) AS share,
     min(created_at) AS first_run, max(created_at) AS last_run
 FROM entries

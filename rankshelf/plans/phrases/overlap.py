@@ -21,7 +21,8 @@ def phrase_overlap(cards: DataFrame, min_shared: int = MIN_SHARED_PRODUCTS) -> D
         .toDF("query_a", "query_b", "shared")
         .join(sizes.toDF("query_a", "size_a"), "query_a", "left")
         .join(sizes.toDF("query_b", "size_b"), "query_b", "left")
-        .selectExpr("query_a", "query_b", "shared", "size_a", "size_b", "shared / (size_a + size_b - shared) as overlap")
+        .select("query_a", "query_b", "shared", "size_a", "size_b")
+        .withColumn("overlap", F.expr("shared / (size_a + size_b - shared)"))
     )
 
 

@@ -50,7 +50,8 @@ def rank_around_price_changes(positions: DataFrame, hours: int = 24) -> DataFram
     figures = []
     for side, bounds in {"before": (-span, 0), "after": (0, span)}.items():
         count = between("position_count", *bounds)
-        figures += [count.alias(f"n_{side}"), F.try_divide(between("position_sum", *bounds), count).alias(f"avg_{side}")]
+        mean = F.try_divide(between("position_sum", *bounds), count)
+        figures += [count.alias(f"n_{side}"), mean.alias(f"avg_{side}")]
 
     runs = _offer_runs(positions).withColumn("micros", epoch_micros("created_at"))
     return runs.select(

@@ -6,7 +6,9 @@ WITH runs AS (
     WHERE COLUMNS(* EXCLUDE (query, position)) IS NOT NULL AND price >= 0
     GROUP BY brand, name, city, created_at
 ), numbered AS (
-    SELECT *, sum((price IS DISTINCT FROM price_before)::INT) OVER (PARTITION BY brand, name, city ORDER BY created_at) AS period
+    SELECT
+        *, sum((price IS DISTINCT FROM price_before)::INT) OVER (PARTITION BY brand, name, city ORDER BY created_at)
+            AS period
     FROM runs
 )
 SELECT

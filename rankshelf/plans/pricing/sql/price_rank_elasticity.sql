@@ -8,6 +8,7 @@ WITH centred AS (
 )
 SELECT
     brand, count(*) AS n_rows, count(DISTINCT placement) AS placements,
-    CASE WHEN NOT bool_or(repriced) THEN NULL WHEN abs(regr_slope(y, x)) < 1e-9 THEN 0 ELSE regr_slope(y, x) END AS elasticity
+    CASE WHEN NOT bool_or(repriced) THEN NULL WHEN abs(regr_slope(y, x)) < 1e-9 THEN 0 ELSE regr_slope(y, x) END
+        AS elasticity
 FROM centred
 GROUP BY brand

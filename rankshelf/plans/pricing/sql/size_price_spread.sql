@@ -2,7 +2,8 @@
 WITH sizes AS (
     SELECT
         created_at, city, query, position, brand,
-        unnest(json_extract(card, '$.sizes[*]')) AS size, unnest(range(json_array_length(card, '$.sizes')::BIGINT)) AS idx
+        unnest(json_extract(card, '$.sizes[*]')) AS size,
+        unnest(range(json_array_length(card, '$.sizes')::BIGINT)) AS idx
     FROM page_cards
     WHERE brand IS NOT NULL
 ), prices AS (

@@ -24,7 +24,8 @@ def product_identity(cards: DataFrame) -> DataFrame:
     identified = titles.join(components, "node", "left").selectExpr(
         *PRODUCT, "coalesce(component, node) as product_id", "coalesce(component_size, 1) as n_card_ids"
     )
-    return with_group_size(identified, ["product_id"], "n_titles").select(*PRODUCT, "product_id", "n_titles", "n_card_ids")
+    counted = with_group_size(identified, ["product_id"], "n_titles")
+    return counted.select(*PRODUCT, "product_id", "n_titles", "n_card_ids")
 
 
 def similar_titles(positions: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -9,6 +9,8 @@ from rankshelf.operators.timeline import number_moments
 from rankshelf.plans.history.totals import as_totals, mean_of, roll_up
 from rankshelf.sources.scratch import materialize
 
+BRANDS_PER_BLOCK = 64
+
 
 def weekly_visibility(positions: DataFrame) -> DataFrame:
     """Per brand and week: impressions by rank band, and visibility (the sum of 1 / position) in context."""
@@ -91,19 +93,21 @@ def head_to_head(positions: DataFrame) -> DataFrame:
 
     Impressions are never paired. A search is first cut down to its line-up, one best position per brand,
     which is no longer than the brand watchlist however many rows the search holds. Equal line-ups are
-    counted together, and the duels within one are added up in the task that finds them.
+    counted together, a long one is shared out in blocks, and duels are added up in the task that finds them.
     """
-    best = positions.dropna(subset=[*SEARCH, "brand", "position"]).groupBy(*SEARCH, "brand").agg(F.min("position").alias("best"))
+    ranked = positions.dropna(subset=[*SEARCH, "brand", "position"])
+    best = ranked.groupBy(*SEARCH, "brand").agg(F.min("position").alias("best"))
     line_ups = (
         best.groupBy(*SEARCH)
         .agg(F.sort_array(F.collect_list(F.struct("brand", "best"))).alias("line_up"))
         .where("size(line_up) > 1")
-        .groupBy("line_up")
+        .withColumn("block_start", F.expr(f"explode(sequence(1, size(line_up), {BRANDS_PER_BLOCK}))"))
+        .groupBy("line_up", "block_start")
         .agg(F.count("*").alias("searches"))
     )
     duels = (
-        line_ups.select("*", F.posexplode("line_up").alias("index", "a"))
-        .selectExpr("searches", "a", "explode(slice(line_up, index + 2, size(line_up))) as b")
+        line_ups.selectExpr("*", f"posexplode(slice(line_up, block_start, {BRANDS_PER_BLOCK})) as (index, a)")
+        .selectExpr("searches", "a", "explode(slice(line_up, block_start + index + 1, size(line_up))) as b")
         .selectExpr("a.brand as brand_a", "b.brand as brand_b", "bigint(b.best) - a.best as lead", "searches")
     )
     return duels.groupBy("brand_a", "brand_b").agg(

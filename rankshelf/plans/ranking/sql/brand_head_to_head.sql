@@ -1,5 +1,6 @@
 WITH best AS (
-    SELECT created_at, city, query, brand, min(position) AS position FROM positions WHERE position IS NOT NULL GROUP BY ALL
+    SELECT created_at, city, query, brand, min(position) AS position
+    FROM positions WHERE position IS NOT NULL GROUP BY ALL
 )
 SELECT
     a.brand AS brand_a, b.brand AS brand_b, count(*) AS meetings,

@@ -7,5 +7,7 @@ WITH weeks AS (
     WHERE brand IS NOT NULL AND created_at IS NOT NULL AND position >= 1
     GROUP BY ALL
 )
-SELECT w.*, w.visibility / sum(w.visibility) OVER (PARTITION BY w.week) AS visibility_share, w.visibility / prior.visibility AS week_ratio
+SELECT
+    w.*, w.visibility / sum(w.visibility) OVER (PARTITION BY w.week) AS visibility_share,
+    w.visibility / prior.visibility AS week_ratio
 FROM weeks w LEFT JOIN weeks prior ON prior.brand = w.brand AND prior.week = w.week - 7

@@ -4,7 +4,9 @@ WITH days AS (
 )
 SELECT
     brand, today.day,
-    row_number() OVER (PARTITION BY brand, today.day ORDER BY abs(prior.best - today.best) DESC, name, query, city)::INT AS place,
+    row_number() OVER (
+        PARTITION BY brand, today.day ORDER BY abs(prior.best - today.best) DESC, name, query, city
+    )::INT AS place,
     name, query, city, prior.best AS previous_position, today.best AS best_position, prior.best - today.best AS gain
 FROM days today JOIN days prior USING (brand, name, query, city)
 WHERE prior.day = today.day - 1 AND prior.best <> today.best

@@ -6,7 +6,9 @@ WITH counts AS (
 ), calendar AS (
     SELECT brand, unnest((SELECT list(DISTINCT hour) FROM counts)) AS hour FROM (SELECT DISTINCT brand FROM counts)
 ), compared AS (
-    SELECT brand, hour, coalesce(n, 0) AS impressions, median(coalesce(n, 0)) OVER prior AS baseline, count(*) OVER prior AS known
+    SELECT
+        brand, hour, coalesce(n, 0) AS impressions, median(coalesce(n, 0)) OVER prior AS baseline,
+        count(*) OVER prior AS known
     FROM calendar LEFT JOIN counts USING (brand, hour)
     WINDOW prior AS (PARTITION BY brand ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
 )

@@ -38,7 +38,8 @@ def dominant_products(positions: DataFrame, min_share: float = 0.005, tolerance:
     longest_list = math.ceil(1 / (min_share - tolerance))
     counters = math.ceil(FREQUENT_ITEMS_ERROR / error)
     # The sketch takes one string. Putting the brand's length first lets it be split again.
-    items = positions.dropna(subset=["city", *PRODUCT]).selectExpr("city", "concat(length(brand), ' ', brand, name) as item")
+    item = "concat(length(brand), ' ', brand, name) as item"
+    items = positions.dropna(subset=["city", *PRODUCT]).selectExpr("city", item)
     cities = items.groupBy("city").agg(
         F.count("*").alias("city_impressions"), F.expr(f"approx_top_k(item, {longest_list}, {counters}) as top")
     )
@@ -47,6 +48,10 @@ def dominant_products(positions: DataFrame, min_share: float = 0.005, tolerance:
         .where(F.col("count") >= F.col("city_impressions") * (min_share - error))
         .selectExpr("*", "int(substring_index(item, ' ', 1)) as cut", "substr(item, instr(item, ' ') + 1) as text")
         .selectExpr(
-            "city", "left(text, cut) as brand", "substr(text, cut + 1) as name", "count as impressions", "city_impressions"
+            "city",
+            "left(text, cut) as brand",
+            "substr(text, cut + 1) as name",
+            "count as impressions",
+            "city_impressions",
         )
     )

@@ -45,7 +45,8 @@ def start_search_completeness(responses: DataFrame, warehouse: Warehouse, every:
 
     'ranks_shifted' marks searches that lost page one, so that the cards of page two took its ranks.
     """
-    pages = [F.expr(f"if(page = {page}, struct(response_id, status, fetched_at), null) as {name}") for page, name in PAGE_COLUMNS.items()]
+    attempt = F.struct("response_id", "status", "fetched_at")
+    pages = [F.when(F.col("page") == page, attempt).alias(name) for page, name in PAGE_COLUMNS.items()]
     attempts = within_depth(responses, len(PAGE_COLUMNS)).select(*SEARCH, *pages)
     table = warehouse.table("search_completeness", _pair_pages(attempts).schema, BY_RUN)
 

@@ -42,9 +42,8 @@ def start_failure_rates(
             F.expr(f"count_if(not status <=> {HTTP_OK}) as failed"),
             F.expr(f"count_if(status = {HTTP_THROTTLED}) as throttled"),
         )
-        .selectExpr(
-            "city", "window.start as period_start", "attempts", "failed", "throttled", "failed / attempts as failure_rate"
-        )
+        .selectExpr("city", "window.start as period_start", "attempts", "failed", "throttled")
+        .withColumn("failure_rate", F.col("failed") / F.col("attempts"))
     )
     table = warehouse.table("fetch_failure_rates", periods.schema, partition_by="date(period_start)")
     publish = upsert_into(table, ["city", "period_start"])

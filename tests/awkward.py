@@ -65,7 +65,8 @@ def _positions(rng: Random) -> list[tuple]:
         position = rng.choice([0, 1, 2, 9, 10, 11, 100, 101, 200, 201, rng.randint(1, 30)])
         price = rng.choice([-5, -1, 0, 1, 100, 100, 100, 105, 2**31 - 1])
         run = RUNS[min(rng.randrange(len(RUNS)), rng.randrange(len(RUNS) + 20))]
-        row = tuple(None if rng.random() < 0.03 else value for value in (name, brand, position, price, run, query, city))
+        values = (name, brand, position, price, run, query, city)
+        row = tuple(None if rng.random() < 0.03 else value for value in values)
         rows += [row] * rng.choice([1, 1, 1, 2])
     return rows
 
@@ -96,7 +97,8 @@ def _search_responses(rng: Random) -> list[tuple]:
             for attempt in range(attempts):
                 cards = [_card(rng, phrase) for _ in range(rng.randrange(9))]
                 text = json.dumps({"total": 9, "products": cards}, indent=rng.choice([None, 1]))
-                status, text = rng.choice([(200, text)] * 9 + [(200, " {} "), (429, "<html>"), (206, text), (500, None)])
+                harmless = [(200, " {} "), (429, "<html>"), (206, text), (500, None)]
+                status, text = rng.choice([(200, text)] * 9 + harmless)
                 superseded_or_stray = attempt < attempts - 1 or page not in (1, 2)
                 if superseded_or_stray or (number == 2 and city == CITIES[-1]):
                     status, text = rng.choice([(status, text), (None, None), (200, "<html>")])

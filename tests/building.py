@@ -34,7 +34,8 @@ def body(*cards) -> str:
 def response(response_id, text, page=1, status=200, query="hat", city="Казань", run=RUN) -> tuple:
     """A row of `search_responses` that arrived `response_id` seconds after the start of its run."""
     error = "timed out" if status is None else None
-    return response_id, run, city, query, page, status, text, error, run - MOSCOW_OFFSET + timedelta(seconds=response_id)
+    fetched_at = run - MOSCOW_OFFSET + timedelta(seconds=response_id)
+    return response_id, run, city, query, page, status, text, error, fetched_at
 
 
 def impression(position, run=RUN, price=100, name="A", brand="Ours", query="hat", city="Казань") -> tuple:

@@ -38,8 +38,9 @@ def made_up_history(rng: Random) -> list[tuple]:
 def test_a_planted_effect_is_told_from_price_cuts_and_market_drift(spark):
     period = [FIRST_RUN + timedelta(hours=hour) for hour in (START, END)]
     targets = [(kind, str(product)) for kind in ("promoted", "cheaper") for product in range(12)] + [("absent", None)]
-    campaigns = frame(spark, "ad_campaigns", [(number, *target, "hat", None, *period, 1) for number, target in enumerate(targets)])
-    effects = causal_effect(campaigns, frame(spark, "positions", made_up_history(Random(0)))).orderBy("campaign_id").collect()
+    campaigns = [(number, *target, "hat", None, *period, 1) for number, target in enumerate(targets)]
+    positions = frame(spark, "positions", made_up_history(Random(0)))
+    effects = causal_effect(frame(spark, "ad_campaigns", campaigns), positions).orderBy("campaign_id").collect()
 
     promoted, cheaper, absent = effects[:12], effects[12:24], effects[24]
     assert sum(row.log_gain for row in promoted) / 12 == pytest.approx(PLANTED_GAIN, abs=0.05)

@@ -50,7 +50,8 @@ def test_import_backfill_maintain_report_and_export(spark, warehouse, tmp_path):
 
 def test_watch_collect_and_stream(warehouse, tmp_path):
     home = warehouse.root
-    files = {"cities": "Казань\n\n", "phrases": "hat\n", "brands": "Ours\n", "gazetteer": "city,lat,lon\nКазань,55.8,49.1\n"}
+    places = "city,latitude,longitude\nКазань,55.8,49.1\n"
+    files = {"cities": "Казань\n\n", "phrases": "hat\n", "brands": "Ours\n", "gazetteer": places}
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
     run(f"watch --warehouse {home} " + " ".join(f"--{name} {tmp_path / name}" for name in files))

@@ -71,7 +71,7 @@ def test_a_live_run_is_stamped_with_moscow_time_and_skips_failing_cities(watchli
     assert (audit.pages, audit.rows_inserted, audit.outcome) == (4, 4, "loaded")
     assert_same_rows(
         warehouse.history().read().select("name", "position", "price", "query"),
-        [(f"{phrase.replace(' ', '')} 55.79", page, page, phrase) for phrase in ("hat", "red dress") for page in (1, 2)],
+        [(f"{text.replace(' ', '')} 55.79", page, page, text) for text in ("hat", "red dress") for page in (1, 2)],
     )
     assert_same_rows(
         warehouse["city_params"].read().select("city", "outcome"),

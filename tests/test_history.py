@@ -28,7 +28,7 @@ def test_a_stopped_repair_loses_nothing_and_is_completed_by_running_again(spark,
 
 
 def test_compacting_keeps_the_fullest_row_and_sets_rows_without_a_slot_aside(spark, warehouse):
-    rows = [impression(1, brand="A", price=None), impression(1, brand="C"), *[impression(1, brand="B")] * 2, impression(None)]
+    rows = [impression(1, brand="A", price=None), *[impression(1, brand=brand) for brand in "CBB"], impression(None)]
     compacted = maintenance.compact(frame(spark, "positions", rows), warehouse)
     assert rows_of(compacted) == [(*impression(1, brand="B"), 4)]
     assert rows_of(warehouse["quarantined_positions"].read()) == [impression(None)]

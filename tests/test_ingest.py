@@ -8,9 +8,11 @@ from tests.building import NEXT_RUN, RUN, body, card, frame, response
 from tests.comparing import assert_same_rows, rows_of
 
 BRANDS = ["Ours", "ALSO OURS", "Ours"]
+FIRST_PAGE = body(card("X", "Other", 900000), card("A", "Ours", 100500, 999000), card("Y", None, 1000))
+SECOND_PAGE = body(card("B", "ALSO OURS"), card("C", "ours", 50000), card("A", "Ours", 101499))
 PAGES = [
-    response(1, body(card("X", "Other", 900000), card("A", "Ours", 100500, 999000), card("Y", None, 1000)), query="red dress"),
-    response(2, body(card("B", "ALSO OURS"), card("C", "ours", 50000), card("A", "Ours", 101499)), 2, query="red dress"),
+    response(1, FIRST_PAGE, query="red dress"),
+    response(2, SECOND_PAGE, page=2, query="red dress"),
     response(3, None, status=500),
     response(4, body(card(None, "Ours", 200000)), page=2),
     response(5, "{}", city="Омск"),
@@ -35,7 +37,8 @@ def test_cards_are_ranked_across_pages_before_the_brand_filter(spark, brands):
 
 def test_a_shorter_brand_list_moves_no_position(spark):
     responses = frame(spark, "search_responses", PAGES)
-    assert_same_rows(loading.accepted_impressions(responses, frame(spark, "watch_brands", ["ALSO OURS"])), IMPRESSIONS[1:2])
+    one_brand = frame(spark, "watch_brands", ["ALSO OURS"])
+    assert_same_rows(loading.accepted_impressions(responses, one_brand), IMPRESSIONS[1:2])
     assert loading.accepted_impressions(responses, frame(spark, "watch_brands", [])).isEmpty()
 
 
@@ -69,7 +72,8 @@ def test_prices_go_half_away_from_zero_and_must_fit_32_bits(spark):
 
 
 def test_the_depth_decides_which_pages_count(spark):
-    pages = frame(spark, "search_responses", [response(page, body(card(str(page), "Ours")), page) for page in (3, 1, 2)])
+    rows = [response(page, body(card(str(page), "Ours")), page) for page in (3, 1, 2)]
+    pages = frame(spark, "search_responses", rows)
     assert_same_rows(ranked_cards(pages, ["name"], depth=3).select("position", "name"), [(1, "1"), (2, "2"), (3, "3")])
     assert ranked_cards(pages, ["name"], depth=1).count() == 1
 
@@ -78,7 +82,8 @@ def test_one_faulty_page_discards_its_run_until_a_retry_supersedes_it(spark, bra
     other_run = response(9, body(card("A", "Ours", 1000)), run=NEXT_RUN)
     spoiled = [*PAGES, response(7, None, status=None, query="cap"), other_run]
     audit = loading.load_runs(frame(spark, "search_responses", spoiled), brands, warehouse)
-    assert_same_rows(audit, [(RUN, 7, 1, 0, 0, 7.0, "rejected", "transport_error"), (NEXT_RUN, 1, 0, 1, 1, 9.0, "loaded", None)])
+    records = [(RUN, 7, 1, 0, 0, 7.0, "rejected", "transport_error"), (NEXT_RUN, 1, 0, 1, 1, 9.0, "loaded", None)]
+    assert_same_rows(audit, records)
     assert rows_of(warehouse["rejected_runs"].read()) == [(RUN, "transport_error", 7, "Казань", "cap", 1, 1, 4)]
 
     retried = [*spoiled, response(8, "{}", query="cap")]

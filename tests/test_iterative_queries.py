@@ -27,7 +27,8 @@ def test_dominance_scores(spark, data_dir):
     for (_, chosen), count in votes.items():
         received[chosen] += count
     scores = brute_force.pagerank(brands, votes, 20)
-    assert_same_rows(brand_dominance_scores(spark, data_dir), [(brand, received[brand], scores[brand]) for brand in brands])
+    expected = [(brand, received[brand], scores[brand]) for brand in brands]
+    assert_same_rows(brand_dominance_scores(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("budget", [2, 10])

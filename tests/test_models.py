@@ -26,7 +26,8 @@ DAYS = """
             avg(position) FILTER (position >= 1) AS mean
         FROM positions WHERE COLUMNS(* EXCLUDE (price)) IS NOT NULL GROUP BY ALL
     ), pairs AS (
-        FROM days LEFT JOIN (SELECT brand, name, query, city, day - 1 AS day, best AS next_best, mean AS next_mean FROM days)
+        FROM days
+        LEFT JOIN (SELECT brand, name, query, city, day - 1 AS day, best AS next_best, mean AS next_mean FROM days)
         USING (brand, name, query, city, day)
     )
 """
@@ -38,7 +39,8 @@ def data_dir(request):
 
 
 def scrambled_from(positions, day: str):
-    return positions.withColumn("position", F.expr(f"if(date(created_at) >= date'{day}', position * 37 % 199, position)"))
+    scrambled = f"if(date(created_at) >= date'{day}', position * 37 % 199, position)"
+    return positions.withColumn("position", F.expr(scrambled))
 
 
 def test_forecasts_cover_exactly_the_days_that_follow_a_sighting(spark, data_dir):

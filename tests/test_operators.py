@@ -43,14 +43,16 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_pagerank_with_dangling_and_isolated_nodes(spark, iterations):
     votes = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("d", "c"): 2, ("e", "e"): 0}
-    edges = local_frame(spark, [(*pair, weight) for pair, weight in votes.items()], "source string, target string, weight long")
+    rows = [(*pair, weight) for pair, weight in votes.items()]
+    edges = local_frame(spark, rows, "source string, target string, weight long")
     assert_same_rows(pagerank(edges, iterations), brute_force.pagerank("abcde", votes, iterations).items())
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 5])
 def test_overlapping_sets_are_all_found_when_hot_items_are_split(spark, min_shared):
     sets = skewed_sets(min_shared, 80, range(25))
-    members = local_frame(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], "owner int, item int")
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    members = local_frame(spark, rows, "owner int, item int")
     with patch.object(set_joins, "SETS_PER_BLOCK", 3):
         found = set_joins.overlapping_sets(members, min_shared)
     shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2)]
@@ -61,8 +63,9 @@ def test_overlapping_sets_are_all_found_when_hot_items_are_split(spark, min_shar
 def test_similar_sets_are_all_found_when_hot_items_are_split(spark, threshold):
     sets = skewed_sets(7, 300, range(30))
     rows = [(owner % 2, owner, list(items)) for owner, items in enumerate(sets)]
+    table = local_frame(spark, rows, "kind int, owner int, items array<int>")
     with patch.object(set_joins, "SETS_PER_BLOCK", 3):
-        found = set_joins.similar_sets(local_frame(spark, rows, "kind int, owner int, items array<int>"), ["kind"], threshold)
+        found = set_joins.similar_sets(table, ["kind"], threshold)
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a % 2 == b % 2 and sets[a]]
     scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
     ordered = found.selectExpr("least(owner_a, owner_b)", "greatest(owner_a, owner_b)", "similarity")
@@ -78,7 +81,8 @@ def test_items_that_every_set_holds_do_not_pair_the_sets_up(spark):
 @few_examples
 @given(values=st.lists(st.integers(-5, 20), min_size=1, max_size=40), q=st.sampled_from([0.0, 0.5, 0.95, 1.0]))
 def test_exact_quantiles_interpolate_like_numpy(spark, values, q):
-    histogram = local_frame(spark, [("g", *entry) for entry in Counter(values).items()], "key string, value int, count long")
+    rows = [("only", value, count) for value, count in Counter(values).items()]
+    histogram = local_frame(spark, rows, "key string, value int, count long")
     assert exact_quantiles(histogram, ["key"], "value", {"q": q}).first().q == pytest.approx(np.quantile(values, q))
 
 

@@ -36,7 +36,13 @@ def test_totals_grids_and_ranges_need_no_cross_join(spark, awkward_dir, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("ranked_cards", 1), ("price_against_market", 1), ("result_churn", 2), ("size_price_spread", 2), ("rejected_runs", 3)],
+    [
+        ("ranked_cards", 1),
+        ("price_against_market", 1),
+        ("result_churn", 2),
+        ("size_price_spread", 2),
+        ("rejected_runs", 3),
+    ],
 )
 def test_bodies_are_parsed_once_in_the_jvm_and_shuffles_are_few(spark, sample_dir, name, shuffles):
     plan = final_plan(QUERIES[name](spark, sample_dir))

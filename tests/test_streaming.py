@@ -25,7 +25,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("statement", "table", "start", "output", "stop_at"), STREAMS, ids=[row[0] for row in STREAMS])
-def test_a_stream_resumes_after_a_stop(spark, awkward_dir, warehouse, tmp_path, statement, table, start, output, stop_at):
+def test_a_stopped_stream_resumes(spark, awkward_dir, warehouse, tmp_path, statement, table, start, output, stop_at):
     inputs, inbox = Inputs(spark, awkward_dir), tmp_path / "inbox"
     static = [inputs.watch_brands] if start is pages.start_ingest else []
     rows = rows_of(inputs.read(table))
@@ -53,7 +53,8 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, warehouse, tmp_path):
         ([impression(9, day[10]), impression(10, day[20])], []),
     ]
     (tmp_path / "inbox").mkdir()
-    stream = alerts.start_rank_drop_alerts(read_stream(spark, str(tmp_path / "inbox"), "positions"), warehouse, "0 seconds")
+    positions = read_stream(spark, str(tmp_path / "inbox"), "positions")
+    stream = alerts.start_rank_drop_alerts(positions, warehouse, "0 seconds")
     try:
         for number, (rows, standing) in enumerate(steps):
             write_file(tmp_path / "next.parquet", "positions", rows)
@@ -74,7 +75,8 @@ def test_a_run_is_ranked_again_withdrawn_and_restored_as_its_pages_arrive(spark,
     brands = frame(spark, "watch_brands", ["Ours"])
     for number, (rows, history) in enumerate(steps):
         write_file(tmp_path / "inbox" / f"{number}.parquet", "search_responses", rows)
-        pages.start_ingest(read_stream(spark, str(tmp_path / "inbox"), "search_responses"), brands, warehouse).awaitTermination()
+        responses = read_stream(spark, str(tmp_path / "inbox"), "search_responses")
+        pages.start_ingest(responses, brands, warehouse).awaitTermination()
         assert_same_rows(warehouse.history().read(), history)
         assert warehouse["rejected_runs"].read().count() == (not history)
 
