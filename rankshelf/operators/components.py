@@ -9,6 +9,7 @@ never gathered, so hubs and giant components cost no more than other nodes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankshelf.operators.groups import group_figures
 from rankshelf.sources.scratch import materialize
 
 
@@ -29,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         roots = _follow(leaders, "leader", roots)
     roots = materialize(roots) if passes else roots
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return roots.join(components, "leader").drop("leader")
+    figures = F.min("node").alias("component"), F.count("*").alias("component_size")
+    return roots.join(group_figures(roots, ["leader"], *figures), "leader").drop("leader")
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

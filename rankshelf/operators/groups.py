@@ -2,21 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows that share a row's `key`, which must not be null.
+def group_figures(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    """`groupBy(key).agg(figures)`, for joining to rows in which one `key` may be hot.
 
-    A window would send each group to a single task. Counting first and joining back does not, since
-    adaptive execution splits a skewed join.
+    Adaptive execution splits a skewed join only if it shuffles both sides, and a plain aggregate would
+    keep its partitioning and prevent that. Grouping by a redundant hash as well gives it up.
     """
-    return rows.join(rows.groupBy(*key).agg(F.count("*").alias(name)), list(key))
+    return rows.groupBy(*key, F.hash(*key).alias("key_hash")).agg(*figures).drop("key_hash")
+
+
+def with_group_size(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share a row's non-null `key`. A window would send them all to one task."""
+    return rows.join(group_figures(rows, key, F.count("*").alias(name)), list(key))
 
 
 def exact_quantiles(
-    histogram: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], *figures
+    histogram: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], *figures: Column
 ) -> DataFrame:
     """Exact quantiles of `value` per group, interpolated linearly at rank q * (n - 1).
 
@@ -28,7 +33,7 @@ def exact_quantiles(
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.withColumns({"seen": F.sum("count").over(ordered), "total": F.sum("count").over(whole)})
 
-    def quantile(q: float):
+    def quantile(q: float) -> Column:
         rank = (F.col("total") - 1) * q
         below = F.min(F.when(F.col("seen") > F.floor(rank), F.col(value)))
         above = F.min(F.when(F.col("seen") > F.ceil(rank), F.col(value)))

@@ -9,6 +9,7 @@ matrix product, so several of them run as one query that shuffles the links only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankshelf.operators.groups import group_figures
 from rankshelf.sources.scratch import materialize
 
 POOL = -1
@@ -28,8 +29,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     held = edges.sparkSession.range(POOL, POOL + 1, numPartitions=1).withColumn("held", F.lit(1.0))
     for iteration in range(1, iterations + 1):
-        handed = links.join(held, "id").groupBy(F.col("to_id").alias("id"))
-        held = handed.agg(F.expr("sum(held * share)").alias("held"))
+        handed = links.join(held, "id").selectExpr("to_id as id", "held * share as handed")
+        held = group_figures(handed, ["id"], F.expr("sum(handed) as held"))
         if iteration % ITERATIONS_PER_QUERY == 0 or iteration == iterations:
             held = materialize(held)
 

@@ -1,30 +1,24 @@
 """Numbering the moments at which something was collected."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import day_of
+from rankshelf.session import local_frame
 from rankshelf.sources.scratch import materialize
 
 
 def number_moments(rows: DataFrame, column: str) -> DataFrame:
     """The distinct non-null times in `column`, each with its `tick` (1, 2, ...) and the `last_tick`.
 
-    Times are numbered within their day, in parallel. Only one count per day passes through the
-    running total that links the days.
+    Times are numbered within their day, in parallel, and shifted by the number of times on earlier days.
+    Only one count per day is collected for that, so nothing is sorted in a single task.
     """
     moments = materialize(rows.select(column).dropna().distinct()).withColumn("day", day_of(column))
-    calendar = Window.orderBy("day")
-    days = (
-        moments.groupBy("day")
-        .count()
-        .select(
-            "day",
-            (F.sum("count").over(calendar) - F.col("count")).alias("earlier"),
-            F.sum("count")
-            .over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .alias("last_tick"),
-        )
-    )
+    per_day = dict(sorted(moments.groupBy("day").count().collect()))
+    *earlier, total = accumulate(per_day.values(), initial=0)
+    offsets = local_frame(rows.sparkSession, list(zip(per_day, earlier)), "day date, earlier bigint")
     tick = F.col("earlier") + F.row_number().over(Window.partitionBy("day").orderBy(column))
-    return moments.join(days, "day").select(column, tick.alias("tick"), "last_tick")
+    return moments.join(offsets, "day").select(column, tick.alias("tick"), F.lit(total).alias("last_tick"))

@@ -10,8 +10,10 @@ and of its end. Other explanations are taken out as follows:
 - a switch that coincides with that of another campaign on the same placements is not used.
 
 The same step between neighbouring days without a switch is a placebo: it shows how far this product
-moves by chance, and gives the standard error. Only placements that were also seen without advertising
-can be compared, so the gain of a product that advertising lifted into sight is understated.
+moves by chance, and gives the standard error. If the product was out of sight around a switch, the
+nearest days with sightings are compared instead, and the variance grows with the days between them.
+Only placements that were also seen without advertising can be compared, so the gain of a product that
+advertising lifted into sight is understated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, seconds_between
 from rankshelf.model import LOOKUP, PLACEMENT
+from rankshelf.operators.groups import group_figures
 from rankshelf.plans.campaigns import matching
 from rankshelf.plans.ranking.placements import sightings
 from rankshelf.sources.scratch import materialize
@@ -46,10 +49,12 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
     switch, placebo = F.col("direction") != 0, F.col("direction") == 0
     step = F.col("rank_step") - F.col("price_step") * price_slope
+    weight = F.when(switch, 1 / F.col("day_step"))
     measured = steps.groupBy("campaign_id").agg(
         F.count_if(switch).alias("switches"),
         F.count_if(placebo).alias("placebo_days"),
-        F.avg(F.when(switch, -step * F.col("direction"))).alias("log_gain"),
+        F.sum(weight).alias("weight"),
+        (F.sum(-step * F.col("direction") * weight) / F.sum(weight)).alias("log_gain"),
         F.sum(F.when(placebo, step * step).otherwise(0)).alias("placebo_squares"),
         F.exp(F.avg(F.when(switch, F.col("promoted_level")))).alias("promoted_position"),
     )
@@ -61,7 +66,7 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     return (
         campaigns.join(measured, "campaign_id", "left")
         .fillna(0, ["switches", "placebo_days"])
-        .withColumn("std_error", F.sqrt(F.try_divide(variance, "switches")))
+        .withColumn("std_error", F.sqrt(variance / F.col("weight")))
         .select(
             "campaign_id",
             "switches",
@@ -103,8 +108,8 @@ def _scope_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
 def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per run and city: how far the placements that are never advertised stand from their own norms."""
-    controls = logs.join(campaigns.select("brand", "query").distinct(), ["brand", "query"], "left_anti")
-    norms = controls.groupBy(*PLACEMENT).agg(F.avg("rank").alias("usual_rank"), F.avg("price").alias("usual_price"))
+    controls = logs.join(campaigns, ["brand", "query"], "left_anti")
+    norms = group_figures(controls, PLACEMENT, F.avg("rank").alias("usual_rank"), F.avg("price").alias("usual_price"))
     return (
         controls.join(norms, list(PLACEMENT))
         .groupBy(*LOOKUP)
@@ -129,13 +134,15 @@ def _daily_steps(series: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
     by_day = Window.partitionBy("campaign_id", "near_end").orderBy("day")
+    crosses_switch = (F.lag("day").over(by_day) < 0) & (F.col("day") >= 0)
     steps = days.select(
         "campaign_id",
-        F.expr("case when day != 0 then 0 when near_end then -1 else 1 end as direction"),
+        F.when(crosses_switch, F.expr("if(near_end, -1, 1)")).otherwise(0).alias("direction"),
         F.when(F.col("near_end"), F.lag("level").over(by_day)).otherwise(F.col("level")).alias("promoted_level"),
         *[(F.col(name) - F.lag(name).over(by_day)).alias(f"{name}_step") for name in ("day", "rank", "price", "dose")],
     )
-    return steps.where(f"day_step = 1 and abs(dose_step - direction) <= {DOSE_TOLERANCE}").fillna(0, "price_step")
+    usable = f"(direction != 0 or day_step = 1) and abs(dose_step - direction) <= {DOSE_TOLERANCE}"
+    return steps.where(usable).fillna(0, "price_step")
 
 
 def _fit_placebos(placebos: DataFrame) -> tuple[float, float | None]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.model import PLACEMENT
+from rankshelf.operators.groups import group_figures
 
 CELL = (*PLACEMENT, "created_at")
 SCOPE_RUN = ("scope", "created_at")
@@ -55,13 +56,11 @@ def over_running_campaigns(
     covered placement and run. `combine` is applied within each scope and then across scopes, so it
     must be an aggregate like `sum` or `max`.
     """
-    per_scope = (
+    running = (
         cells.select(*SCOPE_RUN)
         .distinct()
         .join(with_scope(campaigns), "scope")
         .where("created_at >= starts_at and (ends_at is null or created_at < ends_at)")
-        .groupBy(*SCOPE_RUN)
-        .agg(combine(value).alias(name))
     )
-    covered = cells.join(per_scope, list(SCOPE_RUN))
+    covered = cells.join(group_figures(running, SCOPE_RUN, combine(value).alias(name)), list(SCOPE_RUN))
     return covered.groupBy(cells.drop("scope").columns).agg(combine(F.col(name)).alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions import payload
 from rankshelf.model import HTTP_OK, PAGE_DEPTH, SEARCH
+from rankshelf.operators.groups import group_figures
 
 # For each field: the card's key that it comes from, and how the value is read.
 CARD_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
@@ -64,5 +65,5 @@ def mark_tracked(rows: DataFrame, brands: DataFrame) -> DataFrame:
 
     There is no broadcast hint: Spark broadcasts the list if its size allows, and shuffles otherwise.
     """
-    watched = brands.select("brand").distinct().withColumn("tracked", F.lit(True))
+    watched = group_figures(brands, ["brand"], F.lit(True).alias("tracked"))
     return rows.join(watched, "brand", "left").withColumn("tracked", F.col("tracked").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.model import PRODUCT
+from rankshelf.operators.groups import group_figures
 from rankshelf.operators.picking import top_per_group
 from rankshelf.operators.set_joins import overlapping_sets
 from rankshelf.operators.stacking import stack
@@ -36,7 +37,7 @@ def recommend_phrases(
     `because_of` is the product's own phrase that points there most strongly.
     """
     levels = materialize(levels)
-    shelves = levels.groupBy("query").agg(F.count("*").alias("products"), F.avg("level").alias("shelf_level"))
+    shelves = group_figures(levels, ["query"], F.count("*").alias("products"), F.avg("level").alias("shelf_level"))
     standings = levels.join(shelves, "query").withColumn("standing", F.expr("coalesce(level - shelf_level, 0)"))
     members = levels.select(F.col("query").alias("owner"), F.struct(*PRODUCT).alias("item"))
     links = overlapping_sets(members, min_shared).selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.model import PRODUCT
 from rankshelf.operators.components import connected_components
+from rankshelf.operators.groups import group_figures
 from rankshelf.operators.set_joins import overlapping_sets
 from rankshelf.sources.scratch import materialize
 
@@ -15,7 +16,7 @@ def phrase_overlap(cards: DataFrame, min_shared: int = MIN_SHARED_PRODUCTS) -> D
     """Every pair of phrases that ever showed `min_shared` of the same products, with its Jaccard `overlap`."""
     shown = cards.select("query", *PRODUCT).dropna().distinct()
     members = materialize(shown.select(F.col("query").alias("owner"), F.struct(*PRODUCT).alias("item")))
-    sizes = members.groupBy("owner").count()
+    sizes = group_figures(members, ["owner"], F.count("*"))
     return (
         overlapping_sets(members, min_shared)
         .toDF("query_a", "query_b", "shared")

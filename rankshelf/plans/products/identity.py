@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions.text import title_words
 from rankshelf.model import PRODUCT
 from rankshelf.operators.components import connected_components
-from rankshelf.operators.groups import with_group_size
+from rankshelf.operators.groups import group_figures, with_group_size
 from rankshelf.operators.set_joins import similar_sets
 from rankshelf.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def product_identity(cards: DataFrame) -> DataFrame:
     """
     usable = cards.where("card_id is not null and brand != '' and name != ''")
     links = materialize(usable.select(*PRODUCT, "card_id").distinct())
-    titles = links.groupBy(*PRODUCT).agg(F.min("card_id").alias("node"))
+    titles = group_figures(links, PRODUCT, F.min("card_id").alias("node"))
     components = connected_components(links.join(titles, list(PRODUCT)).select("node", "card_id"))
     identified = titles.join(components, "node", "left").selectExpr(
         *PRODUCT, "coalesce(component, node) as product_id", "coalesce(component_size, 1) as n_card_ids"

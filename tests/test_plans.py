@@ -5,7 +5,9 @@ import re
 import pytest
 
 from rankshelf.catalog import named_queries
+from rankshelf.operators.groups import with_group_size
 from rankshelf.plans.dashboard.queries import SAVED_SELECTION, filtered_positions
+from rankshelf.plans.ingest.cards import mark_tracked
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.warehouse import Warehouse
@@ -21,9 +23,19 @@ def final_plan(result) -> str:
 
 @pytest.fixture
 def without_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    """A session that treats small tables as a cluster would treat large ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield spark
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize(
@@ -75,3 +87,16 @@ def test_the_dashboard_lists_only_the_selected_days_of_a_warehouse(spark, sample
 )
 def test_nothing_depends_on_a_side_being_small_enough_to_broadcast(without_broadcasts, awkward_dir, name):
     assert_matches_statement(QUERIES[name](without_broadcasts, awkward_dir), name, awkward_dir)
+
+
+def test_a_hot_key_is_split_when_figures_are_joined_back_to_its_rows(without_broadcasts):
+    rows = without_broadcasts.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) as brand", "md5(string(id)) as filler"
+    )
+    for joined in (with_group_size(rows, ["brand"], "size"), mark_tracked(rows, rows)):
+        assert "skew=true" in final_plan(joined)
+
+
+def test_a_hot_partition_is_written_by_several_tasks(without_broadcasts, warehouse):
+    rows = without_broadcasts.range(60_000, numPartitions=8).selectExpr("date'2025-03-01' as day", "md5(string(id))")
+    assert len(warehouse.table("one_day", rows.schema, partition_by="day").append(rows).inputFiles()) > 1
