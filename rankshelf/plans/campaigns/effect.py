@@ -19,9 +19,10 @@ advertising lifted into sight is understated.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankshelf.functions.clock import SECONDS_PER_HOUR, seconds_between
+from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, seconds_between
 from rankshelf.model import LOOKUP, PLACEMENT
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.periods import Span, join_periods
 from rankshelf.plans.campaigns import matching
 from rankshelf.plans.ranking.placements import sightings
 from rankshelf.sources.scratch import materialize
@@ -44,7 +45,7 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     `gain_high` bound it with 95% confidence. `verdict` is 'helped', 'hurt', 'inconclusive' or, without a
     usable switch, 'unmeasurable'.
     """
-    steps = materialize(_daily_steps(_scope_series(campaigns, positions), campaigns))
+    steps = materialize(_daily_steps(_scope_series(campaigns, positions), campaigns, Span.of(positions)))
     price_slope, pooled_variance = _fit_placebos(steps.where("direction = 0"))
 
     switch, placebo = F.col("direction") != 0, F.col("direction") == 0
@@ -117,14 +118,16 @@ def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def _daily_steps(series: DataFrame, campaigns: DataFrame) -> DataFrame:
+def _daily_steps(series: DataFrame, campaigns: DataFrame, span: Span) -> DataFrame:
     """The changes between 24-hour spans counted from a switch. `direction` is 1 at a start, -1 at an end, else 0."""
     # Each run belongs to the nearer switch. A campaign of under two days has room for its start only.
     length = seconds_between("starts_at", "ends_at")
     since_start, since_end = (seconds_between(switch, "created_at") for switch in ("starts_at", "ends_at"))
     near_end = F.coalesce((length >= 2 * SECONDS_PER_DAY) & (since_start >= length / 2), F.lit(False))
+    valid = matching.with_scope(campaigns).where("ends_at is null or ends_at > starts_at")
+    margin = 24 * DAYS_AROUND_SWITCH
     days = (
-        series.join(matching.with_scope(campaigns).where("ends_at is null or ends_at > starts_at"), "scope")
+        join_periods(series, valid, ["scope"], add_hours("starts_at", -margin), add_hours("ends_at", margin), span)
         .withColumn("near_end", near_end)
         .withColumn("day", F.floor(F.when(F.col("near_end"), since_end).otherwise(since_start) / SECONDS_PER_DAY))
         .where(f"abs(day) <= {DAYS_AROUND_SWITCH} and (near_end or ends_at is null or created_at < ends_at)")

@@ -2,7 +2,7 @@
 
 A campaign's *scope* is its brand, phrase, title and city, of which the last two may be null for "any".
 An impression therefore lies in at most four scopes. The history is reduced to one row per scope and
-run before it meets the campaigns in an equi-join, so a campaign meets at most one row per run, however
+run before it meets the campaigns, so a campaign meets at most one row per run of its own days, however
 many impressions or other campaigns share its brand and phrase.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.model import PLACEMENT
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.periods import Span, join_periods
 
 CELL = (*PLACEMENT, "created_at")
 SCOPE_RUN = ("scope", "created_at")
@@ -56,11 +57,7 @@ def over_running_campaigns(
     covered placement and run. `combine` is applied within each scope and then across scopes, so it
     must be an aggregate like `sum` or `max`.
     """
-    running = (
-        cells.select(*SCOPE_RUN)
-        .distinct()
-        .join(with_scope(campaigns), "scope")
-        .where("created_at >= starts_at and (ends_at is null or created_at < ends_at)")
-    )
+    runs = cells.select(*SCOPE_RUN).distinct()
+    running = join_periods(runs, with_scope(campaigns), ["scope"], F.col("starts_at"), F.col("ends_at"), Span.of(cells))
     covered = cells.join(group_figures(running, SCOPE_RUN, combine(value).alias(name)), list(SCOPE_RUN))
     return covered.groupBy(cells.drop("scope").columns).agg(combine(F.col(name)).alias(name))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import add_hours
 from rankshelf.model import TOP_TEN
+from rankshelf.operators.periods import Span, join_periods
 from rankshelf.plans.campaigns import matching
 from rankshelf.sources.scratch import materialize
 
@@ -14,8 +15,8 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
     One that is still running is judged up to an hour after the latest run. `lift` is above 1 if rank improved.
     """
-    horizon = positions.agg(add_hours(F.max("created_at"), 1)).scalar()
-    periods = matching.with_scope(campaigns).withColumn("ends_at", F.coalesce("ends_at", horizon))
+    span = Span.of(positions)
+    start, end = F.col("starts_at"), F.coalesce("ends_at", add_hours(span.last, 1))
     runs = (
         matching.in_scopes(positions.dropna(subset=["created_at", "position"]), campaigns)
         .groupBy(*matching.SCOPE_RUN)
@@ -25,13 +26,13 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     figures = []
     for side, test in {"before": "created_at < starts_at", "during": "created_at >= starts_at"}.items():
         count, total = (f"sum({column}) filter (where {test})" for column in ("n", "total"))
-        figures += [F.expr(f"coalesce({count}, 0) as n_{side}"), F.expr(f"{total} / {count} as avg_{side}")]
+        figures += [F.expr(f"{count} as n_{side}"), F.expr(f"{total} / {count} as avg_{side}")]
 
-    in_period = F.expr("created_at >= starts_at - (ends_at - starts_at) and created_at < ends_at")
+    compared = join_periods(runs, matching.with_scope(campaigns), ["scope"], start - (end - start), end, span)
     return (
-        periods.join(runs, (periods["scope"] == runs["scope"]) & in_period, "left")
-        .groupBy("campaign_id")
-        .agg(*figures)
+        campaigns.select("campaign_id")
+        .join(compared.groupBy("campaign_id").agg(*figures), "campaign_id", "left")
+        .fillna(0, ["n_before", "n_during"])
         .withColumn("lift", F.try_divide("avg_before", "avg_during"))
     )
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ def test_a_failed_write_is_raised_and_changes_nothing(history):
     assert_same_rows(history.read(), ROWS)
 
 
+def test_a_task_that_dies_after_writing_and_is_retried_adds_its_rows_once(history):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = history.read()
+    history.append(rows.mapInArrow(die_on_the_first_attempt, rows.schema), rebalance=False)
+    assert_same_rows(history.read(), ROWS * 2)
+
+
 def test_of_two_racing_writers_the_second_fails(spark, history):
     def overtaken(stored):
         history.append(frame(spark, "positions", [impression(9)]))

@@ -1,5 +1,7 @@
 """Every named query against the SQL statement beside it, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rankshelf import plain_sql
@@ -19,11 +21,25 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes of the selected comparisons. On small tables one query leaves most cores idle, so they overlap."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
