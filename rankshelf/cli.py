@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,15 @@ from rankshelf.catalog import named_queries
 from rankshelf.model import PAGE_DEPTH, SCHEMAS, SLOTS_PER_SEARCH
 from rankshelf.plans.collection.job import Marketplace, collect_run
 from rankshelf.plans.collection.watchlists import Watchlists, check_entries, store_watchlists
+from rankshelf.plans.dashboard.matrix import wide_matrix
+from rankshelf.plans.dashboard.queries import SAVED_BRAND
 from rankshelf.plans.dashboard.refresh import refresh_dashboard
 from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history import maintenance
 from rankshelf.plans.history.totals import merge_into_daily_summary
 from rankshelf.plans.ingest import loading
+from rankshelf.plans.models.queries import TRAINING_CUTOFF
+from rankshelf.plans.monitoring.logs import store_log_audit
 from rankshelf.plans.sketches.reach import merge_into_daily_reach
 from rankshelf.session import apply_defaults
 from rankshelf.sources.database import DatabaseTable
@@ -56,7 +60,9 @@ OPTIONS = {
     "--start": {"type": datetime.fromisoformat, "help": "earliest run, inclusive"},
     "--end": {"type": datetime.fromisoformat, "help": "latest run, exclusive"},
     "--city": {"action": "append", "help": "a city to keep; may be repeated (default: all)"},
-    "--brand": {"required": True, "help": "the brand of the two single-figure cards"},
+    "--brand": {"default": SAVED_BRAND, "help": "the brand of the two single-figure cards"},
+    "--phrase": {"action": "append", "help": "a column of the product by phrase matrix; may be repeated"},
+    "--cutoff": {"type": date.fromisoformat, "default": TRAINING_CUTOFF, "help": "first day a model is not trained on"},
     "--load-id": {"required": True, "help": "name of this load; a name counts only once"},
     "--jdbc-url": {"required": True, "help": f"database; the login comes from {' and '.join(CREDENTIALS.values())}"},
     "--source": {"required": True, "help": "folder into which Parquet files are delivered"},
@@ -130,10 +136,21 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     merge_into_daily_reach(load, args.load_id, warehouse)
 
 
+def audit_logs(spark: SparkSession, args: Namespace) -> None:
+    """Turn the workers' log lines into audit records, and show the runs that did not end well."""
+    audit = store_log_audit(Inputs(spark, args.data).run_logs, Warehouse(spark, args.warehouse))
+    _deliver(audit.read().where("outcome != 'ok'").orderBy("file_name", ascending=False))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute and publish every dashboard card."""
     positions, selection = Inputs(spark, args.data).positions, Selection(args.start, args.end, args.city)
-    _deliver(refresh_dashboard(positions, selection, args.brand, Warehouse(spark, args.warehouse)).clock)
+    warehouse = Warehouse(spark, args.warehouse)
+    dashboard = refresh_dashboard(positions, selection, args.brand, warehouse)
+    if args.phrase:
+        matrix = wide_matrix(dashboard.cards["product_query_position"], args.phrase)
+        warehouse["dashboard/product_query_pivot"].overwrite(matrix)
+    _deliver(dashboard.clock)
 
 
 def to_database(spark: SparkSession, args: Namespace) -> None:
@@ -157,8 +174,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query."""
-    _deliver(named_queries()[args.name](spark, args.data), args.output)
+    """Run a named query. The filters and the brand apply to dashboard cards, the cut-off to models."""
+    function = named_queries()[args.name]
+    parameters = inspect.signature(function).parameters
+    offered = {"selection": Selection(args.start, args.end, args.city), "brand": args.brand, "cutoff": args.cutoff}
+    if offered["selection"] != Selection() and "selection" not in parameters:
+        raise SystemExit(f"{args.name} cannot be filtered by date or city")
+    accepted = {name: value for name, value in offered.items() if name in parameters}
+    _deliver(function(spark, args.data, **accepted), args.output)
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -174,11 +197,12 @@ COMMANDS = {
     repair: "--data --warehouse",
     compact: "--data --warehouse",
     summarize: "--data --warehouse --load-id --start --end",
-    refresh: "--data --warehouse --brand --start --end --city",
+    audit_logs: "--data --warehouse",
+    refresh: "--data --warehouse --brand --start --end --city --phrase",
     to_database: "--data --jdbc-url --start --end",
     from_database: "--warehouse --jdbc-url",
     stream: "stream --source --warehouse --every",
-    query: "name --data --output",
+    query: "name --data --output --start --end --city --brand --cutoff",
     show: "table --warehouse --output",
 }
 

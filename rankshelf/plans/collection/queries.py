@@ -13,6 +13,7 @@ from rankshelf.sources.warehouse import Warehouse
 
 GEO_URL_SETTING = "spark.rankshelf.geoUrl"
 SEARCH_URL_SETTING = "spark.rankshelf.searchUrl"
+WAREHOUSE_SETTING = "spark.rankshelf.warehouse"
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +64,11 @@ def live_marketplace_collection(spark: SparkSession, data_dir: str) -> DataFrame
     """Carry out one run over HTTP, stamped with the current Moscow time, and report how it went in each city.
 
     The addresses come from the session settings `spark.rankshelf.geoUrl` and `spark.rankshelf.searchUrl`.
-    While they are unset or out of reach, no city resolves and the run is recorded as empty.
+    While they are unset or out of reach, no city resolves and the run is recorded as empty. The run
+    is kept in the warehouse at `spark.rankshelf.warehouse`, if that is set.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, root = Inputs(spark, data_dir), spark.conf.get(WAREHOUSE_SETTING, None)
+    warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
     marketplace = Marketplace(_address(spark, GEO_URL_SETTING), _address(spark, SEARCH_URL_SETTING))
     audit = job.collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
     return job.city_report(Runs.found_in(audit), warehouse)

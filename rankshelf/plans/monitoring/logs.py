@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rankshelf.functions.clock import minute_of, seconds_between
 from rankshelf.functions.numbers import sum_or_zero
 from rankshelf.operators.groups import exact_quantiles
+from rankshelf.sources.table import Table
+from rankshelf.sources.warehouse import Warehouse
 
 LOG_FILE = ("worker_id", "file_name")
 HEADER = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} (INFO|WARNING|ERROR) \[[A-Za-z]+\]: "
@@ -78,6 +80,15 @@ def audit_log_files(run_logs: DataFrame) -> DataFrame:
     return files.select(*files.columns[:-1], outcome.alias("outcome"), "other_lines")
 
 
+def store_log_audit(run_logs: DataFrame, warehouse: Warehouse) -> Table:
+    """Keep the audit records in `run_log_audit`, where they outlast the logs. A file read again replaces its record."""
+    records = audit_log_files(run_logs)
+    day_in_name = "try_cast(left(file_name, 10) as date)"
+    table = warehouse.table("run_log_audit", records.schema, day_in_name)
+    table.upsert(records, LOG_FILE)
+    return table
+
+
 def phase_durations(run_logs: DataFrame, stall_s: float = 60) -> DataFrame:
     """Per phase and hour of the day at which it began: median, 95th percentile, longest, and stalls."""
     events = dict.fromkeys(event for ends in PHASES.values() for event in ends)

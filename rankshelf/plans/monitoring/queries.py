@@ -11,8 +11,7 @@ from rankshelf.sources.warehouse import Warehouse
 
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one audit record per worker and run to a temporary warehouse, and read them back."""
-    records = logs.audit_log_files(Inputs(spark, data_dir).run_logs)
-    return Warehouse.temporary(spark)["run_log_audit"].overwrite(records)
+    return logs.store_log_audit(Inputs(spark, data_dir).run_logs, Warehouse.temporary(spark)).read()
 
 
 def run_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:

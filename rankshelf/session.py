@@ -1,4 +1,4 @@
-"""The Spark session: the settings that the jobs are written for, and two conveniences."""
+"""The Spark session: the settings that the jobs are written for, and small helpers around it."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,9 +29,18 @@ DEFAULTS = {
 }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in `DEFAULTS` where the session has no value of its own."""
-    for key, value in DEFAULTS.items():
+    defaults = dict(DEFAULTS)
+    if on_one_machine(spark):
+        # Spark's own 200 would give every stream 200 state stores to open and commit in each batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -91,7 +91,7 @@ class Table:
         return self._commit(self._current(), rows, rebalance=rebalance)
 
     def overwrite(self, rows: DataFrame, first_day: date | None = None) -> DataFrame:
-        """Replace the content, or that from `first_day` on, by `rows`, and return them as stored.
+        """Replace the content, or the day or run partitions from `first_day` on, by `rows`, and read those back.
 
         The table is created if need be, and takes on the columns of `rows`.
         """
@@ -170,6 +170,8 @@ class Table:
 
     def _current(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so a galloping search finds it without a listing."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
         version, step = 0, 1
         while step:
             if self._has_version(version + step):

@@ -33,14 +33,18 @@ def test_import_backfill_maintain_report_and_export(spark, warehouse, tmp_path):
     history = [impression(5), impression(5), impression(1, NEXT_RUN)]
     assert_same_rows(warehouse.history().read(), history)
 
-    for command in ("compact", "summarize --load-id october --end 2025-11-01", "refresh --brand Ours --city Казань"):
+    refresh = "refresh --brand Ours --city Казань --phrase hat"
+    for command in ("compact", "summarize --load-id october --end 2025-11-01", refresh):
         run(f"{command} --data {home} --warehouse {home}")
     assert warehouse["compacted_positions"].read().count() == 2
     assert rows_of(warehouse["daily_summary"].read().select("impressions")) == [(2,)]
+    assert rows_of(warehouse["dashboard/product_query_pivot"].read()) == [("Ours A", 5)]
 
     run(f"show dashboard/brand_avg_position --warehouse {home} --output {tmp_path}/card")
-    run(f"query history_totals --data {home} --output {tmp_path}/totals")
-    assert [spark.read.parquet(f"{tmp_path}/{name}").first()[0] for name in ("card", "totals")] == [4, 3]
+    run(f"query brand_avg_position --data {home} --brand Ours --start 2025-11-01 --output {tmp_path}/november")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").first()[0] for name in ("card", "november")] == [4, 1]
+    with pytest.raises(SystemExit, match="cannot be filtered"):
+        run(f"query history_totals --data {home} --city Казань")
 
     url = embedded_table(spark).url
     run(f"to-database --data {home} --jdbc-url {url}")
@@ -48,6 +52,15 @@ def test_import_backfill_maintain_report_and_export(spark, warehouse, tmp_path):
     assert_same_rows(Warehouse(spark, f"{tmp_path}/copy").history().read(), history)
 
 
+def test_a_log_file_that_has_grown_replaces_its_audit_record(warehouse, tmp_path):
+    # Made-up log lines.
+    lines = [f"2025-11-01 00:00:01,000 INFO [Job]: {message}" for message in ("run started", "run finished in 2.5 s")]
+    for length, outcome in ((1, "unfinished"), (2, "ok")):
+        rows = [(7, "2025-11-01_00-00.txt", number, line) for number, line in enumerate(lines[:length], 1)]
+        run(f"audit-logs --data {write_tables(tmp_path / outcome, run_logs=rows)} --warehouse {warehouse.root}")
+        assert rows_of(warehouse["run_log_audit"].read().select("worker_id", "outcome")) == [(7, outcome)]
+
+
 def test_watch_collect_and_stream(warehouse, tmp_path):
     home = warehouse.root
     places = "city,latitude,longitude\nКазань,55.8,49.1\n"
