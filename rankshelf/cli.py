@@ -21,6 +21,7 @@ from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history import maintenance
 from rankshelf.plans.history.totals import merge_into_daily_summary
 from rankshelf.plans.ingest import loading
+from rankshelf.plans.ingest.unpacked import unpack_runs
 from rankshelf.plans.models.queries import TRAINING_CUTOFF
 from rankshelf.plans.monitoring.logs import store_log_audit
 from rankshelf.plans.sketches.reach import merge_into_daily_reach
@@ -110,6 +111,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _deliver(audit.orderBy("created_at"))
 
 
+def unpack(spark: SparkSession, args: Namespace) -> None:
+    """Parse the landed pages of a period once, so that the market reports need not."""
+    responses = Selection(args.start, args.end).apply(Inputs(spark, args.warehouse).search_responses)
+    print(f"unpacked {unpack_runs(responses, Warehouse(spark, args.warehouse)).count()} searches")
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append exported impressions to the history as they are."""
     added = Warehouse(spark, args.warehouse, BY_DAY).history().append(Inputs(spark, args.data).positions)
@@ -193,6 +200,7 @@ COMMANDS = {
     watch: "--warehouse --cities --phrases --brands --gazetteer",
     collect: "--warehouse --geo-url --search-url --stamp --depth --tasks --escape-phrases",
     ingest: "--data --warehouse",
+    unpack: "--warehouse --start --end",
     append: "--data --warehouse",
     repair: "--data --warehouse",
     compact: "--data --warehouse",

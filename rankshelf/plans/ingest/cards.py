@@ -52,12 +52,17 @@ def search_results(responses: DataFrame, fields: Sequence[str], depth: int = PAG
     return attempts.groupBy(*SEARCH).agg(F.flatten(F.array_compact(F.array(*latest))).alias("cards"))
 
 
+def one_row_per_card(results: DataFrame) -> DataFrame:
+    """`search_results` unfolded, with each card's `position` from 1 among the cards received."""
+    cards = results.select(*SEARCH, F.posexplode("cards").alias("index", "card"))
+    return cards.select(*SEARCH, (F.col("index") + 1).alias("position"), "card.*")
+
+
 def ranked_cards(
     responses: DataFrame, fields: Sequence[str] = ("card_id", "brand", "name", "price"), depth: int = PAGE_DEPTH
 ) -> DataFrame:
-    """One row per card: its search, `position` from 1 among the cards received, `page` and `fields`."""
-    cards = search_results(responses, fields, depth).select(*SEARCH, F.posexplode("cards").alias("index", "card"))
-    return cards.select(*SEARCH, (F.col("index") + 1).alias("position"), "card.*")
+    """One row per card: its search, `position`, `page` and `fields`."""
+    return one_row_per_card(search_results(responses, fields, depth))
 
 
 def mark_tracked(rows: DataFrame, brands: DataFrame) -> DataFrame:

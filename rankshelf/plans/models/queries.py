@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.model import PRODUCT
-from rankshelf.plans.ingest.cards import ranked_cards
+from rankshelf.plans.ingest.unpacked import read_cards
 from rankshelf.plans.models import exit_risk, forecast, recommendations, segments
 from rankshelf.sources.inputs import Inputs
 
@@ -45,7 +45,7 @@ def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five new phrases for each tracked product, learned from the history and from competitors' cards."""
     inputs = Inputs(spark, data_dir)
-    levels = recommendations.shelf_levels(inputs.positions, ranked_cards(inputs.search_responses, PRODUCT))
+    levels = recommendations.shelf_levels(inputs.positions, read_cards(inputs, PRODUCT))
     return recommendations.recommend_phrases(levels, inputs.watch_brands)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.plans.collection.queries import search_request_grid
-from rankshelf.plans.ingest.cards import search_results
+from rankshelf.plans.ingest.unpacked import read_results
 from rankshelf.plans.monitoring import coverage, drift, logs
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shifted_rank_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lost first pages flatter each tracked brand's mean position."""
     inputs = Inputs(spark, data_dir)
-    return coverage.shifted_rank_bias(search_results(inputs.search_responses, ["brand"]), inputs.watch_brands)
+    return coverage.shifted_rank_bias(read_results(inputs, ["brand"]), inputs.watch_brands)
 
 
 def missed_run_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.model import PRODUCT
-from rankshelf.plans.ingest.cards import ranked_cards
+from rankshelf.plans.ingest.unpacked import read_cards
 from rankshelf.plans.phrases import budget, overlap
 from rankshelf.sources.inputs import Inputs
 
@@ -21,7 +21,7 @@ def phrase_budget_cover(spark: SparkSession, data_dir: str, phrases: int = 10) -
 
 def phrase_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of phrases that share at least five products."""
-    return overlap.phrase_overlap(ranked_cards(Inputs(spark, data_dir).search_responses, PRODUCT))
+    return overlap.phrase_overlap(read_cards(Inputs(spark, data_dir), PRODUCT))
 
 
 def phrase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.plans.ingest.cards import ranked_cards
+from rankshelf.plans.ingest.unpacked import read_cards
 from rankshelf.plans.pricing import changes, levels
 from rankshelf.sources.inputs import Inputs
 
@@ -15,13 +15,13 @@ def daily_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked card's price against the competitors in the same search."""
     inputs = Inputs(spark, data_dir)
-    cards = ranked_cards(inputs.search_responses, ["brand", "name", "price"])
+    cards = read_cards(inputs, ["brand", "name", "price"])
     return levels.price_against_market(cards, inputs.watch_brands)
 
 
 def size_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the first size's price stands for all sizes, per brand."""
-    cards = ranked_cards(Inputs(spark, data_dir).search_responses, ["brand", "size_prices"])
+    cards = read_cards(Inputs(spark, data_dir), ["brand", "size_prices"])
     return levels.size_price_spread(cards)
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.plans.ingest.cards import ranked_cards
+from rankshelf.plans.ingest.unpacked import read_cards
 from rankshelf.plans.products import identity
 from rankshelf.sources.inputs import Inputs
 
 
 def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable product id for each title, which survives edits and unites colour variants."""
-    cards = ranked_cards(Inputs(spark, data_dir).search_responses, ["card_id", "brand", "name"])
+    cards = read_cards(Inputs(spark, data_dir), ["card_id", "brand", "name"])
     return identity.product_identity(cards)
 
 

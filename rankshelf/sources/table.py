@@ -43,8 +43,7 @@ class _Manifest:
 
     def label(self) -> Column:
         """A row's partition as text that is safe in a path. Days and runs start with their ISO date."""
-        text = F.translate(F.expr(self.partition_by).cast("string"), " :", "_-")
-        return F.coalesce(text, F.lit("undated"))
+        return F.expr(f"coalesce(replace(replace(string({self.partition_by}), ' ', '_'), ':', '-'), 'undated')")
 
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[str]:
         """The stored partitions that can hold rows of the days given, both included."""
@@ -120,7 +119,7 @@ class Table:
         self.rewrite(rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that were replaced or never committed, for a retention policy to act on."""
+        """Data folders that were replaced or are not committed, for a retention policy to act on once they are old."""
         live = self._current().writes
         return [
             f"{self.path}/{write}/{part}"

@@ -14,12 +14,13 @@ from pyspark import cloudpickle
 from rankshelf.model import REQUEST
 from rankshelf.plans.collection import landing, planning
 from rankshelf.plans.collection.job import Marketplace, collect_run
+from rankshelf.plans.collection.queries import live_marketplace_collection
 from rankshelf.plans.collection.watchlists import Watchlists, store_watchlists
 from rankshelf.session import local_frame
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.transport import HttpTransport, ReplayTransport, http_get
-from tests.building import RUN, body, card, frame, response
+from tests.building import RUN, body, card, frame, response, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import Stopped, stop_before_commit
 
@@ -79,6 +80,13 @@ def test_a_live_run_is_stamped_with_moscow_time_and_skips_failing_cities(watchli
     )
 
 
+def test_a_live_run_without_addresses_says_why_it_is_empty(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, watch_cities=["Казань"], watch_queries=["hat"], gazetteer=[("Казань", 55.8, 49.1)])
+    (city,) = live_marketplace_collection(spark, folder).collect()
+    assert (city.city_outcome, city.impressions, city.run_outcome) == ("no_answer", 0, "empty")
+    assert "unset" in city.lookup_error and "spark.rankshelf.geoUrl is not set" in caplog.text
+
+
 @pytest.mark.parametrize("table", ["search_responses", "positions", "run_audit"])
 def test_a_stopped_run_is_completed_by_repeating_it(watchlists, gazetteer, recorded, warehouse, table):
     with stop_before_commit(table), pytest.raises(Stopped):

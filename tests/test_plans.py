@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
 import re
+import shutil
 
 import pytest
 
 from rankshelf.catalog import named_queries
+from rankshelf.cli import main
 from rankshelf.operators.groups import with_group_size
 from rankshelf.plans.dashboard.queries import SAVED_SELECTION, filtered_positions
 from rankshelf.plans.ingest.cards import mark_tracked
@@ -65,6 +67,14 @@ def test_bodies_are_parsed_once_in_the_jvm_and_shuffles_are_few(spark, sample_di
     assert plan.count("Exchange hashpartitioning") - watchlist_shuffles == shuffles
 
 
+def test_reports_read_only_their_fields_of_unpacked_runs_and_parse_the_rest(spark, awkward_dir, tmp_path):
+    folder = str(shutil.copytree(awkward_dir, tmp_path / "warehouse"))
+    assert main(["unpack", "--warehouse", folder, "--start", "2025-03-11"]) == 0
+    for name in ("competitors_ranked_above", "size_price_spread", "price_against_market", "result_churn"):
+        assert_matches_statement(QUERIES[name](spark, folder), name, awkward_dir)
+    assert "cards:array<struct<page:int,brand:string>>" in final_plan(QUERIES["shifted_rank_bias"](spark, folder))
+
+
 def test_dashboard_filters_and_columns_reach_the_scan(spark, sample_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(QUERIES["brand_avg_price"](spark, sample_dir))
