@@ -13,7 +13,7 @@ from rankshelf.operators.groups import group_figures
 from rankshelf.sources.scratch import materialize
 
 POOL = -1
-ITERATIONS_PER_QUERY = 5
+ITERATIONS_PER_QUERY = 10
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -25,7 +25,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     numbered = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     nodes = materialize(numbered.withColumn("id", F.monotonically_increasing_id()))
     even_share = 1 / max(nodes.count(), 1)
-    links = materialize(_transitions(edges, nodes, damping, even_share))
+    # Spark infers this filter for all iterations but the last. Stating it makes the scans alike, hence shared.
+    links = materialize(_transitions(edges, nodes, damping, even_share)).where("to_id is not null")
 
     held = edges.sparkSession.range(POOL, POOL + 1, numPartitions=1).withColumn("held", F.lit(1.0))
     for iteration in range(1, iterations + 1):

@@ -7,12 +7,12 @@ from rankshelf.functions import payload, urls
 from rankshelf.model import HTTP_OK, LOOKUP, PAGE_DEPTH, REQUEST
 from rankshelf.operators.grid import sharded_grid
 from rankshelf.operators.picking import latest_per_key
+from rankshelf.sources.runs import Runs
 
 
-def locate_cities(runs: DataFrame, cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Each watched city in each of the distinct `runs`, with its coordinates if the gazetteer knows them."""
-    located = cities.select("city").distinct().join(gazetteer, "city", "left")
-    return sharded_grid(located, runs, shard_by="city")
+def locate_cities(runs: Runs, cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each watched city in each run, with its coordinates if the gazetteer knows them."""
+    return runs.repeat(cities.select("city").distinct().join(gazetteer, "city", "left"))
 
 
 def lookup_requests(located: DataFrame, base_url: str = urls.GEO_URL) -> DataFrame:

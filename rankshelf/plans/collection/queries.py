@@ -83,6 +83,5 @@ def _address(spark: SparkSession, setting: str) -> str:
 
 
 def _recorded_city_params(inputs: Inputs) -> DataFrame:
-    runs = inputs.geo_responses.select("created_at").distinct()
-    located = planning.locate_cities(runs, inputs.watch_cities, inputs.gazetteer)
+    located = planning.locate_cities(Runs.found_in(inputs.geo_responses), inputs.watch_cities, inputs.gazetteer)
     return planning.resolve_cities(located, inputs.geo_responses)

@@ -11,6 +11,7 @@ from rankshelf.functions.numbers import sum_or_zero
 from rankshelf.model import HTTP_OK, PAGE_DEPTH
 from rankshelf.operators.stacking import stack
 from rankshelf.plans.ingest import screening
+from rankshelf.session import run_together
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_DAY
@@ -22,11 +23,17 @@ def store_runs(pages: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:
 
     Returns the impressions as read back from the files that this load added to the history.
     """
-    rejections = screening.rejected_runs(pages)
-    rejected = runs.replace(warehouse.table("rejected_runs", rejections.schema, BY_DAY), rejections)
-    accepted = screening.impressions(pages, rejected)
-    history = warehouse.history()
-    return history.append(accepted) if runs.read(history).isEmpty() else runs.replace(history, accepted)
+
+    def store_accepted() -> DataFrame:
+        history, accepted = warehouse.history(), screening.impressions(pages)
+        return history.append(accepted) if runs.read(history).isEmpty() else runs.replace(history, accepted)
+
+    def store_rejected() -> DataFrame:
+        rejections = screening.rejected_runs(pages)
+        return runs.replace(warehouse.table("rejected_runs", rejections.schema, BY_DAY), rejections)
+
+    stored, _ = run_together(warehouse.spark, [store_accepted, store_rejected])
+    return stored
 
 
 def load_runs(
@@ -79,5 +86,4 @@ def quarantine_pages(responses: DataFrame, brands: DataFrame, warehouse: Warehou
 
 def accepted_impressions(responses: DataFrame, brands: DataFrame) -> DataFrame:
     """The history rows that the runs of `responses` give, without storing them anywhere."""
-    pages = materialize(screening.screen_pages(responses, brands))
-    return screening.impressions(pages, Runs.found_in(screening.page_faults(pages)).frame())
+    return screening.impressions(materialize(screening.screen_pages(responses, brands)))

@@ -12,12 +12,18 @@ from rankshelf.functions.numbers import sum_or_zero
 from rankshelf.model import HTTP_OK, IMPRESSION, PAGE_DEPTH, REQUEST, SEARCH
 from rankshelf.operators.picking import latest_per_key
 from rankshelf.plans.ingest.cards import mark_tracked, parsed_attempts
+from rankshelf.sources.runs import Runs
 
 ATTEMPT = (*REQUEST, "response_id", "status", "n_cards")
 
 
 def screen_pages(responses: DataFrame, brands: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
-    """One row per request, from its latest attempt.
+    """One row per request: the latest of its screened attempts."""
+    return latest_per_key(screen_attempts(responses, brands, depth), REQUEST, "response_id")
+
+
+def screen_attempts(responses: DataFrame, brands: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
+    """One row per attempt at a request.
 
     Besides `response_id` and `status` it has `n_cards` (of all brands), the fault's `reason` or null,
     and `hits`: the tracked cards with their `index` in the page. Untracked cards are dropped before
@@ -30,12 +36,11 @@ def screen_pages(responses: DataFrame, brands: DataFrame, depth: int = PAGE_DEPT
     faults = _faults()
     first_fault = F.least(*[F.when(found, number) for number, found in enumerate(faults.values())])
     hit = F.struct("index", payload.json_string(F.col("card.name")).alias("name"), "brand", "price")
-    attempts = priced.groupBy(*ATTEMPT).agg(
+    return priced.groupBy(*ATTEMPT).agg(
         F.get(F.lit(list(faults)), F.min(first_fault)).alias("reason"),
         # A set, so that an attempt delivered many times still holds one page of cards.
         F.collect_set(F.when(F.col("tracked"), hit)).alias("hits"),
     )
-    return latest_per_key(attempts, REQUEST, "response_id")
 
 
 def page_faults(pages: DataFrame) -> DataFrame:
@@ -58,11 +63,15 @@ def rejected_runs(pages: DataFrame) -> DataFrame:
     return runs.where("faulty_pages > 0").select("created_at", "fault.*", "faulty_pages", "impressions_lost")
 
 
-def impressions(pages: DataFrame, rejected: DataFrame) -> DataFrame:
-    """History rows for the runs that are not `rejected`. A rank counts all the cards received before it."""
+def impressions(pages: DataFrame) -> DataFrame:
+    """History rows for the runs without a faulty page. `pages` is read twice.
+
+    A rank counts all the cards received before it, whatever their brand.
+    """
+    rejected = Runs.found_in(page_faults(pages))
     earlier_pages = Window.partitionBy(*SEARCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pages.join(rejected, "created_at", "left_anti")
+        pages.where(~rejected.contains_row())
         .withColumn("cards_before", F.coalesce(F.sum("n_cards").over(earlier_pages), F.lit(0)))
         .select(*SEARCH, "cards_before", F.inline("hits"))
         .withColumn("position", F.expr("cast(cards_before + index + 1 as int)"))

@@ -9,21 +9,22 @@ from rankshelf.model import PRODUCT
 
 PERCENTILES = {"price": (10, 50, 90), "position": (50, 90)}
 
+# A KLL sketch of this size keeps about 3,000 values and is off by under 0.3% of the rows in 99 cases of 100.
+# `percentile_approx` would buffer up to 50,000 values for each group of each task.
+KLL_SIZE = 1000
+
 # A frequent-items sketch with k counters overestimates by at most this many times the row count over k.
 FREQUENT_ITEMS_ERROR = 3.5
 
 
-def price_rank_quantiles(positions: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Per brand and city: percentiles of price and position, each off by at most `rank_error` of the rows."""
+def price_rank_quantiles(positions: DataFrame) -> DataFrame:
+    """Per brand and city: estimated percentiles of price and position. Each is a value that occurs."""
     usable = positions.dropna(subset=["brand", "city", "position"]).where("price >= 0")
-    sketches = [
-        F.percentile_approx(column, [percent / 100 for percent in percents], round(1 / rank_error)).alias(column)
-        for column, percents in PERCENTILES.items()
-    ]
+    sketches = [F.kll_sketch_agg_bigint(column, KLL_SIZE).alias(column) for column in PERCENTILES]
     estimates = [
-        F.col(column)[index].alias(f"{column}_p{percent}")
+        F.kll_sketch_get_quantile_bigint(column, F.lit(percent / 100)).cast("int").alias(f"{column}_p{percent}")
         for column, percents in PERCENTILES.items()
-        for index, percent in enumerate(percents)
+        for percent in percents
     ]
     groups = usable.groupBy("brand", "city").agg(F.count("*").alias("n"), *sketches)
     return groups.select("brand", "city", "n", *estimates)

@@ -19,7 +19,7 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task may hold a sketch per brand and day (16 KB at most) before it falls back to sorting its input.
+    # A task may hold this many sketches, of a few dozen KB at most, before it falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state never expires here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

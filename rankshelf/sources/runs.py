@@ -21,6 +21,10 @@ class Runs:
     spark: SparkSession
     stamps: tuple[datetime, ...]
 
+    def __post_init__(self):
+        if any(stamp.tzinfo for stamp in self.stamps):
+            raise ValueError("a run's stamp is Moscow wall time and has no zone")
+
     @classmethod
     def found_in(cls, rows: DataFrame) -> "Runs":
         """The runs that `rows` mention."""
@@ -31,10 +35,13 @@ class Runs:
         """One row per run."""
         return local_frame(self.spark, [(stamp,) for stamp in self.stamps], "created_at timestamp_ntz")
 
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """`rows` once for each run, with its `created_at`."""
+        return rows.selectExpr(f"explode(cast(array({self._literals()}) as array<timestamp_ntz>)) as created_at", "*")
+
     def contains_row(self) -> Column:
         """Whether a row belongs to one of the runs. Never null."""
-        listed = ", ".join(f"timestamp_ntz'{stamp.isoformat()}'" for stamp in self.stamps)
-        return F.expr(f"created_at is not null and created_at in ({listed})") if listed else F.lit(False)
+        return F.expr(f"created_at is not null and created_at in ({self._literals()})" if self.stamps else "false")
 
     def read(self, table: Table) -> DataFrame:
         """The rows that `table` holds of these runs."""
@@ -44,3 +51,6 @@ class Runs:
         """Make `rows` all that `table` holds of these runs, in one commit, and read them back."""
         ours = self.contains_row()
         return table.rewrite(self.frame(), lambda stored: stored.where(~ours).unionByName(rows)).where(ours)
+
+    def _literals(self) -> str:
+        return ", ".join(f"timestamp_ntz'{stamp.isoformat()}'" for stamp in self.stamps)

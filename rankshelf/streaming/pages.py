@@ -12,7 +12,7 @@ from rankshelf.model import HTTP_OK, REQUEST, SEARCH
 from rankshelf.operators.picking import latest_per_key
 from rankshelf.plans.ingest.cards import within_depth
 from rankshelf.plans.ingest.loading import store_runs
-from rankshelf.plans.ingest.screening import screen_pages
+from rankshelf.plans.ingest.screening import screen_attempts
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.table import BY_RUN
 from rankshelf.sources.warehouse import Warehouse
@@ -30,11 +30,11 @@ def start_ingest(
     is ranked again from there and swapped in whole, or taken out if one of them is faulty.
     """
     warehouse.history()
-    screened = warehouse.table("screened_pages", screen_pages(responses, brands).schema, BY_RUN)
+    screened = warehouse.table("screened_pages", screen_attempts(responses, brands).schema, BY_RUN)
 
     def update(batch: DataFrame) -> None:
         runs = Runs.found_in(batch)
-        attempts = runs.read(screened).unionByName(screen_pages(batch, brands))
+        attempts = runs.read(screened).unionByName(screen_attempts(batch, brands))
         store_runs(runs.replace(screened, latest_per_key(attempts, REQUEST, "response_id")), runs, warehouse)
 
     return for_each_batch(within_depth(responses), update, warehouse.checkpoint("positions"), every)

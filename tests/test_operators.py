@@ -40,7 +40,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert_same_rows(found, brute_force.components([(a, b) for a, b in edges if b not in (a, None)]))
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 7])
+@pytest.mark.parametrize("iterations", [0, 1, 7, 12])
 def test_pagerank_with_dangling_and_isolated_nodes(spark, iterations):
     votes = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("d", "c"): 2, ("e", "e"): 0}
     rows = [(*pair, weight) for pair, weight in votes.items()]
