@@ -1,8 +1,8 @@
 """Every card of every brand, ranked within its search. The market reports start from here.
 
-Bodies are by far the largest data, so they are parsed where they are read and never shuffled. Only
-the card fields that a report asks for travel, in one shuffle that both picks each page's latest
-attempt and puts a search's pages together.
+Bodies are by far the largest data, so they are parsed where they are read, unless the files split
+very unevenly. Only the card fields that a report asks for travel, in one shuffle that both picks each
+page's latest attempt and puts a search's pages together.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions import payload
 from rankshelf.model import HTTP_OK, PAGE_DEPTH, SEARCH
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.spreading import spread_if_uneven
 
 # For each field: the card's key that it comes from, and how the value is read.
 CARD_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
@@ -32,7 +33,8 @@ def within_depth(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
 def parsed_attempts(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
     """`within_depth`, with the body `parsed` where the status is 200."""
     parsed = F.when(F.col("status") == HTTP_OK, payload.parse_body("body"))
-    return within_depth(responses, depth).withColumn("parsed", parsed)
+    even = responses if responses.isStreaming else spread_if_uneven(responses)
+    return within_depth(even, depth).withColumn("parsed", parsed)
 
 
 def search_results(responses: DataFrame, fields: Sequence[str], depth: int = PAGE_DEPTH) -> DataFrame:

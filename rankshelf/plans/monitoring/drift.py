@@ -13,7 +13,7 @@ from rankshelf.sources.scratch import materialize
 def payload_key_drift(responses: DataFrame) -> DataFrame:
     """Per card key and JSON type: the cards that have it, their share of all cards, and the first and last run.
 
-    Keys are counted per attempt right at the scan, so no body is shuffled. The attempts that count are
+    Keys are counted per attempt in the task that parses it. The attempts that count are
     found from the narrow columns alone, together with the number of times each was delivered.
     """
     cards = parsed_attempts(responses).select(

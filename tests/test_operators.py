@@ -15,6 +15,7 @@ from rankshelf.operators.components import connected_components
 from rankshelf.operators.grid import sharded_grid
 from rankshelf.operators.groups import exact_quantiles
 from rankshelf.operators.pagerank import pagerank
+from rankshelf.operators.spreading import spread_if_uneven
 from rankshelf.session import local_frame
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -86,6 +87,16 @@ def test_exact_quantiles_interpolate_like_numpy(spark, values, q):
     assert exact_quantiles(histogram, ["key"], "value", {"q": q}).first().q == pytest.approx(np.quantile(values, q))
 
 
+def test_only_uneven_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(10_000 * cores, numPartitions=cores)
+    assert spread_if_uneven(even) is even
+
+    spread = spread_if_uneven(even.union(spark.range(50_000 * cores, numPartitions=1)))
+    sizes = [count for _, count in spread.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()]
+    assert sum(sizes) == 60_000 * cores and max(sizes) <= 2 * 60_000
+
+
 def test_the_grid_holds_every_combination_once(spark):
     grid = sharded_grid(spark.range(50).toDF("item"), spark.range(3).toDF("setting"), "item")
     assert_same_rows(grid, [(item, setting) for item in range(50) for setting in range(3)])
