@@ -63,8 +63,11 @@ def json_number(value: Column) -> Column:
 
 
 def json_long(value: Column) -> Column:
-    """A whole JSON number that fits 64 bits, else null."""
-    return F.to_json(value).try_cast("bigint")
+    """A whole JSON number that fits 64 bits, also if written like `1e2`; else null."""
+    text = F.to_json(value)
+    exact = text.try_cast("decimal(38,18)")
+    whole = F.when((exact % 1 == 0) & (exact == json_number(value)), exact.try_cast("bigint"))
+    return F.coalesce(text.try_cast("bigint"), whole)
 
 
 def json_type(value: Column) -> Column:

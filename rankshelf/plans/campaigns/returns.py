@@ -13,7 +13,7 @@ from rankshelf.sources.scratch import materialize
 def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Each campaign's mean position while it ran, against an equally long time before.
 
-    One that is still running is judged up to an hour after the latest run. `lift` is above 1 if rank improved.
+    One that is still running is measured up to an hour after the latest run. `lift` is above 1 if rank improved.
     """
     span = Span.of(positions)
     start, end = F.col("starts_at"), F.coalesce("ends_at", add_hours(span.last, 1))

@@ -10,7 +10,7 @@ from rankshelf.functions.clock import moscow_now
 from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST
 from rankshelf.plans.collection import landing, planning
 from rankshelf.plans.collection.watchlists import Watchlists
-from rankshelf.plans.ingest.loading import load_runs
+from rankshelf.plans.ingest.loading import auditing_failure, load_runs
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.transport import HttpTransport, ReplayTransport, Transport
@@ -58,18 +58,20 @@ def collect_runs(
     """Carry out all `runs` in one pass, and return their audit records.
 
     Answers that have landed are not asked for again, and a run's rows replace those of an earlier
-    attempt. So repeating a run, finished or not, leaves the same history.
+    attempt. So repeating a run, finished or not, leaves the same history. An error of the job itself,
+    such as a failed write, is recorded in the audit table and raised.
     """
-    located = planning.locate_cities(runs, watchlists.cities, gazetteer)
-    lookups = planning.lookup_requests(located, marketplace.geo_url)
-    geo_responses = landing.land_lookups(lookups, runs, marketplace.geo, warehouse)
-    city_params = store_city_params(planning.resolve_cities(located, geo_responses), runs, warehouse)
-
-    requests = planning.search_requests(
-        city_params, watchlists.queries, marketplace.search_url, marketplace.depth, marketplace.escape_phrases
-    )
-    responses = landing.land_pages(requests, runs, marketplace.search, warehouse)
-    return load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
+    with auditing_failure(runs, warehouse):
+        located = planning.locate_cities(runs, watchlists.cities, gazetteer)
+        lookups = planning.lookup_requests(located, marketplace.geo_url)
+        geo_responses = landing.land_lookups(lookups, runs, marketplace.geo, warehouse)
+        city_params = store_city_params(planning.resolve_cities(located, geo_responses), runs, warehouse)
+
+        requests = planning.search_requests(
+            city_params, watchlists.queries, marketplace.search_url, marketplace.depth, marketplace.escape_phrases
+        )
+        responses = landing.land_pages(requests, runs, marketplace.search, warehouse)
+        return load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
 
 
 def city_report(runs: Runs, warehouse: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ WITH answers AS (
     QUALIFY row_number() OVER (PARTITION BY created_at, city ORDER BY lookup_id DESC) = 1
 ), wanted AS (
     SELECT DISTINCT city, unnest((SELECT list(DISTINCT created_at) FROM geo_responses)) AS created_at FROM watch_cities
-), judged AS (
+), classified AS (
     SELECT
         *,
         CASE
@@ -18,4 +18,4 @@ WITH answers AS (
 )
 SELECT
     created_at, city, latitude, longitude, CASE WHEN outcome = 'resolved' THEN doc ->> '$.xinfo' END AS xinfo, outcome
-FROM judged
+FROM classified

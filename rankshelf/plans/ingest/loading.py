@@ -3,6 +3,10 @@
 Every step replaces what an earlier attempt at the same runs left, so a job can be repeated or resumed.
 """
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +18,14 @@ from rankshelf.plans.ingest import screening
 from rankshelf.session import run_together
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.scratch import materialize
-from rankshelf.sources.table import BY_DAY
+from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
 
+AUDIT_SCHEMA = (
+    "created_at timestamp_ntz, pages bigint, pages_failed bigint, rows_collected bigint, rows_inserted bigint, "
+    "duration_s double, outcome string, error string"
+)
+
 
 def store_runs(pages: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:
     """Store each accepted run whole and set the rejected ones aside. `pages` are all screened pages of `runs`.
@@ -44,7 +53,22 @@ def load_runs(
     responses = responses.where(runs.contains_row())
     pages = materialize(screening.screen_pages(responses, brands, depth))
     records = audit_records(runs.frame(), responses, pages, store_runs(pages, runs, warehouse))
-    return runs.replace(warehouse.table("run_audit", records.schema, BY_DAY), records)
+    return runs.replace(_audit_table(warehouse), records)
+
+
+@contextmanager
+def auditing_failure(runs: Runs, warehouse: Warehouse) -> Iterator[None]:
+    """If the block raises, record `runs` as 'failed' with the error and the time spent, and raise it on."""
+    started = time.monotonic()
+    try:
+        yield
+    except Exception as failure:
+        error = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        known = {"duration_s": time.monotonic() - started, "outcome": "failed", "error": error}
+        records = runs.frame().withColumns({column: F.lit(value) for column, value in known.items()})
+        audit = _audit_table(warehouse)
+        runs.replace(audit, stack(audit.read().limit(0), records))
+        raise
 
 
 def audit_records(runs: DataFrame, responses: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -87,3 +111,7 @@ def quarantine_pages(responses: DataFrame, brands: DataFrame, warehouse: Warehou
 def accepted_impressions(responses: DataFrame, brands: DataFrame) -> DataFrame:
     """The history rows that the runs of `responses` give, without storing them anywhere."""
     return screening.impressions(materialize(screening.screen_pages(responses, brands)))
+
+
+def _audit_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("run_audit", AUDIT_SCHEMA, BY_DAY)

@@ -11,7 +11,10 @@ SELECT
     created_at, city, query,
     row_number() OVER (PARTITION BY created_at, city, query ORDER BY page, idx)::INT AS position,
     page,
-    CASE WHEN json_type(card, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(card ->> '$.id' AS BIGINT) END AS card_id,
+    CASE
+        WHEN json_type(card, '$.id') <> 'VARCHAR' AND TRY_CAST(card ->> '$.id' AS DOUBLE) % 1 = 0
+            THEN TRY_CAST(card ->> '$.id' AS BIGINT)
+    END AS card_id,
     CASE WHEN json_type(card, '$.brand') = 'VARCHAR' THEN card ->> '$.brand' END AS brand,
     CASE WHEN json_type(card, '$.name') = 'VARCHAR' THEN card ->> '$.name' END AS name,
     CASE

@@ -7,7 +7,7 @@ WITH defects AS (
         bool_or(brand IN (SELECT brand FROM watch_brands) AND price IS NULL) AS no_price
     FROM page_cards
     GROUP BY created_at, city, query, page
-), judged AS (
+), classified AS (
     SELECT
         created_at, city, query, page, response_id,
         CASE
@@ -21,4 +21,4 @@ WITH defects AS (
         END AS reason
     FROM counted_pages LEFT JOIN defects USING (created_at, city, query, page)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL

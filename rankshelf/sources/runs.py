@@ -22,8 +22,8 @@ class Runs:
     stamps: tuple[datetime, ...]
 
     def __post_init__(self):
-        if any(stamp.tzinfo for stamp in self.stamps):
-            raise ValueError("a run's stamp is Moscow wall time and has no zone")
+        if any(stamp.tzinfo for stamp in self.stamps) or len(set(self.stamps)) < len(self.stamps):
+            raise ValueError("stamps must be distinct Moscow wall times, without a zone")
 
     @classmethod
     def found_in(cls, rows: DataFrame) -> "Runs":

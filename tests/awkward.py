@@ -11,7 +11,7 @@ BRANDS = ["Tavrelio", "tavrelio", "Tavrelio ", "Ёлка", "A", "A B", "", "～"
 WATCHED = ["Tavrelio", "Tavrelio", "Ёлка", "ёл ка", "A", "😀", "7", "Never seen"]
 RIVALS = [f"Rival {number}" for number in range(8)] + ["ЁЛКА", "TAV RELIO"]
 NAMES = [
-    *["C", "B C", "", " ", "й", "й", "it's \"so\" \\ 100%\t😀\n", "long " * 7000 + "end"],
+    *["C", "B C", "", " ", "й", "и\u0306", "it's \"so\" \\ 100%\t😀\n", "long " * 7000 + "end"],
     *["красная шапка из шерсти", "Из Шерсти  КРАСНАЯ шапка", "красная\tшапка из шерсти XL", "красная шапка из льна"],
 ]
 CITIES = ["Альтоград", "Нижний Тавель", "альтоград", "Бельмирск"]
@@ -29,7 +29,7 @@ BAD_SIZES = [
     *[{}, "", "[]", "null", 0, False, [None], [{}], [[1]], {"0": {"price": {"basic": 1}}}, [{"price": 5}]],
     *[[{"price": {"basic": basic}}] for basic in (None, "100500", True, [1], 2147483647500, 1e30)],
 ]
-ODD_IDS = [None, "7", 7.5, True, [7], 2**63, 2**63 - 1, -(2**63)]
+ODD_IDS = [None, "7", 7.5, 7.0, 1e16, 1e-30, True, [7], 2**63, 2**63 - 1, -(2**63)]
 BAD_BODIES = [
     *[None, "", " ", "<html>", "[]", "null", '"products"', '{"products": [{"brand": "A"', "{'products': []}"],
     *['{"products": null}', '{"products": {}}', '{"products": "[]"}', '[{"products": []}]'],

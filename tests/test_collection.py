@@ -92,6 +92,8 @@ def test_a_stopped_run_is_completed_by_repeating_it(watchlists, gazetteer, recor
     with stop_before_commit(table), pytest.raises(Stopped):
         collect_run(watchlists, gazetteer, recorded, warehouse, RUN)
     assert_same_rows(warehouse.history().read(), EXPECTED if table == "run_audit" else [])
+    failures = [] if table == "run_audit" else [("failed", f"Stopped: {table}")]
+    assert rows_of(warehouse["run_audit"].read().select("outcome", "error")) == failures
 
     collect_run(watchlists, gazetteer, recorded, warehouse, RUN)
     assert_same_rows(warehouse.history().read(), EXPECTED)
