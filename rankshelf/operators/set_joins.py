@@ -12,8 +12,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankshelf.operators.groups import with_group_size
+from rankshelf.operators.groups import group_figures, with_group_size
 from rankshelf.operators.picking import top_per_group
+from rankshelf.operators.stacking import stack
 from rankshelf.sources.scratch import materialize
 
 SETS_PER_BLOCK = 256
@@ -66,8 +67,57 @@ def similar_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> Da
     """
     # The threshold is kept as a fraction so that a similarity exactly on it is never lost to rounding.
     p, q = Fraction(str(threshold)).as_integer_ratio()
+    sized = sets.select(*within, "owner", "items", F.size("items").alias("size")).where("size > 0")
+    candidates = _short_candidates(sized, within, p, q).union(_long_candidates(sized, within, p, q)).distinct()
+    contents = sets.select("owner", "items")
+    return (
+        candidates.join(_side(contents, "a", "owner", "items"), "owner_a")
+        .join(_side(contents, "b", "owner", "items"), "owner_b")
+        .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
+        .withColumn("either", F.size("items_a") + F.size("items_b") - F.col("shared"))
+        .where(f"shared * {q} >= either * {p}")
+        .selectExpr("owner_a", "owner_b", "shared / either as similarity")
+    )
+
+
+def _short_candidates(sets: DataFrame, within: Sequence[str], p: int, q: int) -> DataFrame:
+    """The pairs whose smaller set, a, is too short to reach p / q with even one item that b lacks.
+
+    Then a is what is left of b after dropping an item or two, so it can be looked up by a hash of its
+    items. Unlike prefixes, that stays selective when a small vocabulary leaves no item rare.
+    """
+    most_dropped = (p + q - 1) // p
+    subsets = [
+        sets.where(f"(size - {most_dropped}) * {q - p} < {p + q}")
+        .withColumn("items", F.transform("items", lambda item: F.xxhash64(item)))
+        .selectExpr("*", "size as kept", "reduce(items, 0L, (signature, item) -> signature ^ item) as signature")
+    ]
+    drop_item = {"items": "slice(items, index + 2, size)", "kept": "kept - 1", "signature": "signature ^ item"}
+    for _ in range(most_dropped):
+        subsets.append(
+            subsets[-1]
+            .where(f"(kept - 1) * {q} >= size * {p}")
+            .select("*", F.posexplode("items").alias("index", "item"))
+            .withColumns({column: F.expr(value) for column, value in drop_item.items()})
+            .drop("index", "item")
+        )
+
+    key = [*within, "signature"]
+    short = f"kept * {q - p} < {p + q}"
+    smaller = subsets[0].where(short).selectExpr(*key, "owner as owner_a")
+    larger = stack(*subsets).where(short).selectExpr(*key, "owner as owner_b", "kept = size as whole")
+    frequencies = group_figures(smaller, key, F.count("*").alias("frequency"))
+    return (
+        _join_in_blocks(smaller.join(frequencies, key), larger.join(frequencies, key), key)
+        .where("not whole or owner_a < owner_b")
+        .select("owner_a", "owner_b")
+    )
+
+
+def _long_candidates(sets: DataFrame, within: Sequence[str], p: int, q: int) -> DataFrame:
+    """The other pairs that can reach p / q: those that share a rare item with enough commoner ones `remaining`."""
     key = [*within, "item"]
-    members = sets.select(*within, "owner", F.size("items").alias("size"), F.explode("items").alias("item"))
+    members = sets.where(f"size * {q - p} >= {p + q}").withColumn("item", F.explode("items")).drop("items")
     from_commonest = Window.partitionBy("owner").orderBy(F.desc("frequency"), "item")
     prefixes = (
         with_group_size(members, key, "frequency")
@@ -79,22 +129,11 @@ def similar_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> Da
     # Side a is the smaller set of a pair, for which a shorter prefix is enough.
     smaller = _side(prefixes.where(f"remaining * {p + q} >= size * {2 * p}"), "a", "owner", "size", "remaining")
     larger = _side(prefixes, "b", "owner", "size", "remaining")
-    candidates = (
+    return (
         _join_in_blocks(smaller, larger, key)
         .where("size_a < size_b or (size_a = size_b and owner_a < owner_b)")
         .where(f"least(remaining_a, remaining_b) * {p + q} >= (size_a + size_b) * {p}")
         .select("owner_a", "owner_b")
-        .distinct()
-    )
-
-    contents = sets.select("owner", "items")
-    return (
-        candidates.join(_side(contents, "a", "owner", "items"), "owner_a")
-        .join(_side(contents, "b", "owner", "items"), "owner_b")
-        .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
-        .withColumn("either", F.size("items_a") + F.size("items_b") - F.col("shared"))
-        .where(f"shared * {q} >= either * {p}")
-        .selectExpr("owner_a", "owner_b", "shared / either as similarity")
     )
 
 

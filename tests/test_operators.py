@@ -60,7 +60,7 @@ def test_overlapping_sets_are_all_found_when_hot_items_are_split(spark, min_shar
     assert_same_rows(found, [pair for pair in shared if pair[2] >= min_shared])
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
 def test_similar_sets_are_all_found_when_hot_items_are_split(spark, threshold):
     sets = skewed_sets(7, 300, range(30))
     rows = [(owner % 2, owner, list(items)) for owner, items in enumerate(sets)]
@@ -79,6 +79,14 @@ def test_items_that_every_set_holds_do_not_pair_the_sets_up(spark):
     assert_same_rows(set_joins.overlapping_sets(members, 5).groupBy("shared").count(), [(5, 50_000)])
 
 
+def test_short_sets_from_a_tiny_vocabulary_are_not_compared_in_pairs(spark):
+    # Every item is in 10,000 of the five-digit numbers. Each is similar only to its first four digits.
+    digits = "transform(sequence(1, size), place -> place || substr(lpad(id, size, '0'), place, 1)) as items"
+    fours, fives = (spark.range(10**size).selectExpr("id", f"{size} as size") for size in (4, 5))
+    sets = fours.union(fives).selectExpr("id * 10 + size as owner", digits)
+    assert_same_rows(set_joins.similar_sets(sets, [], 0.8).groupBy("similarity").count(), [(0.8, 100_000)])
+
+
 @few_examples
 @given(values=st.lists(st.integers(-5, 20), min_size=1, max_size=40), q=st.sampled_from([0.0, 0.5, 0.95, 1.0]))
 def test_exact_quantiles_interpolate_like_numpy(spark, values, q):
