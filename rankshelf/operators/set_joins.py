@@ -43,12 +43,13 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     )
 
     # What remains to be counted are the few common items of either set that the other holds too.
+    # One that is among the commonest of both is met from both sides, and counts from the first only.
     both_ways = F.array(
         F.struct(F.col("owner_a").alias("owner"), F.col("owner_b").alias("other")),
         F.struct(F.col("owner_b").alias("owner"), F.col("owner_a").alias("other")),
     )
-    held_by_other = marked.select(F.col("owner").alias("other"), "item", F.col("common").alias("in_both_tails"))
-    counted_once = F.expr("not in_both_tails or (in_both_tails and owner < other)")
+    held_by_other = marked.select(F.col("owner").alias("other"), "item", F.col("common").alias("common_in_both"))
+    counted_once = F.expr("common_in_both is not null and (not common_in_both or owner < other)")
     return (
         candidates.select("*", F.inline(both_ways))
         .join(marked.where("common").select("owner", "item"), "owner", "left")

@@ -4,7 +4,7 @@ Spark's own `append` and `overwrite` modes show half a load while they commit, a
 is stopped has already deleted the old rows. Here each write goes to a new folder with the ordinary
 Parquet writer, and counts only once a small manifest names it:
 
-    <table>/write=<id>/part=<day or run>/*.parquet
+    <table>/write=<id>/part=<day, run or bucket>/*.parquet
     <table>/_manifests/<version>.json
 
 No data is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
@@ -26,6 +26,7 @@ from rankshelf.sources.folder import Folder
 
 BY_RUN = "created_at"
 BY_DAY = "cast(created_at as date)"
+BY_PHRASE = "pmod(xxhash64(query), 16)"
 UNPARTITIONED = "'all'"
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -46,7 +47,7 @@ class _Manifest:
         return F.expr(f"coalesce(replace(replace(string({self.partition_by}), ' ', '_'), ':', '-'), 'undated')")
 
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[str]:
-        """The stored partitions that can hold rows of the days given, both included."""
+        """The stored partitions. If they are days or runs, they can be narrowed to a range of days, ends included."""
         if self.partition_by == UNPARTITIONED or not (first_day or last_day):
             return list(self.writes)
         low, high = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()

@@ -19,7 +19,7 @@ from rankshelf.functions.clock import day_of
 from rankshelf.model import PLACEMENT, TOP_TEN
 from rankshelf.operators.stacking import stack
 from rankshelf.plans.ranking.placements import sightings
-from rankshelf.sources.table import BY_DAY
+from rankshelf.sources.table import BY_DAY, BY_PHRASE
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import for_each_batch
 
@@ -28,17 +28,17 @@ def start_rank_drop_alerts(positions: DataFrame, warehouse: Warehouse, every: st
     """Keep `rank_drop_alerts`: each sighting outside the top ten whose previous one was inside."""
     shape = _with_lead_in(_by_day(positions))
     trail = warehouse.table("rank_trail", shape.schema, partition_by="day")
-    ends = warehouse.table("rank_trail_ends", _last_sightings(shape).schema)
+    ends = warehouse.table("rank_trail_ends", _day_ends(shape).schema, BY_PHRASE)
     alerts = warehouse.table("rank_drop_alerts", _drops(shape).schema, BY_DAY)
 
     def update(batch: DataFrame) -> None:
         first_day = batch.agg(day_of(F.min("created_at"))).first()[0]
         if first_day is None:
             return
-        merged = _extend(trail.read(first_day), ends.read(), _by_day(batch), first_day)
+        merged = _extend(trail.read(first_day), ends.read_touched(batch), _by_day(batch), first_day)
         days = trail.overwrite(merged, first_day)
         alerts.overwrite(_drops(days), first_day)
-        ends.overwrite(stack(ends.read(), _last_sightings(days)).groupBy(*PLACEMENT).agg(F.max("last").alias("last")))
+        ends.rewrite(days, lambda stored: _last_sightings(stack(stored, _day_ends(days))))
 
     return for_each_batch(positions, update, warehouse.checkpoint("rank_drop_alerts"), every)
 
@@ -71,10 +71,16 @@ def _with_lead_in(days: DataFrame) -> DataFrame:
     return days.withColumn("lead_in", F.lag(F.element_at("sightings", -1)).over(by_day))
 
 
-def _last_sightings(days: DataFrame) -> DataFrame:
+def _day_ends(days: DataFrame) -> DataFrame:
     return days.select(*PLACEMENT, F.element_at("sightings", -1).alias("last"))
 
 
+def _last_sightings(candidates: DataFrame) -> DataFrame:
+    """Each placement's latest run, with its lowest position in that run."""
+    latest_and_best = "max_by(last, struct(last.created_at, -bigint(last.position))) as last"
+    return candidates.groupBy(*PLACEMENT).agg(F.expr(latest_and_best))
+
+
 def _drops(days: DataFrame) -> DataFrame:
     steps = days.select("*", F.posexplode("sightings").alias("index", "seen"))
     return (

@@ -6,13 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankshelf.model import PLACEMENT
 from rankshelf.plans.ranking.placements import sightings
+from rankshelf.sources.table import BY_PHRASE
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import for_each_batch
 
 
 def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep `latest_positions`: when each placement was first and last seen, and its last rank and price."""
-    table = warehouse.table("latest_positions", _as_spans(positions).schema)
+    """Keep `latest_positions`: when each placement was first and last seen, and its last rank and price.
+
+    The table is bucketed by phrase, and a batch rewrites only the buckets of the phrases that it holds.
+    """
+    table = warehouse.table("latest_positions", _as_spans(positions).schema, BY_PHRASE)
 
     def update(batch: DataFrame) -> None:
         table.rewrite(batch, lambda stored: _merge_spans(stored.unionByName(_as_spans(batch))))

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, also when stopped in the middle of a batch."""
 
+import os
 from datetime import timedelta
 from random import Random
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from rankshelf.sources.inputs import Inputs
 from rankshelf.streaming import alerts, pages, ranks, trends
 from rankshelf.streaming.plumbing import read_stream, replay
-from tests.building import RUN, body, card, frame, impression, response, write_file
+from tests.building import RUN, body, card, frame, impression, response, write_file, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 from tests.stopping import stop_before_commit
 
@@ -43,6 +44,23 @@ def test_a_stopped_stream_resumes(spark, awkward_dir, warehouse, tmp_path, state
     assert_matches_statement(warehouse[output].read().drop(*pages.PAGE_COLUMNS.values()), statement, awkward_dir)
 
 
+@pytest.mark.parametrize(("statement", "start", "output"), [(row[0], *row[2:4]) for row in STREAMS[1:3]])
+def test_rows_that_come_in_time_order_with_stragglers(spark, warehouse, tmp_path, statement, start, output):
+    rng, deliveries = Random(0), [[] for _ in range(6)]
+    for _ in range(1500):
+        day = rng.randrange(5)
+        run = RUN + timedelta(days=day, hours=-rng.randrange(3))
+        row = impression(rng.randint(1, 20), run, rng.choice([None, 1, 2]), query=str(rng.randrange(150)))
+        deliveries[day + (rng.random() < 0.3 and day % 2 == 0)].append(row)
+    for number, rows in enumerate(deliveries):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", "positions", rows)
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (number, number))
+
+    start(read_stream(spark, str(tmp_path / "inbox"), "positions", files_per_batch=1), warehouse).awaitTermination()
+    everything = write_tables(tmp_path / "all", positions=[row for rows in deliveries for row in rows])
+    assert_matches_statement(warehouse[output].read(), statement, everything)
+
+
 def test_late_rows_add_change_and_withdraw_alerts(spark, warehouse, tmp_path):
     day = [RUN + timedelta(days=number) for number in range(40)]
     steps = [
@@ -51,6 +69,7 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, warehouse, tmp_path):
         ([impression(50, day[10], name="B")], [(day[20], 30, day[1], 5)]),
         ([impression(12, day[10])], [(day[10], 12, day[1], 5)]),
         ([impression(9, day[10]), impression(10, day[20])], []),
+        ([impression(11, day[30])], [(day[30], 11, day[20], 10)]),
     ]
     (tmp_path / "inbox").mkdir()
     positions = read_stream(spark, str(tmp_path / "inbox"), "positions")
