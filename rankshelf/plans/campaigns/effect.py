@@ -42,18 +42,19 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
     `log_gain` is the estimated fall in log position, with its `std_error`. `rank_gain` says the same in
     places: where the product would have stood, minus `promoted_position`, where it stood. `gain_low` and
-    `gain_high` bound it with 95% confidence. `verdict` is 'helped', 'hurt', 'inconclusive' or, without a
-    usable switch, 'unmeasurable'.
+    `gain_high` bound it with 95% confidence. `verdict` is 'helped', 'hurt' or 'inconclusive'. Without an
+    estimate it is 'confounded' if another campaign was switched at the same times, else 'unmeasurable'.
     """
     steps = materialize(_daily_steps(_scope_series(campaigns, positions), campaigns, Span.of(positions)))
-    price_slope, pooled_variance = _fit_placebos(steps.where("direction = 0"))
+    switch, placebo = F.expr("alone and direction != 0"), F.expr("alone and direction = 0 and day_step = 1")
+    price_slope, pooled_variance = _fit_placebos(steps.where(placebo))
 
-    switch, placebo = F.col("direction") != 0, F.col("direction") == 0
     step = F.col("rank_step") - F.col("price_step") * price_slope
     weight = F.when(switch, 1 / F.col("day_step"))
     measured = steps.groupBy("campaign_id").agg(
         F.count_if(switch).alias("switches"),
         F.count_if(placebo).alias("placebo_days"),
+        F.expr("bool_or(direction != 0 and not alone) as overlapped"),
         F.sum(weight).alias("weight"),
         (F.sum(-step * F.col("direction") * weight) / F.sum(weight)).alias("log_gain"),
         F.sum(F.when(placebo, step * step).otherwise(0)).alias("placebo_squares"),
@@ -63,7 +64,8 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     prior = F.lit(pooled_variance).cast("double") * PRIOR_PLACEBO_DAYS
     variance = (F.col("placebo_squares") + prior) / (F.col("placebo_days") + PRIOR_PLACEBO_DAYS)
     low, high = (F.col("log_gain") + F.col("std_error") * z for z in (-Z_95, Z_95))
-    verdict = F.when(F.col("switches") == 0, "unmeasurable").when(low > 0, "helped").when(high < 0, "hurt")
+    no_estimate = F.when(F.col("overlapped"), "confounded").otherwise("unmeasurable")
+    verdict = F.when(F.col("switches") == 0, no_estimate).when(low > 0, "helped").when(high < 0, "hurt")
     return (
         campaigns.join(measured, "campaign_id", "left")
         .fillna(0, ["switches", "placebo_days"])
@@ -119,7 +121,10 @@ def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _daily_steps(series: DataFrame, campaigns: DataFrame, span: Span) -> DataFrame:
-    """The changes between 24-hour spans counted from a switch. `direction` is 1 at a start, -1 at an end, else 0."""
+    """The changes between 24-hour spans counted from a switch.
+
+    `direction` is 1 at a start, -1 at an end, else 0. `alone` says that no other campaign was switched.
+    """
     # Each run belongs to the nearer switch. A campaign of under two days has room for its start only.
     length = seconds_between("starts_at", "ends_at")
     since_start, since_end = (seconds_between(switch, "created_at") for switch in ("starts_at", "ends_at"))
@@ -144,8 +149,7 @@ def _daily_steps(series: DataFrame, campaigns: DataFrame, span: Span) -> DataFra
         F.when(F.col("near_end"), F.lag("level").over(by_day)).otherwise(F.col("level")).alias("promoted_level"),
         *[(F.col(name) - F.lag(name).over(by_day)).alias(f"{name}_step") for name in ("day", "rank", "price", "dose")],
     )
-    usable = f"(direction != 0 or day_step = 1) and abs(dose_step - direction) <= {DOSE_TOLERANCE}"
-    return steps.where(usable).fillna(0, "price_step")
+    return steps.withColumn("alone", F.expr(f"abs(dose_step - direction) <= {DOSE_TOLERANCE}")).fillna(0, "price_step")
 
 
 def _fit_placebos(placebos: DataFrame) -> tuple[float, float | None]:

@@ -20,7 +20,7 @@ PLANTED_GAIN = 0.5
 def made_up_history(rng: Random) -> list[tuple]:
     """While the campaigns run, the whole market shifts, and the 'cheaper' products are 40% off."""
     rows = []
-    for kind in ("promoted", "cheaper", "control"):
+    for kind in ("promoted", "cheaper", "control", "twice"):
         for product in range(12):
             level, phase, list_price = rng.uniform(4, 4.5), rng.uniform(0, 6), 1000
             for hour in range(24 * 18):
@@ -37,17 +37,20 @@ def made_up_history(rng: Random) -> list[tuple]:
 
 def test_a_planted_effect_is_told_from_price_cuts_and_market_drift(spark):
     period = [FIRST_RUN + timedelta(hours=hour) for hour in (START, END)]
-    targets = [(kind, str(product)) for kind in ("promoted", "cheaper") for product in range(12)] + [("absent", None)]
+    targets = [(kind, str(product)) for kind in ("promoted", "cheaper") for product in range(12)]
+    # Twins hide each other's effect, but hardly that of a campaign for all twelve products of the brand.
+    targets += [("absent", None), ("twice", "0"), ("twice", "0"), ("twice", None)]
     campaigns = [(number, *target, "hat", None, *period, 1) for number, target in enumerate(targets)]
     positions = frame(spark, "positions", made_up_history(Random(0)))
     effects = causal_effect(frame(spark, "ad_campaigns", campaigns), positions).orderBy("campaign_id").collect()
 
-    promoted, cheaper, absent = effects[:12], effects[12:24], effects[24]
+    promoted, cheaper, others = effects[:12], effects[12:24], effects[24:]
     assert sum(row.log_gain for row in promoted) / 12 == pytest.approx(PLANTED_GAIN, abs=0.05)
     assert sum(row.log_gain for row in cheaper) / 12 == pytest.approx(0, abs=0.05)
     assert all(row.verdict == "helped" and 0 < row.gain_low < row.rank_gain < row.gain_high for row in promoted)
     assert sum(row.verdict == "inconclusive" for row in cheaper) >= 10
-    assert (absent.verdict, absent.rank_gain) == ("unmeasurable", None)
+    assert [row.verdict for row in others] == ["unmeasurable", "confounded", "confounded", "inconclusive"]
+    assert [row.rank_gain is None for row in others] == [True, True, True, False]
 
 
 def test_campaigns_that_never_ran_are_rarely_credited_with_an_effect(spark, large_dir):
