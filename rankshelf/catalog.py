@@ -1,13 +1,14 @@
-"""Finding the named queries: the public functions of every `queries` module."""
+"""Finding the named queries: the public functions of the `queries` modules in `plans` and `streaming`."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import rankshelf
+from rankshelf import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +16,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def named_queries() -> dict[str, Query]:
     """Every function of a session and a data folder, under its name."""
     found = {}
-    for module in pkgutil.walk_packages(rankshelf.__path__, f"{rankshelf.__name__}."):
+    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    for module in chain.from_iterable(packages):
         if module.name.endswith(".queries"):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if function.__module__ == module.name and not name.startswith("_"):
