@@ -59,7 +59,7 @@ class Scorer:
         return pa.Table.from_batches([_scored(leaf, one, leaf, other, cosines[one, other])])
 
     def answer_requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Read, for one `target` block after another, its vectors by id and then the requests that want some of them."""
+        """Read, for one `target` block after another, its vectors by id and then the requests for some of them."""
         held, block, units = [], None, None
         for batch in batches:
             target, asks = batch["target"].to_numpy(), batch["wanted"].is_valid().to_numpy(zero_copy_only=False)

@@ -17,6 +17,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+FIRST_CHILD = re.compile(r"\s*<([a-zA-Z][a-zA-Z0-9]*)|")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
@@ -28,8 +29,9 @@ LAYOUT_TAGS = set(
 )
 VOID_TAGS = set("br hr img input meta link area base col embed source track wbr html head body".split())
 # An opening tag on the left ends these elements if they are open just before it.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-IMPLIED_ENDS["tr"] = ("td", "th", "tr")
+IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+# Inside a table, an opening tag on the left ends everything up to one of these.
+TABLE_PARENTS = {"tr": ("table",), "td": ("table", "tr"), "th": ("table", "tr")}
 # Tags, and words of classes, ids and roles, by which pages say that an element is not the article.
 FURNITURE_TAGS = set("header footer nav aside form menu dialog button select label svg template object".split())
 FURNITURE_WORDS = set(
@@ -80,7 +82,7 @@ class Page:
     def __init__(self, html: str):
         self.slots = {ROOT: Slot(ROOT, "body", LAYOUT, occurrences=1)}
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [ROOT], Counter()
+        self._html, self._open, self._open_tags = html, [ROOT], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
         self._muted_tag, self._muted_depth = None, 0
 
@@ -91,7 +93,7 @@ class Page:
             done = found.end()
             _, closing, tag, attributes = found.groups()
             if tag:
-                self._add_tag(tag.lower(), bool(closing), attributes)
+                self._add_tag(tag.lower(), bool(closing), attributes, done)
         self._add_text(html[done:])
         self._end_block()
         for path, slot in reversed(self.slots.items()):
@@ -104,13 +106,16 @@ class Page:
             self._pending.append(text := _decoded(raw))
             self._linked += len(text.strip()) if self._in_link else 0
 
-    def _add_tag(self, tag: str, closing: bool, attributes: str) -> None:
+    def _add_tag(self, tag: str, closing: bool, attributes: str, end: int) -> None:
         if tag in FLOW_TAGS or tag in LAYOUT_TAGS:
             if self._muted_depth and self._muted_tag == "template":
                 return
             self._muted_depth = 0
             self._end_block()
-            self._close(tag) if closing else self._enter(tag, attributes)
+            if closing:
+                self._close(tag)
+            else:
+                self._enter(tag, attributes, end)
         elif tag in ("br", "hr"):
             self._end_block()
         elif self._muted_depth:
@@ -120,14 +125,22 @@ class Page:
         elif not (closing or tag in VOID_TAGS or attributes.endswith("/")):
             self._muted_tag, self._muted_depth = tag, int(_describe(tag, attributes)[1] == FURNITURE)
 
-    def _enter(self, tag: str, attributes: str) -> None:
-        while (innermost := self.slots[self._open[-1]].tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
+    def _is_ended_by(self, innermost: str, tag: str) -> bool:
+        if tag in TABLE_PARENTS and self._open_tags["table"]:
+            return innermost not in TABLE_PARENTS[tag]
+        return innermost == "p" or innermost in IMPLIED_ENDS.get(tag, ())
+
+    def _enter(self, tag: str, attributes: str, end: int) -> None:
+        while self._is_ended_by(innermost := self.slots[self._open[-1]].tag, tag):
             self._close(innermost)
         parent = self._open[-1]
         # An article's own header holds furniture such as the byline, but the headline in it is the article's.
         if tag == "h1" and self._open_tags["article"] and self.slots[parent].kind == FURNITURE:
             parent = self.slots[parent].parent if innermost in ("header", "div") else parent
         name, kind = _describe(tag, attributes)
+        # Nameless siblings play different roles, which only the tag that they begin with tells apart.
+        if tag in ("div", "td") and name.endswith(" "):
+            name += f"<{FIRST_CHILD.match(self._html, end)[1]}"
         path = _extended(parent, name)
         if path not in self.slots:
             self.slots[path] = Slot(parent, tag, kind)

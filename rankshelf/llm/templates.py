@@ -7,7 +7,8 @@ slots, and the article is the slot that most of the changing text fills.
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from operator import itemgetter
 
 from rankshelf.llm.markup import FURNITURE, LAYOUT, PLAIN, ROOT, Page, Slot
 
@@ -37,7 +38,7 @@ def deduce_template(tokens: Iterable[Mapping]) -> Template:
     classes = defaultdict(list)
     for token in tokens:
         classes[token["vector"]].append(token)
-    slots, fixed = _nest(list(classes.values()))
+    slots, fixed = _nest(classes.values())
     if ROOT not in slots:
         return Template()
 
@@ -109,34 +110,23 @@ def main_slot(slots: Mapping[int, Slot]) -> int:
     return path
 
 
-def _nest(classes: list[list[Mapping]]) -> tuple[dict[int, Slot], list[Mapping]]:
+def _nest(classes: Iterable[list[Mapping]]) -> tuple[dict[int, Slot], list[Mapping]]:
     """The slots, parents first, and the fixed texts of the valid classes.
 
-    A class is valid if it holds markup, and if all its tokens lie inside its own elements or those of a valid
-    class. A passage that many articles quote is text alone, so it never becomes a part of the template.
+    A class is valid if it holds markup, and as far as its tokens lie inside elements of valid classes. A passage
+    that many articles quote is text alone, so it does not become a part of the template.
     """
-    nested, waiting = {}, [tokens for tokens in classes if any(token["tag"] for token in tokens)]
-    while True:
-        later = []
-        for tokens in waiting:
-            own = {token["token"]: token for token in tokens}
-            if all(token["parent"] in own or token["parent"] in nested for token in tokens):
-                nested.update(own)
-            else:
-                later.append(tokens)
-        if len(later) == len(waiting):
-            break
-        waiting = later
-
-    children = defaultdict(list)
-    for path, token in sorted(nested.items()):
-        if token["tag"] and path != ROOT:
-            children[token["parent"]].append(path)
-    order = [ROOT] if ROOT in nested else []
-    for path in order:
-        order += children[path]
-    slots = {path: Slot(**{name: nested[path][name] for name in Slot.__annotations__}) for path in order}
-    return slots, [token for token in nested.values() if not token["tag"]]
+    inside = defaultdict(list)
+    for tokens in classes:
+        if any(token["tag"] for token in tokens):
+            for token in tokens:
+                inside[None if token["token"] == ROOT else token["parent"]].append(token)
+    nested = list(inside[None])
+    for outer in nested:
+        nested += sorted(inside[outer["token"]], key=itemgetter("token"))
+    figures = itemgetter(*[field.name for field in fields(Slot)])
+    slots = {token["token"]: Slot(*figures(token)) for token in nested if token["tag"]}
+    return slots, [token for token in nested if not token["tag"]]
 
 
 def _is_boilerplate(slot: Slot, changing_prose: int) -> bool:
