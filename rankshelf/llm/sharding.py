@@ -29,7 +29,7 @@ def hilbert_shards(
     if shards < 1 or not 0 < bits * len(dimensions) <= INDEX_BITS:
         raise ValueError(f"need at least one shard, and 1 to {INDEX_BITS} bits over all dimensions")
     quantisers = [lambda name=name: quantised(rows, name, 1 << bits) for name in dimensions]
-    on_curve = with_hilbert_index(rows, run_together(rows.sparkSession, quantisers), bits, "curve_index")
+    on_curve = rows.withColumn("curve_index", hilbert_index(run_together(rows.sparkSession, quantisers), bits))
     rank = unused_name(on_curve, "curve_rank")
     ranked, total = with_row_index(on_curve, [F.col("curve_index"), F.col(tie_breaker)], rank)
 
@@ -70,26 +70,33 @@ def quantised(rows: DataFrame, dimension: str, cells: int) -> Column:
     return F.get(F.lit(list(numbers)), F.aggregate(halving_steps, F.lit(0), advance))
 
 
-def with_hilbert_index(rows: DataFrame, cells: Sequence[Column], bits: int, name: str) -> DataFrame:
-    """Add the position of the point `cells` on the Hilbert curve through a cube of side `2 ** bits`.
+def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
+    """The position of the point `cells` on the Hilbert curve through a cube of side `2 ** bits`.
 
-    This is Skilling's transform (Programming the Hilbert curve, 2004): undo the reflections and rotations
-    level by level, interleave the bits, and read them as a Gray code.
+    This is Skilling's transform (Programming the Hilbert curve, 2004). It goes through the point's binary digits,
+    the highest of each axis first: once to undo the curve's reflections and rotations, and once to read them as
+    a Gray code.
     """
-    stem = unused_name(rows, "axis")
-    axes = [f"{stem}{number}" for number in range(len(cells))]
-    first = axes[0]
-    rows = rows.withColumns({axis: cell.cast("long") for axis, cell in zip(axes, cells)})
-    for level in range(bits - 1, 0, -1):
-        below = (1 << level) - 1
-        for axis in axes:
-            is_set, differing = f"bit_get({axis}, {level}) = 1", f"({first} ^ {axis}) & {below}"
-            flips = {axis: f"if({is_set}, 0, {differing})", first: f"if({is_set}, {below}, {differing})"}
-            rows = rows.withColumns({target: F.expr(f"{target} ^ {flip}") for target, flip in flips.items()})
-
-    digits = [(axis, level) for level in range(bits) for axis in reversed(axes)]
-    terms = [f"shiftleft(shiftright({axis}, {level}) & 1, {place})" for place, (axis, level) in enumerate(digits)]
-    rows = rows.withColumn(name, F.expr(" | ".join(terms))).drop(*axes)
-    for doubling in range((len(digits) - 1).bit_length()):
-        rows = rows.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, 1 << doubling)))
-    return rows
+    digits = F.lit(list(range(bits * len(cells))))
+
+    def locate(point: Column, digit: Column) -> tuple[Column, Column, Column]:
+        axis, level = digit % len(cells), (bits - 1 - F.floor(digit / len(cells))).cast("int")
+        return axis, F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1, F.bit_get(point[axis], level)
+
+    def turn(point: Column, digit: Column) -> Column:
+        axis, lower_bits, value = locate(point, digit)
+        differing = point[0].bitwiseXOR(point[axis]).bitwiseAND(lower_bits)
+
+        def flip(cell: Column, place: Column) -> Column:
+            reflect, swap = (value == 1) & (place == 0), (value == 0) & place.isin(0, axis)
+            return cell.bitwiseXOR(F.when(reflect, lower_bits).when(swap, differing).otherwise(0))
+
+        return F.transform(point, flip)
+
+    def read(point: Column) -> Column:
+        def append(index: Column, digit: Column) -> Column:
+            return 2 * index + (index % 2).bitwiseXOR(locate(point, digit)[2])
+
+        return F.aggregate(digits, F.lit(0).cast("long"), append)
+
+    return F.aggregate(digits, F.array(*cells).cast("array<long>"), turn, read)
