@@ -31,14 +31,15 @@ from rankshelf.llm.spans import map_slices
 from rankshelf.sources.scratch import materialize
 
 STRIPE_BITS = 16
+CODEC = "zstd"
 STREAM_EVENTS = 250_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the counter table, already on its way to the executors, and the mixer."""
+    """A trained model: the compressed `stripes` of the counter table, ready for the executors, and the mixer."""
 
-    counters: Broadcast
+    stripes: Broadcast
     mixer: Mixer
 
 
@@ -50,10 +51,10 @@ def train_language_model(docs: DataFrame, text: str = "text", table_bits: int =
     if not STRIPE_BITS <= table_bits <= 30:
         raise ValueError(f"table_bits must be between {STRIPE_BITS} and 30")
     events = materialize(count_keys(docs, text, lambda texts: find_events(texts)[0]))
-    counters = docs.sparkSession.sparkContext.broadcast(_counter_table(events, table_bits))
+    stripes = docs.sparkSession.sparkContext.broadcast(_counter_stripes(events, table_bits))
 
     def learn(stream: pa.Table) -> pa.Table:
-        mixer = OnlineMixer(Predictors(counters.value))
+        mixer = OnlineMixer(unpack_predictors(stripes.value))
         mixer.learn(stream["key"].to_numpy().view(np.uint64), stream["count"].to_numpy())
         return pa.table({"place": np.arange(Mixer.SUMMARY_SIZE), "value": mixer.summary()})
 
@@ -63,7 +64,7 @@ def train_language_model(docs: DataFrame, text: str = "text", table_bits: int =
     sums = summaries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(Mixer.SUMMARY_SIZE)
     total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return LanguageModel(counters, Mixer.from_summaries(total))
+    return LanguageModel(stripes, Mixer.from_summaries(total))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -73,11 +74,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     null or empty text is its end alone. Equal texts get equal scores, whatever their other columns hold.
     Columns named like the new ones are replaced, and an empty table stays empty.
     """
-    counters, mixer = model.counters, model.mixer
+    stripes, mixer = model.stripes, model.mixer
 
     @F.arrow_udf("score double, bits_per_byte double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        meter = BitMeter(Predictors(counters.value), mixer)
+        meter = BitMeter(unpack_predictors(stripes.value), mixer)
 
         def score(texts: pa.Array) -> pa.Array:
             bits, size = meter.measure(texts)
@@ -89,7 +90,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     return with_fields(docs, scores(text))
 
 
-def _counter_table(events: DataFrame, table_bits: int) -> np.ndarray:
+def unpack_predictors(stripes: list[bytes | None]) -> Predictors:
+    """The counter table from its compressed stripes. One that no context fell into is None."""
+    table = np.zeros((len(stripes), 1 << STRIPE_BITS), np.uint16)
+    for counters, packed in zip(table, stripes):
+        if packed:
+            counters[:] = np.frombuffer(pa.decompress(packed, counters.nbytes, CODEC), "<u2")
+    return Predictors(table.ravel())
+
+
+def _counter_stripes(events: DataFrame, table_bits: int) -> list[bytes | None]:
     """Sum the events by context slot and byte, so that no context is hot, and count their bits stripe by stripe."""
 
     def by_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +115,10 @@ def _counter_table(events: DataFrame, table_bits: int) -> np.ndarray:
             nodes, bits = split_bytes(cells)
             slots = (cells[:, None] >> 8 ^ nodes) % (1 << STRIPE_BITS)
             counts += np.bincount((2 * slots + bits).ravel(), np.repeat(batch["count"].to_numpy(), 8), len(counts))
-        yield pa.record_batch({"stripe": [key[0].as_py()], "counters": [pack_counters(counts).tobytes()]})
+        packed = pa.compress(pack_counters(counts), CODEC, asbytes=True)
+        yield pa.record_batch({"stripe": [key[0].as_py()], "counters": [packed]})
 
     cells = events.mapInArrow(by_slot, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     stripes = cells.withColumn("stripe", F.shiftright("cell", 8 + STRIPE_BITS)).groupBy("stripe")
-    filled = stripes.applyInArrow(fill_stripe, "stripe long, counters binary").toArrow()
-    table = np.zeros((1 << (table_bits - STRIPE_BITS), 1 << STRIPE_BITS), np.uint16)
-    for stripe, counters in zip(filled["stripe"].to_pylist(), filled["counters"]):
-        table[stripe] = np.frombuffer(counters.as_buffer(), "<u2")
-    return table.ravel()
+    filled = dict(stripes.applyInArrow(fill_stripe, "stripe long, counters binary").collect())
+    return [filled.get(stripe) for stripe in range(1 << (table_bits - STRIPE_BITS))]
