@@ -75,7 +75,8 @@ def extract(page: Page, template: Template) -> str:
             lines.append(block.text)
             has_headline |= is_headline
         elif is_headline and not lines and slots[block.path].prose and block.token not in fixed:
-            headline = [block.text] if furniture.isdisjoint(_ancestry(slots, block.path)) else headline
+            around = set(_ancestry(slots, block.path)) - {ROOT}
+            headline = [block.text] if main in around or furniture.isdisjoint(around) else headline
     return "\n".join(lines if has_headline else headline + lines)
 
 

@@ -75,6 +75,7 @@ def test_the_article_and_nothing_else_is_extracted(extracted, layout):
         ("</div></p><p>a <a href='/'>link</a> inside <span hidden>secret</span>text", "a link inside text"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>", "one\ntwo\na\nb"),
+        ("<header><h1>Site</h1></header><main><header><h1>Title</h1>by me</header><p>Story</main>", "Title\nStory"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
