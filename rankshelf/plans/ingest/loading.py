@@ -50,24 +50,24 @@ def load_runs(
 ) -> DataFrame:
     """Screen and store the `runs`, by default all in `responses`, then record and return an audit row for each."""
     runs = runs or Runs.found_in(responses)
-    responses = responses.where(runs.contains_row())
+    responses = runs.keep(responses)
     pages = materialize(screening.screen_pages(responses, brands, depth))
-    records = audit_records(runs.frame(), responses, pages, store_runs(pages, runs, warehouse))
-    return runs.replace(_audit_table(warehouse), records)
+    records = audit_records(runs.stamps, responses, pages, store_runs(pages, runs, warehouse))
+    return runs.replace(audit_table(warehouse), records)
 
 
 @contextmanager
-def auditing_failure(runs: Runs, warehouse: Warehouse) -> Iterator[None]:
-    """If the block raises, record `runs` as 'failed' with the error and the time spent, and raise it on."""
+def auditing_failure(runs: Runs, *tables: Table) -> Iterator[None]:
+    """If the block raises, record `runs` in `tables` as 'failed', with error and time spent, and raise it on."""
     started = time.monotonic()
     try:
         yield
     except Exception as failure:
         error = f"{type(failure).__name__}: {failure}".splitlines()[0]
         known = {"duration_s": time.monotonic() - started, "outcome": "failed", "error": error}
-        records = runs.frame().withColumns({column: F.lit(value) for column, value in known.items()})
-        audit = _audit_table(warehouse)
-        runs.replace(audit, stack(audit.read().limit(0), records))
+        records = runs.stamps.withColumns({column: F.lit(value) for column, value in known.items()})
+        for table in tables:
+            runs.replace(table, stack(table.read().limit(0), records))
         raise
 
 
@@ -113,5 +113,6 @@ def accepted_impressions(responses: DataFrame, brands: DataFrame) -> DataFrame:
     return screening.impressions(materialize(screening.screen_pages(responses, brands)))
 
 
-def _audit_table(warehouse: Warehouse) -> Table:
+def audit_table(warehouse: Warehouse) -> Table:
+    """The `run_audit` table, created if it is absent."""
     return warehouse.table("run_audit", AUDIT_SCHEMA, BY_DAY)

@@ -11,25 +11,25 @@ from rankshelf.sources.warehouse import Warehouse
 
 def ranked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card of every brand in the landed pages, with its rank in the search."""
-    return cards.ranked_cards(Inputs(spark, data_dir).search_responses)
+    return cards.ranked_cards(Inputs.tuned(spark, data_dir).search_responses)
 
 
 def page_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pages that would spoil their run, and list them with their reasons."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     quarantined = loading.quarantine_pages(inputs.search_responses, inputs.watch_brands, Warehouse.temporary(spark))
     return quarantined.drop("body", "error")
 
 
 def rejected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that are discarded whole, why, and how many good impressions that costs."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return screening.rejected_runs(screening.screen_pages(inputs.search_responses, inputs.watch_brands))
 
 
 def ingest_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new history from all landed pages, and read it back."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs.tuned(spark, data_dir), Warehouse.temporary(spark)
     pages = materialize(screening.screen_pages(inputs.search_responses, inputs.watch_brands))
     loading.store_runs(pages, Runs.found_in(pages), warehouse)
     return warehouse.history().read()
@@ -37,6 +37,6 @@ def ingest_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed runs into a new history, and read back the audit record of each."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs.tuned(spark, data_dir), Warehouse.temporary(spark)
     loading.load_runs(inputs.search_responses, inputs.watch_brands, warehouse)
     return warehouse["run_audit"].read()

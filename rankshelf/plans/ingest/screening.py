@@ -68,10 +68,10 @@ def impressions(pages: DataFrame) -> DataFrame:
 
     A rank counts all the cards received before it, whatever their brand.
     """
-    rejected = Runs.found_in(page_faults(pages))
+    rejected = Runs(page_faults(pages).select("created_at").distinct())
     earlier_pages = Window.partitionBy(*SEARCH).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pages.where(~rejected.contains_row())
+        rejected.drop(pages)
         .withColumn("cards_before", F.coalesce(F.sum("n_cards").over(earlier_pages), F.lit(0)))
         .select(*SEARCH, "cards_before", F.inline("hits"))
         .withColumn("position", F.expr("cast(cards_before + index + 1 as int)"))

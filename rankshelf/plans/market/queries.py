@@ -10,33 +10,33 @@ from rankshelf.sources.inputs import Inputs
 
 def measured_presence_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence share per hour and city, against the cards really received."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return shelf.measured_presence_share(read_cards(inputs, ["brand"]), inputs.watch_brands)
 
 
 def share_of_shelf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's share of the result slots under each phrase."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return shelf.share_of_shelf(read_cards(inputs, ["brand"]), inputs.watch_brands)
 
 
 def result_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each phrase's results change from run to run."""
-    return shelf.result_churn(read_results(Inputs(spark, data_dir), PRODUCT))
+    return shelf.result_churn(read_results(Inputs.tuned(spark, data_dir), PRODUCT))
 
 
 def competitors_ranked_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tracked brand, the five untracked brands that most often rank above it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return rivals.competitors_ranked_above(read_results(inputs, ["brand"]), inputs.watch_brands)
 
 
 def brand_dominance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand scored by whom it outranks, so that beating strong brands counts for more."""
-    return rivals.dominance_scores(read_results(Inputs(spark, data_dir), ["brand"]))
+    return rivals.dominance_scores(read_results(Inputs.tuned(spark, data_dir), ["brand"]))
 
 
 def missed_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of watched brands that the exact brand filter loses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return spellings.missed_brand_spellings(read_cards(inputs, ["brand"]), inputs.watch_brands)

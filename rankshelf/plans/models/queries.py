@@ -18,33 +18,34 @@ log = logging.getLogger(__name__)
 
 def position_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each placement's forecast mean position per day. The error is logged beside that of repeating a day."""
-    forecasts = forecast.forecast_positions(Inputs(spark, data_dir).positions, cutoff)
+    forecasts = forecast.forecast_positions(Inputs.tuned(spark, data_dir).positions, cutoff)
     return _with_logged_quality(forecasts, forecast.forecast_errors)
 
 
 def position_forecast_error(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The forecast's error beside that of repeating a day, day by day, to see when it needs retraining."""
-    return forecast.forecast_errors(forecast.forecast_positions(Inputs(spark, data_dir).positions, cutoff))
+    return forecast.forecast_errors(forecast.forecast_positions(Inputs.tuned(spark, data_dir).positions, cutoff))
 
 
 def top_ten_exit_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each top-ten placement's risk of being out of it on the next day. The model's quality is logged."""
-    return _with_logged_quality(exit_risk.exit_risk(Inputs(spark, data_dir).positions, cutoff), exit_risk.risk_quality)
+    risks = exit_risk.exit_risk(Inputs.tuned(spark, data_dir).positions, cutoff)
+    return _with_logged_quality(risks, exit_risk.risk_quality)
 
 
 def top_ten_exit_quality(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How well the exit risk ranks and is calibrated, day by day."""
-    return exit_risk.risk_quality(exit_risk.exit_risk(Inputs(spark, data_dir).positions, cutoff))
+    return exit_risk.risk_quality(exit_risk.exit_risk(Inputs.tuned(spark, data_dir).positions, cutoff))
 
 
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked products in five segments of like visibility, rank and price."""
-    return segments.product_segments(Inputs(spark, data_dir).positions)
+    return segments.product_segments(Inputs.tuned(spark, data_dir).positions)
 
 
 def phrase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five new phrases for each tracked product, learned from the history and from competitors' cards."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     levels = recommendations.shelf_levels(inputs.positions, read_cards(inputs, PRODUCT))
     return recommendations.recommend_phrases(levels, inputs.watch_brands)
 

@@ -10,20 +10,20 @@ from rankshelf.sources.inputs import Inputs
 
 def silent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which phrases never hit, have gone quiet or are no longer watched."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return budget.silent_phrases(inputs.positions, inputs.watch_queries)
 
 
 def phrase_budget_cover(spark: SparkSession, data_dir: str, phrases: int = 10) -> DataFrame:
     """The few phrases that together keep the most tracked products in sight."""
-    return budget.greedy_cover(Inputs(spark, data_dir).positions, phrases)
+    return budget.greedy_cover(Inputs.tuned(spark, data_dir).positions, phrases)
 
 
 def phrase_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of phrases that share at least five products."""
-    return overlap.phrase_overlap(read_cards(Inputs(spark, data_dir), PRODUCT))
+    return overlap.phrase_overlap(read_cards(Inputs.tuned(spark, data_dir), PRODUCT))
 
 
 def phrase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every searched phrase with the market niche it belongs to."""
-    return overlap.phrase_clusters(Inputs(spark, data_dir).search_responses, phrase_overlap(spark, data_dir))
+    return overlap.phrase_clusters(Inputs.tuned(spark, data_dir).search_responses, phrase_overlap(spark, data_dir))

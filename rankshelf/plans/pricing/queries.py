@@ -9,32 +9,32 @@ from rankshelf.sources.inputs import Inputs
 
 def daily_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean price per brand, with and without the no-price marker."""
-    return levels.daily_known_price(Inputs(spark, data_dir).positions)
+    return levels.daily_known_price(Inputs.tuned(spark, data_dir).positions)
 
 
 def price_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked card's price against the competitors in the same search."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     cards = read_cards(inputs, ["brand", "name", "price"])
     return levels.price_against_market(cards, inputs.watch_brands)
 
 
 def size_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the first size's price stands for all sizes, per brand."""
-    cards = read_cards(Inputs(spark, data_dir), ["brand", "size_prices"])
+    cards = read_cards(Inputs.tuned(spark, data_dir), ["brand", "size_prices"])
     return levels.size_price_spread(cards)
 
 
 def price_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price history per city, as validity periods."""
-    return changes.price_periods(Inputs(spark, data_dir).positions)
+    return changes.price_periods(Inputs.tuned(spark, data_dir).positions)
 
 
 def price_change_rank_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product's mean rank in the day before and the day after each price change."""
-    return changes.rank_around_price_changes(Inputs(spark, data_dir).positions)
+    return changes.rank_around_price_changes(Inputs.tuned(spark, data_dir).positions)
 
 
 def price_rank_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly rank responds to a product's own price, per brand."""
-    return changes.price_rank_elasticity(Inputs(spark, data_dir).positions)
+    return changes.price_rank_elasticity(Inputs.tuned(spark, data_dir).positions)

@@ -9,10 +9,10 @@ from rankshelf.sources.inputs import Inputs
 
 def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable product id for each title, which survives edits and unites colour variants."""
-    cards = read_cards(Inputs(spark, data_dir), ["card_id", "brand", "name"])
+    cards = read_cards(Inputs.tuned(spark, data_dir), ["card_id", "brand", "name"])
     return identity.product_identity(cards)
 
 
 def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles in the history that are probably one product retitled."""
-    return identity.similar_titles(Inputs(spark, data_dir).positions)
+    return identity.similar_titles(Inputs.tuned(spark, data_dir).positions)

@@ -9,15 +9,15 @@ from rankshelf.sources.warehouse import Warehouse
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per brand and day, and estimate weekly and total reach from the sketches alone."""
-    daily = reach.merge_into_daily_reach(Inputs(spark, data_dir).positions, "history", Warehouse.temporary(spark))
+    daily = reach.merge_into_daily_reach(Inputs.tuned(spark, data_dir).positions, "history", Warehouse.temporary(spark))
     return reach.brand_reach(daily.read())
 
 
 def approx_price_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and rank quantiles per brand and city, which outliers do not distort."""
-    return distributions.price_rank_quantiles(Inputs(spark, data_dir).positions)
+    return distributions.price_rank_quantiles(Inputs.tuned(spark, data_dir).positions)
 
 
 def approx_dominant_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that take at least half a percent of a city's impressions."""
-    return distributions.dominant_products(Inputs(spark, data_dir).positions)
+    return distributions.dominant_products(Inputs.tuned(spark, data_dir).positions)

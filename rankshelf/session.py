@@ -10,8 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DEFAULTS = {
-    # JSON allows a key twice, the last one winning. Spark would otherwise call such a page invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Hourly snapshots repeat themselves, so Parquet shrinks them twentyfold or more. Saying so keeps
     # the planner from broadcasting a table that is small only on disk...
     "spark.sql.sources.fileCompressionFactor": "20",
@@ -21,7 +19,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task may hold this many sketches, of a few dozen KB at most, before it falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Stream state never expires here, so it belongs on disk rather than on the heap.
+}
+# Stream state never expires here, so a long-running stream should keep it on disk rather than on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,9 +34,15 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in `DEFAULTS` where the session has no value of its own."""
-    defaults = dict(DEFAULTS)
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """JSON allows a key twice, the last one winning. Without this, Spark would call such a page invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def apply_defaults(spark: SparkSession, for_streams: bool = False) -> SparkSession:
+    """Fill in `DEFAULTS` where the session has no value of its own. Only entry points call this."""
+    allow_repeated_json_keys(spark)
+    defaults = DEFAULTS | (STREAM_DEFAULTS if for_streams else {})
     if on_one_machine(spark):
         # Spark's own 200 would give every stream 200 state stores to open and commit in each batch.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

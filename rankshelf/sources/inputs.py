@@ -1,14 +1,28 @@
 """Reading the input tables by name."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.model import SCHEMAS
-from rankshelf.session import apply_defaults
+from rankshelf.session import allow_repeated_json_keys, apply_defaults
 from rankshelf.sources.table import Table
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of an input, which later writes do not change: a `version` of a `table`, or else `exported` rows."""
+
+    exported: DataFrame | None = None
+    table: Table | None = None
+    version: int | None = None
+
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows. If they are partitioned by day or run, partitions outside the given days are skipped."""
+        return self.table.read(first_day, last_day, self.version) if self.table else self.exported
+
+
 class Inputs:
     """The tables of `model.SCHEMAS` in one folder, as attributes: `Inputs(spark, folder).positions`.
 
@@ -17,9 +31,14 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def tuned(cls, spark: SparkSession, folder: str) -> "Inputs":
+        """For entry points, such as the named queries: also fills in the session's tuning where it has none."""
+        return cls(apply_defaults(spark), folder)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not one of the input tables {list(SCHEMAS)}")
@@ -27,7 +46,13 @@ class Inputs:
 
     def read(self, name: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """One table. If it is partitioned by day or run, partitions outside the given days are skipped."""
+        return self.snapshot(name).read(first_day, last_day)
+
+    def snapshot(self, name: str) -> Snapshot:
+        """One table as it is now, to be read more than once."""
+        if "body" in SCHEMAS[name]:
+            allow_repeated_json_keys(self.spark)
         table = Table(self.spark, f"{self.folder}/{name}")
         if table.exists():
-            return table.read(first_day, last_day)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            return Snapshot(table=table, version=table.version())
+        return Snapshot(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))

@@ -3,54 +3,61 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankshelf.functions.clock import wall_time
+from rankshelf.operators.grid import sharded_grid
 from rankshelf.session import local_frame
+from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Runs:
-    """The runs that a job works on: one for the hourly job, about 9,000 per year of a backfill.
+    """The runs that a job works on, as the rows of `stamps`.
 
-    Their stamps are held as values, not as a table to join. A join would shuffle by run, the most skewed
-    key there is; a filter needs no shuffle and lets Parquet skip the row groups of other runs.
+    The hourly job has `only` one, which becomes a plain filter and lets Parquet skip other runs. The runs of a
+    backfill stay a stored table: Spark broadcasts it if its size allows, and splits hot runs otherwise.
     """
 
-    spark: SparkSession
-    stamps: tuple[datetime, ...]
+    stamps: DataFrame
+    only: datetime | None = None
 
-    def __post_init__(self):
-        if any(stamp.tzinfo for stamp in self.stamps) or len(set(self.stamps)) < len(self.stamps):
-            raise ValueError("stamps must be distinct Moscow wall times, without a zone")
+    @classmethod
+    def single(cls, spark: SparkSession, stamp: datetime) -> "Runs":
+        """The run that started at this Moscow wall time."""
+        if stamp.tzinfo:
+            raise ValueError("a stamp is a Moscow wall time, without a zone")
+        return cls(local_frame(spark, [(stamp,)], "created_at timestamp_ntz"), stamp)
 
     @classmethod
     def found_in(cls, rows: DataFrame) -> "Runs":
         """The runs that `rows` mention."""
-        stamps = rows.select("created_at").dropna().distinct().toArrow()["created_at"]
-        return cls(rows.sparkSession, tuple(sorted(stamps.to_pylist())))
-
-    def frame(self) -> DataFrame:
-        """One row per run."""
-        return local_frame(self.spark, [(stamp,) for stamp in self.stamps], "created_at timestamp_ntz")
+        return cls(materialize(rows.select("created_at").dropna().distinct()))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """`rows` once for each run, with its `created_at`."""
-        return rows.selectExpr(f"explode(cast(array({self._literals()}) as array<timestamp_ntz>)) as created_at", "*")
-
-    def contains_row(self) -> Column:
-        """Whether a row belongs to one of the runs. Never null."""
-        return F.expr(f"created_at is not null and created_at in ({self._literals()})" if self.stamps else "false")
+        if self.only:
+            return rows.select(wall_time(self.only).alias("created_at"), "*")
+        return sharded_grid(self.stamps, rows, shard_by="created_at")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to these runs."""
+        if self.only:
+            return rows.where(F.col("created_at") == wall_time(self.only))
+        return rows.join(self.stamps.toDF("run"), F.col("created_at") == F.col("run"), "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """All other rows, those without a run included."""
+        if self.only:
+            return rows.where(~F.col("created_at").eqNullSafe(wall_time(self.only)))
+        return rows.join(self.stamps.toDF("run"), F.col("created_at") == F.col("run"), "left_anti")
 
     def read(self, table: Table) -> DataFrame:
         """The rows that `table` holds of these runs."""
-        return table.read_touched(self.frame()).where(self.contains_row())
+        return self.keep(table.read_touched(self.stamps))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` all that `table` holds of these runs, in one commit, and read them back."""
-        ours = self.contains_row()
-        return table.rewrite(self.frame(), lambda stored: stored.where(~ours).unionByName(rows)).where(ours)
-
-    def _literals(self) -> str:
-        return ", ".join(f"timestamp_ntz'{stamp.isoformat()}'" for stamp in self.stamps)
+        return self.keep(table.rewrite(self.stamps, lambda stored: self.drop(stored).unionByName(rows)))

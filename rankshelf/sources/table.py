@@ -7,9 +7,10 @@ Parquet writer, and counts only once a small manifest names it:
     <table>/write=<id>/part=<day, run or bucket>/*.parquet
     <table>/_manifests/<version>.json
 
-No data is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
-writer at a time; of two that race, the second fails. On a cluster with a transactional table format,
-this class is the only one to replace.
+No data is ever deleted, so a DataFrame keeps showing the state it was read from. Readers outside this
+library use a catalog view, which every commit points at the live folders. A table takes one writer at a
+time. Of two that race the second fails, but only on a file system whose rename never overwrites. On a
+cluster with a transactional table format, this class is the only one to replace.
 """
 
 import json
@@ -26,7 +27,6 @@ from rankshelf.sources.folder import Folder
 
 BY_RUN = "created_at"
 BY_DAY = "cast(created_at as date)"
-BY_PHRASE = "pmod(xxhash64(query), 16)"
 UNPARTITIONED = "'all'"
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -55,11 +55,12 @@ class _Manifest:
 
 
 class Table:
-    """A partitioned Parquet table whose writes become visible whole or not at all."""
+    """A partitioned Parquet table whose writes become visible whole or not at all, also under the name `view`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
         self.spark = spark
         self.path = path
+        self.view = view
         self._manifests = Folder(spark, f"{path}/_manifests")
 
     def exists(self) -> bool:
@@ -73,11 +74,48 @@ class Table:
             self._publish(_Manifest(fields.toNullable().jsonValue(), partition_by))
         return self
 
-    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The rows as of now. Day or run partitions outside the days given are not even listed."""
-        manifest = self._current()
+    def version(self) -> int:
+        """The number of the newest state. Versions have no gaps, so a galloping search finds it without a listing."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        version, step = 0, 1
+        while step:
+            if self._has_version(version + step):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+    def read(
+        self, first_day: date | None = None, last_day: date | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows as of now, or of `version`. Day or run partitions outside the days given are not even listed."""
+        manifest = self._current() if version is None else self._manifest(version)
         return self._scan(manifest, manifest.parts(first_day, last_day))
 
+    def appended_between(self, old_version: int, new_version: int) -> DataFrame | None:
+        """The rows that the newer state has on top of the older; None if any were replaced in between."""
+        old, new = self._manifest(old_version), self._manifest(new_version)
+        if any(new.writes.get(part, [])[: len(writes)] != writes for part, writes in old.writes.items()):
+            return None
+        added = {part: writes[len(old.writes.get(part, [])) :] for part, writes in new.writes.items()}
+        return self._scan(replace(new, writes=added), added)
+
+    def update_view(self) -> None:
+        """Point the table's `view`, if it has one, at the folders of the current state. Commits do this themselves."""
+        if not self.view:
+            return
+        manifest = self._current()
+        fields = StructType.fromJson(manifest.schema)
+        folders = ",".join(f"{write}/part={part}" for part, writes in manifest.writes.items() for write in writes)
+        if folders:
+            source = _quoted(f"{self.path}/{{{folders}}}")
+            rows = f"SELECT {', '.join(map(_quoted, fields.names))} FROM parquet.{source}"
+        else:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in fields]
+            rows = f"SELECT {', '.join(nulls)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {rows}")
+
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The partitions into which `rows` fall, as of now."""
         manifest = self._current()
@@ -90,14 +128,11 @@ class Table:
         """
         return self._commit(self._current(), rows, rebalance=rebalance)
 
-    def overwrite(self, rows: DataFrame, first_day: date | None = None) -> DataFrame:
-        """Replace the content, or the day or run partitions from `first_day` on, by `rows`, and read those back.
-
-        The table is created if need be, and takes on the columns of `rows`.
-        """
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the content by `rows`, and read it back. The table is created if need be, and takes their columns."""
         manifest = self.create_if_absent(rows.schema)._current()
         reshaped = replace(manifest, schema=rows.schema.toNullable().jsonValue())
-        return self._commit(reshaped, rows, replaced=manifest.parts(first_day))
+        return self._commit(reshaped, rows, replaced=manifest.parts())
 
     def rewrite(
         self, touching: DataFrame, rebuild: Callable[[DataFrame], DataFrame], load_id: str | None = None
@@ -148,7 +183,7 @@ class Table:
         if not added:
             folder.remove_if_empty()
         if added or replaced:
-            kept = {part: writes for part, writes in manifest.writes.items() if part not in replaced}
+            kept = {part: manifest.writes[part] for part in sorted(manifest.writes.keys() - set(replaced))}
             merged = {part: kept.get(part, []) + added.get(part, []) for part in kept | added}
             self._publish(replace(manifest, version=manifest.version + 1, writes=merged))
         return self._scan(replace(manifest, writes=added), added)
@@ -169,15 +204,9 @@ class Table:
         return [part for part in manifest.writes if part in found]
 
     def _current(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a galloping search finds it without a listing."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        version, step = 0, 1
-        while step:
-            if self._has_version(version + step):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        return self._manifest(self.version())
+
+    def _manifest(self, version: int) -> _Manifest:
         return _Manifest(**json.loads(self._manifests.read_text(f"{version}.json")))
 
     def _has_version(self, version: int) -> bool:
@@ -185,3 +214,8 @@ class Table:
 
     def _publish(self, manifest: _Manifest) -> None:
         self._manifests.publish_text(f"{manifest.version}.json", json.dumps(asdict(manifest)))
+        self.update_view()
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -16,11 +16,22 @@ class Warehouse:
 
     `grain` is how a new history table is partitioned. `BY_RUN` suits the hourly jobs, which then never
     rewrite more than the run at hand; `BY_DAY` makes fewer files of a long history imported at once.
+
+    With a `database`, every table that is written is also a view of that name in Spark's catalog, which
+    plain SQL can read: `dashboard/hourly_impressions` becomes `<database>.hourly_impressions`.
     """
 
     spark: SparkSession
     root: str
     grain: str = BY_RUN
+    database: str | None = None
+
+    def __post_init__(self):
+        if self.database is not None:
+            if not self.database.isidentifier():
+                raise ValueError(f"{self.database!r} is not a plain database name")
+            home = f"{self.root}/_databases/{self.database}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [home])
 
     @classmethod
     def temporary(cls, spark: SparkSession, grain: str = BY_RUN) -> "Warehouse":
@@ -29,7 +40,8 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         """The table of this name, whether it exists or not."""
-        return Table(self.spark, f"{self.root}/{name}")
+        view = self.database and f"{self.database}.{name.rpartition('/')[2]}"
+        return Table(self.spark, f"{self.root}/{name}", view)
 
     def table(self, name: str, schema: StructType | str, partition_by: str = UNPARTITIONED) -> Table:
         """The table of this name, created if it is absent."""

@@ -29,15 +29,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Four weeks of history for about thirty phrases."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(data_root):
     """The same four weeks for about three hundred phrases."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
