@@ -37,19 +37,23 @@ def parsed_attempts(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
     return within_depth(even, depth).withColumn("parsed", parsed)
 
 
-def search_results(responses: DataFrame, fields: Sequence[str], depth: int = PAGE_DEPTH) -> DataFrame:
-    """One row per search, with `cards`: an array of `page` and `fields` in rank order.
-
-    For each page the attempt with the greatest `response_id` counts. A failed or unreadable page has
-    no cards, so those of the next page move up.
-    """
+def attempt_cards(responses: DataFrame, fields: Sequence[str], depth: int = PAGE_DEPTH) -> DataFrame:
+    """One row per attempt, with `cards`: an array of `page` and `fields`, or null for a failed or unreadable page."""
     readers = {name: CARD_FIELDS[name] for name in fields}
     declared = payload.card_schema(*dict.fromkeys(key for key, _ in readers.values()))
     cards = F.transform(
         payload.products("parsed", declared),
         lambda card: F.struct("page", *[read(card[key]).alias(name) for name, (key, read) in readers.items()]),
     )
-    attempts = parsed_attempts(responses, depth).select(*SEARCH, "page", "response_id", cards.alias("cards"))
+    return parsed_attempts(responses, depth).select(*SEARCH, "page", "response_id", cards.alias("cards"))
+
+
+def search_results(attempts: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
+    """One row per search of `attempt_cards`, with the `cards` of all its pages in rank order.
+
+    For each page the attempt with the greatest `response_id` counts. A failed or unreadable page has
+    no cards, so those of the next page move up.
+    """
     latest = [F.max_by("cards", F.when(F.col("page") == page, F.col("response_id"))) for page in range(1, depth + 1)]
     return attempts.groupBy(*SEARCH).agg(F.flatten(F.array_compact(F.array(*latest))).alias("cards"))
 
@@ -64,7 +68,7 @@ def ranked_cards(
     responses: DataFrame, fields: Sequence[str] = ("card_id", "brand", "name", "price"), depth: int = PAGE_DEPTH
 ) -> DataFrame:
     """One row per card: its search, `position`, `page` and `fields`."""
-    return one_row_per_card(search_results(responses, fields, depth))
+    return one_row_per_card(search_results(attempt_cards(responses, fields, depth), depth))
 
 
 def mark_tracked(rows: DataFrame, brands: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Parse each run's pages once for all market reports.
+"""Parse each page once for all market reports.
 
-Parsing is most of what those reports cost. A warehouse can therefore keep the parsed searches in a
-`search_results` table, from which a report reads just the card fields it needs.
+Parsing is most of what those reports cost. A warehouse can therefore keep the parsed attempts in an
+`unpacked_pages` table, from which a report reads just the card fields it needs. The table is only a cache:
+attempts that it lacks, such as late pages and retries, are parsed when a report is made.
 """
 
 from collections.abc import Sequence
@@ -9,30 +10,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.plans.ingest.cards import CARD_FIELDS, one_row_per_card, search_results
+from rankshelf.operators.periods import Span
+from rankshelf.plans.ingest.cards import CARD_FIELDS, attempt_cards, one_row_per_card, search_results, within_depth
 from rankshelf.sources.inputs import Inputs
-from rankshelf.sources.runs import Runs
+from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_RUN
 from rankshelf.sources.warehouse import Warehouse
 
+TABLE = "unpacked_pages"
 
-def unpack_runs(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the parsed searches of the runs in `responses`. Repeat it for a run that gets late pages."""
-    results = search_results(responses, list(CARD_FIELDS))
-    return Runs.found_in(responses).replace(warehouse.table("search_results", results.schema, BY_RUN), results)
 
+def unpack_pages(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Parse and store the attempts in `responses` that are not stored yet, and read those back."""
+    table = warehouse.table(TABLE, attempt_cards(responses.limit(0), list(CARD_FIELDS)).schema, BY_RUN)
+    return table.append(attempt_cards(_not_in(responses, table.read_touched(responses)), list(CARD_FIELDS)))
 
-def read_results(inputs: Inputs, fields: Sequence[str]) -> DataFrame:
-    """`search_results` of all landed runs: read from the table where it has the run, and parsed otherwise."""
-    table = Warehouse(inputs.spark, inputs.folder)["search_results"]
+
+def read_attempts(inputs: Inputs, fields: Sequence[str]) -> DataFrame:
+    """`attempt_cards` of all landed pages: read from the table where it has the attempt, and parsed otherwise."""
+    table = Warehouse(inputs.spark, inputs.folder)[TABLE]
     if not table.exists():
-        return search_results(inputs.search_responses, fields)
+        return attempt_cards(inputs.search_responses, fields)
     stored = table.read()
-    other_runs = inputs.search_responses.where(~Runs.found_in(stored).contains_row())
     narrowed = F.arrays_zip(*[F.col("cards")[field].alias(field) for field in ("page", *fields)])
-    return stored.withColumn("cards", narrowed).unionByName(search_results(other_runs, fields))
+    parsed_now = attempt_cards(_not_in(inputs.search_responses, stored), fields)
+    return stored.withColumn("cards", narrowed).unionByName(parsed_now)
+
+
+def read_results(inputs: Inputs, fields: Sequence[str]) -> DataFrame:
+    """`search_results` of all landed pages."""
+    return search_results(read_attempts(inputs, fields))
 
 
 def read_cards(inputs: Inputs, fields: Sequence[str]) -> DataFrame:
     """`read_results` as ranked cards."""
     return one_row_per_card(read_results(inputs, fields))
+
+
+def _not_in(responses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The attempts that `stored` lacks. They are found by id first, so that only their runs' bodies are read."""
+    missing = within_depth(responses).select("response_id", "created_at").join(stored, "response_id", "left_anti")
+    missing = materialize(missing.distinct())
+    return responses.where(F.col("created_at").between(*Span.of(missing))).join(missing, "response_id", "left_semi")

@@ -7,20 +7,27 @@ import pytest
 
 from rankshelf.catalog import named_queries
 from rankshelf.cli import main
+from rankshelf.model import SCHEMAS
 from rankshelf.operators.groups import with_group_size
 from rankshelf.plans.dashboard.queries import SAVED_SELECTION, filtered_positions
-from rankshelf.plans.ingest.cards import mark_tracked
+from rankshelf.plans.ingest.cards import mark_tracked, ranked_cards
+from rankshelf.plans.ingest.unpacked import read_cards, read_results, unpack_pages
 from rankshelf.sources.inputs import Inputs
-from rankshelf.sources.table import BY_DAY
+from rankshelf.sources.table import BY_DAY, BY_RUN
 from rankshelf.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_statement
+from tests.building import body, card, frame, response
+from tests.comparing import assert_matches_statement, assert_same_rows
 
 QUERIES = named_queries()
 
 
 def final_plan(result) -> str:
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    result.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        result.toArrow()
+        return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    finally:
+        result.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.fixture
@@ -72,13 +79,27 @@ def test_reports_read_only_their_fields_of_unpacked_runs_and_parse_the_rest(spar
     assert main(["unpack", "--warehouse", folder, "--start", "2025-03-11"]) == 0
     for name in ("competitors_ranked_above", "size_price_spread", "price_against_market", "result_churn"):
         assert_matches_statement(QUERIES[name](spark, folder), name, awkward_dir)
-    assert "cards:array<struct<page:int,brand:string>>" in final_plan(QUERIES["shifted_rank_bias"](spark, folder))
+    assert "cards:array<struct<page:int,brand:string>>" in final_plan(read_results(Inputs(spark, folder), ["brand"]))
+
+
+def test_pages_that_land_after_unpacking_count(spark, warehouse):
+    landed = warehouse.table("search_responses", SCHEMAS["search_responses"], BY_RUN)
+    deliveries = [
+        (response(1, body(card("A", "Ours"))), ["A"]),
+        (response(2, body(card("B", "Ours")), page=2), ["A", "B"]),
+        (response(3, body(card("C", "Ours"), card("D", "Other"))), ["C", "D", "B"]),
+        (response(4, None, status=503), ["B"]),
+    ]
+    for page, names in deliveries:
+        landed.append(frame(spark, "search_responses", [page]))
+        cards = read_cards(Inputs(spark, warehouse.root), ["name"])
+        assert_same_rows(cards.select("position", "name"), enumerate(names, 1))
+        assert_same_rows(cards, ranked_cards(landed.read(), ["name"]))
+        assert unpack_pages(landed.read(), warehouse).count() == 1
 
 
 def test_dashboard_filters_and_columns_reach_the_scan(spark, sample_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(QUERIES["brand_avg_price"](spark, sample_dir))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan).groups()
     assert all(test in pushed for test in ("LessThan(created_at", "In(city", "EqualTo(brand"))
     assert read == "brand:string,price:int,created_at:timestamp_ntz,city:string"
