@@ -14,20 +14,19 @@ from rankshelf.model import RUN, SLOTS_PER_SEARCH
 from rankshelf.plans.history.totals import added_up, as_totals, mean_of, roll_up
 
 
-def hourly_trends(positions: DataFrame, slots_per_search: int = SLOTS_PER_SEARCH) -> DataFrame:
-    """Per hour: `impressions`, `presence_share` and `avg_price`. Only the selected columns are computed.
+def trend_totals(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that the trends need of the history: the totals of each run, and the distinct cities with their phrases."""
+    return roll_up(as_totals(positions), *RUN), positions.select("city", "query").distinct()
+
+
+def hourly_trends(runs: DataFrame, searched: DataFrame, slots_per_search: int = SLOTS_PER_SEARCH) -> DataFrame:
+    """From `trend_totals`, per hour: `impressions`, `presence_share` and `avg_price`.
 
     The share is of the slots of all cities and phrases in the whole history, so a new city lowers the
-    share of every past hour too.
+    share of every past hour too. Only the columns that are selected are computed.
     """
-    searches = (
-        positions.select("city", "query")
-        .distinct()
-        .agg(F.count_distinct("city") * F.count_distinct("query"))
-        .scalar()
-    )
-    # Going by way of the runs does the calendar arithmetic once per run instead of once per row.
-    hours = roll_up(roll_up(as_totals(positions), *RUN), hour_of("created_at").alias("hour"))
+    searches = searched.agg(F.count_distinct("city") * F.count_distinct("query")).scalar()
+    hours = roll_up(runs, hour_of("created_at").alias("hour"))
     return hours.select(
         "hour",
         "impressions",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions.numbers import nearest_int
 from rankshelf.functions.text import product_label
 from rankshelf.plans.history.totals import roll_up
+from rankshelf.sources.warehouse import Warehouse
 
 CELL = ("product", "query")
 
@@ -51,10 +52,16 @@ def wide_matrix(cells: DataFrame, phrases: Sequence[str]) -> DataFrame:
     return lines.toDF(*_column_names(["product", *phrases]))
 
 
-def widest_phrases(cells: DataFrame, count: int) -> list[str]:
-    """The `count` phrases under which most products show: a default for the columns of the wide matrix."""
-    phrases = cells.where("query is not null").groupBy("query").count()
-    return [row.query for row in phrases.orderBy(F.desc("count"), "query").take(count)]
+def publish_matrix(cells: DataFrame, warehouse: Warehouse, phrases: Sequence[str] | None = None) -> DataFrame:
+    """Write the matrix of `product_query_position`, and read its cells back.
+
+    `dashboard/product_query_cells` gets every cell as a row. If `phrases` are given,
+    `dashboard/product_query_pivot` also gets the wide form, with one column for each of them.
+    """
+    stored = warehouse["dashboard/product_query_cells"].overwrite(cells.where("query is not null"))
+    if phrases is not None:
+        warehouse["dashboard/product_query_pivot"].overwrite(wide_matrix(stored, phrases))
+    return stored
 
 
 def _column_names(wanted: Sequence[str]) -> list[str]:

@@ -1,42 +1,46 @@
 """The dashboard's cards over a data folder. Pass `Selection()` to see the whole history."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankshelf.plans.dashboard import cards, matrix
-from rankshelf.plans.dashboard.refresh import refresh_dashboard
+from rankshelf.plans.dashboard.refresh import publish_history, published_figures, refresh_dashboard
 from rankshelf.plans.dashboard.selection import Selection
+from rankshelf.plans.history.maintenance import repair_slots
 from rankshelf.plans.history.totals import as_totals
+from rankshelf.plans.ingest.loading import accepted_impressions
 from rankshelf.sources.inputs import Inputs
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import materialize, scratch_folder
+from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.warehouse import Warehouse
 
 # The view that the dashboard opens with.
 SAVED_SELECTION = Selection(datetime(2025, 2, 24), datetime(2025, 3, 10), ("Альтоград", "Нижний Тавель"))
 SAVED_BRAND = "Tavrelio"
-MATRIX_COLUMNS = 25
 
 
 def hourly_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions of tracked brands per hour."""
-    return cards.trend(cards.hourly_trends(Inputs(spark, data_dir).positions), "impressions")
+    return _trend(spark, data_dir, "impressions")
 
 
 def hourly_presence_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the first two result pages that tracked brands hold, per hour."""
-    return cards.trend(cards.hourly_trends(Inputs(spark, data_dir).positions), "presence_share")
+    return _trend(spark, data_dir, "presence_share")
 
 
 def hourly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounded mean price of the impressions per hour."""
-    return cards.trend(cards.hourly_trends(Inputs(spark, data_dir).positions), "avg_price")
+    return _trend(spark, data_dir, "avg_price")
 
 
 def filtered_positions(spark: SparkSession, data_dir: str, selection: Selection = SAVED_SELECTION) -> DataFrame:
     """The impressions behind the filtered cards."""
-    return selection.read(Inputs(spark, data_dir))
+    return selection.read(Inputs.tuned(spark, data_dir).snapshot("positions"))
 
 
 def daily_impressions_price(spark: SparkSession, data_dir: str, selection: Selection = SAVED_SELECTION) -> DataFrame:
@@ -74,16 +78,19 @@ def product_query_position(spark: SparkSession, data_dir: str, selection: Select
 
 
 def product_query_pivot(
-    spark: SparkSession, data_dir: str, selection: Selection = SAVED_SELECTION, phrases: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = SAVED_SELECTION,
+    phrases: Sequence[str] | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """One line per product with its position under every phrase.
 
-    Also writes the matrix with a column for each of `phrases`, by default those with most products.
+    Also writes all cells, and the wide table for `phrases` if given, to the warehouse `output` or a temporary one.
     """
-    cells = materialize(product_query_position(spark, data_dir, selection))
-    columns = matrix.widest_phrases(cells, MATRIX_COLUMNS) if phrases is None else phrases
-    Warehouse.temporary(spark)["dashboard/product_query_pivot"].overwrite(matrix.wide_matrix(cells, columns))
-    return matrix.sparse_matrix(cells)
+    warehouse = Warehouse(spark, output) if output else Warehouse.temporary(spark)
+    cells = product_query_position(spark, data_dir, selection)
+    return matrix.sparse_matrix(matrix.publish_matrix(cells, warehouse, phrases))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +102,42 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, selection: Selection = SAVED_SELECTION, brand: str = SAVED_BRAND
 ) -> DataFrame:
     """Publish every card to a temporary warehouse, and return the published values in long form."""
-    positions = Inputs(spark, data_dir).positions
-    return refresh_dashboard(positions, selection, brand, Warehouse.temporary(spark)).long_form()
+    history = Inputs.tuned(spark, data_dir).snapshot("positions")
+    return refresh_dashboard(history, selection, brand, Warehouse.temporary(spark)).long_form()
+
+
+def publish_sql_tables(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = SAVED_SELECTION,
+    brand: str = SAVED_BRAND,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Publish the history and all cards under SQL names, before and after merging the landed runs, and size them up.
+
+    The tables go to the warehouse `output` and their names to `database`; by default both are new and temporary.
+    """
+    inputs, name = Inputs.tuned(spark, data_dir), database or f"rankshelf_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"), BY_DAY, name)
+    history = warehouse.history()
+
+    def publish(state: int) -> DataFrame:
+        publish_history(warehouse, selection, brand)
+        return materialize(published_figures(spark, name).select(F.lit(state).alias("state"), "*"))
+
+    try:
+        history.overwrite(inputs.positions)
+        before = publish(1)
+        repair_slots(history, accepted_impressions(inputs.search_responses, inputs.watch_brands))
+        return before.union(publish(2))
+    finally:
+        if not database:
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def _trend(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    return cards.trend(cards.hourly_trends(*cards.trend_totals(Inputs.tuned(spark, data_dir).positions)), measure)
 
 
 def _totals(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:

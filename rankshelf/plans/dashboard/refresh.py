@@ -1,22 +1,34 @@
-"""Recompute all cards and publish each as a table for a BI tool to show."""
+"""Recompute all cards and publish each as a table, which a BI tool reads through the warehouse's `database`."""
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import hour_label, moscow_now
-from rankshelf.model import PRODUCT
+from rankshelf.model import PRODUCT, RUN
 from rankshelf.operators.stacking import stack
 from rankshelf.plans.dashboard import cards, matrix
 from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history.totals import as_totals, roll_up
 from rankshelf.session import run_together
+from rankshelf.sources.inputs import Snapshot
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.warehouse import Warehouse
 
 LABELS = ("hour", "day", "brand", "product")
+PUBLISHED_MEASURES = {
+    "positions": ("position", "price"),
+    "hourly_impressions": ("impressions",),
+    "hourly_presence_share": ("presence_share",),
+    "hourly_avg_price": ("avg_price",),
+    "daily_impressions_price": ("impressions", "avg_price"),
+    "brand_impression_share": ("impressions", "share"),
+    "brand_avg_position": ("avg_position",),
+    "brand_avg_price": ("avg_price",),
+    "product_query_position": ("avg_position",),
+}
 
 
 @dataclass(frozen=True)
@@ -31,17 +43,16 @@ class Dashboard:
         return stack(*[_unpivot(name, card) for name, card in self.cards.items()])
 
 
-def refresh_dashboard(positions: DataFrame, selection: Selection, brand: str, warehouse: Warehouse) -> Dashboard:
+def refresh_dashboard(history: Snapshot, selection: Selection, brand: str, warehouse: Warehouse) -> Dashboard:
     """Replace the tables under `dashboard/` in the warehouse. The filters do not touch the hourly trends.
 
-    A DataFrame fixes its files when it is read, so all cards show one state of the history even while
-    runs are appended. The history is reduced to two summaries, from which all eight cards are made.
-    The clock is published last and thereby marks a finished refresh.
+    All cards show the one state `history`, even while runs are appended. The filtered cards open only the files
+    of the selected days, and the trends only those added since the last refresh. The clock is published last
+    and thereby marks a finished refresh.
     """
     spark = warehouse.spark
-    selected = as_totals(selection.apply(positions))
-    summaries = [cards.hourly_trends(positions), roll_up(selected, "day", *PRODUCT, "query")]
-    trends, totals = run_together(spark, [partial(materialize, summary) for summary in summaries])
+    selected = roll_up(as_totals(selection.read(history)), "day", *PRODUCT, "query")
+    trends, totals = run_together(spark, [partial(_trends, history, warehouse), partial(materialize, selected)])
     computed = {
         "hourly_impressions": trends.select("hour", "impressions"),
         "hourly_presence_share": trends.select("hour", "presence_share"),
@@ -58,10 +69,42 @@ def refresh_dashboard(positions: DataFrame, selection: Selection, brand: str, wa
     return Dashboard(published, warehouse["dashboard/clock"].overwrite(now))
 
 
+def publish_history(warehouse: Warehouse, selection: Selection, brand: str) -> Dashboard:
+    """Make the warehouse's history and the cards of its current state readable by name in its `database`."""
+    history = warehouse.history()
+    history.update_view()
+    return refresh_dashboard(Snapshot(table=history, version=history.version()), selection, brand, warehouse)
+
+
+def published_figures(spark: SparkSession, database: str) -> DataFrame:
+    """What a dashboard tool sees: per published table and measure, the rows, values and total that plain SQL gives."""
+    statements = [
+        f"SELECT '{table}' AS table_name, '{measure}' AS measure, count(*) AS n_rows, count({measure}) AS n_values, "
+        f"CAST(sum({measure}) AS DOUBLE) AS total FROM {database}.{table}"
+        for table, measures in PUBLISHED_MEASURES.items()
+        for measure in measures
+    ]
+    return spark.sql(" UNION ALL ".join(statements))
+
+
+def _trends(history: Snapshot, warehouse: Warehouse) -> DataFrame:
+    """The hourly trends. For a stored history, their totals are kept with its version and brought up to date."""
+    if not history.table:
+        return materialize(cards.hourly_trends(*cards.trend_totals(history.read())))
+    kept, source = warehouse["dashboard/trend_totals"], history.table.path
+    last = kept.exists() and kept.read().select("source", "version").first()
+    is_behind = last and last.source == source and last.version <= history.version
+    appended = history.table.appended_between(last.version, history.version) if is_behind else None
+    parts = cards.trend_totals(history.read()) if appended is None else (*cards.trend_totals(appended), kept.read())
+    merged = roll_up(stack(*parts), *RUN, "city", "query")
+    totals = kept.overwrite(merged.withColumns({"source": F.lit(source), "version": F.lit(history.version)}))
+    return materialize(cards.hourly_trends(totals.where("impressions is not null"), totals))
+
+
 def _unpivot(name: str, card: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("string")
     labels = [hour_label(key) if key == "hour" else F.col(key) for key in LABELS if key in card.columns]
-    measures = [column for column in card.columns if column not in (*LABELS, "query")]
+    measures = list(PUBLISHED_MEASURES[name])
     uniform = card.select(
         F.lit(name).alias("card"),
         (labels[0] if labels else nothing).alias("label"),

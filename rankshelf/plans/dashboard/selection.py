@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import wall_time
-from rankshelf.sources.inputs import Inputs
+from rankshelf.sources.inputs import Snapshot
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Selection:
             positions = positions.where(F.col("city").isin(list(self.cities)))
         return positions
 
-    def read(self, inputs: Inputs) -> DataFrame:
+    def read(self, history: Snapshot) -> DataFrame:
         """The selected rows of the history, without listing the partitions of other days."""
         first_day, last_day = (moment and moment.date() for moment in (self.start, self.end))
-        return self.apply(inputs.read("positions", first_day, last_day))
+        return self.apply(history.read(first_day, last_day))

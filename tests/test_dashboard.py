@@ -1,16 +1,23 @@
 """The dashboard on six impressions, with every figure worked out by hand."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from rankshelf import plain_sql
 from rankshelf.plans.dashboard import cards, matrix
-from rankshelf.plans.dashboard.refresh import refresh_dashboard
+from rankshelf.plans.dashboard.queries import product_query_pivot, publish_sql_tables
+from rankshelf.plans.dashboard.refresh import PUBLISHED_MEASURES, publish_history, refresh_dashboard
 from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history.totals import as_totals, merge_into_daily_summary
-from tests.building import NEXT_RUN, RUN, frame, impression
-from tests.comparing import assert_same_rows, rows_of
+from rankshelf.sources.inputs import Inputs, Snapshot
+from rankshelf.sources.runs import Runs
+from rankshelf.sources.warehouse import Warehouse
+from tests.building import NEXT_RUN, RUN, frame, impression, write_tables
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 HISTORY = [
     ("A", "Ours", 2, 101, RUN, "red dress", "Казань"),
@@ -30,7 +37,7 @@ def positions(spark):
 def test_a_refresh_publishes_every_card_from_one_state(spark, positions, warehouse):
     history = warehouse.history()
     history.append(positions)
-    state = history.read()
+    state = Inputs(spark, warehouse.root).snapshot("positions")
     history.append(frame(spark, "positions", [impression(99)]))
 
     dashboard = refresh_dashboard(state, Selection(), "Also", warehouse)
@@ -54,8 +61,8 @@ def test_a_refresh_publishes_every_card_from_one_state(spark, positions, warehou
 
 
 def test_a_second_refresh_replaces_the_first_and_filters_spare_the_trends(positions, warehouse):
-    refresh_dashboard(positions, Selection(), "Ours", warehouse)
-    refresh_dashboard(positions, Selection(start=NEXT_RUN), "Unknown", warehouse)
+    refresh_dashboard(Snapshot(positions), Selection(), "Ours", warehouse)
+    refresh_dashboard(Snapshot(positions), Selection(start=NEXT_RUN), "Unknown", warehouse)
     filtered_before_the_window = [("Ours A", "red dress", 22), ("Also B", "red dress", 5)]
     assert_same_rows(warehouse["dashboard/product_query_position"].read(), filtered_before_the_window)
     assert rows_of(warehouse["dashboard/brand_avg_price"].read()) == [(None,)]
@@ -94,3 +101,58 @@ def test_the_wide_matrix_has_a_column_for_any_phrase(spark, warehouse):
     wide = warehouse["matrix"].overwrite(matrix.wide_matrix(cells, [*phrases, "hat", "never seen"]))
     assert wide.columns == ["product", "hat", "Hat (2)", "product (2)", "`a.b` c", " (2)", "never seen"]
     assert rows_of(wide) == [("Ours A", 1, 2, 3, 4, 5, None)]
+
+
+@pytest.mark.parametrize("with_list", [False, True], ids=["no list", "a list"])
+def test_the_written_matrix_holds_every_cell(spark, warehouse, tmp_path, with_list):
+    phrases = [f"phrase {number}" for number in range(40)]
+    rows = [impression(number + 1, name=str(number % 7), query=phrase) for number, phrase in enumerate(phrases)]
+    cells = [(f"Ours {name}", phrase, position) for name, _, position, _, _, phrase, _ in rows]
+    folder = write_tables(tmp_path, positions=rows)
+    product_query_pivot(spark, folder, Selection(), phrases if with_list else None, warehouse.root)
+    assert_same_rows(warehouse["dashboard/product_query_cells"].read(), cells)
+    if with_list:
+        wide = warehouse["dashboard/product_query_pivot"].read()
+        assert_same_rows(wide.unpivot("product", None, "query", "avg_position").dropna(), cells)
+
+
+def test_plain_sql_sees_only_current_rows(spark, positions, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="current_rows")
+    history = warehouse.history()
+    assert spark.table("current_rows.positions").dtypes == positions.dtypes
+    history.append(positions)
+    publish_history(warehouse, Selection(), "Also")
+    Runs.single(spark, NEXT_RUN).replace(history, frame(spark, "positions", [impression(14, NEXT_RUN, brand="Also")]))
+    assert_same_rows(spark.table("current_rows.positions"), [*HISTORY[:4], impression(14, NEXT_RUN, brand="Also")])
+
+    dashboard = publish_history(warehouse, Selection(), "Also")
+    assert rows_of(spark.sql("SELECT avg_position FROM current_rows.brand_avg_position")) == [(9,)]
+    assert_same_rows(spark.sql("SELECT presence_share FROM current_rows.hourly_presence_share"), [(0.01,), (0.0025,)])
+    for name, card in dashboard.cards.items():
+        assert_same_rows(spark.table(f"current_rows.{name}"), card)
+
+
+def test_a_refresh_opens_only_the_selected_days_and_the_new_runs(spark, warehouse):
+    history, opened, read = warehouse.history(), [], DataFrameReader.parquet
+    history.append(frame(spark, "positions", HISTORY[:4]))
+    publish_history(warehouse, Selection(), "Ours")
+    history.append(frame(spark, "positions", HISTORY[4:]))
+    with patch.object(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths)):
+        dashboard = publish_history(warehouse, Selection(start=datetime(2025, 11, 1)), "Ours")
+    assert {path.partition("part=")[2][:10] for path in opened if "/positions/" in path} == {"2025-11-01"}
+    assert_same_rows(dashboard.cards["hourly_presence_share"].drop("hour"), [(0.005,), (0.0025,)])
+    assert_same_rows(dashboard.cards["hourly_avg_price"].drop("hour"), [(100,), (103,)])
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_both_published_states_add_up_as_their_statements_do(spark, request, tmp_path, folder):
+    first = request.getfixturevalue(folder)
+    second = write_tables(tmp_path, positions=rows_of(run_sql(plain_sql.statement("repair_history_merge"), first)))
+    expected = []
+    for state, data_dir in enumerate((first, second), 1):
+        for table, measures in PUBLISHED_MEASURES.items():
+            source = table if table == "positions" else f"({plain_sql.statement(table)})"
+            for measure in measures:
+                figures = run_sql(f"SELECT count(*), count({measure}), sum({measure})::DOUBLE FROM {source}", data_dir)
+                expected.append((state, table, measure, *rows_of(figures)[0]))
+    assert_same_rows(publish_sql_tables(spark, first), expected)
