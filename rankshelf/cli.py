@@ -11,24 +11,24 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.catalog import named_queries
-from rankshelf.model import PAGE_DEPTH, SCHEMAS, SLOTS_PER_SEARCH
+from rankshelf.model import PAGE_DEPTH, SCHEMAS
 from rankshelf.plans.collection.job import Marketplace, collect_run
 from rankshelf.plans.collection.watchlists import Watchlists, check_entries, store_watchlists
-from rankshelf.plans.dashboard.matrix import wide_matrix
+from rankshelf.plans.dashboard.matrix import publish_matrix
 from rankshelf.plans.dashboard.queries import SAVED_BRAND
 from rankshelf.plans.dashboard.refresh import refresh_dashboard
 from rankshelf.plans.dashboard.selection import Selection
 from rankshelf.plans.history import maintenance
 from rankshelf.plans.history.totals import merge_into_daily_summary
 from rankshelf.plans.ingest import loading
-from rankshelf.plans.ingest.unpacked import unpack_runs
+from rankshelf.plans.ingest.unpacked import unpack_pages
 from rankshelf.plans.models.queries import TRAINING_CUTOFF
 from rankshelf.plans.monitoring.logs import store_log_audit
 from rankshelf.plans.sketches.reach import merge_into_daily_reach
 from rankshelf.session import apply_defaults
 from rankshelf.sources.database import DatabaseTable
 from rankshelf.sources.inputs import Inputs
-from rankshelf.sources.table import BY_DAY
+from rankshelf.sources.table import BY_DAY, BY_RUN
 from rankshelf.sources.transport import HttpTransport
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming import alerts, pages, ranks, trends
@@ -48,6 +48,7 @@ CREDENTIALS = {"user": "RANKSHELF_JDBC_USER", "password": "RANKSHELF_JDBC_PASSWO
 OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables: a warehouse, or NAME.parquet exports"},
     "--warehouse": {"required": True, "help": "folder of the tables that the jobs keep"},
+    "--database": {"help": "catalog database in which to keep a view of each table written, for plain SQL"},
     "--cities": {"required": True, "help": "text file with one city per line"},
     "--phrases": {"required": True, "help": "text file with one search phrase per line"},
     "--brands": {"required": True, "help": "text file with one brand per line"},
@@ -57,6 +58,8 @@ OPTIONS = {
     "--stamp": {"type": datetime.fromisoformat, "help": "start of a run to resume (default: now, in Moscow)"},
     "--depth": {"type": int, "default": PAGE_DEPTH, "help": "result pages per search"},
     "--tasks": {"type": int, "default": HttpTransport.tasks, "help": "tasks that fetch pages at once"},
+    "--threads": {"type": int, "default": HttpTransport.threads, "help": "requests that each task has open at once"},
+    "--slices": {"type": int, "default": Marketplace.slices, "help": "commits in which the pages land"},
     "--escape-phrases": {"action": "store_true", "help": "send phrases percent-encoded, with their spaces"},
     "--start": {"type": datetime.fromisoformat, "help": "earliest run, inclusive"},
     "--end": {"type": datetime.fromisoformat, "help": "latest run, exclusive"},
@@ -77,7 +80,7 @@ OPTIONS = {
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Store the watchlists and the gazetteer, and show entries that look like typing variants."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     watchlists = Watchlists.from_text(spark, args.cities, args.phrases, args.brands)
     store_watchlists(watchlists, warehouse)
     places = spark.read.csv(args.gazetteer, SCHEMAS["gazetteer"], header=True, mode="FAILFAST")
@@ -86,24 +89,25 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def collect(spark: SparkSession, args: Namespace) -> int:
-    """Carry out one run against the live services. Exits with 1 if the run is rejected."""
+    """Carry out one run against the live services. Exits with 1 if it is rejected or a city lookup failed."""
     inputs = Inputs(spark, args.warehouse)
     marketplace = Marketplace(
         args.geo_url,
         args.search_url,
-        search=HttpTransport(args.tasks),
+        search=HttpTransport(args.tasks, args.threads),
         depth=args.depth,
         escape_phrases=args.escape_phrases,
+        slices=args.slices,
     )
-    warehouse = Warehouse(spark, args.warehouse)
-    audit = collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse, args.stamp)
-    _deliver(audit)
-    return int(audit.first().outcome == "rejected")
+    warehouse = _warehouse(spark, args)
+    status = collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse, args.stamp)
+    _deliver(status)
+    return int(status.first().error is not None)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Backfill the history from landed pages, with audit records and a quarantine of faulty pages."""
-    inputs, warehouse = Inputs(spark, args.data), Warehouse(spark, args.warehouse)
+    inputs, warehouse = Inputs(spark, args.data), _warehouse(spark, args)
     responses = inputs.search_responses
     audit = loading.load_runs(responses, inputs.watch_brands, warehouse)
     spoiled = responses.join(audit.where("outcome = 'rejected'"), "created_at", "left_semi")
@@ -114,12 +118,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def unpack(spark: SparkSession, args: Namespace) -> None:
     """Parse the landed pages of a period once, so that the market reports need not."""
     responses = Selection(args.start, args.end).apply(Inputs(spark, args.warehouse).search_responses)
-    print(f"unpacked {unpack_runs(responses, Warehouse(spark, args.warehouse)).count()} searches")
+    print(f"unpacked {unpack_pages(responses, _warehouse(spark, args)).count()} pages")
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append exported impressions to the history as they are."""
-    added = Warehouse(spark, args.warehouse, BY_DAY).history().append(Inputs(spark, args.data).positions)
+    added = _warehouse(spark, args, BY_DAY).history().append(Inputs(spark, args.data).positions)
     print(f"added {added.count()} rows")
 
 
@@ -127,49 +131,49 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     """Merge landed pages into the history slot by slot, to mend half-written loads."""
     inputs = Inputs(spark, args.data)
     impressions = loading.accepted_impressions(inputs.search_responses, inputs.watch_brands)
-    maintenance.repair_slots(Warehouse(spark, args.warehouse).history(), impressions)
+    maintenance.repair_slots(_warehouse(spark, args).history(), impressions)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the history with one row per result slot."""
-    compacted = maintenance.compact(Inputs(spark, args.data).positions, Warehouse(spark, args.warehouse))
+    compacted = maintenance.compact(Inputs(spark, args.data).positions, _warehouse(spark, args))
     print(f"kept {compacted.count()} rows")
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Merge the impressions of a period into the daily summary and the daily reach sketches."""
-    load, warehouse = Selection(args.start, args.end).read(Inputs(spark, args.data)), Warehouse(spark, args.warehouse)
+    load, warehouse = _period(spark, args), _warehouse(spark, args)
     merge_into_daily_summary(load, args.load_id, warehouse)
     merge_into_daily_reach(load, args.load_id, warehouse)
 
 
 def audit_logs(spark: SparkSession, args: Namespace) -> None:
     """Turn the workers' log lines into audit records, and show the runs that did not end well."""
-    audit = store_log_audit(Inputs(spark, args.data).run_logs, Warehouse(spark, args.warehouse))
+    audit = store_log_audit(Inputs(spark, args.data).run_logs, _warehouse(spark, args))
     _deliver(audit.read().where("outcome != 'ok'").orderBy("file_name", ascending=False))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute and publish every dashboard card."""
-    positions, selection = Inputs(spark, args.data).positions, Selection(args.start, args.end, args.city)
-    warehouse = Warehouse(spark, args.warehouse)
-    dashboard = refresh_dashboard(positions, selection, args.brand, warehouse)
+    history, selection = Inputs(spark, args.data).snapshot("positions"), Selection(args.start, args.end, args.city)
+    warehouse = _warehouse(spark, args)
+    if warehouse["positions"].exists():
+        warehouse["positions"].update_view()
+    dashboard = refresh_dashboard(history, selection, args.brand, warehouse)
     if args.phrase:
-        matrix = wide_matrix(dashboard.cards["product_query_position"], args.phrase)
-        warehouse["dashboard/product_query_pivot"].overwrite(matrix)
+        publish_matrix(dashboard.cards["product_query_position"], warehouse, args.phrase)
     _deliver(dashboard.clock)
 
 
 def to_database(spark: SparkSession, args: Namespace) -> None:
     """Append the impressions of a period to the `positions` table of a relational database."""
-    load = Selection(args.start, args.end).read(Inputs(spark, args.data))
-    print(f"added {_database_table(spark, args).append(load)} rows")
+    print(f"added {_database_table(spark, args).append(_period(spark, args))} rows")
 
 
 def from_database(spark: SparkSession, args: Namespace) -> None:
     """Append the `positions` table of a relational database to the history."""
-    rows = _database_table(spark, args).read("position", 1, SLOTS_PER_SEARCH)
-    print(f"added {Warehouse(spark, args.warehouse, BY_DAY).history().append(rows).count()} rows")
+    rows = _database_table(spark, args).read()
+    print(f"added {_warehouse(spark, args, BY_DAY).history().append(rows).count()} rows")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +181,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     table, start = STREAMS[args.stream]
     static = [Inputs(spark, args.warehouse).watch_brands] if start is pages.start_ingest else []
     source = read_stream(spark, args.source, table)
-    start(source, *static, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    start(source, *static, _warehouse(spark, args), args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -193,12 +197,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print or export the current state of a warehouse table."""
-    _deliver(Warehouse(spark, args.warehouse)[args.table].read(), args.output)
+    _deliver(_warehouse(spark, args)[args.table].read(), args.output)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a warehouse table that its current state does not use, for a retention policy."""
+    for folder in _warehouse(spark, args)[args.table].unused_folders():
+        print(folder)
 
 
 COMMANDS = {
     watch: "--warehouse --cities --phrases --brands --gazetteer",
-    collect: "--warehouse --geo-url --search-url --stamp --depth --tasks --escape-phrases",
+    collect: "--warehouse --geo-url --search-url --stamp --depth --tasks --threads --slices --escape-phrases",
     ingest: "--data --warehouse",
     unpack: "--warehouse --start --end",
     append: "--data --warehouse",
@@ -212,6 +222,7 @@ COMMANDS = {
     stream: "stream --source --warehouse --every",
     query: "name --data --output --start --end --city --brand --cutoff",
     show: "table --warehouse --output",
+    unused: "table --warehouse",
 }
 
 
@@ -223,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in options.replace("--warehouse", "--warehouse --database").split():
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
 
@@ -237,7 +248,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rankshelf").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"rankshelf {args.command}").getOrCreate()
-    return args.run(apply_defaults(spark), args) or 0
+    return args.run(apply_defaults(spark, for_streams=args.run is stream), args) or 0
+
+
+def _warehouse(spark: SparkSession, args: Namespace, grain: str = BY_RUN) -> Warehouse:
+    return Warehouse(spark, args.warehouse, grain, args.database)
+
+
+def _period(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Selection(args.start, args.end).read(Inputs(spark, args.data).snapshot("positions"))
 
 
 def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:

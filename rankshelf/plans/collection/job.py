@@ -1,5 +1,6 @@
 """The hourly job: look up cities, fetch pages, validate, rank, and append to the history."""
 
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankshelf.functions import urls
 from rankshelf.functions.clock import moscow_now
 from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST
-from rankshelf.plans.collection import landing, planning
+from rankshelf.plans.collection import landing, planning, status
 from rankshelf.plans.collection.watchlists import Watchlists
-from rankshelf.plans.ingest.loading import auditing_failure, load_runs
+from rankshelf.plans.ingest.loading import audit_table, auditing_failure, load_runs
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.table import BY_DAY
 from rankshelf.sources.transport import HttpTransport, ReplayTransport, Transport
@@ -19,7 +20,7 @@ from rankshelf.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Marketplace:
-    """How to reach the city and search services, and what to ask of them."""
+    """How to reach the city and search services, and what to ask of them. Pages land in `slices` commits."""
 
     geo_url: str = urls.GEO_URL
     search_url: str = urls.SEARCH_URL
@@ -27,13 +28,15 @@ class Marketplace:
     search: Transport = HttpTransport()
     depth: int = PAGE_DEPTH
     escape_phrases: bool = False
+    slices: int = 8
 
     @classmethod
-    def recorded(cls, geo_responses: DataFrame, search_responses: DataFrame) -> "Marketplace":
-        """Services that answer from recorded traffic."""
+    def recorded(cls, geo_responses: DataFrame, search_responses: DataFrame, slices: int = 2) -> "Marketplace":
+        """Services that answer from recorded traffic. Each slice reads the recording again, so few are best."""
         return cls(
-            geo=ReplayTransport(geo_responses, LOOKUP, "lookup_id"),
+            geo=ReplayTransport(geo_responses, LOOKUP, "lookup_id", unrecorded=None),
             search=ReplayTransport(search_responses, REQUEST, "response_id"),
+            slices=slices,
         )
 
 
@@ -44,24 +47,25 @@ def collect_run(
     warehouse: Warehouse,
     stamp: datetime | None = None,
 ) -> DataFrame:
-    """Carry out one run and return its audit record. `stamp` is Moscow wall time and defaults to now.
+    """Carry out one run and return its `run_status` record. `stamp` is Moscow wall time and defaults to now.
 
     Give the same stamp again to resume a run that was stopped.
     """
-    spark = warehouse.spark
-    return collect_runs(Runs(spark, (stamp or current_stamp(spark),)), watchlists, gazetteer, marketplace, warehouse)
+    run = Runs.single(warehouse.spark, stamp or current_stamp(warehouse.spark))
+    return collect_runs(run, watchlists, gazetteer, marketplace, warehouse)
 
 
 def collect_runs(
     runs: Runs, watchlists: Watchlists, gazetteer: DataFrame, marketplace: Marketplace, warehouse: Warehouse
 ) -> DataFrame:
-    """Carry out all `runs` in one pass, and return their audit records.
+    """Carry out all `runs` in one pass, and return their `run_status` records.
 
     Answers that have landed are not asked for again, and a run's rows replace those of an earlier
     attempt. So repeating a run, finished or not, leaves the same history. An error of the job itself,
-    such as a failed write, is recorded in the audit table and raised.
+    such as a failed write, is recorded in `run_status` and `run_audit`, and raised.
     """
-    with auditing_failure(runs, warehouse):
+    started = time.monotonic()
+    with auditing_failure(runs, status.status_table(warehouse), audit_table(warehouse)):
         located = planning.locate_cities(runs, watchlists.cities, gazetteer)
         lookups = planning.lookup_requests(located, marketplace.geo_url)
         geo_responses = landing.land_lookups(lookups, runs, marketplace.geo, warehouse)
@@ -70,8 +74,9 @@ def collect_runs(
         requests = planning.search_requests(
             city_params, watchlists.queries, marketplace.search_url, marketplace.depth, marketplace.escape_phrases
         )
-        responses = landing.land_pages(requests, runs, marketplace.search, warehouse)
-        return load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
+        responses = landing.land_pages(requests, runs, marketplace.search, warehouse, marketplace.slices)
+        load_runs(responses, watchlists.brands, warehouse, runs, marketplace.depth)
+        return status.record_status(runs, warehouse, time.monotonic() - started)
 
 
 def city_report(runs: Runs, warehouse: Warehouse) -> DataFrame:
@@ -79,9 +84,9 @@ def city_report(runs: Runs, warehouse: Warehouse) -> DataFrame:
     cities = runs.read(warehouse["city_params"]).selectExpr(*LOOKUP, "outcome as city_outcome")
     lookups = runs.read(warehouse["geo_responses"]).selectExpr(*LOOKUP, "error as lookup_error")
     stored = runs.read(warehouse.history()).groupBy(*LOOKUP).count().withColumnRenamed("count", "impressions")
-    audit = runs.read(warehouse["run_audit"]).selectExpr("created_at", "outcome as run_outcome", "error as run_error")
+    ends = runs.read(warehouse["run_status"]).withColumnsRenamed({"outcome": "run_outcome", "error": "run_error"})
     detailed = cities.join(lookups, list(LOOKUP), "left").join(stored, list(LOOKUP), "left").fillna(0)
-    return detailed.join(audit, "created_at")
+    return detailed.join(ends.select("created_at", "run_outcome", "run_error", "duration_s"), "created_at")
 
 
 def store_city_params(city_params: DataFrame, runs: Runs, warehouse: Warehouse) -> DataFrame:

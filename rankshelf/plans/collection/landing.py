@@ -7,30 +7,53 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions import payload
 from rankshelf.model import LOOKUP, PAGE_DEPTH, REQUEST, SCHEMAS
+from rankshelf.operators.stacking import stack
 from rankshelf.plans.ingest.cards import parsed_attempts
 from rankshelf.sources.runs import Runs
+from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_DAY, BY_RUN
 from rankshelf.sources.transport import Transport
 from rankshelf.sources.warehouse import Warehouse
 
+LANDED_PAGES = (
+    f"{SCHEMAS['search_responses']}, earlier_attempts array<struct<status int, error string, fetched_at timestamp_ntz>>"
+)
+
 
 def land_lookups(requests: DataFrame, runs: Runs, transport: Transport, warehouse: Warehouse) -> DataFrame:
     """Send the city lookups of `runs` that have no answer in `geo_responses` yet, and return all that has landed."""
     table = warehouse.table("geo_responses", SCHEMAS["geo_responses"], BY_DAY)
-    table.append(_fetch_missing(requests, transport, runs.read(table), LOOKUP, "lookup_id"))
+    landed = runs.read(table)
+    table.append(_as_rows_of(landed, transport(requests.join(landed, list(LOOKUP), "left_anti")), LOOKUP, "lookup_id"))
     return runs.read(table)
 
 
-def land_pages(requests: DataFrame, runs: Runs, transport: Transport, warehouse: Warehouse) -> DataFrame:
+def land_pages(
+    requests: DataFrame, runs: Runs, transport: Transport, warehouse: Warehouse, slices: int = 1
+) -> DataFrame:
     """Send the page requests of `runs` that have no answer in `search_responses` yet, and return all that has landed.
 
-    A task that is retried asks again, but only one of its attempts is committed, so a request lands once.
+    The phrases are dealt into `slices` that are fetched and committed one after the other, so a stop loses one
+    slice at most. A task that is retried asks again, but only one of its attempts is committed.
     """
-    table = warehouse.table("search_responses", SCHEMAS["search_responses"], BY_RUN)
-    table.append(_fetch_missing(requests, transport, runs.read(table), REQUEST, "response_id"), rebalance=False)
+    table = warehouse.table("search_responses", LANDED_PAGES, BY_RUN)
+    landed = runs.read(table)
+    missing = materialize(requests.join(landed, list(REQUEST), "left_anti"))
+    for number in range(slices):
+        answers = transport(missing.where(F.pmod(F.xxhash64("query"), slices) == number))
+        table.append(_as_rows_of(landed, answers, REQUEST, "response_id"), rebalance=False)
     return runs.read(table)
 
 
+def attempt_log(responses: DataFrame) -> DataFrame:
+    """One row per attempt without its body: the landed answers, and before them those that were tried again."""
+    last = responses.select(*REQUEST, "response_id", "status", "error", "fetched_at")
+    if "earlier_attempts" not in responses.columns:
+        return last
+    earlier = responses.select("*", F.posexplode(F.reverse("earlier_attempts")).alias("back", "attempt"))
+    return last.unionByName(earlier.selectExpr(*REQUEST, "response_id - back - 1 as response_id", "attempt.*"))
+
+
 def describe_pages(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
     """Each landed answer without its body: status, error, size in bytes and number of cards."""
     n_cards = F.array_size(payload.products("parsed", payload.card_schema()))
@@ -43,8 +66,7 @@ def describe_pages(responses: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
     )
 
 
-def _fetch_missing(
-    requests: DataFrame, transport: Transport, landed: DataFrame, key: Sequence[str], id_column: str
-) -> DataFrame:
-    answers = transport(requests.join(landed, list(key), "left_anti"))
-    return answers.withColumn(id_column, F.xxhash64(*key)).select(*landed.columns)
+def _as_rows_of(landed: DataFrame, answers: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """A request lands once, so its hash can be its id. Halving it leaves room below for its earlier attempts."""
+    numbered = answers.withColumn(id_column, F.shiftright(F.xxhash64(*key), 1))
+    return stack(landed.limit(0), numbered).select(*landed.columns)

@@ -1,6 +1,7 @@
 """The collection steps over a data folder. They write to a temporary warehouse."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,53 +10,56 @@ from rankshelf.plans.collection.job import Marketplace
 from rankshelf.plans.collection.watchlists import Watchlists
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.runs import Runs
+from rankshelf.sources.transport import HttpTransport
 from rankshelf.sources.warehouse import Warehouse
 
 GEO_URL_SETTING = "spark.rankshelf.geoUrl"
 SEARCH_URL_SETTING = "spark.rankshelf.searchUrl"
 WAREHOUSE_SETTING = "spark.rankshelf.warehouse"
+TASKS_SETTING = "spark.rankshelf.fetchTasks"
+THREADS_SETTING = "spark.rankshelf.fetchThreads"
+SLICES_SETTING = "spark.rankshelf.fetchSlices"
 
 log = logging.getLogger(__name__)
 
 
 def load_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three watchlists without repeats, and point out entries that look like typing variants."""
-    lists = Watchlists.read(Inputs(spark, data_dir))
+    lists = Watchlists.read(Inputs.tuned(spark, data_dir))
     watchlists.store_watchlists(lists, Warehouse.temporary(spark))
     return watchlists.check_entries(lists)
 
 
 def phrase_url_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched phrases as the unescaped URL sends them, and their safe encoding."""
-    return watchlists.check_phrase_urls(Inputs(spark, data_dir).watch_queries)
+    return watchlists.check_phrase_urls(Inputs.tuned(spark, data_dir).watch_queries)
 
 
 def resolve_city_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every watched city in every recorded run, store the result and read it back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     runs = Runs.found_in(inputs.geo_responses)
     return job.store_city_params(_recorded_city_params(inputs), runs, Warehouse.temporary(spark))
 
 
 def search_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of every recorded run: resolved cities by watched phrases by result pages."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return planning.search_requests(_recorded_city_params(inputs), inputs.watch_queries)
 
 
 def fetch_and_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every planned page from the recorded traffic, land the answers and describe what landed."""
-    inputs = Inputs(spark, data_dir)
-    transport = Marketplace.recorded(inputs.geo_responses, inputs.search_responses).search
-    requests, runs = search_request_grid(spark, data_dir), Runs.found_in(inputs.geo_responses)
-    return landing.describe_pages(landing.land_pages(requests, runs, transport, Warehouse.temporary(spark)))
+    inputs = Inputs.tuned(spark, data_dir)
+    market, runs = _recorded_marketplace(inputs), Runs.found_in(inputs.geo_responses)
+    requests, warehouse = search_request_grid(spark, data_dir), Warehouse.temporary(spark)
+    return landing.describe_pages(landing.land_pages(requests, runs, market.search, warehouse, market.slices))
 
 
 def hourly_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every recorded run from start to end, and read back the history that results."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    marketplace = Marketplace.recorded(inputs.geo_responses, inputs.search_responses)
-    runs = Runs.found_in(inputs.geo_responses)
+    inputs, warehouse = Inputs.tuned(spark, data_dir), Warehouse.temporary(spark)
+    marketplace, runs = _recorded_marketplace(inputs), Runs.found_in(inputs.geo_responses)
     job.collect_runs(runs, Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
     return warehouse.history().read()
 
@@ -64,14 +68,29 @@ def live_marketplace_collection(spark: SparkSession, data_dir: str) -> DataFrame
     """Carry out one run over HTTP, stamped with the current Moscow time, and report how it went in each city.
 
     The addresses come from the session settings `spark.rankshelf.geoUrl` and `spark.rankshelf.searchUrl`.
-    While they are unset or out of reach, no city resolves and the run is recorded as empty. The run
+    While they are unset or out of reach, no city resolves and the run is recorded as an outage. The run
     is kept in the warehouse at `spark.rankshelf.warehouse`, if that is set.
     """
-    inputs, root = Inputs(spark, data_dir), spark.conf.get(WAREHOUSE_SETTING, None)
+    inputs, root = Inputs.tuned(spark, data_dir), spark.conf.get(WAREHOUSE_SETTING, None)
     warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
-    marketplace = Marketplace(_address(spark, GEO_URL_SETTING), _address(spark, SEARCH_URL_SETTING))
-    audit = job.collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
-    return job.city_report(Runs.found_in(audit), warehouse)
+    tasks = _number(spark, TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    marketplace = Marketplace(
+        _address(spark, GEO_URL_SETTING),
+        _address(spark, SEARCH_URL_SETTING),
+        search=HttpTransport(tasks, _number(spark, THREADS_SETTING, HttpTransport.threads)),
+        slices=_number(spark, SLICES_SETTING, Marketplace.slices),
+    )
+    record = job.collect_run(Watchlists.read(inputs), inputs.gazetteer, marketplace, warehouse)
+    return job.city_report(Runs.found_in(record), warehouse)
+
+
+def _number(spark: SparkSession, setting: str, default: int) -> int:
+    return int(spark.conf.get(setting, str(default)))
+
+
+def _recorded_marketplace(inputs: Inputs) -> Marketplace:
+    recorded = Marketplace.recorded(inputs.geo_responses, inputs.search_responses)
+    return replace(recorded, slices=_number(inputs.spark, SLICES_SETTING, recorded.slices))
 
 
 def _address(spark: SparkSession, setting: str) -> str:
@@ -83,5 +102,6 @@ def _address(spark: SparkSession, setting: str) -> str:
 
 
 def _recorded_city_params(inputs: Inputs) -> DataFrame:
-    located = planning.locate_cities(Runs.found_in(inputs.geo_responses), inputs.watch_cities, inputs.gazetteer)
+    runs = Runs(inputs.geo_responses.select("created_at").distinct())
+    located = planning.locate_cities(runs, inputs.watch_cities, inputs.gazetteer)
     return planning.resolve_cities(located, inputs.geo_responses)

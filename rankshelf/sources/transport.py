@@ -2,7 +2,7 @@
 
 A transport takes requests with a `url` column and returns the same rows, each once, with `status`,
 `body`, `error` and `fetched_at` (UTC) added. A request that fails is a row like any other: its status
-is null and `error` says why.
+is null and `error` says why. A transport that tries again also adds the `earlier_attempts`, without bodies.
 """
 
 import http.client
@@ -25,17 +25,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankshelf.functions.clock import moscow_to_utc
-from rankshelf.operators.picking import latest_per_key
+from rankshelf.operators.stacking import stack
 
 Transport = Callable[[DataFrame], DataFrame]
 
-ANSWER = pa.schema(
-    {"status": pa.int32(), "body": pa.string(), "error": pa.string(), "fetched_at": pa.timestamp("us")}
-)
+ATTEMPT = pa.struct({"status": pa.int32(), "error": pa.string(), "fetched_at": pa.timestamp("us")})
+ANSWER = pa.schema([*ATTEMPT, ("body", pa.string()), ("earlier_attempts", pa.list_(ATTEMPT))])
 ANSWERS_PER_BATCH = 256
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 
-# This is the only Python that runs on executors. Shipping it with the task spares installing the package.
+# Shipping this module with the task spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -79,40 +78,50 @@ class HttpTransport:
                     yield pa.RecordBatch.from_arrays(columns, asked.schema.names + ANSWER.names)
 
     def _answer(self, url: str) -> dict:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.pause_s * 2 ** (attempt - 1))
-            status = body = error = None
-            try:
-                status, body = self.get(url, self.timeout_s)
-            except (OSError, ValueError, LookupError, http.client.HTTPException) as failure:
-                error = f"{type(failure).__name__}: {failure}"
-                continue
-            if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
-                break
+        tried = [self._attempt(url)]
+        while len(tried) < self.attempts and _is_transient(tried[-1]["status"]):
+            time.sleep(self.pause_s * 2 ** (len(tried) - 1))
+            tried.append(self._attempt(url))
+        return {**tried[-1], "earlier_attempts": tried[:-1]}
+
+    def _attempt(self, url: str) -> dict:
+        status = body = error = None
+        try:
+            status, body = self.get(url, self.timeout_s)
+        except (OSError, ValueError, LookupError, http.client.HTTPException) as failure:
+            error = f"{type(failure).__name__}: {failure}"
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         return {"status": status, "body": body, "error": error, "fetched_at": now}
 
 
+def _is_transient(status: int | None) -> bool:
+    return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
 @dataclass(frozen=True)
 class ReplayTransport:
     """Answers from recorded traffic, to repeat past runs without a network.
 
-    A request gets the recorded row with its `key` and the greatest `attempt_id`, or else status 404.
-    Where no time was recorded, the answer counts as given at the start of its run.
+    A request gets the recorded row with its `key` and the greatest `attempt_id`, or else the status
+    `unrecorded`. Where no time was recorded, the answer counts as given at the start of its run.
     """
 
     recorded: DataFrame
     key: Sequence[str]
     attempt_id: str
+    unrecorded: int | None = HTTPStatus.NOT_FOUND.value
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        answers = latest_per_key(self.recorded, self.key, self.attempt_id)
+        # The winners are picked by id alone, so that the bodies are joined once and never sorted to choose among them.
+        winners = self.recorded.groupBy(*self.key).agg(F.max(self.attempt_id).alias(self.attempt_id))
+        chosen = requests.join(winners, list(self.key), "left")
+        answers = self.recorded.join(chosen, [*self.key, self.attempt_id]).distinct()
+        answers = stack(answers, chosen.where(F.isnull(self.attempt_id)))
         recorded_time = ["fetched_at"] if "fetched_at" in answers.columns else []
         found = F.col(self.attempt_id).isNotNull()
-        return requests.join(answers, list(self.key), "left").select(
+        return answers.select(
             *requests.columns,
-            F.when(found, F.col("status")).otherwise(HTTPStatus.NOT_FOUND.value).alias("status"),
+            F.when(found, F.col("status")).otherwise(self.unrecorded).alias("status"),
             "body",
             "error",
             F.coalesce(*recorded_time, moscow_to_utc("created_at")).alias("fetched_at"),

@@ -33,12 +33,13 @@ def test_import_backfill_maintain_report_and_export(spark, warehouse, tmp_path):
     history = [impression(5), impression(5), impression(1, NEXT_RUN)]
     assert_same_rows(warehouse.history().read(), history)
 
-    refresh = "refresh --brand Ours --city Казань --phrase hat"
+    refresh = "refresh --brand Ours --city Казань --phrase hat --database from_the_command_line"
     for command in ("compact", "summarize --load-id october --end 2025-11-01", refresh):
         run(f"{command} --data {home} --warehouse {home}")
     assert warehouse["compacted_positions"].read().count() == 2
     assert rows_of(warehouse["daily_summary"].read().select("impressions")) == [(2,)]
     assert rows_of(warehouse["dashboard/product_query_pivot"].read()) == [("Ours A", 5)]
+    assert_same_rows(spark.table("from_the_command_line.positions"), history)
 
     run(f"show dashboard/brand_avg_position --warehouse {home} --output {tmp_path}/card")
     run(f"query brand_avg_position --data {home} --brand Ours --start 2025-11-01 --output {tmp_path}/november")
@@ -70,7 +71,9 @@ def test_watch_collect_and_stream(warehouse, tmp_path):
     run(f"watch --warehouse {home} " + " ".join(f"--{name} {tmp_path / name}" for name in files))
 
     # An address that cannot be opened stands for a service that is down.
-    run(f"collect --warehouse {home} --geo-url down:geo --search-url down:search --stamp 2025-11-01T00:00:01")
+    collect = f"collect --warehouse {home} --geo-url down:geo --search-url down:search --stamp 2025-11-01T00:00:01"
+    assert main(collect.split()) == 1
+    assert rows_of(warehouse["run_status"].read().selectExpr("outcome", "duration_s > 0")) == [("outage", True)]
     assert rows_of(warehouse["city_params"].read().select("city", "outcome")) == [("Казань", "no_answer")]
     assert rows_of(warehouse["run_audit"].read().select("created_at", "outcome")) == [(NEXT_RUN, "empty")]
 

@@ -16,6 +16,7 @@ from rankshelf.plans.collection import landing, planning
 from rankshelf.plans.collection.job import Marketplace, collect_run
 from rankshelf.plans.collection.queries import live_marketplace_collection
 from rankshelf.plans.collection.watchlists import Watchlists, store_watchlists
+from rankshelf.plans.monitoring.queries import retry_outcomes
 from rankshelf.session import local_frame
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.runs import Runs
@@ -65,11 +66,14 @@ def made_up_services(url: str, _timeout: float) -> tuple[int, str]:
 
 def test_a_live_run_is_stamped_with_moscow_time_and_skips_failing_cities(watchlists, gazetteer, warehouse):
     transport = HttpTransport(tasks=2, pause_s=0, get=made_up_services)
-    audit = collect_run(watchlists, gazetteer, Marketplace(geo=transport, search=transport), warehouse).first()
+    status = collect_run(watchlists, gazetteer, Marketplace(geo=transport, search=transport), warehouse).first()
 
     now = datetime.now(ZoneInfo("Europe/Moscow")).replace(tzinfo=None)
-    assert timedelta(0) < timedelta(seconds=audit.duration_s) < now - audit.created_at < timedelta(minutes=10)
-    assert (audit.pages, audit.rows_inserted, audit.outcome) == (4, 4, "loaded")
+    assert timedelta(0) < timedelta(seconds=status.duration_s) < now - status.created_at < timedelta(minutes=10)
+    assert status[1:8] == (3, 1, 1, 4, 0, 4, "partial")
+    assert status.error == "lookup of Failing failed: ConnectionResetError: reset by peer"
+    assert status.warnings == ["skipped Unknown: unknown_city"]
+    assert rows_of(warehouse["run_audit"].read().select("pages", "rows_inserted", "outcome")) == [(4, 4, "loaded")]
     assert_same_rows(
         warehouse.history().read().select("name", "position", "price", "query"),
         [(f"{text.replace(' ', '')} 55.79", page, page, text) for text in ("hat", "red dress") for page in (1, 2)],
@@ -80,10 +84,11 @@ def test_a_live_run_is_stamped_with_moscow_time_and_skips_failing_cities(watchli
     )
 
 
-def test_a_live_run_without_addresses_says_why_it_is_empty(spark, tmp_path, caplog):
+def test_a_live_run_without_addresses_is_recorded_as_an_outage(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, watch_cities=["Казань"], watch_queries=["hat"], gazetteer=[("Казань", 55.8, 49.1)])
     (city,) = live_marketplace_collection(spark, folder).collect()
-    assert (city.city_outcome, city.impressions, city.run_outcome) == ("no_answer", 0, "empty")
+    assert (city.city_outcome, city.impressions, city.run_outcome) == ("no_answer", 0, "outage")
+    assert "Казань" in city.run_error and city.duration_s > 0
     assert "unset" in city.lookup_error and "spark.rankshelf.geoUrl is not set" in caplog.text
 
 
@@ -94,6 +99,7 @@ def test_a_stopped_run_is_completed_by_repeating_it(watchlists, gazetteer, recor
     assert_same_rows(warehouse.history().read(), EXPECTED if table == "run_audit" else [])
     failures = [] if table == "run_audit" else [("failed", f"Stopped: {table}")]
     assert rows_of(warehouse["run_audit"].read().select("outcome", "error")) == failures
+    assert rows_of(warehouse["run_status"].read().select("outcome", "error")) == [("failed", f"Stopped: {table}")]
 
     collect_run(watchlists, gazetteer, recorded, warehouse, RUN)
     assert_same_rows(warehouse.history().read(), EXPECTED)
@@ -102,20 +108,46 @@ def test_a_stopped_run_is_completed_by_repeating_it(watchlists, gazetteer, recor
 
 
 def test_an_empty_run_is_recorded_but_writes_no_history(watchlists, gazetteer, recorded, warehouse, tmp_path):
-    audit = collect_run(replace(watchlists, queries=watchlists.queries.limit(0)), gazetteer, recorded, warehouse, RUN)
-    assert rows_of(audit.select("pages", "outcome")) == [(0, "empty")]
+    collect_run(replace(watchlists, queries=watchlists.queries.limit(0)), gazetteer, recorded, warehouse, RUN)
+    assert rows_of(warehouse["run_audit"].read().select("pages", "outcome")) == [(0, "empty")]
     assert [entry.name for entry in (tmp_path / "warehouse" / "positions").iterdir()] == ["_manifests"]
 
 
 def test_a_resumed_fetch_asks_only_for_what_is_missing(spark, warehouse):
     requests = frame(spark, "search_responses", [response(page, None, page) for page in (1, 2)]).select(*REQUEST)
-    runs = Runs(spark, (RUN,))
+    runs = Runs.single(spark, RUN)
     for text, asked in (("first", requests.where("page = 1")), ("second", requests), ("third", requests)):
         answers = frame(spark, "search_responses", [response(page, text, page) for page in (1, 2)])
         landed = landing.land_pages(asked, runs, ReplayTransport(answers, REQUEST, "response_id"), warehouse)
     assert_same_rows(landed.select("page", "body"), [(1, "first"), (2, "second")])
 
 
+def test_a_fetch_stopped_halfway_sends_only_the_rest(spark, warehouse):
+    answers = frame(spark, "search_responses", [response(number, "{}", query=str(number)) for number in range(40)])
+    runs, sent = Runs.single(spark, RUN), []
+
+    def stop_once_halfway(requests):
+        sent.append({row.query for row in requests.collect()})
+        if len(sent) == 3:
+            raise Stopped
+        return ReplayTransport(answers, REQUEST, "response_id")(requests)
+
+    with pytest.raises(Stopped):
+        landing.land_pages(answers.select(*REQUEST), runs, stop_once_halfway, warehouse, slices=4)
+    landed = landing.land_pages(answers.select(*REQUEST), runs, stop_once_halfway, warehouse, slices=4)
+    before_the_stop, after_it = sent[0] | sent[1], set().union(*sent[3:])
+    assert len(before_the_stop) > 10 and len(before_the_stop) + len(after_it) == landed.count() == 40
+
+
+def test_retries_of_a_live_fetch_show_in_the_attempt_log(spark, warehouse):
+    statuses = [429, 503, 200]
+    transport = HttpTransport(tasks=1, pause_s=0, get=lambda *_: (statuses.pop(0), "{}"))
+    requests = frame(spark, "search_responses", [response(1, None)]).selectExpr(*REQUEST, "'anywhere' as url")
+    attempts = landing.attempt_log(landing.land_pages(requests, Runs.single(spark, RUN), transport, warehouse))
+    assert [row.status for row in attempts.orderBy("response_id").collect()] == [429, 503, 200]
+    assert rows_of(retry_outcomes(spark, warehouse.root).drop("avg_wait_s")) == [(429, 1, 1, 2, 1.0)]
+
+
 def test_requests_take_their_address_depth_and_escaping_from_the_caller(spark):
     schema = "created_at timestamp_ntz, city string, xinfo string, outcome string"
     cities = local_frame(spark, [(RUN, "Казань", "dest= 2\n", "resolved"), (RUN, "Омск", None, "no_xinfo")], schema)
@@ -143,8 +175,8 @@ def test_only_failures_throttling_and_server_errors_are_tried_again(spark):
         ("503 503 503 200", 503, "attempt 3", None),
         ("500 fail fail", None, None, "TimeoutError: timed out"),
     ]
-    requests = local_frame(spark, [row[:1] for row in expected], "url string")
-    assert_same_rows(HttpTransport(tasks=2, pause_s=0, get=scripted)(requests).drop("fetched_at"), expected)
+    requests, columns = local_frame(spark, [row[:1] for row in expected], "url string"), "url status body error".split()
+    assert_same_rows(HttpTransport(tasks=2, pause_s=0, get=scripted)(requests).select(*columns), expected)
 
 
 def test_a_get_escapes_only_what_http_cannot_carry(tmp_path):
