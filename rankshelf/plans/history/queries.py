@@ -1,13 +1,13 @@
 """The history jobs over a data folder. Those that write work on a copy in a temporary warehouse."""
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import wall_time
-from rankshelf.model import SLOTS_PER_SEARCH
 from rankshelf.plans.history import maintenance, profile, totals
 from rankshelf.plans.ingest.loading import accepted_impressions
 from rankshelf.sources.database import DatabaseTable, embedded_table
@@ -23,25 +23,25 @@ log = logging.getLogger(__name__)
 
 def history_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and extent of the history."""
-    return profile.history_totals(Inputs(spark, data_dir).positions)
+    return profile.history_totals(Inputs.tuned(spark, data_dir).positions)
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality figures for the history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return profile.quality_report(inputs.positions, inputs.watch_brands)
 
 
 def append_runs_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed runs to the history, and report each run's rows before and after."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     impressions = accepted_impressions(inputs.search_responses, inputs.watch_brands)
     return maintenance.append_runs(_copy_of_history(inputs), impressions, inputs.search_responses)
 
 
 def repair_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed runs into the history slot by slot, and read the whole history back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     history = _copy_of_history(inputs)
     maintenance.repair_slots(history, accepted_impressions(inputs.search_responses, inputs.watch_brands))
     return history.read()
@@ -49,12 +49,12 @@ def repair_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history with one row per slot, and read it back."""
-    return maintenance.compact(Inputs(spark, data_dir).positions, Warehouse.temporary(spark))
+    return maintenance.compact(Inputs.tuned(spark, data_dir).positions, Warehouse.temporary(spark))
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary from the night, day and evening runs in turn, so each load revisits old days."""
-    positions, warehouse = Inputs(spark, data_dir).positions, Warehouse.temporary(spark)
+    positions, warehouse = Inputs.tuned(spark, data_dir).positions, Warehouse.temporary(spark)
     for shift, hours in SHIFTS.items():
         totals.merge_into_daily_summary(positions.where(F.hour("created_at").between(*hours)), shift, warehouse)
     return warehouse["daily_summary"].read()
@@ -66,14 +66,15 @@ def positions_database_load(
     """Load the history into a database, first the rows before `split_at` and then the rest, and read it back.
 
     The database is the one at the session setting `spark.rankshelf.jdbcUrl`, or else a new embedded one.
+    Every call makes a table of its own, and logs its name.
     """
-    positions = Inputs(spark, data_dir).positions
+    positions = Inputs.tuned(spark, data_dir).positions
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    table = DatabaseTable(spark, url) if url else embedded_table(spark)
+    table = DatabaseTable(spark, url, f"positions_{uuid.uuid4().hex[:12]}") if url else embedded_table(spark)
     earlier = F.coalesce(F.col("created_at") < wall_time(split_at), F.lit(False))
     for load in (positions.where(earlier), positions.where(~earlier)):
         log.info("added %d rows to %s", table.append(load), table.name)
-    return table.read("position", 1, SLOTS_PER_SEARCH)
+    return table.read()
 
 
 def _copy_of_history(inputs: Inputs) -> Table:

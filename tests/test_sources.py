@@ -11,7 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rankshelf.model import SCHEMAS
+from rankshelf.plans.history.queries import JDBC_URL_SETTING, positions_database_load
 from rankshelf.sources.database import DatabaseTable, embedded_table
+from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.scratch import materialize, shared_folder
 from rankshelf.sources.table import BY_DAY, BY_RUN
@@ -46,11 +48,13 @@ def test_reading_a_day_opens_no_other_file(history):
     assert len(day.inputFiles()) == 1
 
 
-def test_replacing_a_run_rewrites_only_its_partition(spark, history):
+@pytest.mark.parametrize("as_table", [False, True], ids=["one stamp", "a table of stamps"])
+def test_replacing_a_run_rewrites_only_its_partition(spark, history, as_table):
+    runs = Runs.found_in(frame(spark, "positions", ROWS[:2])) if as_table else Runs.single(spark, RUN)
     same_day = impression(7, datetime(2025, 10, 31, 5))
     history.append(frame(spark, "positions", [same_day]))
     untouched = history.read(date(2025, 11, 1)).inputFiles()
-    Runs(spark, (RUN,)).replace(history, frame(spark, "positions", []))
+    runs.replace(history, frame(spark, "positions", []))
     assert_same_rows(history.read(), [*ROWS[2:], same_day])
     assert history.read(date(2025, 11, 1)).inputFiles() == untouched
 
@@ -113,7 +117,7 @@ def test_every_value_survives_the_database(spark, database):
     odd = [impression(None, datetime(2025, 3, 9, 2, 30, 0, 123456), None, "шапка 😀\n" * 9000, "", "hat  ", None), *ROWS]
     assert database.append(frame(spark, "positions", [])) == 0
     assert [database.append(frame(spark, "positions", odd)) for _ in range(2)] == [5, 5]
-    assert_same_rows(database.read("position", 1, 200), odd * 2)
+    assert_same_rows(database.read(), odd * 2)
 
 
 def test_a_task_that_commits_twice_doubles_nothing_in_the_database(spark, database):
@@ -127,4 +131,24 @@ def test_a_task_that_commits_twice_doubles_nothing_in_the_database(spark, databa
     with patch.object(DatabaseTable, "_write", write_with_one_repeat):
         assert database.append(frame(spark, "positions", ROWS)) == len(ROWS)
     assert not repeats
-    assert_same_rows(database.read("position", 1, 200), ROWS)
+    assert_same_rows(database.read(), ROWS)
+
+
+def test_each_load_query_gets_its_own_table_and_reads_it_in_even_parts(spark, sample_dir):
+    positions = Inputs(spark, sample_dir).positions
+    assert embedded_table(spark).writers > 1
+    spark.conf.set(JDBC_URL_SETTING, embedded_table(spark).url)
+    try:
+        first, second = (positions_database_load(spark, sample_dir) for _ in range(2))
+    finally:
+        spark.conf.unset(JDBC_URL_SETTING)
+    sizes = [size for _, size in second.groupBy(F.spark_partition_id()).count().collect()]
+    assert first.count() == sum(sizes) == positions.count()
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_reading_inputs_does_not_tune_the_session(spark, sample_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Inputs(session, sample_dir).positions.count()
+    assert session.conf.getAll == before
