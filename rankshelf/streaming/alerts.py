@@ -1,16 +1,15 @@
 """Alerts for placements that fall out of the top ten, from a stream of impressions.
 
-A late row can add, change or withdraw alerts, but none before its own day. So a batch recomputes the
-days from its earliest one on, which is normally just today, and reads no older history. Two tables
-make that possible:
+A late row can add, change or withdraw alerts, but only its own placement's, and none before its own day. So
+a batch recomputes the placements that it holds, each from its earliest day in the batch on, which is normally
+just today. Only days that come out differently are written. The tables are partitioned by day and phrase
+bucket, so all others are left alone:
 
 - `rank_trail` has one row per placement and day, with its `sightings` in time order and its `lead_in`,
   the last sighting before that day;
 - `rank_trail_ends` has each placement's last sighting, for those that return after a long absence.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,26 +18,29 @@ from rankshelf.functions.clock import day_of
 from rankshelf.model import PLACEMENT, TOP_TEN
 from rankshelf.operators.stacking import stack
 from rankshelf.plans.ranking.placements import sightings
-from rankshelf.sources.table import BY_DAY, BY_PHRASE
+from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
-from rankshelf.streaming.plumbing import for_each_batch
+from rankshelf.streaming.plumbing import cached, for_each_batch, phrase_bucket
+
+PLACEMENT_DAY = (*PLACEMENT, "day")
 
 
 def start_rank_drop_alerts(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `rank_drop_alerts`: each sighting outside the top ten whose previous one was inside."""
     shape = _with_lead_in(_by_day(positions))
-    trail = warehouse.table("rank_trail", shape.schema, partition_by="day")
-    ends = warehouse.table("rank_trail_ends", _day_ends(shape).schema, BY_PHRASE)
-    alerts = warehouse.table("rank_drop_alerts", _drops(shape).schema, BY_DAY)
+    bucket = phrase_bucket(warehouse.spark)
+    trail = warehouse.table("rank_trail", shape.schema, f"day || '_' || {bucket}")
+    ends = warehouse.table("rank_trail_ends", _last_sightings(shape).schema, bucket)
+    alerts = warehouse.table("rank_drop_alerts", _drops(shape).schema, f"{BY_DAY} || '_' || {bucket}")
 
     def update(batch: DataFrame) -> None:
-        first_day = batch.agg(day_of(F.min("created_at"))).first()[0]
-        if first_day is None:
-            return
-        merged = _extend(trail.read(first_day), ends.read_touched(batch), _by_day(batch), first_day)
-        days = trail.overwrite(merged, first_day)
-        alerts.overwrite(_drops(days), first_day)
-        ends.rewrite(days, lambda stored: _last_sightings(stack(stored, _day_ends(days))))
+        with cached(_by_day(batch)) as arrived:
+            with cached(_changed_days(arrived, trail, ends.read_touched(arrived))) as changed:
+                # The alerts go first: after a stop, a trail that is already up to date would show no change.
+                touching = changed.withColumn("created_at", F.col("day").cast("timestamp_ntz"))
+                alerts.rewrite(touching, lambda stored: _outside(stored, changed).unionByName(_drops(changed)))
+                trail.upsert(changed, PLACEMENT_DAY)
+            ends.rewrite(arrived, lambda stored: _last_sightings(stack(_as_days(stored), arrived)))
 
     return for_each_batch(positions, update, warehouse.checkpoint("rank_drop_alerts"), every)
 
@@ -49,21 +51,38 @@ def _by_day(positions: DataFrame) -> DataFrame:
     return days.agg(F.collect_set(F.struct("created_at", "position")).alias("sightings"))
 
 
-def _extend(recent: DataFrame, ends: DataFrame, arrived: DataFrame, first_day: date) -> DataFrame:
-    """The trail from `first_day` on, with the `arrived` days merged into the `recent` ones."""
-    earlier = (
-        stack(recent.selectExpr(*PLACEMENT, "lead_in as last"), ends)
-        .select(*PLACEMENT, day_of("last.created_at").alias("day"), F.array("last").alias("sightings"))
-        .where(F.col("day") < first_day)
+def _changed_days(arrived: DataFrame, trail: Table, ends: DataFrame) -> DataFrame:
+    """The rows of the trail that the `arrived` days add or alter."""
+    starts = arrived.groupBy(*PLACEMENT).agg(F.min("day").alias("first_day")).join(ends, list(PLACEMENT), "left")
+    last_day = day_of("last.created_at")
+    stored_days = starts.where(last_day >= F.col("first_day")).select(
+        "query", F.explode(F.sequence("first_day", last_day)).alias("day")
     )
+    recent = trail.read_touched(stored_days).join(starts.drop("last"), list(PLACEMENT)).where("day >= first_day")
+    earlier = _as_days(stack(recent.withColumnRenamed("lead_in", "last"), starts)).where("day < first_day")
+
     best_of_each_run = "filter(sightings, (seen, i) -> i = 0 or seen.created_at != sightings[i - 1].created_at)"
     days = (
-        stack(recent.drop("lead_in"), arrived, earlier)
-        .groupBy(*PLACEMENT, "day")
-        .agg(F.sort_array(F.flatten(F.collect_list("sightings"))).alias("sightings"))
+        stack(recent.withColumn("stored", F.struct("sightings", "lead_in")), arrived, earlier)
+        .groupBy(*PLACEMENT_DAY)
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("sightings"))).alias("sightings"),
+            F.any_value("stored", True).alias("stored"),
+            F.expr("count_if(day < first_day) = 0 as is_whole"),
+        )
         .withColumn("sightings", F.expr(best_of_each_run))
     )
-    return _with_lead_in(days).where(F.col("day") >= first_day)
+    changed = _with_lead_in(days).where("is_whole and not stored <=> struct(sightings, lead_in)")
+    return changed.drop("stored", "is_whole")
+
+
+def _as_days(ends: DataFrame) -> DataFrame:
+    """Each `last` sighting as a day that holds nothing else."""
+    return ends.withColumns({"day": day_of("last.created_at"), "sightings": F.array("last")})
+
+
+def _outside(alerts: DataFrame, days: DataFrame) -> DataFrame:
+    return alerts.withColumn("day", day_of("created_at")).join(days, list(PLACEMENT_DAY), "left_anti").drop("day")
 
 
 def _with_lead_in(days: DataFrame) -> DataFrame:
@@ -71,14 +90,10 @@ def _with_lead_in(days: DataFrame) -> DataFrame:
     return days.withColumn("lead_in", F.lag(F.element_at("sightings", -1)).over(by_day))
 
 
-def _day_ends(days: DataFrame) -> DataFrame:
-    return days.select(*PLACEMENT, F.element_at("sightings", -1).alias("last"))
-
-
-def _last_sightings(candidates: DataFrame) -> DataFrame:
+def _last_sightings(days: DataFrame) -> DataFrame:
     """Each placement's latest run, with its lowest position in that run."""
-    latest_and_best = "max_by(last, struct(last.created_at, -bigint(last.position))) as last"
-    return candidates.groupBy(*PLACEMENT).agg(F.expr(latest_and_best))
+    latest_and_best = "max_by(seen, struct(seen.created_at, -bigint(seen.position))) as last"
+    return days.withColumn("seen", F.explode("sightings")).groupBy(*PLACEMENT).agg(F.expr(latest_and_best))
 
 
 def _drops(days: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from rankshelf.plans.ingest.screening import screen_attempts
 from rankshelf.sources.runs import Runs
 from rankshelf.sources.table import BY_RUN
 from rankshelf.sources.warehouse import Warehouse
-from rankshelf.streaming.plumbing import for_each_batch
+from rankshelf.streaming.plumbing import cached, for_each_batch
 
 PAGE_COLUMNS = {1: "page_1", 2: "page_2"}
 
@@ -33,9 +33,10 @@ def start_ingest(
     screened = warehouse.table("screened_pages", screen_attempts(responses, brands).schema, BY_RUN)
 
     def update(batch: DataFrame) -> None:
-        runs = Runs.found_in(batch)
-        attempts = runs.read(screened).unionByName(screen_attempts(batch, brands))
-        store_runs(runs.replace(screened, latest_per_key(attempts, REQUEST, "response_id")), runs, warehouse)
+        with cached(batch.select("created_at").distinct()) as stamps:
+            runs = Runs(stamps)
+            attempts = runs.read(screened).unionByName(screen_attempts(batch, brands))
+            store_runs(runs.replace(screened, latest_per_key(attempts, REQUEST, "response_id")), runs, warehouse)
 
     return for_each_batch(within_depth(responses), update, warehouse.checkpoint("positions"), every)
 

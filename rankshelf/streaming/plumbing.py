@@ -1,32 +1,39 @@
 """Reading a folder as a stream, and running a job on each batch."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rankshelf.model import SCHEMAS
-from rankshelf.session import apply_defaults
+from rankshelf.session import allow_repeated_json_keys
 from rankshelf.sources.folder import Folder
 from rankshelf.sources.inputs import Inputs
 from rankshelf.sources.scratch import scratch_folder
 from rankshelf.sources.table import Table
 
 FILES_PER_REPLAYED_BATCH = 3
+BUCKETS_SETTING = "spark.rankshelf.phraseBuckets"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in `folder`, with the declared schema of the input table `table`."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
+    if "body" in SCHEMAS[table]:
+        allow_repeated_json_keys(spark)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, each row once and unchanged, for a backfill."""
-    rows = inputs.read(table)
+def replay(inputs: Inputs, table: str, batches: int = 3, without: Sequence[str] = ()) -> DataFrame:
+    """A stored table as a stream of about `batches` batches, each row once, for a backfill.
+
+    The rows are copied to make the batches. Columns that the job can do `without` are not, and read as null.
+    """
+    rows = inputs.read(table).drop(*without)
     folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
     rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_REPLAYED_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
@@ -34,6 +41,16 @@ def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     return read_stream(inputs.spark, folder, table, math.ceil(files / batches))
 
 
+def phrase_bucket(spark: SparkSession) -> str:
+    """A partition expression that deals the phrases out to buckets. A table keeps the number it was created with.
+
+    That is the setting `spark.rankshelf.phraseBuckets`, or else the number of shuffle partitions, so that a
+    bucket is about one task's share however large the data is.
+    """
+    buckets = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return f"pmod(xxhash64(query), {int(buckets)})"
+
+
 def for_each_batch(
     stream: DataFrame, update: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -48,10 +65,17 @@ def upsert_into(table: Table, key: Sequence[str]) -> Callable[[DataFrame], None]
 
     def update(changed: DataFrame) -> None:
         # An upsert reads its rows more than once, and each read would otherwise update the state again.
-        changed.persist()
-        try:
-            table.upsert(changed, key)
-        finally:
-            changed.unpersist()
+        # They are dealt out first because Spark 4.1 cannot reuse a cached batch that is still sorted.
+        with cached(changed.repartition(*key)) as rows:
+            table.upsert(rows, key)
 
     return update
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the length of one batch. Scratch files would pile up for as long as the stream runs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

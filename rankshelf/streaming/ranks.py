@@ -1,4 +1,4 @@
-"""Each placement's current rank and price, from a stream of impressions. The table itself is the state."""
+"""Each placement's current rank and price, from a stream of impressions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,32 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankshelf.model import PLACEMENT
 from rankshelf.plans.ranking.placements import sightings
-from rankshelf.sources.table import BY_PHRASE
 from rankshelf.sources.warehouse import Warehouse
-from rankshelf.streaming.plumbing import for_each_batch
+from rankshelf.streaming.plumbing import for_each_batch, phrase_bucket, upsert_into
 
 
 def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `latest_positions`: when each placement was first and last seen, and its last rank and price.
 
-    The table is bucketed by phrase, and a batch rewrites only the buckets of the phrases that it holds.
+    The latest row wins, then the lowest position, then the lowest price, null last. The state is one row per
+    placement. A batch yields only the placements that it holds, and rewrites only their phrases' buckets.
     """
-    table = warehouse.table("latest_positions", _as_spans(positions).schema, BY_PHRASE)
-
-    def update(batch: DataFrame) -> None:
-        table.rewrite(batch, lambda stored: _merge_spans(stored.unionByName(_as_spans(batch))))
-
-    return for_each_batch(positions, update, warehouse.checkpoint("latest_positions"), every)
-
-
-def _as_spans(positions: DataFrame) -> DataFrame:
-    return sightings(positions).selectExpr(
-        *PLACEMENT, "created_at as first_seen", "created_at as last_seen", "position", "price"
+    # In a struct, a null sorts lowest, so a null price loses.
+    merit = F.expr("struct(created_at, -bigint(position), -bigint(price), position, price)")
+    latest = (
+        sightings(positions)
+        .groupBy(*PLACEMENT)
+        .agg(F.min("created_at").alias("first_seen"), F.max(merit).alias("best"))
+        .selectExpr(*PLACEMENT, "first_seen", "best.created_at as last_seen", "best.position", "best.price")
     )
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """The latest row wins, then the lowest position, then the lowest price; a null price sorts lowest and loses."""
-    merit = F.expr("struct(last_seen, -bigint(position), -bigint(price), position, price)")
-    merged = spans.groupBy(*PLACEMENT).agg(F.min("first_seen").alias("first_seen"), F.max(merit).alias("best"))
-    return merged.select(*PLACEMENT, "first_seen", "best.last_seen", "best.position", "best.price")
+    table = warehouse.table("latest_positions", latest.schema, phrase_bucket(warehouse.spark))
+    return for_each_batch(latest, upsert_into(table, PLACEMENT), warehouse.checkpoint("latest_positions"), every)

@@ -1,10 +1,10 @@
-"""Running figures, held in Spark's state store and published where they changed."""
+"""Running figures, published where they changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankshelf.functions.clock import hour_of
+from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, hour_of, seconds_between
 from rankshelf.functions.numbers import nearest_int
 from rankshelf.model import HTTP_OK, HTTP_THROTTLED
 from rankshelf.sources.warehouse import Warehouse
@@ -31,20 +31,37 @@ def start_failure_rates(
 ) -> StreamingQuery:
     """Keep `fetch_failure_rates`: attempts, failures and throttling per city and sliding period, in UTC.
 
-    An attempt counts once however often it is delivered, for which the state remembers every id.
+    An attempt counts once however often or late it is delivered. Its copies share their `fetched_at`, so the
+    attempts seen are kept by hour in the table `fetch_attempts`, and the stream itself has no state. A batch
+    reads only the hours of the periods that it falls into, and counts those periods again.
     """
-    periods = (
-        responses.select("response_id", "city", "status", "fetched_at")
-        .dropDuplicates(["response_id"])
-        .groupBy("city", F.window("fetched_at", period, slide))
+    attempts = responses.select("response_id", "city", "status", "fetched_at")
+
+    def in_periods(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.window("fetched_at", period, slide))
+
+    seen = warehouse.table("fetch_attempts", attempts.schema, partition_by="left(string(fetched_at), 13)")
+    rates = warehouse.table("fetch_failure_rates", _rates(in_periods(attempts)).schema, "date(period_start)")
+
+    def update(batch: DataFrame) -> None:
+        seen.append(batch.distinct().join(seen.read_touched(batch), "response_id", "left_anti"))
+        periods = in_periods(batch).select("city", "window").distinct()
+        length = (seconds_between(hour_of("window.start"), "window.end") / SECONDS_PER_HOUR).cast("int")
+        hours = periods.withColumn("later", F.explode(F.sequence(F.lit(0), length)))
+        nearby = seen.read_touched(hours.select(add_hours("window.start", F.col("later")).alias("fetched_at")))
+        changed = _rates(in_periods(nearby).join(periods, ["city", "window"], "left_semi"))
+        upsert_into(rates, ["city", "period_start"])(changed)
+
+    return for_each_batch(attempts, update, warehouse.checkpoint("fetch_failure_rates"), every)
+
+
+def _rates(attempts: DataFrame) -> DataFrame:
+    return (
+        attempts.groupBy("city", F.col("window.start").alias("period_start"))
         .agg(
             F.count("*").alias("attempts"),
             F.expr(f"count_if(not status <=> {HTTP_OK}) as failed"),
             F.expr(f"count_if(status = {HTTP_THROTTLED}) as throttled"),
         )
-        .selectExpr("city", "window.start as period_start", "attempts", "failed", "throttled")
         .withColumn("failure_rate", F.col("failed") / F.col("attempts"))
     )
-    table = warehouse.table("fetch_failure_rates", periods.schema, partition_by="date(period_start)")
-    publish = upsert_into(table, ["city", "period_start"])
-    return for_each_batch(periods, publish, warehouse.checkpoint("fetch_failure_rates"), every)

@@ -19,6 +19,7 @@ STREAMS = [
     ("stream_hourly_trends", "positions", trends.start_hourly_trends, "hourly_trends", "hourly_trends"),
     ("stream_latest_positions", "positions", ranks.start_latest_positions, "latest_positions", "latest_positions"),
     ("stream_rank_drop_alerts", "positions", alerts.start_rank_drop_alerts, "rank_drop_alerts", "rank_trail_ends"),
+    ("stream_rank_drop_alerts", "positions", alerts.start_rank_drop_alerts, "rank_drop_alerts", "rank_trail"),
     ("stream_fetch_failure_rate", "search_responses", trends.start_failure_rates, *["fetch_failure_rates"] * 2),
     ("stream_search_completeness", "search_responses", pages.start_search_completeness, *["search_completeness"] * 2),
     ("stream_ingest_positions", "search_responses", pages.start_ingest, "positions", "positions"),
@@ -84,6 +85,33 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, warehouse, tmp_path):
         stream.stop()
 
 
+@pytest.mark.parametrize(
+    ("start", "rewritten"),
+    [
+        (ranks.start_latest_positions, {"latest_positions": 1}),
+        (alerts.start_rank_drop_alerts, {"rank_trail": 1, "rank_drop_alerts": 1, "rank_trail_ends": 1}),
+    ],
+)
+def test_one_late_row_rewrites_only_its_own_bucket(spark, warehouse, tmp_path, start, rewritten):
+    history = [impression(20, RUN + timedelta(days=day), query=str(phrase)) for day in range(5) for phrase in range(30)]
+    files = []
+    for number, rows in enumerate((history, [impression(3, RUN + timedelta(hours=20), query="7")])):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", "positions", rows)
+        start(read_stream(spark, str(tmp_path / "inbox"), "positions"), warehouse).awaitTermination()
+        files.append({table: set(warehouse[table].read().inputFiles()) for table in rewritten})
+    assert {table: len(files[1][table] - files[0][table]) for table in rewritten} == rewritten
+    assert max(map(len, files[1].values())) >= 4
+
+
+def test_failure_rates_keep_no_ids_in_the_state_store(spark, warehouse, tmp_path):
+    for number in range(2):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", "search_responses", [response(1, None, status=429)] * 2)
+    stream = trends.start_failure_rates(read_stream(spark, str(tmp_path / "inbox"), "search_responses", 1), warehouse)
+    stream.awaitTermination()
+    assert [batch.stateOperators for batch in stream.recentProgress] == [[], []]
+    assert rows_of(warehouse["fetch_failure_rates"].read().select("attempts", "throttled")) == [(1, 1)] * 3
+
+
 def test_a_run_is_ranked_again_withdrawn_and_restored_as_its_pages_arrive(spark, warehouse, tmp_path):
     second_page = response(2, body(card("A", "Ours", 100000)), page=2)
     steps = [
