@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.operators.groups import group_figures, with_group_size
-from rankshelf.operators.picking import top_per_group
 from rankshelf.operators.stacking import stack
 from rankshelf.sources.scratch import materialize
 
 SETS_PER_BLOCK = 256
+# The sets under one item or combination are paired up directly if they are no more than this.
+CROWDED = 16
 
 
 def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
@@ -27,23 +28,22 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     Returns `owner_a` < `owner_b` and the number of items `shared`.
     """
     shareable = with_group_size(members, ["item"], "frequency").where("frequency > 1")
-    commonest = top_per_group(shareable, ["owner"], [F.desc("frequency"), "item"], min_shared - 1)
-    marked = materialize(
-        shareable.join(commonest.drop("frequency"), ["owner", "item"], "left").select(
-            "owner", "item", "frequency", F.col("place").isNotNull().alias("common")
-        )
+    from_commonest = Window.partitionBy("owner").orderBy(F.desc("frequency"), "item")
+    ranked = materialize(shareable.withColumn("place", F.row_number().over(from_commonest)))
+    popular, combinations = _popular_combinations(ranked, min_shared)
+    marked = ranked.join(popular.withColumn("popular", F.lit(True)), "item", "left").selectExpr(
+        "owner", "item", "frequency", f"place < {min_shared} or popular is not null as common"
     )
 
     rare = marked.where("not common").drop("common")
     candidates = (
-        _join_in_blocks(_side(rare, "a", "owner"), _side(rare, "b", "owner"), ["item"])
-        .where("owner_a < owner_b")
+        stack(_pairs(rare, "item").withColumn("rare", F.lit(True)), _pairs(combinations, "combination"))
         .groupBy("owner_a", "owner_b")
-        .agg(F.count("*").alias("rare_shared"))
+        .agg(F.count("rare").alias("rare_shared"))
     )
 
-    # What remains to be counted are the few common items of either set that the other holds too.
-    # One that is among the commonest of both is met from both sides, and counts from the first only.
+    # What remains to be counted are the common items of either set that the other holds too.
+    # One that counts as common in both is met from both sides, and counts from the first only.
     both_ways = F.array(
         F.struct(F.col("owner_a").alias("owner"), F.col("owner_b").alias("other")),
         F.struct(F.col("owner_b").alias("owner"), F.col("owner_a").alias("other")),
@@ -81,6 +81,44 @@ def similar_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> Da
     )
 
 
+def _popular_combinations(ranked: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The popular items that are better joined together with further items, and the sets under those combinations.
+
+    Two sets that share enough items also share the combination of the rarest two, three or more of those. So a
+    crowded combination can be replaced by its extensions with each commoner item, and no pair is lost. That is
+    done, one item at a time, wherever it at least halves the work; sets that really are alike stay as they are.
+    """
+    further = ranked.selectExpr("owner", "item as next_item", "place as next_place")
+    paths = ranked.where(F.col("place") >= min_shared).withColumn("combination", F.xxhash64("item")).drop("frequency")
+    paths = with_group_size(paths, ["combination"], "frequency")
+    popular, settled = paths.select("item").limit(0), [paths.limit(0)]
+    for missing in range(min_shared - 1, 0, -1):
+        choices = group_figures(paths, ["combination"], F.avg(F.col("place") - missing).alias("choices"))
+        crowded = paths.join(choices, "combination").where(f"frequency > {CROWDED} and frequency > 4 * choices")
+        longer = crowded.join(further, "owner").where(f"next_place < place and next_place >= {missing}").selectExpr(
+            "owner", "next_place as place", "combination as parent", "xxhash64(combination, next_item) as combination"
+        )
+        longer = materialize(with_group_size(longer, ["combination"], "frequency"))
+        if longer.isEmpty():
+            break
+        work = group_figures(longer, ["parent"], F.sum("frequency").alias("work")).toDF("combination", "work")
+        judged = paths.join(work, "combination", "left").withColumn("gains", F.expr("2 * work < frequency * frequency"))
+        replaced = judged.where("gains")
+        if missing == min_shared - 1:
+            popular = replaced.select("item").distinct()
+        else:
+            settled.append(judged.where("gains is not true"))
+        paths = materialize(longer.join(replaced.selectExpr("combination as parent").distinct(), "parent"))
+    settled += [paths] if "parent" in paths.columns else []
+    return popular, stack(*[rows.select("owner", "combination", "frequency") for rows in settled])
+
+
+def _pairs(members: DataFrame, key: str) -> DataFrame:
+    """The owners that have `key` in common, once for each value."""
+    joined = join_in_blocks(_side(members, "a", "owner"), _side(members, "b", "owner"), [key])
+    return joined.where("owner_a < owner_b").select("owner_a", "owner_b")
+
+
 def _short_candidates(sets: DataFrame, within: Sequence[str], p: int, q: int) -> DataFrame:
     """The pairs whose smaller set, a, is too short to reach p / q with even one item that b lacks.
 
@@ -109,7 +147,7 @@ def _short_candidates(sets: DataFrame, within: Sequence[str], p: int, q: int) ->
     larger = stack(*subsets).where(short).selectExpr(*key, "owner as owner_b", "kept = size as whole")
     frequencies = group_figures(smaller, key, F.count("*").alias("frequency"))
     return (
-        _join_in_blocks(smaller.join(frequencies, key), larger.join(frequencies, key), key)
+        join_in_blocks(smaller.join(frequencies, key), larger.join(frequencies, key), key)
         .where("not whole or owner_a < owner_b")
         .select("owner_a", "owner_b")
     )
@@ -131,7 +169,7 @@ def _long_candidates(sets: DataFrame, within: Sequence[str], p: int, q: int) ->
     smaller = _side(prefixes.where(f"remaining * {p + q} >= size * {2 * p}"), "a", "owner", "size", "remaining")
     larger = _side(prefixes, "b", "owner", "size", "remaining")
     return (
-        _join_in_blocks(smaller, larger, key)
+        join_in_blocks(smaller, larger, key)
         .where("size_a < size_b or (size_a = size_b and owner_a < owner_b)")
         .where(f"least(remaining_a, remaining_b) * {p + q} >= (size_a + size_b) * {p}")
         .select("owner_a", "owner_b")
@@ -142,12 +180,13 @@ def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{column}_{side}" for column in columns})
 
 
-def _join_in_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_in_blocks(left: DataFrame, right: DataFrame, key: Sequence[str], deal_by: str = "owner_a") -> DataFrame:
     """Join on `key`, cutting each frequent key into blocks so that its matches are made by many tasks.
 
-    Adaptive execution would not notice such a key: its input is small and only its output is large.
+    Adaptive execution would not notice such a key: its input is small and only its output is large. Both
+    sides carry the key's `frequency` in `left`, whose rows are dealt to the blocks by the column `deal_by`.
     """
     blocks = F.ceil(F.col("frequency") / SETS_PER_BLOCK)
-    one_block = left.withColumn("block", F.pmod(F.xxhash64("owner_a"), blocks)).drop("frequency")
+    one_block = left.withColumn("block", F.pmod(F.xxhash64(deal_by), blocks)).drop("frequency")
     every_block = right.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("frequency")
     return one_block.join(every_block, [*key, "block"])

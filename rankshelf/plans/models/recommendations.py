@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankshelf.model import PRODUCT
 from rankshelf.operators.groups import group_figures
 from rankshelf.operators.picking import top_per_group
-from rankshelf.operators.set_joins import overlapping_sets
+from rankshelf.operators.set_joins import join_in_blocks, overlapping_sets
 from rankshelf.operators.stacking import stack
 from rankshelf.plans.phrases.overlap import MIN_SHARED_PRODUCTS
 from rankshelf.sources.scratch import materialize
@@ -44,10 +44,10 @@ def recommend_phrases(
         "stack(2, owner_a, owner_b, owner_b, owner_a) as (source, query)", "shared"
     )
 
+    tracked = standings.join(brands, "brand", "left_semi").withColumnRenamed("query", "source")
+    sizes = group_figures(tracked, ["source"], F.count("*").alias("frequency"))
     candidates = (
-        standings.join(brands, "brand", "left_semi")
-        .withColumnRenamed("query", "source")
-        .join(links, "source")
+        join_in_blocks(tracked.join(sizes, "source"), links.join(sizes, "source"), ["source"], deal_by="name")
         .withColumn("strength", F.col("shared") / (F.col("products") + PRIOR_PRODUCTS))
         .groupBy(*PRODUCT, "query")
         .agg(

@@ -17,9 +17,11 @@ from rankshelf.operators.groups import exact_quantiles
 from rankshelf.operators.pagerank import pagerank
 from rankshelf.operators.spreading import spread_if_uneven
 from rankshelf.session import local_frame
+from rankshelf.sources.scratch import materialize
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
+MEMBERS = "owner int, item int"
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
@@ -79,6 +81,25 @@ def test_items_that_every_set_holds_do_not_pair_the_sets_up(spark):
     assert_same_rows(set_joins.overlapping_sets(members, 5).groupBy("shared").count(), [(5, 50_000)])
 
 
+def test_sets_of_a_few_popular_items_are_not_compared_in_pairs(spark):
+    rng = Random(0)
+    sets = [frozenset(rng.sample(range(40), 5)) for _ in range(100_000)]
+    members = local_frame(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], MEMBERS)
+    equal_pairs = sum(count * (count - 1) // 2 for count in Counter(sets).values())
+    assert_same_rows(set_joins.overlapping_sets(materialize(members), 5).groupBy("shared").count(), [(5, equal_pairs)])
+
+
+@pytest.mark.parametrize("min_shared", [2, 3, 5])
+def test_no_pair_is_lost_where_popular_items_are_joined_in_combinations(spark, min_shared):
+    rng = Random(min_shared)
+    sets = [{*rng.sample(range(30), rng.randint(2, 7)), *rng.sample(range(30, 900), 2)} for _ in range(1200)]
+    sets += [set(range(1000, 1008))] * 60
+    members = local_frame(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], MEMBERS)
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    found = set_joins.overlapping_sets(members, min_shared)
+    assert sorted(rows_of(found)) == [pair for pair in shared if pair[2] >= min_shared]
+
+
 def test_short_sets_from_a_tiny_vocabulary_are_not_compared_in_pairs(spark):
     # Every item is in 10,000 of the five-digit numbers. Each is similar only to its first four digits.
     digits = "transform(sequence(1, size), place -> place || substr(lpad(id, size, '0'), place, 1)) as items"
