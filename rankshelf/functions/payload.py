@@ -5,6 +5,8 @@ key from a null one and the number 7 from the string "7". A field declared as `v
 only if its key is absent. Keys that are not declared are ignored.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ PRICE_DIVISOR = 1000
 # JSON's names for Spark's variant types. All the others are numbers.
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
-_END_MARK = "end of body"
+# Drawn anew by every application, so that no body can hold it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_body(body: ColumnOrName) -> Column:

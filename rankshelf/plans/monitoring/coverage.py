@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, hour_of, seconds_between, utc_to_moscow
-from rankshelf.model import CARDS_PER_PAGE, HTTP_OK, LOOKUP, REQUEST, TOP_TEN
+from rankshelf.model import CARDS_PER_PAGE, HTTP_OK, LOOKUP, REQUEST, SEARCH, TOP_TEN
 from rankshelf.operators.stacking import stack
+from rankshelf.plans.ingest.screening import impressions
 
 
 def collection_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -53,22 +54,25 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def shifted_rank_bias(results: DataFrame, brands: DataFrame) -> DataFrame:
-    """Per tracked brand: how much its mean position is flattered by searches that got no cards on page one.
+def shifted_rank_bias(pages: DataFrame) -> DataFrame:
+    """Per tracked brand: how much its mean position in the history is flattered by searches that lost page one.
 
-    In such a search the later cards take the first ranks. `avg_corrected_position` puts them back
-    behind the full pages that are missing. `results` has one row per search (see `search_results`).
+    A page is lost if it has no answer with status 200; one that is merely empty is not. The cards of page two
+    then take the first ranks, and `avg_corrected_position` puts them back behind a full page. Rejected runs
+    are never stored, so they do not count. `pages` are the screened pages, and are read more than once.
     """
-    cards = results.selectExpr("get(cards, 0).page - 1 as pages_lost", "posexplode(cards.brand) as (index, brand)")
+    answered = pages.where(f"page = 1 and status = {HTTP_OK}").selectExpr(*SEARCH, "false as shifted")
     return (
-        cards.join(brands, "brand", "left_semi")
+        impressions(pages)
+        .join(answered, list(SEARCH), "left")
+        .fillna({"shifted": True})
         .groupBy("brand")
         .agg(
             F.expr("count(*) as cards"),
-            F.expr("count_if(pages_lost > 0) as shifted_cards"),
-            F.expr(f"count_if(pages_lost > 0 and index < {TOP_TEN}) as false_top_ten"),
-            F.expr("avg(index + 1) as avg_position"),
-            F.expr(f"avg(index + 1 + pages_lost * {CARDS_PER_PAGE}) as avg_corrected_position"),
+            F.expr("count_if(shifted) as shifted_cards"),
+            F.expr(f"count_if(shifted and position <= {TOP_TEN}) as false_top_ten"),
+            F.expr("avg(position) as avg_position"),
+            F.expr(f"avg(position + if(shifted, {CARDS_PER_PAGE}, 0)) as avg_corrected_position"),
         )
     )
 

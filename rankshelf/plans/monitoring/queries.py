@@ -2,55 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankshelf.plans.collection.landing import attempt_log
 from rankshelf.plans.collection.queries import search_request_grid
-from rankshelf.plans.ingest.unpacked import read_results
+from rankshelf.plans.ingest.screening import screen_pages
 from rankshelf.plans.monitoring import coverage, drift, logs
 from rankshelf.sources.inputs import Inputs
+from rankshelf.sources.scratch import materialize
 from rankshelf.sources.warehouse import Warehouse
 
 
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one audit record per worker and run to a temporary warehouse, and read them back."""
-    return logs.store_log_audit(Inputs(spark, data_dir).run_logs, Warehouse.temporary(spark)).read()
+    return logs.store_log_audit(Inputs.tuned(spark, data_dir).run_logs, Warehouse.temporary(spark)).read()
 
 
 def run_phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where collection time goes, and at which hours city lookups stall."""
-    return logs.phase_durations(Inputs(spark, data_dir).run_logs)
+    return logs.phase_durations(Inputs.tuned(spark, data_dir).run_logs)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the logs and the history agree on each run's number of rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return logs.reconcile_loads(logs.audit_log_files(inputs.run_logs), inputs.positions)
 
 
 def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run should have fetched against those that landed, per city."""
-    return coverage.collection_coverage(search_request_grid(spark, data_dir), Inputs(spark, data_dir).search_responses)
+    responses = Inputs.tuned(spark, data_dir).search_responses
+    return coverage.collection_coverage(search_request_grid(spark, data_dir), responses)
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which failures are worth trying again, by the status of the first attempt."""
-    return coverage.retry_outcomes(Inputs(spark, data_dir).search_responses)
+    return coverage.retry_outcomes(attempt_log(Inputs.tuned(spark, data_dir).search_responses))
 
 
 def shifted_rank_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lost first pages flatter each tracked brand's mean position."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.shifted_rank_bias(read_results(inputs, ["brand"]), inputs.watch_brands)
+    inputs = Inputs.tuned(spark, data_dir)
+    return coverage.shifted_rank_bias(materialize(screen_pages(inputs.search_responses, inputs.watch_brands)))
 
 
 def missed_run_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which nothing was stored for a city."""
-    return coverage.missed_hours(Inputs(spark, data_dir).positions)
+    return coverage.missed_hours(Inputs.tuned(spark, data_dir).positions)
 
 
 def moscow_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer's arrival as Moscow wall time, and its delay after the start of its run."""
-    return coverage.answer_delays(Inputs(spark, data_dir).search_responses)
+    return coverage.answer_delays(Inputs.tuned(spark, data_dir).search_responses)
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which card keys and value types the search service sends, and since when."""
-    return drift.payload_key_drift(Inputs(spark, data_dir).search_responses)
+    return drift.payload_key_drift(Inputs.tuned(spark, data_dir).search_responses)

@@ -1,10 +1,11 @@
--- uses: ranked_cards
+-- uses: counted_pages, ingest_landed_runs
 WITH marked AS (
-    SELECT brand, position, min(page) OVER (PARTITION BY created_at, city, query) = 2 AS shifted FROM ranked_cards
+    SELECT brand, position, status IS DISTINCT FROM 200 AS shifted
+    FROM ingest_landed_runs LEFT JOIN (FROM counted_pages WHERE page = 1) USING (created_at, city, query)
 )
 SELECT
     brand, count(*) AS cards, count(*) FILTER (shifted) AS shifted_cards,
     count(*) FILTER (shifted AND position <= 10) AS false_top_ten, avg(position) AS avg_position,
     avg(CASE WHEN shifted THEN position + 100 ELSE position END) AS avg_corrected_position
-FROM marked SEMI JOIN watch_brands USING (brand)
+FROM marked
 GROUP BY brand

@@ -1,7 +1,10 @@
 """Spark's reading of a body against Python's `json`, on thousands of made-up bodies damaged at random."""
 
 import json
+import subprocess
+import sys
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from random import Random
 
 from rankshelf.plans.ingest.cards import ranked_cards
@@ -82,3 +85,12 @@ def test_damaged_bodies_are_read_as_strict_json(spark):
         for rank, product in enumerate(products or [], 1)
     ]
     assert_same_rows(ranked_cards(responses).drop("created_at", "city", "page"), expected)
+
+
+def test_a_body_cannot_close_itself_early_by_guessing_the_end_mark(spark):
+    program = "from rankshelf.functions import payload; print(payload._END_MARK)"
+    mark_of_another_run = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1])
+    crafted = [f'{SOUND},"{mark}"] <html>' for mark in ("end of body", mark_of_another_run.decode().strip())]
+    pages = frame(spark, "search_responses", [response(page, text, page) for page, text in enumerate(crafted, 1)])
+    assert ranked_cards(pages).isEmpty()
+    assert_same_rows(screen_pages(pages, frame(spark, "watch_brands", [])).select("reason"), [("invalid_body",)] * 2)
