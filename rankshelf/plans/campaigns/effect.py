@@ -1,39 +1,35 @@
-"""The rank gain that a campaign caused, by difference in differences around the moments it was switched.
+"""The rank gain that a campaign caused: the step in log position when it was switched on, and off again.
 
-Ranks wander from day to day, so a long before-and-after comparison mostly measures the wandering. The
-estimate here is the step in log position between the 24 hours on either side of a campaign's start,
-and of its end. Other explanations are taken out as follows:
+Other explanations are taken out first:
 
-- the daily rhythm cancels, since both sides span a whole day;
 - market drift is the movement of never advertised placements in the same run and city;
-- price changes are removed with a slope learned on days without a switch;
-- a switch that coincides with that of another campaign on the same placements is not used.
-
-The same step between neighbouring days without a switch is a placebo: it shows how far this product
-moves by chance, and gives the standard error. If the product was out of sight around a switch, the
-nearest days with sightings are compared instead, and the variance grows with the days between them.
-Only placements that were also seen without advertising can be compared, so the gain of a product that
-advertising lifted into sight is understated.
+- price changes are removed with a slope learned between runs in which no campaign was switched;
+- the daily rhythm is each placement's own mean per hour of the day, learned from its unadvertised runs.
+
+`step_model` then tells the step from the product's ordinary wandering and from other campaigns, using every run
+in which the product was seen. Scant or distant sightings widen the interval rather than being left out. Only
+placements that were also seen without advertising can be compared, so the gain of a product that advertising
+lifted into sight is understated.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankshelf.functions.clock import SECONDS_PER_HOUR, add_hours, seconds_between
+from rankshelf.functions.clock import SECONDS_PER_HOUR, epoch_micros
 from rankshelf.model import LOOKUP, PLACEMENT
 from rankshelf.operators.groups import group_figures
-from rankshelf.operators.periods import Span, join_periods
 from rankshelf.plans.campaigns import matching
+from rankshelf.plans.campaigns.step_model import ESTIMATE, estimate_steps
 from rankshelf.plans.ranking.placements import sightings
 from rankshelf.sources.scratch import materialize
 
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
-DAYS_AROUND_SWITCH = 10
-MIN_RUNS_PER_DAY = 3
-# How far the mean number of running campaigns may move for other reasons before a step is discarded.
-DOSE_TOLERANCE = 0.25
-# A campaign's own placebo variance is pulled towards that of all campaigns as if by so many more days.
-PRIOR_PLACEBO_DAYS = 4
+# With more than this share of other campaigns' effects in it, an estimate says little about its own campaign.
+MAX_LEAK = 0.25
+# Positions are whole numbers, so even a series that never moves is uncertain by about this variance.
+LEAST_VARIANCE = 1e-4
+# Assumed where no placement was seen twice without a switch in between.
+UNKNOWN_VARIANCE = 1.0
 Z_95 = 1.96
 
 
@@ -42,70 +38,69 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
     `log_gain` is the estimated fall in log position, with its `std_error`. `rank_gain` says the same in
     places: where the product would have stood, minus `promoted_position`, where it stood. `gain_low` and
-    `gain_high` bound it with 95% confidence. `verdict` is 'helped', 'hurt' or 'inconclusive'. Without an
-    estimate it is 'confounded' if another campaign was switched at the same times, else 'unmeasurable'.
+    `gain_high` bound it with 95% confidence. `verdict` is 'helped', 'hurt' or 'inconclusive'. There is no
+    estimate if the product was not seen both during and outside the campaign ('unmeasurable'), or if another
+    campaign was always switched together with it ('confounded').
     """
-    steps = materialize(_daily_steps(_scope_series(campaigns, positions), campaigns, Span.of(positions)))
-    switch, placebo = F.expr("alone and direction != 0"), F.expr("alone and direction = 0 and day_step = 1")
-    price_slope, pooled_variance = _fit_placebos(steps.where(placebo))
-
-    step = F.col("rank_step") - F.col("price_step") * price_slope
-    weight = F.when(switch, 1 / F.col("day_step"))
-    measured = steps.groupBy("campaign_id").agg(
-        F.count_if(switch).alias("switches"),
-        F.count_if(placebo).alias("placebo_days"),
-        F.expr("bool_or(direction != 0 and not alone) as overlapped"),
-        F.sum(weight).alias("weight"),
-        (F.sum(-step * F.col("direction") * weight) / F.sum(weight)).alias("log_gain"),
-        F.sum(F.when(placebo, step * step).otherwise(0)).alias("placebo_squares"),
-        F.exp(F.avg(F.when(switch, F.col("promoted_level")))).alias("promoted_position"),
+    cells = materialize(_placement_series(campaigns, positions))
+    price_slope, pooled_variance = _fit_quiet_steps(cells)
+
+    @F.arrow_udf(ESTIMATE)
+    def estimate(series: pa.Array) -> pa.Array:
+        return estimate_steps(series, pooled_variance)
+
+    def is_running(run: Column) -> Column:
+        moment = run["created_at"]
+        return (moment >= F.col("starts_at")) & (F.isnull("ends_at") | (moment < F.col("ends_at")))
+
+    def for_campaign(run: Column) -> Column:
+        own = is_running(run).cast("double")
+        return run.withField("own", own).withField("others", run["dose"] - own)
+
+    levels = F.filter("runs", is_running)["level"]
+    promoted = F.exp(F.try_divide(F.aggregate(levels, F.lit(0.0), lambda total, level: total + level), F.size(levels)))
+    measured = (
+        matching.with_scope(campaigns)
+        .join(_scope_series(cells, price_slope), "scope")
+        .withColumns({"promoted_position": promoted, "estimate": estimate(F.transform("runs", for_campaign))})
+        .select("campaign_id", "promoted_position", "estimate.*")
     )
 
-    prior = F.lit(pooled_variance).cast("double") * PRIOR_PLACEBO_DAYS
-    variance = (F.col("placebo_squares") + prior) / (F.col("placebo_days") + PRIOR_PLACEBO_DAYS)
+    no_estimate = F.when(F.col("switches") == 0, "unmeasurable").when(F.abs("leak") > MAX_LEAK, "confounded")
+    estimated = {"log_gain": -F.col("step"), "std_error": F.col("std_error")}
     low, high = (F.col("log_gain") + F.col("std_error") * z for z in (-Z_95, Z_95))
-    no_estimate = F.when(F.col("overlapped"), "confounded").otherwise("unmeasurable")
-    verdict = F.when(F.col("switches") == 0, no_estimate).when(low > 0, "helped").when(high < 0, "hurt")
+    verdict = no_estimate.when(low > 0, "helped").when(high < 0, "hurt").otherwise("inconclusive")
+    counts = ["switches", "runs_during", "runs_outside"]
     return (
         campaigns.join(measured, "campaign_id", "left")
-        .fillna(0, ["switches", "placebo_days"])
-        .withColumn("std_error", F.sqrt(variance / F.col("weight")))
+        .fillna(0, counts)
+        .withColumns({name: F.when(no_estimate.isNull(), value) for name, value in estimated.items()})
         .select(
             "campaign_id",
-            "switches",
-            "placebo_days",
-            "log_gain",
-            "std_error",
+            *counts,
+            *estimated,
             "promoted_position",
             _in_places(F.col("log_gain")).alias("rank_gain"),
             _in_places(low).alias("gain_low"),
             _in_places(high).alias("gain_high"),
-            verdict.otherwise("inconclusive").alias("verdict"),
+            verdict.alias("verdict"),
         )
     )
 
 
-def _scope_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per scope and run: log `rank` and `price` net of placement and market, and the campaigns running (`dose`)."""
+def _placement_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per scope, placement and run: log `rank` and `price` net of the market, and the campaigns running (`dose`)."""
     ranked = sightings(positions).where("position >= 1")
     logs = ranked.selectExpr(*matching.CELL, "ln(position) as rank", "ln(price) as price")
     scoped = matching.in_scopes(logs, campaigns)
     cells = materialize(scoped.groupBy("scope", *matching.CELL).agg(*_means("rank", "price")))
     doses = matching.over_running_campaigns(cells.drop("rank", "price"), campaigns, F.sum, F.lit(1), "dose")
-
-    def net(column: str) -> Column:
-        unadvertised = F.when(F.col("dose") == 0, F.col(column))
-        own_norm = F.avg(unadvertised).over(Window.partitionBy("scope", *PLACEMENT))
-        return F.col(column) - own_norm - F.col(f"market_{column}")
-
+    net = "rank as level", "rank - market_rank as rank", "price - market_price as price"
     return (
         cells.join(doses, list(matching.CELL), "left")
         .join(_market_movement(logs, campaigns), list(LOOKUP), "left")
         .fillna(0, ["dose", "market_rank", "market_price"])
-        .withColumns({"level": F.col("rank"), "rank": net("rank"), "price": net("price")})
-        .where("rank is not null")
-        .groupBy(*matching.SCOPE_RUN)
-        .agg(*_means("rank", "price", "dose", "level"))
+        .selectExpr("scope", *matching.CELL, "dose", *net)
     )
 
 
@@ -120,46 +115,38 @@ def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def _daily_steps(series: DataFrame, campaigns: DataFrame, span: Span) -> DataFrame:
-    """The changes between 24-hour spans counted from a switch.
-
-    `direction` is 1 at a start, -1 at an end, else 0. `alone` says that no other campaign was switched.
-    """
-    # Each run belongs to the nearer switch. A campaign of under two days has room for its start only.
-    length = seconds_between("starts_at", "ends_at")
-    since_start, since_end = (seconds_between(switch, "created_at") for switch in ("starts_at", "ends_at"))
-    near_end = F.coalesce((length >= 2 * SECONDS_PER_DAY) & (since_start >= length / 2), F.lit(False))
-    valid = matching.with_scope(campaigns).where("ends_at is null or ends_at > starts_at")
-    margin = 24 * DAYS_AROUND_SWITCH
-    days = (
-        join_periods(series, valid, ["scope"], add_hours("starts_at", -margin), add_hours("ends_at", margin), span)
-        .withColumn("near_end", near_end)
-        .withColumn("day", F.floor(F.when(F.col("near_end"), since_end).otherwise(since_start) / SECONDS_PER_DAY))
-        .where(f"abs(day) <= {DAYS_AROUND_SWITCH} and (near_end or ends_at is null or created_at < ends_at)")
-        .groupBy("campaign_id", "near_end", "day")
-        .agg(F.count("*").alias("runs"), *_means("rank", "price", "dose", "level"))
-        .where(F.col("runs") >= MIN_RUNS_PER_DAY)
-    )
-
-    by_day = Window.partitionBy("campaign_id", "near_end").orderBy("day")
-    crosses_switch = (F.lag("day").over(by_day) < 0) & (F.col("day") >= 0)
-    steps = days.select(
-        "campaign_id",
-        F.when(crosses_switch, F.expr("if(near_end, -1, 1)")).otherwise(0).alias("direction"),
-        F.when(F.col("near_end"), F.lag("level").over(by_day)).otherwise(F.col("level")).alias("promoted_level"),
-        *[(F.col(name) - F.lag(name).over(by_day)).alias(f"{name}_step") for name in ("day", "rank", "price", "dose")],
-    )
-    return steps.withColumn("alone", F.expr(f"abs(dose_step - direction) <= {DOSE_TOLERANCE}")).fillna(0, "price_step")
-
-
-def _fit_placebos(placebos: DataFrame) -> tuple[float, float | None]:
-    """The slope of rank steps on price steps, and the variance that remains; None without placebos."""
-    moments = ("price_step * price_step", "price_step * rank_step", "rank_step * rank_step")
-    xx, xy, yy = placebos.selectExpr(*[f"avg({moment})" for moment in moments]).first()
+def _fit_quiet_steps(cells: DataFrame) -> tuple[float, float]:
+    """From one run to the next without a switch: the slope of rank on price, and the variance of a run's noise."""
+    in_time = Window.partitionBy("scope", *PLACEMENT).orderBy("created_at")
+    steps = cells.select(*[(F.col(name) - F.lag(name).over(in_time)).alias(name) for name in ("rank", "price", "dose")])
+    moments = ("avg(price * price)", "avg(price * rank)", "avg(rank * rank)")
+    xx, xy, yy = steps.where("dose = 0").fillna(0).selectExpr(*moments).first()
     if yy is None:
-        return 0.0, None
+        return 0.0, UNKNOWN_VARIANCE
     slope = xy / xx if xx > 1e-12 else 0.0
-    return slope, max(yy - slope * xy, 0.0)
+    return slope, max((yy - slope * xy) / 2, LEAST_VARIANCE)
+
+
+def _scope_series(cells: DataFrame, price_slope: float) -> DataFrame:
+    """Each scope's `runs` in time order, with its placements' mean `value`: what price and rhythm leave unexplained."""
+    placement = Window.partitionBy("scope", *PLACEMENT)
+    same_hour = Window.partitionBy("scope", *PLACEMENT, F.hour("created_at"))
+    unadvertised = F.when(F.col("dose") == 0, F.col("value"))
+    # A run has no say in its own hour's mean, and a mean of few days is pulled towards 0 as if by one more.
+    others_sum = F.zeroifnull(F.sum(unadvertised).over(same_hour)) - F.zeroifnull(unadvertised)
+    rhythm = others_sum / (F.count(unadvertised).over(same_hour) + unadvertised.isNull().cast("int"))
+    price_shift = F.zeroifnull(F.col("price") - F.avg("price").over(placement))
+    runs = (
+        cells.withColumn("value", F.col("rank") - price_slope * price_shift)
+        .withColumn("value", F.col("value") - F.avg(unadvertised).over(placement))
+        .withColumn("value", F.col("value") - rhythm)
+        .where("value is not null")
+        .groupBy(*matching.SCOPE_RUN)
+        .agg(F.count("*").alias("placements"), *_means("value", "dose", "level"))
+        .withColumn("hours", epoch_micros("created_at") / 1e6 / SECONDS_PER_HOUR)
+    )
+    run = F.struct("created_at", "hours", "placements", "value", "dose", "level")
+    return group_figures(runs, ["scope"], F.sort_array(F.collect_list(run)).alias("runs"))
 
 
 def _in_places(log_gain: Column) -> Column:

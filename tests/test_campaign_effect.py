@@ -74,3 +74,38 @@ def test_every_campaign_gets_one_row_whatever_the_data(spark, awkward_dir):
     effects = campaign_causal_effect(spark, awkward_dir).collect()
     assert sorted(row.campaign_id for row in effects) == list(range(-5, 145))
     assert all(math.isfinite(value) for row in effects for value in row if isinstance(value, float))
+
+
+def test_short_campaigns_are_not_credited_with_the_daily_rhythm_but_with_their_effect(spark):
+    rng, rows, campaigns = Random(1), [], []
+    kinds = [(2, 0), (6, 0), (12, 0), (6, PLANTED_GAIN)]
+    for product in range(160):
+        (hours, gain), start = kinds[product % 4], rng.randrange(24 * 3, 24 * 10)
+        level, phase = rng.uniform(4, 4.5), rng.uniform(0, math.tau)
+        period = [FIRST_RUN + timedelta(hours=hour) for hour in (start, start + hours)]
+        campaigns.append((product, "Ours", str(product), "hat", None, *period, 1))
+        for hour in range(24 * 14):
+            level += rng.gauss(0, 0.01)
+            rank = level + 0.2 * math.sin(hour * math.tau / 24 + phase) - gain * (start <= hour < start + hours)
+            run = FIRST_RUN + timedelta(hours=hour, seconds=1)
+            rows.append(impression(round(math.exp(rank + rng.gauss(0, 0.05))), run, name=str(product)))
+    effects = causal_effect(frame(spark, "ad_campaigns", campaigns), frame(spark, "positions", rows))
+    effects = effects.orderBy("campaign_id").collect()
+
+    for shams in (effects[0::4], effects[1::4], effects[2::4]):
+        assert sum(row.verdict != "inconclusive" for row in shams) < 0.1 * len(shams)
+    assert all(row.verdict == "helped" and abs(row.log_gain - PLANTED_GAIN) < 0.12 for row in effects[3::4])
+
+
+def test_scant_or_distant_sightings_widen_the_interval_instead_of_being_dropped(spark):
+    def seen(name: str, position: int, hours) -> list[tuple]:
+        return [impression(position + hour % 3, FIRST_RUN + timedelta(hours=hour), name=name) for hour in hours]
+
+    rows = seen("often", 60, range(990, 1000)) + seen("often", 30, range(1000, 1010))
+    rows += seen("twice", 60, [999]) + seen("twice", 30, [1000]) + seen("far", 60, [0]) + seen("far", 30, [1000])
+    start = FIRST_RUN + timedelta(hours=1000)
+    campaigns = [(n, "Ours", name, "hat", None, start, None, 1) for n, name in enumerate(("often", "twice", "far"))]
+    effects = causal_effect(frame(spark, "ad_campaigns", campaigns), frame(spark, "positions", rows))
+    often, twice, far = effects.orderBy("campaign_id").collect()
+    assert all(row.log_gain == pytest.approx(math.log(2), abs=0.1) for row in (often, twice, far))
+    assert often.std_error < twice.std_error < far.std_error and far.verdict == "inconclusive"
