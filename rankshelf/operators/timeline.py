@@ -1,14 +1,17 @@
-"""Numbering the moments at which something was collected."""
+"""Numbering and counting moments in time order, day by day rather than in one task."""
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import day_of
+from rankshelf.operators.stacking import stack
 from rankshelf.session import local_frame
 from rankshelf.sources.scratch import materialize
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def number_moments(rows: DataFrame, column: str) -> DataFrame:
     """The distinct non-null times in `column`, each with its `tick` (1, 2, ...) and the `last_tick`.
@@ -22,3 +25,22 @@ def number_moments(rows: DataFrame, column: str) -> DataFrame:
     offsets = local_frame(rows.sparkSession, list(zip(per_day, earlier)), "day date, earlier bigint")
     tick = F.col("earlier") + F.row_number().over(Window.partitionBy("day").orderBy(column))
     return moments.join(offsets, "day").select(column, tick.alias("tick"), F.lit(total).alias("last_tick"))
+
+
+def count_earlier(events: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """Add to each of the `probes` the number of `events` with its `key` and an `earlier` moment.
+
+    Both have a `moment` in microseconds. Distinct moments are summed up within each day and then over the days,
+    so a hot key is spread over the calendar. `probes` is read twice.
+    """
+    points = stack(events.selectExpr(key, "moment", "1 as events"), probes.selectExpr(key, "moment", "0 as events"))
+    points = points.groupBy(key, "moment").agg(F.sum("events").alias("events"))
+    points = materialize(points.withColumn("day", F.expr(f"moment div {MICROS_PER_DAY}")))
+    days = points.groupBy(key, "day").agg(F.sum("events").alias("events"))
+
+    def before(order: str, *within: str) -> Column:
+        return F.sum("events").over(Window.partitionBy(key, *within).orderBy(order)) - F.col("events")
+
+    days = days.select(key, "day", before("day").alias("on_earlier_days"))
+    earlier = (F.col("on_earlier_days") + before("moment", "day")).alias("earlier")
+    return probes.join(points.join(days, [key, "day"]).select(key, "moment", earlier), [key, "moment"])

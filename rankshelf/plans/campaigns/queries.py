@@ -2,23 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.plans.campaigns import effect, returns
+from rankshelf.plans.campaigns import delivery, effect, ledger, returns
+from rankshelf.plans.collection.watchlists import Watchlists
 from rankshelf.sources.inputs import Inputs
 
 
 def campaign_rank_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's rank while it ran, against an equally long time before."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return returns.rank_lift(inputs.ad_campaigns, inputs.positions)
 
 
 def campaign_cost_per_impression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of the visibility that each campaign bought."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return returns.cost_per_impression(inputs.ad_campaigns, inputs.positions)
 
 
 def campaign_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank gain that each campaign caused, apart from price, daily rhythm and market, with its uncertainty."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.tuned(spark, data_dir)
     return effect.causal_effect(inputs.ad_campaigns, inputs.positions)
+
+
+def campaign_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign's period is sound, whether it was bought twice, and why its product was never seen."""
+    inputs = Inputs.tuned(spark, data_dir)
+    return delivery.delivery_audit(inputs.ad_campaigns, inputs.positions, Watchlists.read(inputs))
+
+
+def daily_ad_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each brand spent on each day, beside the paid and the organic visibility that it had."""
+    inputs = Inputs.tuned(spark, data_dir)
+    return ledger.daily_ledger(inputs.ad_campaigns, inputs.positions)

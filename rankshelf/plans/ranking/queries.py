@@ -2,45 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.plans.ranking import brands, placements
+from rankshelf.plans.ranking import brands, levels, placements
 from rankshelf.sources.inputs import Inputs
 
 
 def daily_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's ten biggest day-to-day rank changes."""
-    return placements.daily_rank_movers(Inputs(spark, data_dir).positions)
+    return placements.daily_rank_movers(Inputs.tuned(spark, data_dir).positions)
 
 
 def top_products_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tracked products that top the results most often, per phrase and city."""
-    return placements.top_products_per_query(Inputs(spark, data_dir).positions)
+    return placements.top_products_per_query(Inputs.tuned(spark, data_dir).positions)
 
 
 def visibility_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product entered and left the results, per phrase and city."""
-    return placements.visibility_spells(Inputs(spark, data_dir).positions)
+    return placements.visibility_spells(Inputs.tuned(spark, data_dir).positions)
 
 
 def city_rank_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities where each product ranks best and worst under each phrase."""
-    return placements.city_rank_gaps(Inputs(spark, data_dir).positions)
+    return placements.city_rank_gaps(Inputs.tuned(spark, data_dir).positions)
 
 
 def brand_visibility_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rank bands and rank-weighted visibility per brand."""
-    return brands.weekly_visibility(Inputs(spark, data_dir).positions)
+    return brands.weekly_visibility(Inputs.tuned(spark, data_dir).positions)
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's visibility and rank by weekday and hour."""
-    return brands.hour_of_week_profile(Inputs(spark, data_dir).positions)
+    return brands.hour_of_week_profile(Inputs.tuned(spark, data_dir).positions)
 
 
 def hourly_impression_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a brand's impressions collapse or jump against its previous day."""
-    return brands.impression_anomalies(Inputs(spark, data_dir).positions)
+    return brands.impression_anomalies(Inputs.tuned(spark, data_dir).positions)
 
 
 def brand_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of two tracked brands ranks higher where they meet."""
-    return brands.head_to_head(Inputs(spark, data_dir).positions)
+    return brands.head_to_head(Inputs.tuned(spark, data_dir).positions)
+
+
+def rank_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each placement's rank history as steady levels, with the run at which each began."""
+    return levels.level_shifts(Inputs.tuned(spark, data_dir).positions)

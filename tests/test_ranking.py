@@ -1,8 +1,15 @@
 """Rank reports on inputs that the sample tables do not reach."""
 
-from itertools import combinations
+import math
+from datetime import timedelta
+from itertools import accumulate, combinations
+from random import Random
+
+import numpy as np
+import pytest
 
 from rankshelf.plans.ranking.brands import BRANDS_PER_BLOCK, head_to_head
+from rankshelf.plans.ranking.levels import level_shifts
 from tests.building import NEXT_RUN, RUN, frame, impression
 from tests.comparing import assert_same_rows
 
@@ -12,3 +19,36 @@ def test_a_line_up_of_several_blocks_gives_every_duel_once(spark):
     rows = [impression(rank, run, brand=f"{rank:03}") for rank in ranks for run in (RUN, NEXT_RUN)]
     expected = [(f"{a:03}", f"{b:03}", 2, 2, 0, 0, float(b - a)) for a, b in combinations(ranks, 2)]
     assert_same_rows(head_to_head(frame(spark, "positions", rows)), expected)
+
+
+def least_cost(values: list[float]) -> float:
+    """Every last level is tried for every end, with no pruning."""
+    best = [0.0] + [math.inf] * len(values)
+    for end in range(1, len(values) + 1):
+        for start in range(end - min(6, len(values)) + 1):
+            best[end] = min(best[end], best[start] + 2 + np.var(values[start:end]) * (end - start))
+    return best[-1]
+
+
+def test_levels_are_the_cheapest_cutting_of_every_series(spark):
+    rng, series = Random(0), {}
+    for length in [*range(1, 26), *[rng.randrange(26, 120) for _ in range(25)]]:
+        levels = accumulate(range(length), lambda level, _: rng.randint(2, 150) if rng.random() < 0.1 else level or 9)
+        series[str(len(series))] = [max(round(level * rng.lognormvariate(0, 0.4)), 1) for level in levels]
+    rows = [
+        impression(position, RUN + timedelta(hours=2 * run), name=name)
+        for name, ranks in series.items()
+        for run, rank in enumerate(ranks)
+        for position in (rank, rank + 5, 0, None)
+    ]
+    found = level_shifts(frame(spark, "positions", rows)).collect()
+    assert len(found) == len(series) and max(len(row.levels) for row in found) > 3
+    for row in found:
+        values = [math.log(rank) for rank in series[row.name]]
+        starts = [0, *accumulate(level.runs for level in row.levels)]
+        parts = [values[start:end] for start, end in zip(starts, starts[1:])]
+        assert row.runs == starts[-1] == len(values) and min(map(len, parts)) >= min(6, len(values))
+        assert row.cost == pytest.approx(least_cost(values))
+        assert row.cost == pytest.approx(sum(2 + np.var(part) * len(part) for part in parts))
+        assert [level.first_run for level in row.levels] == [RUN + timedelta(hours=2 * run) for run in starts[:-1]]
+        assert [level.typical_position for level in row.levels] == pytest.approx([np.exp(np.mean(p)) for p in parts])

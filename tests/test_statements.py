@@ -1,17 +1,20 @@
 """Every named query against the SQL statement beside it, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from rankshelf import plain_sql
 from rankshelf.catalog import named_queries
+from tests.awkward import awkward_tables
+from tests.building import write_tables
 from tests.comparing import assert_matches_statement, rows_of, run_sql
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
-# The live job has no tables to be empty; `test_collection` covers it.
-UNSTATED = [name for name in QUERIES if name not in [*STATED, "live_marketplace_collection"]]
+# `test_collection` and `test_dashboard` cover the two jobs that have something to report even without rows.
+UNSTATED = [name for name in QUERIES if name not in [*STATED, "live_marketplace_collection", "publish_sql_tables"]]
 ORDERED = {
     "hourly_impressions": 1,
     "hourly_presence_share": 1,
@@ -36,8 +39,19 @@ def comparisons(spark, request):
         }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.fixture(scope="module")
+def awkward_dir_of_this_century(tmp_path_factory):
+    """The awkward tables for the ledger, which would have millions of rows for campaigns that end in 9999."""
+    tables, latest = awkward_tables(seed=1), datetime(2060, 2, 29)
+    campaigns = [(*row[:6], row[6] and min(row[6], latest), row[7]) for row in tables["ad_campaigns"]]
+    return write_tables(tmp_path_factory.mktemp("century"), **tables | {"ad_campaigns": campaigns})
+
+
+def folders_for(name: str) -> list[str]:
+    return ["sample_dir", "awkward_dir_of_this_century" if name == "daily_ad_ledger" else "awkward_dir", "empty_dir"]
+
+
+@pytest.mark.parametrize(("name", "folder"), [(name, folder) for name in STATED for folder in folders_for(name)])
 def test_query_matches_its_statement(comparisons, name, folder):
     comparisons[name, folder].result()
 
