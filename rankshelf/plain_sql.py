@@ -18,7 +18,11 @@ def _files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The statement of this name, made self-contained."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return self_contained(_files()[name].read_text(encoding="utf-8"))
+
+
+def self_contained(text: str) -> str:
+    """A statement with the definitions of those that it uses put in front."""
     used = [other for line in USES.findall(text) for other in line.split(", ")]
     if not used:
         return text
