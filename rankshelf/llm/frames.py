@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankshelf.session import local_frame
 from rankshelf.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,18 +43,18 @@ def with_row_index(rows: DataFrame, order: Sequence[Column], name: str) -> tuple
     """Number the rows from 0 in `order` without bringing them into one task. Also returns how many they are."""
     ranged, place = _stored_in_ranges(rows, order)
     part = F.shiftright(place, ROW_BITS)
-    ranged, offset, total = _with_offsets(ranged, part, F.lit(1))
-    index = F.col(offset) + F.col(place).bitwiseAND((1 << ROW_BITS) - 1)
-    return ranged.withColumn(name, index).drop(place, offset), total
+    offset, total = _offsets(ranged, part, F.lit(1))
+    index = offset + F.col(place).bitwiseAND((1 << ROW_BITS) - 1)
+    return ranged.withColumn(name, index).drop(place), total
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str, name: str) -> tuple[DataFrame, int]:
     """Add the sum of `amount` over all earlier rows in `order`, range by range. Also returns the grand total."""
     ranged, place = _stored_in_ranges(rows, order)
     part = F.shiftright(place, ROW_BITS)
-    ranged, offset, total = _with_offsets(ranged, part, F.col(amount))
+    offset, total = _offsets(ranged, part, F.col(amount))
     so_far = F.sum(amount).over(Window.partitionBy(part).orderBy(place))
-    return ranged.withColumn(name, F.col(offset) + so_far - F.col(amount)).drop(place, offset), total
+    return ranged.withColumn(name, offset + so_far - F.col(amount)).drop(place), total
 
 
 def _stored_in_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, str]:
@@ -65,11 +64,8 @@ def _stored_in_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFra
     return materialize(ordered.withColumn(place, F.monotonically_increasing_id())), place
 
 
-def _with_offsets(ranged: DataFrame, part: Column, amount: Column) -> tuple[DataFrame, str, int]:
-    """Add the sum of `amount` over all earlier ranges. One row per range passes through the application."""
-    sums = sorted(ranged.groupBy(part).agg(F.sum(amount)).collect())
-    starts = [0, *accumulate(total for _, total in sums)]
-    number, offset = unused_name(ranged, "range_number"), unused_name(ranged, "range_offset")
-    pairs = [(row[0], start) for row, start in zip(sums, starts)]
-    offsets = local_frame(ranged.sparkSession, pairs, f"{number} long, {offset} long")
-    return ranged.join(F.broadcast(offsets), part == F.col(number)).drop(number), offset, starts[-1]
+def _offsets(ranged: DataFrame, part: Column, amount: Column) -> tuple[Column, int]:
+    """The sum of `amount` over all earlier ranges, and over all. One row per range passes through the application."""
+    sums = dict(ranged.groupBy(part).agg(F.sum(amount)).collect())
+    starts = [0, *accumulate(sums.get(number, 0) for number in range(max(sums, default=0) + 1))]
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[part.cast("int")], starts[-1]
