@@ -40,6 +40,9 @@ FURNITURE_WORDS = set(
     widget related recommended share sharing social comment comments replies reply cookie cookies consent notice
     alert popup modal dialog newsletter subscribe signup login search""".split()
 )
+# Headings that open a box of something other than the article.
+BOX_HEADING = re.compile(r"(\w+ )?(comments?|replies|responses)\W*\d*\W*|related (posts|stories|articles)", re.I)
+SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 # Classes that start like this describe an element's content or its neighbours, not what it is.
 DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -85,6 +88,7 @@ class Page:
         self._html, self._open, self._open_tags = html, [ROOT], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
         self._muted_tag, self._muted_depth = None, 0
+        self._first_block: dict[int, int] = {}
 
         done = 0
         for found in MARKUP.finditer(html):
@@ -97,10 +101,19 @@ class Page:
         self._add_text(html[done:])
         self._end_block()
         for path, slot in reversed(self.slots.items()):
+            if slot.tag in ("div", "section") and slot.occurrences == 1 and self._has_box_heading(path):
+                slot.kind = FURNITURE
             if path != ROOT and slot.kind != FURNITURE:
                 self.slots[slot.parent].prose += slot.prose
                 self.slots[slot.parent].linked += slot.linked
 
+    def _has_box_heading(self, path: int) -> bool:
+        if self._first_block[path] == len(self.blocks):
+            return False
+        first = self.blocks[self._first_block[path]]
+        heading = self.slots[first.path]
+        return heading.parent == path and heading.tag in SUBHEADINGS and bool(BOX_HEADING.fullmatch(first.text))
+
     def _add_text(self, raw: str) -> None:
         if not self._muted_depth:
             self._pending.append(text := _decoded(raw))
@@ -143,7 +156,7 @@ class Page:
             name += f"<{FIRST_CHILD.match(self._html, end)[1]}"
         path = _extended(parent, name)
         if path not in self.slots:
-            self.slots[path] = Slot(parent, tag, kind)
+            self.slots[path], self._first_block[path] = Slot(parent, tag, kind), len(self.blocks)
         self.slots[path].occurrences += 1
         self._open.append(path)
         self._open_tags[tag] += 1

@@ -10,8 +10,9 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from operator import itemgetter
 
-from rankshelf.llm.markup import FURNITURE, LAYOUT, PLAIN, ROOT, Page, Slot
+from rankshelf.llm.markup import FURNITURE, LAYOUT, PLAIN, ROOT, SUBHEADINGS, Page, Slot
 
+ARTICLE_TAGS = ("article", "main", "h1")
 # A slot with this share of its parent's text holds the article. Less will do if it is marked as the article.
 DOMINANT_SHARE, MARKED_SHARE = 0.6, 0.1
 # Text in a repeated layout element, as in a list of comments or teasers, counts for this much.
@@ -44,10 +45,9 @@ def deduce_template(tokens: Iterable[Mapping]) -> Template:
 
     changing = {path: replace(slot) for path, slot in slots.items()}
     for token in fixed:
-        for path in _ancestry(slots, token["parent"]):
-            changing[path].prose = max(changing[path].prose - token["prose"], 0)
-            if slots[path].kind == FURNITURE:
-                break
+        _discount(changing, token["parent"], token["prose"])
+    for box in _optional_boxes(slots, fixed):
+        _discount(changing, box, changing[box].prose)
     main = main_slot(changing)
     # Pages that are copies of each other make their article look like a part of the template.
     if changing[main].prose < LEAST_OWN_SHARE * slots[main_slot(slots)].prose:
@@ -84,7 +84,7 @@ def main_slot(slots: Mapping[int, Slot]) -> int:
     """Walk down from the root for as long as one element that does not repeat holds the article."""
     children, weight, marked = defaultdict(list), {path: float(slot.prose) for path, slot in slots.items()}, set()
     for path, slot in reversed(slots.items()):
-        if slot.prose and slot.kind != FURNITURE and slot.tag in ("article", "main", "h1"):
+        if slot.prose and slot.kind != FURNITURE and slot.tag in ARTICLE_TAGS:
             marked.add(path)
         # Some pages put everything, headline and all, into one form or into a wrapper named after a sidebar.
         is_wrapper = slot.tag in ("div", "form") and path in marked and slot.prose > slots[slot.parent].prose
@@ -99,7 +99,8 @@ def main_slot(slots: Mapping[int, Slot]) -> int:
 
     path = ROOT
     while slots[path].tag != "article":
-        if path != ROOT and any(slots[child].tag == "h1" and child in marked for child in children[path]):
+        own_text = {slots[child].tag for child in children[path] if slots[child].prose}
+        if "h1" in own_text and (path != ROOT or "p" in own_text):
             break
         layout = [child for child in children[path] if slots[child].kind >= LAYOUT and weight[child] > 0]
         enough = [c for c in layout if weight[c] >= (MARKED_SHARE if c in marked else DOMINANT_SHARE) * weight[path]]
@@ -130,6 +131,25 @@ def _nest(classes: Iterable[list[Mapping]]) -> tuple[dict[int, Slot], list[Mappi
     return slots, [token for token in nested if not token["tag"]]
 
 
+def _optional_boxes(slots: Mapping[int, Slot], fixed: Iterable[Mapping]) -> Iterable[int]:
+    """Boxes that only some articles have, always under the same heading, such as the readers' comments."""
+    titled = {outer for path, slot in slots.items() if slot.tag in ARTICLE_TAGS for outer in _ancestry(slots, path)}
+    for token in fixed:
+        heading = slots[token["parent"]]
+        box = slots[heading.parent]
+        is_optional = box.parent != ROOT and token["pages"] == box.occurrences < 0.95 * slots[box.parent].pages
+        if heading.tag in SUBHEADINGS and is_optional and heading.parent not in titled:
+            yield heading.parent
+
+
+def _discount(slots: Mapping[int, Slot], path: int, prose: int) -> None:
+    """Take text that is not the article off a slot, and off those that hold it."""
+    for outer in _ancestry(slots, path):
+        slots[outer].prose = max(slots[outer].prose - prose, 0)
+        if slots[outer].kind == FURNITURE:
+            break
+
+
 def _is_boilerplate(slot: Slot, changing_prose: int) -> bool:
     """Whether an element of its own holds little but links and fixed text. Bare running text never counts."""
     is_box = slot.kind != PLAIN and slot.tag not in ("h1", "tr", "td", "th")

@@ -30,6 +30,7 @@ LAYOUTS = {
     "wrapped": """<form id="page"><div class="menu">{menu}</div><div class="layout with-sidebar"><div class="story">
         <h1>{title}</h1>{first}<form><label>Mail</label><button>Go</button></form>{rest}</div>
         <div class="sidebar">{aside}</div></div></form>""",
+    "inset": """<div class="k">{menu}</div><div class="m"><h1>{title}</h1>{first}{rest}{discussion}</div>""",
     "bare": """<div><ul>{menu}</ul></div><div>{advert}</div><div><h1>{title}</h1>{first}{rest}</div>
         <div><h3>Readers say</h3>{comments}</div><div>{notice}</div>""",
 }
@@ -42,6 +43,7 @@ def made_up_page(rng: Random, layout: str, number: int) -> tuple[str, str]:
     first, *rest = [f"<p>\n  {escape(block).replace(' ', '  <i> </i>', 1)}</p>" for block in blocks]
     comments = "".join(f'<div class="z"><b>Reader</b><p>{prose(rng, 30)}</p></div>' for _ in range(rng.randrange(9)))
     parts = {"menu": MENU, "notice": NOTICE, "aside": prose(rng, 12), "advert": prose(rng, 10), "comments": comments}
+    parts["discussion"] = f'<div class="n"><h3>Have your say</h3>{comments}</div>' * (number % 3 > 0)
     body = LAYOUTS[layout].format(title=title, first=first, rest="".join(rest), number=number, **parts)
     head = f"<!DOCTYPE html><html><head><title>{title}</title><script>var a = '</p><p>x';</script></head>"
     return f"{head}<body>{body}</body></html>", "\n".join([title, *blocks])
@@ -76,6 +78,7 @@ def test_the_article_and_nothing_else_is_extracted(extracted, layout):
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>", "one\ntwo\na\nb"),
         ("<header><h1>Site</h1></header><main><header><h1>Title</h1>by me</header><p>Story</main>", "Title\nStory"),
+        ("<h1>A</h1><p>b<div><h2>Comments (2)</h2><p>c</div><div><h3>Comments on d</h3></div>", "A\nb\nComments on d"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
