@@ -39,8 +39,9 @@ def land_pages(
     table = warehouse.table("search_responses", LANDED_PAGES, BY_RUN)
     landed = runs.read(table)
     missing = materialize(requests.join(landed, list(REQUEST), "left_anti"))
-    for number in range(slices):
-        answers = transport(missing.where(F.pmod(F.xxhash64("query"), slices) == number))
+    its_slice = F.pmod(F.xxhash64("query"), slices)
+    for (number,) in sorted(missing.select(its_slice).distinct().collect()):
+        answers = transport(missing.where(its_slice == number))
         table.append(_as_rows_of(landed, answers, REQUEST, "response_id"), rebalance=False)
     return runs.read(table)
 
