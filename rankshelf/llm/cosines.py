@@ -2,14 +2,18 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, pi
+from math import acos, cos, pi
 
 import numpy as np
 import pyarrow as pa
 
 from rankshelf.llm.spans import list_array, mix, places_in_groups
 
-SCORED = "node long, block long, other long, other_block long, cosine double"
+SCORED = "node long, block long, other long, other_block long, cosine double, crowded boolean"
+# `node` can reach `other` over links, and has links to `linked` vectors that none of its other rows counts.
+COUNTED = "node long, other long, linked long"
+# Far above the rounding error of a cosine, so that no pair is taken as linked that would not be computed so.
+CORE_MARGIN = 1e-9
 MAX_DEPTH = 40
 VALUES_AT_ONCE = 1 << 19
 
@@ -25,10 +29,14 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Scores pairs and reports, in the columns of `SCORED`, all links and each vector's best `neighbours` besides."""
+    """Scores pairs and reports, in the columns of `SCORED`, all links and each vector's best `neighbours` besides.
+
+    A pair is `crowded` if it is within twice the threshold angle and one end has over `max_links` links in its leaf.
+    """
 
     threshold: float
     neighbours: int
+    max_links: int
 
     @property
     def same_side(self) -> float:
@@ -56,7 +64,28 @@ class Scorer:
         chosen = np.zeros(cosines.shape, bool)
         np.put_along_axis(chosen, best, True, axis=1)
         one, other = np.nonzero(np.triu(chosen | chosen.T))
-        return pa.Table.from_batches([_scored(leaf, one, leaf, other, cosines[one, other])])
+        is_dense = np.count_nonzero(cosines >= self.threshold, axis=1) > self.max_links
+        crowded = (is_dense[one] | is_dense[other]) & (cosines[one, other] >= cos(min(2 * acos(self.threshold), pi)))
+        return pa.Table.from_batches([_scored(leaf, one, leaf, other, cosines[one, other], crowded)])
+
+    def in_core(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each vector is so close to its centre that it is linked with every other that is."""
+        lengths, cosines = vectors.value_lengths().to_numpy(), np.zeros(len(vectors))
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            cosines[rows] = np.einsum("ij,ij->i", unit_vectors(vectors.take(rows)), unit_vectors(centres.take(rows)))
+        return pa.array(cosines >= cos(acos(self.threshold) / 2) + CORE_MARGIN)
+
+    def within_tile(self, tile: pa.Table, low: int, high: int) -> pa.Table:
+        """The links between the blocks `low` and `high`, which may be the same, as a row of `COUNTED` per vector."""
+        tile = tile.sort_by("node")
+        units, nodes, blocks = unit_vectors(tile["vector"]), tile["node"].to_numpy(), tile["block"].to_numpy()
+        linked = np.zeros((len(tile), len(tile)), bool)
+        linked[np.ix_(blocks == low, blocks == high)] = units[blocks == low] @ units[blocks == high].T >= self.threshold
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        counts = np.einsum("ij,j->i", linked, tile["copies"].to_numpy())
+        return pa.table({"node": nodes, "other": nodes[_first_reachable(linked)], "linked": counts}).filter(counts > 0)
 
     def answer_requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Read, for one `target` block after another, its vectors by id and then the requests for some of them."""
@@ -77,7 +106,7 @@ class Scorer:
                     yield self._answer(part.slice(rows[0], len(rows)), block, units)
 
     def true_links(self, sample: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every link between a vector of `sample` and one of the batches, by brute force."""
+        """Partial counts, by brute force, of the vectors in the batches that are `linked` with a sampled `node`."""
         sampled_groups = sample["group"].to_numpy()
         step = max(VALUES_AT_ONCE // max(len(sample), 1), 1)
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
@@ -86,8 +115,8 @@ class Scorer:
                 ones, others = sample.filter(sampled_groups == group), part.filter(groups == group)
                 cosines = unit_vectors(ones["vector"]) @ unit_vectors(others["vector"]).T
                 differ = ones["node"].to_numpy()[:, None] != others["node"].to_numpy()
-                one, other = np.nonzero((cosines >= self.threshold) & differ)
-                yield _scored(ones, one, others, other, cosines[one, other])
+                counts = ((cosines >= self.threshold) & differ) @ others["copies"].to_numpy()
+                yield pa.record_batch({"node": ones["node"].to_numpy(), "linked": counts}).filter(counts > 0)
 
     def _answer(self, requests: pa.RecordBatch, block: pa.Table, units: np.ndarray) -> pa.RecordBatch:
         one = np.repeat(np.arange(len(requests)), requests["wanted"].value_lengths().to_numpy())
@@ -101,7 +130,19 @@ class Scorer:
         return _scored(requests, one[kept], block, other[kept], cosines[kept])
 
 
-def _scored(ones, one: np.ndarray, others, other: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric adjacency matrix, the first row of its component."""
+    first, is_new = np.arange(len(linked)), linked.any(axis=1)
+    while is_new.any():
+        start = is_new.argmax()
+        reached = [start]
+        while len(reached):
+            first[reached], is_new[reached] = start, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & is_new)
+    return first
+
+
+def _scored(ones, one: np.ndarray, others, other: np.ndarray, cosines: np.ndarray, crowded=False) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "node": ones["node"].to_numpy()[one],
@@ -109,5 +150,6 @@ def _scored(ones, one: np.ndarray, others, other: np.ndarray, cosines: np.ndarra
             "other": others["node"].to_numpy()[other],
             "other_block": others["block"].to_numpy()[other],
             "cosine": cosines,
+            "crowded": np.full(len(cosines), crowded),
         }
     )

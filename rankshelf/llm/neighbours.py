@@ -7,7 +7,9 @@ When a round finds no more links, a sample of the vectors is compared with all r
 of their true links, the lists are doubled, more trees are added, and the descent goes on.
 
 Equal vectors are one node. Lists are stored as one row per entry, and are handled in pieces that each lie in
-one block of vectors, so neither a large label nor a dense group ever has to fit into a task's memory.
+one block of vectors, so neither a large label nor a dense group ever has to fit into a task's memory. Where
+the seeds show a crowd, whose lists would each grow to its whole size, the links inside it are counted exactly
+instead of being listed (see `crowds`). The descent still finds those that lead out of it.
 """
 
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.llm.cosines import SCORED, Scorer
+from rankshelf.llm.crowds import count_within_crowds, find_crowds, outside_crowds
 from rankshelf.llm.frames import broadcast_if_small
 from rankshelf.llm.stars import star_components
 from rankshelf.operators.groups import group_figures
@@ -29,10 +32,14 @@ SEED_MISS_RATE = 0.002
 
 @dataclass(frozen=True)
 class Descent:
-    """`neighbours` is the length of a list besides its links. `audits` bounds how often the search is widened."""
+    """`neighbours` is the length of a list besides its links. `audits` bounds how often the search is widened.
+
+    A vector with more than `max_links` links in one leaf forms a crowd with those around it. No link is lost by that.
+    """
 
     threshold: float = 0.98
     neighbours: int = 6
+    max_links: int = 64
     leaf_size: int = 64
     block_size: int = 2048
     audited_vectors: int = 1000
@@ -66,10 +73,8 @@ def embedding_duplicates(
     nodes = materialize(nodes.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     links, recall = find_links(nodes, descent)
 
-    degrees = links.join(nodes.selectExpr("node AS other", "copies"), "other").groupBy("node")
-    degrees = degrees.agg(F.sum("copies").alias("linked"))
-    components = star_components(links.where("node > other"))
-    nodes = nodes.join(degrees, "node", "left").join(components, "node", "left")
+    components = star_components(links.where("node > other").select("node", "other"))
+    nodes = nodes.join(_degrees(links), "node", "left").join(components, "node", "left")
     component = F.coalesce("component", "node", "id")
     return rows.join(nodes, ["group", "vector"], "left").select(
         F.col("id").alias(vec_id),
@@ -81,30 +86,40 @@ def embedding_duplicates(
 
 
 def find_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The links `node`, `other`, both ways round, among the `vector`s of each `group`; and their audited recall."""
+    """The links among the `vector`s of each `group`, as rows of `cosines.COUNTED`; and their audited recall."""
     sizes = materialize(nodes.groupBy("group").agg(F.count("*").alias("size")))
     depth = F.greatest(F.ceil(F.log2(F.col("size") / descent.leaf_size)), F.lit(0)).cast("int")
     block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / descent.block_size)))
     nodes = nodes.join(broadcast_if_small(sizes), "group")
-    nodes = materialize(nodes.select("node", "group", "vector", block.alias("block"), depth.alias("depth")))
+    nodes = materialize(nodes.select("node", "group", "vector", "copies", block.alias("block"), depth.alias("depth")))
     deepest = sizes.agg(F.max(depth)).first()[0] or 0
 
-    graph, turn = None, 0
+    graph, crowds, counted, turn = None, None, None, 0
     for audit in range(descent.audits):
-        scorer = Scorer(descent.threshold, descent.neighbours << audit)
+        scorer = Scorer(descent.threshold, descent.neighbours << audit, descent.max_links)
         trees = descent.trees or ceil(log(SEED_MISS_RATE) / log(max(1 - scorer.same_side**deepest, SEED_MISS_RATE)))
         seeds = _leaf_neighbours(nodes, scorer, range(audit * trees, (audit + 1) * trees), descent.leaf_size)
-        graph = _merge(graph, seeds, scorer)
+        graph = _merge(graph, outside_crowds(seeds, crowds), scorer)
+        if crowds is None and not graph.where("crowded").isEmpty():
+            crowds = broadcast_if_small(find_crowds(graph.where("crowded")))
+            counted = count_within_crowds(nodes.join(crowds, "node"), scorer, descent.block_size)
+            graph = materialize(outside_crowds(graph, crowds))
         while True:
             turn += 1
-            graph = _merge(graph, _neighbours_of_neighbours(graph, nodes, scorer, turn), scorer)
-            links = graph.where(F.col("cosine") >= descent.threshold)
-            if not links.where("fresh").count():
+            graph = _merge(graph, outside_crowds(_neighbours_of_neighbours(graph, nodes, scorer, turn), crowds), scorer)
+            listed = graph.where(F.col("cosine") >= descent.threshold)
+            if listed.where("fresh").isEmpty():
                 break
+        links = listed.select("node", "other").join(nodes.selectExpr("node AS other", "copies AS linked"), "other")
+        links = links if counted is None else links.unionByName(counted)
         recall = _audit(links, nodes, scorer, descent.audited_vectors, audit)
         if recall >= descent.min_recall:
             break
-    return links.select("node", "other"), recall
+    return links, recall
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
 def _leaf_neighbours(nodes: DataFrame, scorer: Scorer, trees: range, leaf_size: int) -> DataFrame:
@@ -122,18 +137,18 @@ def _leaf_neighbours(nodes: DataFrame, scorer: Scorer, trees: range, leaf_size:
     parts = group_figures(placed, ["leaf"], F.ceil(F.count("*") / (4 * leaf_size)).alias("parts")).where("parts > 1")
     placed = placed.join(broadcast_if_small(materialize(parts)), "leaf", "left")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("leaf", "node"), "parts"))
-    return placed.drop("group", "depth").groupBy("leaf", "part").applyInArrow(compare, SCORED)
+    return placed.drop("group", "copies", "depth").groupBy("leaf", "part").applyInArrow(compare, SCORED)
 
 
 def _merge(graph: DataFrame | None, scored: DataFrame, scorer: Scorer) -> DataFrame:
     """Offer each scored pair to the lists of both its ends. Entries that a list did not have before are `fresh`."""
     forward = F.struct("node", "block", "other", "other_block")
     backward = F.expr("struct(other AS node, other_block AS block, node AS other, block AS other_block)")
-    offers = scored.select(F.inline(F.array(forward, backward)), "cosine", F.lit(True).alias("fresh"))
+    offers = scored.select(F.inline(F.array(forward, backward)), "cosine", "crowded", F.lit(True).alias("fresh"))
     if graph is not None:
         offers = offers.unionByName(graph.withColumn("fresh", F.lit(False)).drop("place"))
     entries = offers.groupBy("node", "block", "other", "other_block")
-    entries = entries.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    entries = entries.agg(*[F.max(name).alias(name) for name in ("cosine", "crowded")], F.min("fresh").alias("fresh"))
     # Links need no ranking, so a list's links are spread by block rather than sorted in one place.
     is_link = F.col("cosine") >= scorer.threshold
     piece = Window.partitionBy("node", F.when(is_link, F.col("other_block"))).orderBy(F.desc("cosine"), "other")
@@ -170,7 +185,6 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, scorer: Scorer
 def _audit(links: DataFrame, nodes: DataFrame, scorer: Scorer, size: int, seed: int) -> float:
     """The mean share of its true links that a sampled vector has in the graph; 1 if none has any."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
-    truth = nodes.mapInArrow(lambda batches: scorer.true_links(sample, batches), SCORED)
-    found = truth.join(links.select("node", "other", F.lit(1.0).alias("found")), ["node", "other"], "left")
-    shares = found.groupBy("node").agg(F.avg(F.zeroifnull("found")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    truth = _degrees(nodes.mapInArrow(lambda batches: scorer.true_links(sample, batches), "node long, linked long"))
+    compared = truth.toDF("node", "true_links").join(_degrees(links), "node", "left")
+    return compared.agg(F.coalesce(F.avg(F.zeroifnull("linked") / F.col("true_links")), F.lit(1.0))).first()[0]

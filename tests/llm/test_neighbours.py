@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rankshelf.llm.neighbours import Descent, embedding_duplicates
+from rankshelf.llm.neighbours import Descent, embedding_duplicates, find_links
 from rankshelf.session import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import lowest_reachable, with_clashing_columns
@@ -22,7 +22,8 @@ def embeddings(spark, vectors: np.ndarray, labels: np.ndarray):
     return local_frame(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), EMBEDDINGS)
 
 
-def test_pairs_chains_copies_and_groups_far_larger_than_a_list_or_a_block(spark):
+@pytest.mark.parametrize("max_links", [10, 1000], ids=["counted", "listed"])
+def test_pairs_chains_copies_and_groups_far_larger_than_a_list_or_a_block(spark, max_links):
     rng = np.random.RandomState(0)
     apart = rng.standard_normal((400, 32))
     angles = np.radians(np.arange(0, 200, 10))[:, None]
@@ -37,10 +38,31 @@ def test_pairs_chains_copies_and_groups_far_larger_than_a_list_or_a_block(spark)
         ]
     )
     labels = (np.arange(len(vectors)) % 50 == 7).astype(int)
-    found = embedding_duplicates(embeddings(spark, vectors, labels), Descent(leaf_size=16, block_size=100))
+    descent = Descent(max_links=max_links, leaf_size=16, block_size=100)
+    found = embedding_duplicates(embeddings(spark, vectors, labels), descent)
     assert_same_rows(found.drop("audited_recall"), all_pairs(vectors, labels))
 
 
+def test_a_crowd_that_thins_out_into_unlinked_vectors_and_holds_copies(spark):
+    rng = np.random.RandomState(2)
+    crowd = rng.standard_normal(24) + np.linspace(0.01, 0.3, 700)[:, None] * rng.standard_normal((700, 24))
+    vectors = rng.permutation(np.concatenate([crowd, crowd[::7], rng.standard_normal((200, 24))]))
+    labels = np.zeros(len(vectors), int)
+    found = embedding_duplicates(embeddings(spark, vectors, labels), Descent(block_size=64))
+    assert_same_rows(found, [(*row, 1.0) for row in all_pairs(vectors, labels)])
+
+
+def test_the_links_of_a_third_of_all_vectors_take_one_row_each(spark):
+    rng, size = np.random.RandomState(3), 10_000
+    near_copies = np.ones(32) + 0.03 * rng.standard_normal((size, 32))
+    vectors = np.concatenate([near_copies, rng.standard_normal((2 * size, 32))])
+    rows = embeddings(spark, vectors, np.zeros(len(vectors), int))
+    nodes = rows.selectExpr("vec_id AS node", "bigint(label) AS group", "embedding AS vector", "1L AS copies")
+    links, recall = find_links(nodes, Descent(trees=3))
+    assert_same_rows(links.select("node", "other", "linked"), [(node, 0, size - 1) for node in range(size)])
+    assert recall == 1
+
+
 def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells_how_much(spark):
     vectors, labels = np.random.RandomState(1).standard_normal((600, 4)), np.zeros(600, int)
     found = embedding_duplicates(embeddings(spark, vectors, labels), Descent(leaf_size=2, trees=2, audits=1))
