@@ -44,8 +44,11 @@ def apply_defaults(spark: SparkSession, for_streams: bool = False) -> SparkSessi
     allow_repeated_json_keys(spark)
     defaults = DEFAULTS | (STREAM_DEFAULTS if for_streams else {})
     if on_one_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
         # Spark's own 200 would give every stream 200 state stores to open and commit in each batch.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        # Spark would start a task for each folder that it lists, and a table has one per run, day or bucket.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
