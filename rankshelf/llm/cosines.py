@@ -31,7 +31,7 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class Scorer:
     """Scores pairs and reports, in the columns of `SCORED`, all links and each vector's best `neighbours` besides.
 
-    A pair is `crowded` if it is within twice the threshold angle and one end has over `max_links` links in its leaf.
+    A vector with over `max_links` links in its leaf is `crowded` together with all within twice the threshold angle.
     """
 
     threshold: float
@@ -55,7 +55,10 @@ class Scorer:
         return list_array(mix(leaves).view(np.int64).ravel(), np.arange(len(vectors) + 1) * len(trees))
 
     def within_leaf(self, leaf: pa.Table) -> pa.Table:
-        """The first lists of the vectors of one leaf: no more than a plain list holds."""
+        """The first lists of the vectors of one leaf: as many as a plain list holds, and the first of their crowd.
+
+        The latter unites dense groups that touch, whose best neighbours would all lie on their own side.
+        """
         leaf = leaf.sort_by("node")
         units = unit_vectors(leaf["vector"])
         cosines = units @ units.T
@@ -63,9 +66,12 @@ class Scorer:
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(self.neighbours, len(leaf) - 1)]
         chosen = np.zeros(cosines.shape, bool)
         np.put_along_axis(chosen, best, True, axis=1)
-        one, other = np.nonzero(np.triu(chosen | chosen.T))
         is_dense = np.count_nonzero(cosines >= self.threshold, axis=1) > self.max_links
-        crowded = (is_dense[one] | is_dense[other]) & (cosines[one, other] >= cos(min(2 * acos(self.threshold), pi)))
+        is_close = cosines >= cos(min(2 * acos(self.threshold), pi))
+        first = _first_reachable(is_close & (is_dense | is_dense[:, None]))
+        chosen[first, np.arange(len(leaf))] = True
+        one, other = np.nonzero(np.triu(chosen | chosen.T, 1))
+        crowded = first[one] == first[other]
         return pa.Table.from_batches([_scored(leaf, one, leaf, other, cosines[one, other], crowded)])
 
     def in_core(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:

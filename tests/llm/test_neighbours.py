@@ -52,6 +52,15 @@ def test_a_crowd_that_thins_out_into_unlinked_vectors_and_holds_copies(spark):
     assert_same_rows(found, [(*row, 1.0) for row in all_pairs(vectors, labels)])
 
 
+def test_two_crowds_that_only_just_touch_are_one_component(spark):
+    rng, angles = np.random.RandomState(4), np.repeat([0.0, 0.23], 100)[:, None]
+    vectors = np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[1] + 0.01 * rng.standard_normal((200, 16))
+    labels = np.zeros(len(vectors), int)
+    expected = all_pairs(vectors, labels)
+    assert {component for _, _, component, _ in expected} == {0}
+    assert_same_rows(embedding_duplicates(embeddings(spark, vectors, labels)).drop("audited_recall"), expected)
+
+
 def test_the_links_of_a_third_of_all_vectors_take_one_row_each(spark):
     rng, size = np.random.RandomState(3), 10_000
     near_copies = np.ones(32) + 0.03 * rng.standard_normal((size, 32))
