@@ -27,6 +27,15 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def pair_cosines(vectors: pa.Array, others: pa.Array) -> np.ndarray:
+    """The cosine, in double precision, of each vector and the one of equal length in the same row of `others`."""
+    lengths, cosines = vectors.value_lengths().to_numpy(), np.zeros(len(vectors))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        cosines[rows] = np.einsum("ij,ij->i", unit_vectors(vectors.take(rows)), unit_vectors(others.take(rows)))
+    return cosines
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Scores pairs and reports, in the columns of `SCORED`, all links and each vector's best `neighbours` besides.
@@ -43,6 +52,11 @@ class Scorer:
         """The chance that a random plane does not part two vectors that are just linked."""
         return 1 - acos(self.threshold) / pi
 
+    @property
+    def close(self) -> float:
+        """The cosine of twice the threshold angle. No vector is linked with two that are further apart."""
+        return cos(min(2 * acos(self.threshold), pi))
+
     def leaves(self, vectors: pa.Array, depths: pa.Array, trees: range) -> pa.Array:
         """Per vector and tree, a number for the sides that it takes of that tree's first `depth` planes."""
         lengths, leaves = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), len(trees)), np.uint64)
@@ -54,33 +68,21 @@ class Scorer:
                 leaves[rows, place] = sides @ (1 << np.arange(MAX_DEPTH)) | tree << MAX_DEPTH
         return list_array(mix(leaves).view(np.int64).ravel(), np.arange(len(vectors) + 1) * len(trees))
 
-    def within_leaf(self, leaf: pa.Table) -> pa.Table:
-        """The first lists of the vectors of one leaf: as many as a plain list holds, and the first of their crowd.
-
-        The latter unites dense groups that touch, whose best neighbours would all lie on their own side.
-        """
-        leaf = leaf.sort_by("node")
-        units = unit_vectors(leaf["vector"])
-        cosines = units @ units.T
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(self.neighbours, len(leaf) - 1)]
-        chosen = np.zeros(cosines.shape, bool)
-        np.put_along_axis(chosen, best, True, axis=1)
-        is_dense = np.count_nonzero(cosines >= self.threshold, axis=1) > self.max_links
-        is_close = cosines >= cos(min(2 * acos(self.threshold), pi))
-        first = _first_reachable(is_close & (is_dense | is_dense[:, None]))
-        chosen[first, np.arange(len(leaf))] = True
-        one, other = np.nonzero(np.triu(chosen | chosen.T, 1))
-        crowded = first[one] == first[other]
-        return pa.Table.from_batches([_scored(leaf, one, leaf, other, cosines[one, other], crowded)])
+    def within_leaves(self, leaves: pa.Table) -> pa.Table:
+        """The first lists of the vectors of several whole leaves. Only one that `fills_lists` offers distant pairs."""
+        leaves = leaves.sort_by([("leaf", "ascending"), ("node", "ascending")])
+        vectors, names = leaves["vector"].combine_chunks(), leaves["leaf"].to_numpy()
+        fills_lists, cuts = leaves["fills_lists"].to_numpy(), np.flatnonzero(names[1:] != names[:-1]) + 1
+        found = []
+        for start, stop in zip([0, *cuts], [*cuts, len(leaves)]):
+            one, other, cosines, crowded = self._within_leaf(unit_vectors(vectors[start:stop]), fills_lists[start])
+            found.append((start + one, start + other, cosines, crowded))
+        one, other, cosines, crowded = map(np.concatenate, zip(*found))
+        return pa.Table.from_batches([_scored(leaves, one, leaves, other, cosines, crowded)])
 
     def in_core(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
         """Whether each vector is so close to its centre that it is linked with every other that is."""
-        lengths, cosines = vectors.value_lengths().to_numpy(), np.zeros(len(vectors))
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            cosines[rows] = np.einsum("ij,ij->i", unit_vectors(vectors.take(rows)), unit_vectors(centres.take(rows)))
-        return pa.array(cosines >= cos(acos(self.threshold) / 2) + CORE_MARGIN)
+        return pa.array(pair_cosines(vectors, centres) >= cos(acos(self.threshold) / 2) + CORE_MARGIN)
 
     def within_tile(self, tile: pa.Table, low: int, high: int) -> pa.Table:
         """The links between the blocks `low` and `high`, which may be the same, as a row of `COUNTED` per vector."""
@@ -124,6 +126,24 @@ class Scorer:
                 counts = ((cosines >= self.threshold) & differ) @ others["copies"].to_numpy()
                 yield pa.record_batch({"node": ones["node"].to_numpy(), "linked": counts}).filter(counts > 0)
 
+    def _within_leaf(self, units: np.ndarray, fills_lists: bool) -> tuple[np.ndarray, ...]:
+        """Pair each vector with as many others as a plain list holds, and with the first of its crowd.
+
+        The latter unites dense groups that touch, whose best neighbours would all lie on their own side.
+        """
+        cosines = units @ units.T
+        np.fill_diagonal(cosines, -np.inf)
+        is_close = cosines >= self.close
+        is_offered = is_close | fills_lists
+        rows, chosen = np.flatnonzero(is_offered.any(axis=1)), np.zeros(cosines.shape, bool)
+        chosen[rows[:, None], np.argsort(-cosines[rows], axis=1, kind="stable")[:, : self.neighbours]] = True
+        chosen &= is_offered
+        is_dense = np.count_nonzero(cosines >= self.threshold, axis=1) > self.max_links
+        first = _first_reachable(is_close & (is_dense | is_dense[:, None]))
+        chosen[first, np.arange(len(units))] = True
+        one, other = np.nonzero(np.triu(chosen | chosen.T, 1))
+        return one, other, cosines[one, other], first[one] == first[other]
+
     def _answer(self, requests: pa.RecordBatch, block: pa.Table, units: np.ndarray) -> pa.RecordBatch:
         one = np.repeat(np.arange(len(requests)), requests["wanted"].value_lengths().to_numpy())
         other = np.searchsorted(block["node"].to_numpy(), requests["wanted"].flatten().to_numpy())

@@ -3,10 +3,12 @@
 A neighbour's neighbour is likely a neighbour. Lists are seeded from the leaves of random-projection trees, and
 each round joins every vector to the lists of some of its neighbours, scores what is new and keeps the best.
 A list never loses an entry at or above the threshold: once those saturate it, it is enlarged by as many places.
+Once a round brings no vector its first close neighbour, only those that have one go on, to complete their groups.
 When a round finds no more links, a sample of the vectors is compared with all rows. If the graph holds too few
 of their true links, the lists are doubled, more trees are added, and the descent goes on.
 
-Equal vectors are one node. Lists are stored as one row per entry, and are handled in pieces that each lie in
+Equal vectors are one node. Trees and descent shuffle them at one byte per component, and the links that they find
+are then confirmed (see `codes`). Lists are stored as one row per entry, and are handled in pieces that each lie in
 one block of vectors, so neither a large label nor a dense group ever has to fit into a task's memory. Where
 the seeds show a crowd, whose lists would each grow to its whole size, the links inside it are counted exactly
 instead of being listed (see `crowds`). The descent still finds those that lead out of it.
@@ -16,9 +18,10 @@ from dataclasses import dataclass
 from math import ceil, log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankshelf.llm.codes import as_codes, confirm_links, widened
 from rankshelf.llm.cosines import SCORED, Scorer
 from rankshelf.llm.crowds import count_within_crowds, find_crowds, outside_crowds
 from rankshelf.llm.frames import broadcast_if_small
@@ -28,6 +31,8 @@ from rankshelf.sources.scratch import materialize
 
 # The share of pairs right at the threshold that the trees may leave for the descent to find.
 SEED_MISS_RATE = 0.002
+# The lists of two trees overlap, which is all that the descent needs to start. More trees only add close pairs.
+LIST_TREES = 2
 
 
 @dataclass(frozen=True)
@@ -60,8 +65,8 @@ def embedding_duplicates(
     Two vectors of one label and length are linked if their cosine, in double precision, reaches the threshold.
     `component_id` is the lowest id within reach, and `kept` says that this is the row's own. Nothing is linked
     with a row whose id, label or vector is null, or whose vector is zero or holds a null or non-finite value.
-    A repeated row is linked with its copies. Ties between neighbours go to the lower id. Ids are integers,
-    other columns are ignored, and an empty table stays empty.
+    A repeated row is linked with its copies, and rows that share only their id each have their own links. Tied
+    links all count. Ids are integers, other columns are ignored, and an empty table stays empty.
     """
     vector = F.col(embedding)
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -70,13 +75,16 @@ def embedding_duplicates(
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), group.alias("group"), vector.alias("vector"))
 
     nodes = rows.where("group IS NOT NULL").groupBy("group", "vector")
-    nodes = materialize(nodes.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    nodes = nodes.agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).withColumn("content", _content())
+    nodes = materialize(nodes.sortWithinPartitions("content").withColumn("node", F.monotonically_increasing_id()))
     links, recall = find_links(nodes, descent)
 
     components = star_components(links.where("node > other").select("node", "other"))
-    nodes = nodes.join(_degrees(links), "node", "left").join(components, "node", "left")
-    component = F.coalesce("component", "node", "id")
-    return rows.join(nodes, ["group", "vector"], "left").select(
+    nodes = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = group_figures(nodes, ["component"], F.min("first_id").alias("lowest_id"))
+    nodes = nodes.join(_degrees(links), "node", "left").join(lowest, "component")
+    component = F.coalesce("lowest_id", "id")
+    return rows.select("id", _content().alias("content")).join(nodes, "content", "left").select(
         F.col("id").alias(vec_id),
         (F.zeroifnull("linked") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -90,54 +98,70 @@ def find_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     sizes = materialize(nodes.groupBy("group").agg(F.count("*").alias("size")))
     depth = F.greatest(F.ceil(F.log2(F.col("size") / descent.leaf_size)), F.lit(0)).cast("int")
     block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / descent.block_size)))
-    nodes = nodes.join(broadcast_if_small(sizes), "group")
-    nodes = materialize(nodes.select("node", "group", "vector", "copies", block.alias("block"), depth.alias("depth")))
-    deepest = sizes.agg(F.max(depth)).first()[0] or 0
+    sized = nodes.join(broadcast_if_small(sizes), "group")
+    codes = materialize(as_codes(sized.select("node", "group", "vector", block.alias("block"), depth.alias("depth"))))
+    count, deepest, slack = codes.agg(F.count("*"), F.zeroifnull(F.max("depth")), F.zeroifnull(F.max("slack"))).first()
 
+    exact = Scorer(descent.threshold, descent.neighbours, descent.max_links)
     graph, crowds, counted, turn = None, None, None, 0
     for audit in range(descent.audits):
-        scorer = Scorer(descent.threshold, descent.neighbours << audit, descent.max_links)
+        scorer = Scorer(widened(descent.threshold, slack), descent.neighbours << audit, descent.max_links)
         trees = descent.trees or ceil(log(SEED_MISS_RATE) / log(max(1 - scorer.same_side**deepest, SEED_MISS_RATE)))
-        seeds = _leaf_neighbours(nodes, scorer, range(audit * trees, (audit + 1) * trees), descent.leaf_size)
+        seeds = _leaf_neighbours(codes, count, scorer, range(audit * trees, (audit + 1) * trees), descent)
         graph = _merge(graph, outside_crowds(seeds, crowds), scorer)
         if crowds is None and not graph.where("crowded").isEmpty():
             crowds = broadcast_if_small(find_crowds(graph.where("crowded")))
-            counted = count_within_crowds(nodes.join(crowds, "node"), scorer, descent.block_size)
+            counted = count_within_crowds(nodes.join(crowds, "node"), exact, descent.block_size)
             graph = materialize(outside_crowds(graph, crowds))
-        while True:
+        found_links = everyone = True
+        while found_links:
             turn += 1
-            graph = _merge(graph, outside_crowds(_neighbours_of_neighbours(graph, nodes, scorer, turn), crowds), scorer)
-            listed = graph.where(F.col("cosine") >= descent.threshold)
-            if listed.where("fresh").isEmpty():
-                break
-        links = listed.select("node", "other").join(nodes.selectExpr("node AS other", "copies AS linked"), "other")
+            scored = _neighbours_of_neighbours(graph, codes, scorer, turn, everyone)
+            graph = _merge(graph, outside_crowds(scored, crowds), scorer)
+            found_links, everyone = _progress(graph, scorer)
+        links = confirm_links(graph.where(F.col("cosine") >= scorer.threshold), nodes, descent.threshold, slack)
+        links = materialize(links.join(nodes.selectExpr("node AS other", "copies AS linked"), "other"))
         links = links if counted is None else links.unionByName(counted)
-        recall = _audit(links, nodes, scorer, descent.audited_vectors, audit)
+        recall = _audit(links, nodes, exact, descent.audited_vectors, audit)
         if recall >= descent.min_recall:
             break
     return links, recall
 
 
+def _content() -> Column:
+    """A 128-bit fingerprint of `group` and `vector`, by which rows find their node without shuffling the vectors."""
+    return F.array(*[F.xxhash64(F.lit(seed), "group", "vector") for seed in range(2)])
+
+
 def _degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def _leaf_neighbours(nodes: DataFrame, scorer: Scorer, trees: range, leaf_size: int) -> DataFrame:
-    """Each vector's best neighbours in its leaf of each tree. Crowded leaves are split at random, anew per tree."""
+def _leaf_neighbours(nodes: DataFrame, count: int, scorer: Scorer, trees: range, descent: Descent) -> DataFrame:
+    """The best neighbours of each of the `count` vectors in its leaf of each tree.
+
+    Crowded leaves are split at random, anew per tree. The leaves reach the scorer in bundles of about one block.
+    """
 
     @F.arrow_udf("array<long>")
     def leaves(vectors: pa.Array, depths: pa.Array) -> pa.Array:
         return scorer.leaves(vectors, depths, trees)
 
-    def compare(leaf: pa.Table) -> pa.Table:
-        return scorer.within_leaf(leaf)
+    def compare(bundle: pa.Table) -> pa.Table:
+        return scorer.within_leaves(bundle)
 
-    placed = nodes.withColumn("leaf", F.explode_outer(leaves("vector", "depth")))
+    placed = nodes.select("*", F.posexplode_outer(leaves("vector", "depth")).alias("tree", "leaf"))
     placed = placed.withColumn("leaf", F.xxhash64("group", "leaf"))
-    parts = group_figures(placed, ["leaf"], F.ceil(F.count("*") / (4 * leaf_size)).alias("parts")).where("parts > 1")
-    placed = placed.join(broadcast_if_small(materialize(parts)), "leaf", "left")
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("leaf", "node"), "parts"))
-    return placed.drop("group", "copies", "depth").groupBy("leaf", "part").applyInArrow(compare, SCORED)
+    parts = group_figures(placed, ["leaf"], F.ceil(F.count("*") / (4 * descent.leaf_size)).alias("parts"))
+    placed = placed.join(broadcast_if_small(materialize(parts.where("parts > 1"))), "leaf", "left").select(
+        "node",
+        "block",
+        "vector",
+        F.xxhash64("leaf", F.pmod(F.xxhash64("leaf", "node"), "parts")).alias("leaf"),
+        (F.col("tree") < LIST_TREES).alias("fills_lists"),
+    )
+    bundles = count * len(trees) // descent.block_size + 1
+    return placed.withColumn("bundle", F.pmod("leaf", bundles)).groupBy("bundle").applyInArrow(compare, SCORED)
 
 
 def _merge(graph: DataFrame | None, scored: DataFrame, scorer: Scorer) -> DataFrame:
@@ -156,15 +180,21 @@ def _merge(graph: DataFrame | None, scored: DataFrame, scorer: Scorer) -> DataFr
     return materialize(entries.where(is_link | (F.col("place") <= scorer.neighbours)))
 
 
-def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, scorer: Scorer, turn: int) -> DataFrame:
+def _neighbours_of_neighbours(
+    graph: DataFrame, nodes: DataFrame, scorer: Scorer, turn: int, everyone: bool
+) -> DataFrame:
     """Score, for each vector, the entries of its guides' lists that its own list lacks.
 
     The guides are as many neighbours as a plain list holds, links first. All vectors pick them in the same random
     order, which changes every turn, so that a dense group meets at the same few and learns of itself at once.
+    Unless `everyone` asks, only the vectors with a close neighbour do.
     """
     is_link = F.col("cosine") >= scorer.threshold
     order = Window.partitionBy("node").orderBy(~is_link, F.xxhash64("other", F.lit(turn)))
     guides = graph.withColumn("place", F.row_number().over(order)).where(F.col("place") <= scorer.neighbours)
+    if not everyone:
+        best = F.max("cosine").over(Window.partitionBy("node"))
+        guides = guides.withColumn("best", best).where(F.col("best") >= scorer.close)
     pieces = graph.groupBy("node", "other_block").agg(F.collect_list("other").alias("others"))
     pieces = materialize(pieces)
 
@@ -182,8 +212,17 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, scorer: Scorer
     return stream.mapInArrow(scorer.answer_requests, SCORED)
 
 
+def _progress(graph: DataFrame, scorer: Scorer) -> tuple[bool, bool]:
+    """Whether the last turn found a link, and whether it brought any vector its first close neighbour."""
+    new_link = F.col("fresh") & (F.col("cosine") >= scorer.threshold)
+    lists = graph.where(F.col("cosine") >= scorer.close).groupBy("node")
+    lists = lists.agg(F.bool_or(new_link).alias("gained"), F.bool_and("fresh").alias("arrived"))
+    return tuple(lists.agg(F.count_if("gained") > 0, F.count_if("arrived") > 0).first())
+
+
 def _audit(links: DataFrame, nodes: DataFrame, scorer: Scorer, size: int, seed: int) -> float:
     """The mean share of its true links that a sampled vector has in the graph; 1 if none has any."""
+    nodes = nodes.select("node", "group", "vector", "copies")
     sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
     truth = _degrees(nodes.mapInArrow(lambda batches: scorer.true_links(sample, batches), "node long, linked long"))
     compared = truth.toDF("node", "true_links").join(_degrees(links), "node", "left")

@@ -93,3 +93,20 @@ def test_odd_vectors_link_with_nothing(spark):
     expected = [(row[0], 0, row[0], True) for row in rows] + [(200, 1, 200, True), (201, 1, 200, False)]
     expected += [(vec_id, 3, 100, vec_id == 100) for vec_id in (100, 100, 101, 102)]
     assert_same_rows(embedding_duplicates(vectors).drop("audited_recall"), expected)
+
+
+def test_pairs_closer_to_the_threshold_than_a_byte_can_tell_are_decided_on_whole_vectors(spark):
+    rng = np.random.RandomState(5)
+    planes = np.linalg.qr(rng.standard_normal((120, 48, 2)))[0]
+    angles = np.arccos(0.98) + np.tile([-1e-2, -1e-4, -1e-9, 1e-9, 1e-4, 1e-2], 20)[:, None]
+    vectors = np.concatenate([planes[:, :, 0], np.cos(angles) * planes[:, :, 0] + np.sin(angles) * planes[:, :, 1]])
+    labels = np.zeros(len(vectors), int)
+    expected = all_pairs(vectors, labels)
+    assert sum(links for _, links, _, _ in expected) == 120
+    assert_same_rows(embedding_duplicates(embeddings(spark, vectors, labels)).drop("audited_recall"), expected)
+
+
+def test_rows_that_share_only_their_id_have_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (5, [1.0, 0.01], 0), (5, [0.01, 1.0], 0), (7, [0.0, 1.0], 0), (8, [-0.0, 1.0], 0)]
+    found = embedding_duplicates(local_frame(spark, rows, EMBEDDINGS)).drop("audited_recall")
+    assert_same_rows(found, [(1, 1, 1, True), (5, 1, 1, False), (5, 2, 5, True), (7, 2, 5, False), (8, 2, 5, False)])
