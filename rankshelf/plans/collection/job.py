@@ -31,8 +31,11 @@ class Marketplace:
     slices: int = 8
 
     @classmethod
-    def recorded(cls, geo_responses: DataFrame, search_responses: DataFrame, slices: int = 2) -> "Marketplace":
-        """Services that answer from recorded traffic. Each slice reads the recording again, so few are best."""
+    def recorded(cls, geo_responses: DataFrame, search_responses: DataFrame, slices: int = 1) -> "Marketplace":
+        """Services that answer from recorded traffic.
+
+        Each slice scans the whole recording, so a second one would cost as much as starting over after a stop.
+        """
         return cls(
             geo=ReplayTransport(geo_responses, LOOKUP, "lookup_id", unrecorded=None),
             search=ReplayTransport(search_responses, REQUEST, "response_id"),
