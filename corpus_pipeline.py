@@ -2,8 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept and the data folder. Its result is
 written to the shared folder before the next stage starts, so a lost executor costs at most the running stage.
+
+As a program, `spark-submit corpus_pipeline.py --data FOLDER --output FOLDER` keeps every stage's result, and
+resumes after the last finished stage when it is started again.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.llm import recipe
@@ -12,6 +18,7 @@ from rankshelf.llm.minhash import drop_near_duplicates
 from rankshelf.llm.mixing import take_mix
 from rankshelf.llm.pieces import encode_and_verify
 from rankshelf.llm.quality import drop_low_quality
+from rankshelf.llm.staging import run_stages
 from rankshelf.llm.toxicity import drop_toxic
 from rankshelf.sources.scratch import materialize
 
@@ -58,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder does not hold yet, and print where each one's rows are."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run over the same data")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for stage in run_stages(spark, STAGES, given.data, given.output):
+        print(stage.name, stage.rows, "reused" if stage.reused else "written", stage.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
