@@ -1,6 +1,6 @@
 """The arithmetic of a context-mixing model, which predicts text bit by bit (after Mahoney, 2005).
 
-Each predictor hashes one context of a bit into a table that counts the zeros and ones seen there. A mixer adds
+Each predictor counts the zeros and ones seen in one context of a bit, apart from all other contexts. A mixer adds
 up the predictors' log odds, with a set of weights that a gate picks by how much the long contexts have seen. An
 adaptive map then corrects the sum by how earlier predictions of that strength turned out.
 
@@ -12,15 +12,18 @@ bits, so a corpus is reduced to its distinct events and their counts before any
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rankshelf.llm.spans import GOLDEN, WORD_BYTES, bounds_of, mix, scrambled_range, sum_groups, text_bytes
+from rankshelf.llm.spans import WORD_BYTES, bounds_of, list_array, mix, scrambled_range, sum_groups, text_bytes
 
 WORD_END, TEXT_END = ord(" "), ord("\n")
 WINDOW = 4
 DEPTH_SHIFT, HASH_SHIFT = 8 + 8 * WINDOW, 11 + 8 * WINDOW
 ORDERS = (1, 2, 3, 4)
+# The alphabet, not the corpus, limits how many contexts of up to this many bytes there are.
+SHORT_CONTEXT = 2
 PREDICTORS = len(ORDERS) + 1
 INPUTS = PREDICTORS + 1
 # A counter is one byte: exact for small counts, and in steps of about an eighth up to 10 ** 14.
@@ -33,6 +36,8 @@ GATES = int(np.prod(GATE_SHAPE))
 MAX_LOGIT = 16
 MAP_CELLS = 256 * (2 * MAX_LOGIT + 1)
 EVENTS_AT_ONCE = 2048
+# Costs are added up as whole numbers, so that a total does not depend on the order of its parts.
+UNITS_PER_BIT = 1 << 24
 MEMORY, MAX_STEP, MIXER_PRIOR, MAP_PRIOR = 0.98, 0.15, 2.0, 20.0
 FIRST_WEIGHTS = np.array([1 / PREDICTORS] * PREDICTORS + [0.0])
 
@@ -66,12 +71,14 @@ def find_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(events, text_ends[:, None] + np.arange(1, WINDOW)), bounds_of(sizes + 1)
 
 
-def context_slots(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """Per predictor and event, where in the table its context lies. A bit's counters are at that slot xor its node."""
-    masks = np.array([((1 << 8 * order) - 1) << 8 for order in range(WINDOW + 1)], np.uint64)
-    of_word = masks[events >> DEPTH_SHIFT & 7] | ~np.uint64((1 << DEPTH_SHIFT) - 1)
-    contexts = np.stack([events & mask | number for number, mask in enumerate([*masks[list(ORDERS)], of_word])])
-    return (mix(contexts + GOLDEN) >> (64 - table_bits)).view(np.int64)
+def context_cells(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per predictor and event, its *cell* (the whole context, then the byte) and whether that context is short."""
+    masks = np.array([(256 << 8 * order) - 1 for order in range(WINDOW + 1)], np.uint64)
+    depths = events >> DEPTH_SHIFT & 7
+    # No event has a depth of 7, so that mark keeps the cells of the orders apart from those of words.
+    cells = [events & masks[order] | (order << 3 | 7) << DEPTH_SHIFT for order in ORDERS]
+    cells.append(events & (masks[depths] | ~np.uint64((1 << DEPTH_SHIFT) - 1)))
+    return np.stack(cells), np.stack(np.broadcast_arrays(*[size <= SHORT_CONTEXT for size in (*ORDERS, depths)]))
 
 
 def split_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,16 +88,50 @@ def split_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_counters(counts: np.ndarray) -> np.ndarray:
-    """One 16-bit state per slot, from the counts of zeros and of ones of each slot in turn."""
-    return np.searchsorted((COUNT_LEVELS[1:] + COUNT_LEVELS[:-1]) / 2, counts).astype(np.uint8).view("<u2")
+    """One 16-bit state per pair of counts, of zeros and of ones, along the last axis."""
+    levels, is_large = counts.astype(np.uint8), counts > 16
+    levels[is_large] = np.searchsorted((COUNT_LEVELS[1:] + COUNT_LEVELS[:-1]) / 2, counts[is_large])
+    return levels.view("<u2")
+
+
+class Counters:
+    """The counts of cells, which may be given in parts. They are sorted, so those below a node lie side by side."""
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        order = np.argsort(cells)
+        distinct, starts = np.unique(cells[order], return_index=True)
+        self.cells = np.append(distinct, ~np.uint64(0))
+        self.before = np.concatenate([[0], np.cumsum(counts[order])])[np.append(starts, len(cells))]
+
+    def states(self, cells: np.ndarray) -> np.ndarray:
+        """For each bit of each cell's byte, the zeros and ones seen at its node. An unseen context has none."""
+        cells, which = np.unique(cells, return_inverse=True)
+        low, high = np.searchsorted(self.cells, cells >> 8 << 8), np.searchsorted(self.cells, cells | 255, "right")
+        counts = np.empty((8, len(cells), 2), np.int64)
+        for seen, shift in zip(counts, range(7, -1, -1)):
+            first_one = (cells >> shift | 1) << shift
+            has_zeros = self.cells[low] < first_one
+            middle = np.where(has_zeros, high, low)
+            has_both = np.flatnonzero(has_zeros & (self.cells[high - 1] >= first_one))
+            middle[has_both] = np.searchsorted(self.cells, first_one[has_both])
+            seen[:, 0], seen[:, 1] = self.before[middle] - self.before[low], self.before[high] - self.before[middle]
+            is_one = cells >= first_one
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return pack_counters(counts)[:, :, 0].T.take(which, axis=0)
+
+
+def count_contexts(events: np.ndarray, counts: np.ndarray, window_counts: np.ndarray, short: bool) -> Counters:
+    """The counters of the events' short contexts, or of their long ones. The orders go by `window_counts`."""
+    cells, is_short = context_cells(events)
+    amounts = np.stack([*[window_counts] * len(ORDERS), counts])
+    return Counters(cells[is_short == short], amounts[is_short == short])
 
 
 class Predictors:
-    """The counter table, read as the mixer's inputs."""
+    """The counters of all short contexts and of some long ones, read as the mixer's inputs for events of those."""
 
-    def __init__(self, counters: np.ndarray):
-        self.counters = counters
-        self.table_bits = len(counters).bit_length() - 1
+    def __init__(self, short: Counters, long: Counters):
+        self.short, self.long = short, long
         ones, zeros = COUNT_LEVELS[np.indices((256, 256)).reshape(2, -1)]
         self.log_odds = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)).astype(np.float32)
         self.word_gate = (np.digitize(zeros + ones, WORD_CONFIDENCE) * GATE_SHAPE[2]).astype(np.uint8)
@@ -102,7 +143,10 @@ class Predictors:
         With `leave_out`, each bit is first taken off its own counters, so that it looks as new text would.
         """
         nodes, bits = split_bytes(events)
-        states = self.counters.take(context_slots(events, self.table_bits)[:, :, None] ^ nodes).reshape(PREDICTORS, -1)
+        cells, is_short = context_cells(events)
+        states = np.empty((*cells.shape, 8), np.uint16)
+        states[is_short], states[~is_short] = self.short.states(cells[is_short]), self.long.states(cells[~is_short])
+        states = states.reshape(PREDICTORS, -1)
         if leave_out:
             shift = (8 * bits.ravel()).astype(np.uint16)
             own = states >> shift & 255
@@ -186,31 +230,32 @@ class Mixer:
         logits += self.corrections.take(_map_cells(nodes, logits))
         return np.log1p(np.exp(np.where(bits, -logits, logits))).reshape(-1, 8).sum(axis=1) / np.float32(np.log(2))
 
+    def cost_in_units(self, predictors: Predictors, events: np.ndarray) -> np.ndarray:
+        """The same in `UNITS_PER_BIT`, for any number of events. A repeated one is worked out once."""
+        distinct, which = np.unique(events, return_inverse=True)
+        parts = np.split(distinct, range(EVENTS_AT_ONCE, len(distinct), EVENTS_AT_ONCE))
+        costs = np.concatenate([self.cost(predictors, part) for part in parts])
+        return np.rint(costs * UNITS_PER_BIT).astype(np.int64)[which]
+
 
 class BitMeter:
-    """Adds up the bits of texts. It remembers the costs of recent events in a table of fixed size."""
+    """Adds up the costs of those events of texts that it was given, and lists the others."""
 
-    def __init__(self, predictors: Predictors, mixer: Mixer, memory_bits: int = 21):
-        self.predictors, self.mixer, self.shift = predictors, mixer, 64 - memory_bits
-        # No event has all bits set, because its depth is at most `WINDOW`.
-        self.events = np.full(1 << memory_bits, np.iinfo(np.uint64).max)
-        self.costs = np.zeros(1 << memory_bits, np.float32)
+    def __init__(self, keys: np.ndarray, costs: np.ndarray):
+        self.index, self.costs = pd.Index(keys), np.append(costs, 0)
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The total bits and the number of coded bytes of each text."""
+    def measure(self, texts: pa.Array) -> pa.Array:
+        """Per text, its `size` in coded bytes, the `cost` of its known events, and the `rare` ones that remain."""
         events, bounds = find_events(texts)
-        places = self._places(events)
-        costs = self.costs.take(places)
-        missing = np.flatnonzero(self.events.take(places) != events)
-        new, which = np.unique(events[missing], return_inverse=True)
-        parts = np.split(new, range(EVENTS_AT_ONCE, len(new), EVENTS_AT_ONCE))
-        new_costs = np.concatenate([self.mixer.cost(self.predictors, part) for part in parts])
-        costs[missing] = new_costs[which]
-        self.events[self._places(new)], self.costs[self._places(new)] = new, new_costs
-        return sum_groups(costs, bounds, np.float64), np.diff(bounds)
-
-    def _places(self, events: np.ndarray) -> np.ndarray:
-        return (((events ^ events >> 29) * GOLDEN) >> self.shift).view(np.int64)
+        keys = events.view(np.int64)
+        places = self.index.get_indexer(keys)
+        rare = np.flatnonzero(places < 0)
+        columns = {
+            "size": np.diff(bounds).astype(np.int64),
+            "cost": sum_groups(self.costs[places], bounds, np.int64),
+            "rare": list_array(keys[rare], np.searchsorted(rare, bounds)),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def _mixed(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,8 +1,12 @@
 """Scoring texts with a context-mixing model that is learned from the corpus.
 
-Training reads every training text once and sums its events over the cluster. From those counts the tasks fill
-the counter table, one stripe each. The events then pass once through online mixers, a bounded stream each,
-and the mixers are merged. Only the table, whose size is a parameter, and the merged mixer reach the application.
+Training reads every training text once and sums its events over the cluster. Those counts grow with the corpus,
+so they stay a table, dealt into *streams* of bounded size. All long contexts of an event end in the same three
+bytes, its *stem*, so a stream of whole stems holds all their counts. Only the short contexts, which the alphabet
+limits, are sent to every task. Each stream passes once through an online mixer, and the mixers are merged.
+
+Scoring sends the costs of the frequent events, which would be the hot keys of a join, to the tasks that read
+the texts. Every other event goes to its stream and is priced there, from the same counts.
 """
 
 from collections.abc import Iterator
@@ -12,113 +16,197 @@ from math import ceil, log10
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.llm.context_mixing import (
+    DEPTH_SHIFT,
+    SHORT_CONTEXT,
+    UNITS_PER_BIT,
+    WINDOW,
     BitMeter,
+    Counters,
     Mixer,
     OnlineMixer,
     Predictors,
-    context_slots,
+    count_contexts,
     find_events,
-    pack_counters,
-    split_bytes,
 )
 from rankshelf.llm.counting import count_keys
-from rankshelf.llm.frames import with_fields
+from rankshelf.llm.frames import broadcast_if_small, unused_name, with_fields
 from rankshelf.llm.spans import map_slices
+from rankshelf.operators.groups import group_figures
 from rankshelf.sources.scratch import materialize
 
-STRIPE_BITS = 16
-CODEC = "zstd"
 STREAM_EVENTS = 250_000
+SENT_EVENTS = 1 << 21
+WINDOW_MASK = (1 << DEPTH_SHIFT) - 1
+SHORT_MASK = (256 << 8 * SHORT_CONTEXT) - 1
+STEM_MASK = SHORT_MASK << 8
+
+
+@dataclass(frozen=True)
+class Contexts:
+    """The `count` of each training event's `key`, the `parts` of stems too large for a stream, and short counters."""
+
+    events: DataFrame
+    large_stems: DataFrame
+    n_streams: int
+    short: Broadcast
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Add the `stream` that holds the long contexts of each row's `key`. A large stem is parted by word."""
+        part = F.pmod(F.xxhash64(F.shiftright("key", DEPTH_SHIFT)), "parts")
+        placed = rows.join(self.large_stems, _stem() == F.col("stem"), "left")
+        return placed.select(*rows.columns, "parts", self._stream(part))
+
+    def streams(self) -> DataFrame:
+        """The events by `stream`. Each part of a large stem also gets its windows' counts, summed over all words."""
+        own = self.dealt(self.events)
+        windows = own.where("parts > 1").groupBy(F.col("key").bitwiseAND(WINDOW_MASK).alias("key"), "parts")
+        windows = windows.agg(F.sum("count").alias("window_count"))
+        windows = windows.selectExpr("*", "0L AS count", "explode(sequence(0, parts - 1)) AS part")
+        windows = windows.select("key", "count", "window_count", self._stream(F.col("part")))
+        return own.selectExpr("key", "count", "if(parts > 1, 0, count) AS window_count", "stream").union(windows)
+
+    def _stream(self, part: Column) -> Column:
+        return F.pmod(F.xxhash64(_stem(), part), self.n_streams).alias("stream")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the compressed `stripes` of the counter table, ready for the executors, and the mixer."""
+    """A trained model: the counts of all its `contexts`, and the mixer."""
 
-    stripes: Broadcast
+    contexts: Contexts
     mixer: Mixer
 
 
-def train_language_model(docs: DataFrame, text: str = "text", table_bits: int = 25) -> LanguageModel:
-    """Learn from all whole texts. The counter table has `2 ** table_bits` slots of two bytes.
+def train_language_model(docs: DataFrame, text: str = "text", stream_events: int = STREAM_EVENTS) -> LanguageModel:
+    """Learn from all whole texts. A task holds the counts of about `stream_events` distinct events at a time.
 
     A null text is empty, and a repeated one counts each time. Without any text, every byte costs eight bits.
     """
-    if not STRIPE_BITS <= table_bits <= 30:
-        raise ValueError(f"table_bits must be between {STRIPE_BITS} and 30")
     events = materialize(count_keys(docs, text, lambda texts: find_events(texts)[0]))
-    stripes = docs.sparkSession.sparkContext.broadcast(_counter_stripes(events, table_bits))
+    short = docs.sparkSession.sparkContext.broadcast(_short_counters(events))
+    stems = events.groupBy(_stem().alias("stem")).agg(F.ceil(F.count("*") / stream_events).alias("parts"))
+    large_stems = broadcast_if_small(materialize(stems.where("parts > 1")))
+    contexts = Contexts(events, large_stems, max(ceil(events.count() / stream_events), 1), short)
 
     def learn(stream: pa.Table) -> pa.Table:
-        mixer = OnlineMixer(unpack_predictors(stripes.value))
-        mixer.learn(stream["key"].to_numpy().view(np.uint64), stream["count"].to_numpy())
+        mixer, counts = OnlineMixer(stream_predictors(short.value, stream)), stream["count"].to_numpy()
+        if counts.any():
+            mixer.learn(_events(stream)[counts > 0], counts[counts > 0])
         return pa.table({"place": np.arange(Mixer.SUMMARY_SIZE), "value": mixer.summary()})
 
-    streams = max(ceil(events.count() / STREAM_EVENTS), 1)
-    dealt = events.withColumn("stream", F.pmod(F.xxhash64(F.shiftright("key", 8)), streams))
-    summaries = dealt.groupBy("stream").applyInArrow(learn, "place long, value double")
+    summaries = contexts.streams().groupBy("stream").applyInArrow(learn, "place long, value double")
     sums = summaries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(Mixer.SUMMARY_SIZE)
     total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return LanguageModel(stripes, Mixer.from_summaries(total))
+    return LanguageModel(contexts, Mixer.from_summaries(total))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, text: str = "text", max_sent_events: int = SENT_EVENTS
+) -> DataFrame:
     """Add `score`, the log10 probability of the whole text, and its `bits_per_byte`.
 
     The bytes are those of the text's words, with A to Z lowered, one after each word and one at the end. So a
     null or empty text is its end alone. Equal texts get equal scores, whatever their other columns hold.
-    Columns named like the new ones are replaced, and an empty table stays empty.
+    Columns named like the new ones are replaced, and an empty table stays empty. The result does not depend on
+    `max_sent_events`, which bounds the costs that are sent to every task.
     """
-    stripes, mixer = model.stripes, model.mixer
+    known, figures = (unused_name(docs, stem) for stem in ("fingerprint", "figures"))
+    scores = text_scores(docs, model, text, max_sent_events)
+    scores = scores.select(F.col("fingerprint").alias(known), F.struct("score", "bits_per_byte").alias(figures))
+    joined = docs.withColumn(known, fingerprint(text)).join(scores, known, "left")
+    return with_fields(joined, F.col(figures)).drop(known, figures)
+
+
+def text_scores(
+    docs: DataFrame, model: LanguageModel, text: str = "text", max_sent_events: int = SENT_EVENTS
+) -> DataFrame:
+    """`score` and `bits_per_byte` by the `fingerprint` of each distinct text, for rows that leave their text behind."""
+    frequent = _frequent(model.contexts.events, max_sent_events)
+    costs = _summed_costs(frequent.selectExpr("key AS row", "key"), model).toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast((costs["row"].to_numpy(), costs["cost"].to_numpy()))
+
+    @F.arrow_udf("size long, cost long, rare array<long>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        meter = BitMeter(*sent.value)
+        for batch in batches:
+            yield map_slices(meter.measure, batch)
 
-    @F.arrow_udf("score double, bits_per_byte double")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        meter = BitMeter(unpack_predictors(stripes.value), mixer)
+    rows = docs.select(fingerprint(text).alias("fingerprint"), measure(text).alias("own"))
+    rows = materialize(rows.select("fingerprint", "own.*", F.monotonically_increasing_id().alias("row")))
+    rare = _summed_costs(rows.select("row", F.explode("rare").alias("key")), model)
+    rows = rows.join(rare.groupBy("row").agg(F.sum("cost").alias("rare_cost")), "row", "left")
+    bits = F.max(F.col("cost") + F.zeroifnull("rare_cost")) / UNITS_PER_BIT
+    figures = (-bits * log10(2)).alias("score"), (bits / F.max("size")).alias("bits_per_byte")
+    return group_figures(rows, ["fingerprint"], *figures)
 
-        def score(texts: pa.Array) -> pa.Array:
-            bits, size = meter.measure(texts)
-            return pa.StructArray.from_arrays([-bits * log10(2), bits / size], ["score", "bits_per_byte"])
 
-        for batch in batches:
-            yield map_slices(score, batch)
+def fingerprint(text: str) -> Column:
+    """128 bits by which a text finds its scores."""
+    return F.array(*[F.xxhash64(F.lit(seed), text) for seed in range(2)])
 
-    return with_fields(docs, scores(text))
 
+def stream_predictors(short: Counters, stream: pa.Table) -> Predictors:
+    """The predictors for any event that is dealt to this stream."""
+    counts = stream["count"].to_numpy(), stream["window_count"].to_numpy()
+    return Predictors(short, count_contexts(_events(stream), *counts, short=False))
 
-def unpack_predictors(stripes: list[bytes | None]) -> Predictors:
-    """The counter table from its compressed stripes. One that no context fell into is None."""
-    table = np.zeros((len(stripes), 1 << STRIPE_BITS), np.uint16)
-    for counters, packed in zip(table, stripes):
-        if packed:
-            counters[:] = np.frombuffer(pa.decompress(packed, counters.nbytes, CODEC), "<u2")
-    return Predictors(table.ravel())
 
+def _stem() -> Column:
+    return F.col("key").bitwiseAND(STEM_MASK)
 
-def _counter_stripes(events: DataFrame, table_bits: int) -> list[bytes | None]:
-    """Sum the events by context slot and byte, so that no context is hot, and count their bits stripe by stripe."""
 
-    def by_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy()
-            cells = context_slots(keys.view(np.uint64), table_bits) << 8 | keys & 255
-            yield pa.record_batch({"cell": cells.ravel(), "count": np.tile(batch["count"].to_numpy(), len(cells))})
+def _events(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["key"].to_numpy().view(np.uint64)
+
+
+def _short_counters(events: DataFrame) -> Counters:
+    """Sum the events by as much of them as the short contexts see."""
+    key = F.col("key")
+    is_early = F.shiftright(key, DEPTH_SHIFT).bitwiseAND(7) <= SHORT_CONTEXT
+    word = F.when(is_early, key.bitwiseAND(~WINDOW_MASK)).otherwise(WINDOW << DEPTH_SHIFT)
+    seen = events.groupBy(word.bitwiseOR(key.bitwiseAND(SHORT_MASK)).alias("key"))
+    seen = seen.agg(F.sum("count").alias("count")).toArrow()
+    counts = seen["count"].to_numpy()
+    return count_contexts(_events(seen), counts, counts, short=True)
+
+
+def _frequent(events: DataFrame, at_most: int) -> DataFrame:
+    kinds, least = 0, 1 << 62
+    classes = events.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    for _, lowest, size in sorted(classes.collect(), reverse=True):
+        kinds += size
+        least = lowest if kinds <= at_most else least
+    return events.where(F.col("count") >= least)
+
+
+def _summed_costs(requests: DataFrame, model: LanguageModel) -> DataFrame:
+    """Partial sums by `row` of the `cost` of each request's `key`. A stream is held while its requests pass by."""
+    short, mixer = model.contexts.short, model.mixer
 
-    def fill_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << STRIPE_BITS)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream, held, predictors = None, [], None
         for batch in batches:
-            cells = batch["cell"].to_numpy()
-            nodes, bits = split_bytes(cells)
-            slots = (cells[:, None] >> 8 ^ nodes) % (1 << STRIPE_BITS)
-            counts += np.bincount((2 * slots + bits).ravel(), np.repeat(batch["count"].to_numpy(), 8), len(counts))
-        packed = pa.compress(pack_counters(counts), CODEC, asbytes=True)
-        yield pa.record_batch({"stripe": [key[0].as_py()], "counters": [packed]})
-
-    cells = events.mapInArrow(by_slot, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    stripes = cells.withColumn("stripe", F.shiftright("cell", 8 + STRIPE_BITS)).groupBy("stripe")
-    filled = dict(stripes.applyInArrow(fill_stripe, "stripe long, counters binary").collect())
-    return [filled.get(stripe) for stripe in range(1 << (table_bits - STRIPE_BITS))]
+            turns = batch["turn"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(turns)) + 1), len(batch)]
+            for start, stop in zip(cuts, cuts[1:]):
+                part, (own_stream, asks) = batch[start:stop], divmod(turns[start], 2)
+                if own_stream != stream:
+                    stream, held, predictors = own_stream, [], None
+                if not asks:
+                    held.append(part)
+                    continue
+                predictors = predictors or stream_predictors(short.value, pa.Table.from_batches(held, batch.schema))
+                rows, which = np.unique(part["row"].to_numpy(), return_inverse=True)
+                sums = np.zeros(len(rows), np.int64)
+                np.add.at(sums, which, mixer.cost_in_units(predictors, _events(part)))
+                yield pa.record_batch({"row": rows, "cost": sums})
+
+    requests = model.contexts.dealt(requests).drop("parts")
+    rows = model.contexts.streams().unionByName(requests, allowMissingColumns=True).repartition("stream")
+    rows = rows.withColumn("turn", 2 * F.col("stream") + F.col("row").isNotNull().cast("int")).drop("stream")
+    return rows.sortWithinPartitions("turn").mapInArrow(answer, "row long, cost long")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankshelf.llm import recipe
 from rankshelf.llm.extraction import deduce_templates, extract_main_text
 from rankshelf.llm.frames import word_count
-from rankshelf.llm.language_model import score_texts, train_language_model
+from rankshelf.llm.language_model import fingerprint, text_scores, train_language_model
 from rankshelf.llm.minhash import near_duplicates
 from rankshelf.llm.mixing import apply_mix
 from rankshelf.llm.neighbours import embedding_duplicates
@@ -67,8 +67,9 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     documents = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     training = documents.where("NOT held_out")
-    scored = score_unigrams(score_texts(documents, train_language_model(training)), count_unigrams(training))
-    return scored.select(
+    scores = text_scores(documents, train_language_model(training))
+    scored = score_unigrams(documents.withColumn("fingerprint", fingerprint("text")), count_unigrams(training))
+    return scored.join(scores, "fingerprint", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rankshelf.llm.context_mixing import BitMeter, Mixer, find_events
-from rankshelf.llm.language_model import score_texts, train_language_model, unpack_predictors
+from rankshelf.llm.context_mixing import Mixer, Predictors, count_contexts, find_events, pack_counters
+from rankshelf.llm.language_model import score_texts, train_language_model
 from rankshelf.llm.queries import document_lm_scores
 from rankshelf.llm.unigram import count_unigrams, score_unigrams
 from tests.comparing import assert_same_rows
@@ -22,11 +22,18 @@ from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, prose, with_c
 def model(spark):
     rng = Random(0)
     texts = [prose(rng, 200) + " red fox blue owl" * 3 for _ in range(300)]
-    return train_language_model(documents(spark, texts + ODD_TEXTS), table_bits=20)
+    return train_language_model(documents(spark, texts + ODD_TEXTS))
+
+
+def all_predictors(model) -> Predictors:
+    """The counters of all contexts in one place, without any streams."""
+    events = model.contexts.events.toArrow()
+    keys, counts = events["key"].to_numpy().view(np.uint64), events["count"].to_numpy()
+    return Predictors(*[count_contexts(keys, counts, counts, short) for short in (True, False)])
 
 
 def bits_per_byte(spark, model, texts) -> list[float]:
-    return [row.bits_per_byte for row in score_texts(documents(spark, texts), model).collect()]
+    return [row.bits_per_byte for row in score_texts(documents(spark, texts), model).orderBy("doc_id").collect()]
 
 
 def test_events_spell_each_text_and_see_nothing_of_its_neighbours():
@@ -39,19 +46,56 @@ def test_events_spell_each_text_and_see_nothing_of_its_neighbours():
 
 
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_any_context(model):
-    predictors = unpack_predictors(model.stripes.value)
+    predictors = all_predictors(model)
     for event in find_events(pa.array(["the kalomi qqq"]))[0]:
         costs = model.mixer.cost(predictors, event >> 8 << 8 | np.arange(256, dtype=np.uint64))
         assert np.sum(2.0**-costs) == pytest.approx(1, abs=1e-4)
 
 
-def test_remembering_costs_changes_no_total(model):
-    texts = pa.array([prose(Random(seed), 300) for seed in range(5)])
-    predictors = unpack_predictors(model.stripes.value)
-    meter = BitMeter(predictors, model.mixer, memory_bits=6)
-    direct = [model.mixer.cost(predictors, find_events(texts[row : row + 1])[0]).sum(dtype=float) for row in range(5)]
-    for _ in range(2):
-        assert meter.measure(texts)[0] == pytest.approx(direct)
+@pytest.mark.parametrize("max_sent_events", [0, 64, 1 << 21])
+def test_sending_costs_ahead_changes_no_total(spark, model, max_sent_events):
+    texts, predictors = [prose(Random(seed), 300) for seed in range(5)], all_predictors(model)
+    direct = [model.mixer.cost(predictors, find_events(pa.array([text]))[0]).sum(dtype=float) for text in texts]
+    scored = score_texts(documents(spark, texts), model, max_sent_events=max_sent_events).orderBy("doc_id")
+    assert [-row.score / log10(2) for row in scored.collect()] == pytest.approx(direct)
+
+
+def test_words_with_one_ending_are_spread_over_streams_and_keep_their_counts(spark):
+    rng = Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=4)) + "ing" for _ in range(400)) for _ in range(3)]
+    spread = train_language_model(documents(spark, texts[:2]), stream_events=100)
+    assert spread.contexts.large_stems.agg(F.max("parts")).first()[0] > 5
+    direct = [spread.mixer.cost(all_predictors(spread), find_events(pa.array([text]))[0]) for text in texts]
+    assert bits_per_byte(spark, spread, texts) == pytest.approx([costs.mean(dtype=float) for costs in direct])
+
+
+def test_every_context_has_the_counts_of_its_own_bits():
+    def bit_contexts(text):
+        spelled = b"\n" * 4 + "".join(f"{word} " for word in lowered_words(text)).encode() + b"\n"
+        for end in range(4, len(spelled)):
+            word = spelled[4:end].rpartition(b" ")[2]
+            contexts = [*[spelled[end - order : end] for order in (1, 2, 3, 4)], word]
+            for shift in range(7, -1, -1):
+                node, bit = divmod((256 | spelled[end]) >> shift, 2)
+                yield [(*context, node) for context in enumerate(contexts)], bit
+
+    training, unseen = prose(Random(5), 600), prose(Random(6), 100) + " qqq é"
+    seen = Counter((context, bit) for contexts, bit in bit_contexts(training) for context in contexts)
+    expected = np.array([[(seen[one, 0], seen[one, 1]) for one in contexts] for contexts, _ in bit_contexts(unseen)])
+    keys, counts = np.unique(find_events(pa.array([training]))[0], return_counts=True)
+    predictors = Predictors(*[count_contexts(keys, counts, counts, short) for short in (True, False)])
+    inputs = predictors.read(find_events(pa.array([unseen]))[0])[0]
+    assert np.array_equal(inputs[:-1].T, predictors.log_odds[pack_counters(expected)[:, :, 0]])
+
+
+def test_unseen_contexts_read_no_counts_however_many_others_were_seen(spark):
+    # Random letters and digits, made up so that the scored texts share no context with the training texts.
+    rng = Random(7)
+    trained = train_language_model(documents(spark, ["".join(rng.choices("abcdefghijklmnop ", k=100_000))]))
+    trained = replace(trained, mixer=Mixer.from_summaries(np.zeros(Mixer.SUMMARY_SIZE)))
+    texts = ["0", "0" + "".join(rng.choices("0123456789", k=2000))]
+    short, long = score_texts(documents(spark, texts), trained).orderBy("doc_id").collect()
+    assert (short.score - long.score) / log10(2) == pytest.approx(8 * 2000, abs=0.01)
 
 
 def test_unseen_prose_costs_less_than_noise_and_word_order_matters(spark, model):
@@ -77,7 +121,7 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 
 
 def test_without_training_every_byte_costs_eight_bits(spark):
-    blank = train_language_model(documents(spark, []), table_bits=16)
+    blank = train_language_model(documents(spark, []))
     assert bits_per_byte(spark, blank, ["any text"]) == pytest.approx([8])
 
 
