@@ -80,6 +80,15 @@ class Scorer:
         one, other, cosines, crowded = map(np.concatenate, zip(*found))
         return pa.Table.from_batches([_scored(leaves, one, leaves, other, cosines, crowded)])
 
+    def across_parts(self, tile: pa.Table, low: int, high: int) -> pa.Table:
+        """All links between the parts `low` and `high` of a leaf, which may be the same, except inside a `crowd`."""
+        units, parts = unit_vectors(tile["vector"]), tile["part"].to_numpy()
+        ones, others = tile.filter(parts == low), tile.filter(parts == high)
+        cosines = units[parts == low] @ units[parts == high].T
+        linked = (cosines >= self.threshold) & (ones["crowd"].to_numpy()[:, None] != others["crowd"].to_numpy())
+        one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
+        return pa.Table.from_batches([_scored(ones, one, others, other, cosines[one, other])])
+
     def in_core(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
         """Whether each vector is so close to its centre that it is linked with every other that is."""
         return pa.array(pair_cosines(vectors, centres) >= cos(acos(self.threshold) / 2) + CORE_MARGIN)
@@ -113,18 +122,13 @@ class Scorer:
                 for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(values // VALUES_AT_ONCE)) + 1):
                     yield self._answer(part.slice(rows[0], len(rows)), block, units)
 
-    def true_links(self, sample: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Partial counts, by brute force, of the vectors in the batches that are `linked` with a sampled `node`."""
-        sampled_groups = sample["group"].to_numpy()
-        step = max(VALUES_AT_ONCE // max(len(sample), 1), 1)
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            groups = part["group"].to_numpy()
-            for group in np.intersect1d(groups, sampled_groups):
-                ones, others = sample.filter(sampled_groups == group), part.filter(groups == group)
-                cosines = unit_vectors(ones["vector"]) @ unit_vectors(others["vector"]).T
-                differ = ones["node"].to_numpy()[:, None] != others["node"].to_numpy()
-                counts = ((cosines >= self.threshold) & differ) @ others["copies"].to_numpy()
-                yield pa.record_batch({"node": ones["node"].to_numpy(), "linked": counts}).filter(counts > 0)
+    def true_links(self, tile: pa.Table) -> pa.Table:
+        """For each `node` of the tile that `asks`, how many of its other vectors are `linked` with it."""
+        units, nodes, asks = unit_vectors(tile["vector"]), tile["node"].to_numpy(), tile["asks"].to_numpy()
+        linked = (units[asks] @ units[~asks].T >= self.threshold) & (nodes[asks, None] != nodes[~asks])
+        counts = np.einsum("ij,j->i", linked, tile["copies"].to_numpy()[~asks])
+        askers = tile.select(["group", "node", "weight"]).filter(asks)
+        return askers.append_column("linked", pa.array(counts)).filter(counts > 0)
 
     def _within_leaf(self, units: np.ndarray, fills_lists: bool) -> tuple[np.ndarray, ...]:
         """Pair each vector with as many others as a plain list holds, and with the first of its crowd.

@@ -4,8 +4,9 @@ A neighbour's neighbour is likely a neighbour. Lists are seeded from the leaves
 each round joins every vector to the lists of some of its neighbours, scores what is new and keeps the best.
 A list never loses an entry at or above the threshold: once those saturate it, it is enlarged by as many places.
 Once a round brings no vector its first close neighbour, only those that have one go on, to complete their groups.
-When a round finds no more links, a sample of the vectors is compared with all rows. If the graph holds too few
-of their true links, the lists are doubled, more trees are added, and the descent goes on.
+When a round finds no more links, a share of each label's vectors is compared with all of that label. If the graph
+holds too few of their true links, the lists are doubled, more trees are added, and the descent goes on. A label
+that still falls short, or whose sample has no link to judge it by, is compared exactly, block by block.
 
 Equal vectors are one node. Trees and descent shuffle them at one byte per component, and the links that they find
 are then confirmed (see `codes`). Lists are stored as one row per entry, and are handled in pieces that each lie in
@@ -33,6 +34,8 @@ from rankshelf.sources.scratch import materialize
 SEED_MISS_RATE = 0.002
 # The lists of two trees overlap, which is all that the descent needs to start. More trees only add close pairs.
 LIST_TREES = 2
+# However large a label is, one in this many of its vectors is audited.
+AUDIT_ONE_IN = 50
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class Descent:
     """`neighbours` is the length of a list besides its links. `audits` bounds how often the search is widened.
 
     A vector with more than `max_links` links in one leaf forms a crowd with those around it. No link is lost by that.
+    An audit takes at least about `audited_vectors` of each label, and `min_recall` holds for each label on its own.
     """
 
     threshold: float = 0.98
@@ -107,12 +111,17 @@ def find_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     for audit in range(descent.audits):
         scorer = Scorer(widened(descent.threshold, slack), descent.neighbours << audit, descent.max_links)
         trees = descent.trees or ceil(log(SEED_MISS_RATE) / log(max(1 - scorer.same_side**deepest, SEED_MISS_RATE)))
-        seeds = _leaf_neighbours(codes, count, scorer, range(audit * trees, (audit + 1) * trees), descent)
+        placed = _in_leaves(codes, scorer, range(audit * trees, (audit + 1) * trees))
+        parts = group_figures(placed, ["leaf"], F.ceil(F.count("*") / (4 * descent.leaf_size)).alias("parts"))
+        large = broadcast_if_small(materialize(parts.where("parts > 1")))
+        seeds = _leaf_neighbours(placed.join(large, "leaf", "left"), count * trees // descent.block_size + 1, scorer)
         graph = _merge(graph, outside_crowds(seeds, crowds), scorer)
         if crowds is None and not graph.where("crowded").isEmpty():
             crowds = broadcast_if_small(find_crowds(graph.where("crowded")))
             counted = count_within_crowds(nodes.join(crowds, "node"), exact, descent.block_size)
             graph = materialize(outside_crowds(graph, crowds))
+        if not large.isEmpty():
+            graph = _merge(graph, _links_in_leaves(placed.join(large, "leaf"), crowds, scorer, descent), scorer)
         found_links = everyone = True
         while found_links:
             turn += 1
@@ -122,10 +131,19 @@ def find_links(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         links = confirm_links(graph.where(F.col("cosine") >= scorer.threshold), nodes, descent.threshold, slack)
         links = materialize(links.join(nodes.selectExpr("node AS other", "copies AS linked"), "other"))
         links = links if counted is None else links.unionByName(counted)
-        recall = _audit(links, nodes, exact, descent.audited_vectors, audit)
-        if recall >= descent.min_recall:
+        truth = _sampled_truth(sized, exact, descent, audit)
+        recalls = _shares_found(truth, links).groupBy("group").agg(F.avg("share").alias("recall"))
+        falls_short = F.col("recall").isNull() | (F.col("recall") < descent.min_recall)
+        unproven = materialize(sizes.join(recalls, "group", "left").where(falls_short))
+        if unproven.where("recall IS NOT NULL").isEmpty():
             break
-    return links, recall
+    if not unproven.isEmpty():
+        members = nodes.join(broadcast_if_small(unproven), "group", "left_semi").withColumn("crowd", F.col("group"))
+        proven = links.join(members, "node", "left_anti")
+        links = materialize(proven.unionByName(count_within_crowds(members, exact, descent.block_size)))
+    recall = _shares_found(truth, links).agg(F.sum(F.col("share") * F.col("weight")) / F.sum("weight")).first()[0]
+    # Without any link in the sample, every label has been compared exactly.
+    return links, 1.0 if recall is None else recall
 
 
 def _content() -> Column:
@@ -137,33 +155,62 @@ def _degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def _leaf_neighbours(nodes: DataFrame, count: int, scorer: Scorer, trees: range, descent: Descent) -> DataFrame:
-    """The best neighbours of each of the `count` vectors in its leaf of each tree.
-
-    Crowded leaves are split at random, anew per tree. The leaves reach the scorer in bundles of about one block.
-    """
+def _in_leaves(nodes: DataFrame, scorer: Scorer, trees: range) -> DataFrame:
+    """Each vector once per `tree`, with its `leaf` there."""
 
     @F.arrow_udf("array<long>")
     def leaves(vectors: pa.Array, depths: pa.Array) -> pa.Array:
         return scorer.leaves(vectors, depths, trees)
 
+    placed = nodes.select("*", F.posexplode_outer(leaves("vector", "depth")).alias("tree", "leaf"))
+    return placed.withColumn("leaf", F.xxhash64("group", "leaf"))
+
+
+def _leaf_neighbours(placed: DataFrame, bundles: int, scorer: Scorer) -> DataFrame:
+    """The best neighbours of each vector in its leaves, which reach the scorer in `bundles` of about one block.
+
+    A large leaf is split into random `parts`. That fills the lists and shows its crowds; `_links_in_leaves` does
+    the rest.
+    """
+
     def compare(bundle: pa.Table) -> pa.Table:
         return scorer.within_leaves(bundle)
 
-    placed = nodes.select("*", F.posexplode_outer(leaves("vector", "depth")).alias("tree", "leaf"))
-    placed = placed.withColumn("leaf", F.xxhash64("group", "leaf"))
-    parts = group_figures(placed, ["leaf"], F.ceil(F.count("*") / (4 * descent.leaf_size)).alias("parts"))
-    placed = placed.join(broadcast_if_small(materialize(parts.where("parts > 1"))), "leaf", "left").select(
+    placed = placed.select(
         "node",
         "block",
         "vector",
         F.xxhash64("leaf", F.pmod(F.xxhash64("leaf", "node"), "parts")).alias("leaf"),
         (F.col("tree") < LIST_TREES).alias("fills_lists"),
     )
-    bundles = count * len(trees) // descent.block_size + 1
     return placed.withColumn("bundle", F.pmod("leaf", bundles)).groupBy("bundle").applyInArrow(compare, SCORED)
 
 
+def _links_in_leaves(placed: DataFrame, crowds: DataFrame | None, scorer: Scorer, descent: Descent) -> DataFrame:
+    """All links in leaves of any size, found in tiles of two parts, except those that crowds have counted.
+
+    The parts of a leaf's largest crowd, numbered from -1 downwards, need not meet each other.
+    """
+
+    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return scorer.across_parts(tile, key[1].as_py(), key[2].as_py())
+
+    if crowds is None:
+        placed = placed.withColumns({"crowd": F.col("node"), "inside": F.lit(False)})
+    else:
+        largest = group_figures(placed.join(crowds, "node"), ["leaf"], F.mode("crowd", True).alias("largest"))
+        placed = placed.join(crowds, "node", "left").join(broadcast_if_small(materialize(largest)), "leaf", "left")
+        placed = placed.withColumns({"crowd": F.nvl("crowd", "node"), "inside": F.expr("(crowd = largest) IS TRUE")})
+    inner, outer = (F.ceil(F.count_if(side) / descent.block_size) for side in (F.col("inside"), ~F.col("inside")))
+    figures = materialize(group_figures(placed, ["leaf"], inner.alias("inner_parts"), outer.alias("outer_parts")))
+    placed = placed.join(broadcast_if_small(figures.where("outer_parts > 0")), "leaf")
+    part = F.expr("if(inside, -1 - pmod(xxhash64(node), inner_parts), pmod(xxhash64(node), outer_parts))")
+    met = F.explode(F.expr("sequence(if(inside, 0, -inner_parts), outer_parts - 1)"))
+    tiles = placed.select("leaf", "node", "block", "vector", "crowd", part.alias("part"), met.alias("met"))
+    tiles = tiles.withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
+    return tiles.groupBy("leaf", "low", "high").applyInArrow(compare, SCORED)
+
+
 def _merge(graph: DataFrame | None, scored: DataFrame, scorer: Scorer) -> DataFrame:
     """Offer each scored pair to the lists of both its ends. Entries that a list did not have before are `fresh`."""
     forward = F.struct("node", "block", "other", "other_block")
@@ -220,10 +267,27 @@ def _progress(graph: DataFrame, scorer: Scorer) -> tuple[bool, bool]:
     return tuple(lists.agg(F.count_if("gained") > 0, F.count_if("arrived") > 0).first())
 
 
-def _audit(links: DataFrame, nodes: DataFrame, scorer: Scorer, size: int, seed: int) -> float:
-    """The mean share of its true links that a sampled vector has in the graph; 1 if none has any."""
-    nodes = nodes.select("node", "group", "vector", "copies")
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
-    truth = _degrees(nodes.mapInArrow(lambda batches: scorer.true_links(sample, batches), "node long, linked long"))
-    compared = truth.toDF("node", "true_links").join(_degrees(links), "node", "left")
-    return compared.agg(F.coalesce(F.avg(F.zeroifnull("linked") / F.col("true_links")), F.lit(1.0))).first()[0]
+def _sampled_truth(nodes: DataFrame, scorer: Scorer, descent: Descent, seed: int) -> DataFrame:
+    """The `true_links` of sampled vectors that have any, by brute force. Each stands for `weight` of its group."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return scorer.true_links(tile)
+
+    weight = F.least(F.greatest(F.floor(F.col("size") / descent.audited_vectors), F.lit(1)), F.lit(AUDIT_ONE_IN))
+    blocks = {"blocks": F.col("size"), "sampled_blocks": F.col("size") / weight}
+    nodes = nodes.withColumns({name: F.ceil(size / descent.block_size) for name, size in blocks.items()})
+    nodes, carried = nodes.withColumn("weight", weight), ("group", "node", "vector", "copies", "weight")
+    sample = nodes.where(F.pmod(F.xxhash64("node", F.lit(seed)), "weight") == 0).selectExpr(
+        *carried, "true AS asks", "pmod(xxhash64(node), sampled_blocks) AS one", "explode(sequence(0, blocks - 1)) met"
+    )
+    everyone = nodes.selectExpr(
+        *carried, "false AS asks", "explode(sequence(0, sampled_blocks - 1)) AS one", "pmod(xxhash64(node), blocks) met"
+    )
+    tiles = sample.unionByName(everyone).groupBy("group", "one", "met")
+    counts = tiles.applyInArrow(count, "group long, node long, weight long, linked long")
+    return materialize(counts.groupBy("group", "node", "weight").agg(F.sum("linked").alias("true_links")))
+
+
+def _shares_found(truth: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `share` of its true links that each sampled vector has in the graph."""
+    return truth.join(_degrees(links), "node", "left").withColumn("share", F.zeroifnull("linked") / F.col("true_links"))

@@ -81,6 +81,29 @@ def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells_how_much(spa
     assert rows[0].audited_recall > 0.97
 
 
+@pytest.mark.parametrize("n_crowded", [0, 300])
+def test_pairs_inside_a_large_topic_meet_without_help_from_the_audit(spark, n_crowded):
+    rng = np.random.RandomState(6)
+    topic = 1 + 0.25 * rng.standard_normal((3000, 96))
+    pairs = topic[:40] + 0.05 * rng.standard_normal((40, 96))
+    vectors = np.concatenate([topic, pairs, topic[-1] + 0.02 * rng.standard_normal((n_crowded, 96))])
+    labels = np.zeros(len(vectors), int)
+    descent = Descent(neighbours=2, max_links=4, leaf_size=4, block_size=500, min_recall=0, audits=1)
+    found = embedding_duplicates(embeddings(spark, vectors, labels), descent)
+    assert_same_rows(found.drop("audited_recall"), all_pairs(vectors, labels))
+
+
+@pytest.mark.parametrize("audited_vectors", [1, 1000], ids=["no link sampled", "low recall"])
+def test_a_label_that_the_audit_cannot_vouch_for_is_compared_exactly(spark, audited_vectors):
+    rng = np.random.RandomState(7)
+    apart = rng.standard_normal((1500, 64))
+    vectors = np.concatenate([apart, apart[:8] + 0.17 * rng.standard_normal((8, 64))])
+    labels = np.zeros(len(vectors), int)
+    descent = Descent(leaf_size=1, block_size=500, audited_vectors=audited_vectors, audits=1, trees=1)
+    found = embedding_duplicates(embeddings(spark, vectors, labels), descent)
+    assert_same_rows(found, [(*row, 1.0) for row in all_pairs(vectors, labels)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [(None, 1), ([], 1), ([0.0, -0.0], 1), ([1.0, None], 1), ([1.0, nan], 1), ([inf, 1.0], 1), ([1.0], None)]
