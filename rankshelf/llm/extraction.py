@@ -1,12 +1,14 @@
 """The main text of web pages, found by comparing the pages of each host with each other.
 
-The first pass turns every page into tokens. A token's occurrence vector, which says how often it is on each page
-of its host, is never built: a sum of hashes stands for it, so Spark can aggregate it piecemeal and a host may
-hold any share of the pages. Only the tokens that most of a host's pages have come together in one task, and
-those are at most twice as many as an average page has. The second pass fills each page into its host's template.
+The first pass finds each host's layouts: every page votes for one, and then belongs to the most voted that it fits.
+The second turns every page into tokens. A token's occurrence vector, which says how often it is on each page of
+its layout, is never built: a sum of hashes stands for it, so Spark can aggregate it piecemeal and a host may
+hold any share of the pages. Only the tokens that most of a layout's pages have come together in one task, and
+those are at most twice as many as an average page has. The third pass fills each page into its layout's template.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import asdict
 
 import pyarrow as pa
@@ -17,46 +19,62 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from rankshelf.llm.frames import MAX_BROADCAST_ROWS, unused_name
 from rankshelf.llm.markup import Page
 from rankshelf.llm.spans import map_slices
-from rankshelf.llm.templates import Template, deduce_template, extract
+from rankshelf.llm.templates import Template, deduce_template, extract, likely_opening, possible_layouts
 from rankshelf.operators.groups import group_figures
 from rankshelf.sources.scratch import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 FIGURES = ("occurrences", "prose", "linked")
 TOKEN = pa.struct(
-    {"token": pa.int64(), "parent": pa.int64(), "tag": pa.string(), "kind": pa.int32()}
+    {"layout": pa.int64(), "token": pa.int64(), "parent": pa.int64(), "tag": pa.string(), "kind": pa.int32()}
     | dict.fromkeys(FIGURES, pa.int64())
 )
 PATH_LISTS = ("boilerplate", "beside", "fixed")
-TEMPLATE = pa.schema({"host": pa.string(), "main": pa.int64(), **dict.fromkeys(PATH_LISTS, pa.list_(pa.int64()))})
+TEMPLATE = pa.schema(
+    {"host": pa.string(), "layout": pa.int64(), "main": pa.int64(), **dict.fromkeys(PATH_LISTS, pa.list_(pa.int64()))}
+)
+VOTE = pa.struct({"layout": pa.int64(), "votes": pa.int64()})
+# The pages of a host that fit none of its layouts are compared with each other under this name.
+OTHER_PAGES = -1
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, url: str = "url", html: str = "html") -> DataFrame:
-    """One template per host that has `min_pages` pages or more, learned from all of them.
+    """One template per `host` and `layout` that has `min_pages` pages or more, learned from all of them.
 
     Null html is an empty page, a repeated page counts each time, and pages without a host teach nothing.
     """
 
+    @F.arrow_udf(from_arrow_type(pa.list_(VOTE)))
+    def page_votes(documents: pa.Array) -> pa.Array:
+        return map_slices(lambda part: pa.array(map(_votes, part.to_pylist()), pa.list_(VOTE)), documents)
+
     @F.arrow_udf(from_arrow_type(pa.list_(TOKEN)))
-    def page_tokens(documents: pa.Array) -> pa.Array:
-        return map_slices(lambda part: pa.array(map(_tokens, part.to_pylist()), pa.list_(TOKEN)), documents)
+    def page_tokens(documents: pa.Array, hosts: pa.Array) -> pa.Array:
+        return pa.array((_tokens(page, layout) for page, layout, _ in _placed(documents, hosts)), pa.list_(TOKEN))
 
-    def deduce(tokens: pa.Table) -> pa.Table:
+    def deduce(key: tuple[pa.Scalar, ...], tokens: pa.Table) -> pa.Table:
         template = asdict(deduce_template(tokens.to_pylist()))
-        return pa.Table.from_pylist([{"host": tokens["host"][0].as_py(), **template}], TEMPLATE)
+        return pa.Table.from_pylist([{"host": key[0].as_py(), "layout": key[1].as_py(), **template}], TEMPLATE)
 
     pages = pages.select(_host(url).alias("host"), F.xxhash64(url, html).alias("page"), F.col(html).alias("html"))
-    pages = pages.where("host != ''")
+    pages, key = pages.where("host != ''"), ["host", "layout"]
+    layouts = pages.select("host", F.inline_outer(page_votes("html"))).groupBy(key)
+    layouts = layouts.agg(F.sum("votes").alias("votes"), F.count("*").alias("pages"))
+    layouts = materialize(layouts.where((F.col("votes") > 0) & (F.col("pages") >= min_pages)).drop("pages"))
+
     entry = F.shiftright(F.xxhash64("page", "occurrences"), 34)
-    tokens = (
-        pages.select("host", "page", F.inline_outer(page_tokens("html")))
-        .groupBy("host", "token", "parent", "tag", "kind")
+    tokens = materialize(
+        _with_layouts(pages, F.col("host"), layouts, layouts.count(), "known")
+        .select("host", "page", F.inline_outer(page_tokens("html", "known")))
+        .groupBy(*key, "token", "parent", "tag", "kind")
         .agg(F.sum(entry).alias("vector"), F.count("*").alias("pages"), *[F.sum(name).alias(name) for name in FIGURES])
         .where(F.col("pages") >= min_pages)
     )
-    hosts = group_figures(pages, ["host"], F.count("*").alias("host_pages"))
-    frequent = tokens.join(hosts, "host").where("2 * pages > host_pages")
-    return materialize(frequent.groupBy("host").applyInArrow(deduce, from_arrow_schema(TEMPLATE)))
+    # Every page has a root, so no token is on more pages than its layout has, and one is on all.
+    sizes = group_figures(tokens, key, F.max("pages").alias("layout_pages"))
+    frequent = tokens.join(sizes, key).where("2 * pages > layout_pages")
+    templates = frequent.groupBy(key).applyInArrow(deduce, from_arrow_schema(TEMPLATE))
+    return materialize(templates.join(layouts, key, "left"))
 
 
 def extract_main_text(
@@ -69,33 +87,60 @@ def extract_main_text(
     """
 
     @F.arrow_udf("string")
-    def main_text(documents: pa.Array, fitting: pa.Array) -> pa.Array:
-        texts, host, template = [], None, Template()
-        for row, (document, own_host) in enumerate(zip(documents, fitting.field("host").to_pylist())):
-            if own_host != host:
-                fields = fitting[row].as_py() or {}
-                host, template = own_host, Template(**{key: value for key, value in fields.items() if key != "host"})
-            texts.append(extract(Page(document.as_py() or ""), template))
+    def main_text(documents: pa.Array, hosts: pa.Array) -> pa.Array:
+        texts = []
+        for page, layout, known in _placed(documents, hosts):
+            # A page that is unlike all others may still share the frame of its host's usual layout.
+            fields = known.get(layout) or next(iter(known.values()), None)
+            template = Template(*[fields[field] for field in ("main", *PATH_LISTS)]) if fields else Template()
+            texts.append(extract(page, template))
         return pa.array(texts, pa.string())
 
     entries = templates.agg(F.sum(sum(F.size(paths) for paths in PATH_LISTS) + 1)).first()[0] or 0
     column = unused_name(pages, "template")
-    templates = templates.select(F.struct("*").alias(column))
-    templates = F.broadcast(templates) if entries <= MAX_BROADCAST_ROWS else templates
-    joined = pages.join(templates, _host(url) == F.col(column)["host"], "left")
+    joined = _with_layouts(pages, _host(url), templates, entries, column)
     return joined.withColumn(name, main_text(html, column)).drop(column)
 
 
+def _with_layouts(pages: DataFrame, host: Column, layouts: DataFrame, entries: int, name: str) -> DataFrame:
+    """Add a struct of each page's `host` and of its rows in `layouts`, the most voted first."""
+    row = F.struct("votes", *layouts.drop("host", "votes").columns)
+    hosts = group_figures(layouts, ["host"], F.sort_array(F.collect_list(row), asc=False).alias("layouts"))
+    hosts = hosts.select(F.struct("*").alias(name))
+    hosts = F.broadcast(hosts) if entries <= MAX_BROADCAST_ROWS else hosts
+    return pages.join(hosts, host == F.col(name)["host"], "left")
+
+
+def _placed(documents: pa.Array, hosts: pa.Array) -> Iterator[tuple[Page, int, dict[int, dict]]]:
+    """Each page with the first of its host's layouts that it fits, and with the rows of all those layouts."""
+    host, known, ranks = None, {}, {}
+    for row, (document, own_host) in enumerate(zip(documents, hosts.field("host").to_pylist())):
+        if own_host != host:
+            layouts = hosts[row]["layouts"].as_py() if own_host else []
+            host, known = own_host, {fields["layout"]: fields for fields in layouts}
+            ranks = {layout: rank for rank, layout in enumerate(known)}
+        page = Page(document.as_py() or "")
+        fitting = [layout for layout in possible_layouts(page).values() if layout in ranks]
+        yield page, min(fitting, key=ranks.get, default=OTHER_PAGES), known
+
+
 def _host(url: str) -> Column:
     return F.regexp_extract(F.lower(url), HOST, 1)
 
 
-def _tokens(html: str | None) -> list[tuple]:
-    """A page's distinct elements and texts, as rows of `TOKEN`."""
+def _votes(html: str | None) -> list[tuple]:
+    """The layouts that a page fits, as rows of `VOTE`."""
     page = Page(html or "")
+    opening = likely_opening(page)
+    return [(layout, int(path == opening)) for path, layout in possible_layouts(page).items()]
+
+
+def _tokens(page: Page, layout: int) -> list[tuple]:
+    """A page's distinct elements and texts, as rows of `TOKEN`."""
     elements = [
-        (path, slot.parent, slot.tag, slot.kind, slot.occurrences, slot.prose, slot.linked)
+        (layout, path, slot.parent, slot.tag, slot.kind, slot.occurrences, slot.prose, slot.linked)
         for path, slot in page.slots.items()
     ]
     counts = Counter(page.blocks).items()
-    return elements + [(block.token, block.path, "", 0, count, count * len(block.text), 0) for block, count in counts]
+    texts = [(layout, block.token, block.path, "", 0, count, count * len(block.text), 0) for block, count in counts]
+    return elements + texts

@@ -1,4 +1,4 @@
-"""Deducing a host's page template from equivalence classes (Arasu and Garcia-Molina, SIGMOD 2003).
+"""Deducing the template of a page layout from equivalence classes (Arasu and Garcia-Molina, SIGMOD 2003).
 
 Tokens that a template writes occur together: each of them equally often on every page. So tokens with the same
 occurrence vector form a class. The valid classes nest into the template's tree. What they leave open are its
@@ -31,8 +31,27 @@ class Template:
     fixed: Collection[int] = ()
 
 
+def possible_layouts(page: Page) -> dict[int, int]:
+    """For each slot with text, the layout that the page has if its article opens there.
+
+    A layout is named by where the headline and the article's opening lie, so boxes that come and go make no new one.
+    """
+    headline = _headline(page)
+    return {block.path: (3 * headline + block.path) % (1 << 63) for block in page.blocks}
+
+
+def likely_opening(page: Page) -> int | None:
+    """The slot of the article's first paragraph, as far as the page alone tells."""
+    slots, paths, headline = page.slots, [block.path for block in page.blocks], _headline(page)
+    unwanted = {path for path, slot in slots.items() if slot.kind == FURNITURE or _is_boilerplate(slot, slot.prose)}
+    article = _subtree(slots, main_slot(slots), unwanted)
+    following = paths[paths.index(headline) + 1 :] if headline in paths else paths
+    inside = [path for path in following if path in article]
+    return min(inside, key=lambda path: (slots[path].tag != "p", slots[path].kind), default=None)
+
+
 def deduce_template(tokens: Iterable[Mapping]) -> Template:
-    """The template of a host, from its frequent tokens with the digests of their occurrence `vector`s.
+    """The template of a layout, from its frequent tokens with the digests of their occurrence `vector`s.
 
     A token is an element, with the figures of a `Slot`, or a text (without a `tag`) in the slot `parent`.
     """
@@ -112,6 +131,14 @@ def main_slot(slots: Mapping[int, Slot]) -> int:
     return path
 
 
+def _headline(page: Page) -> int:
+    """The slot of the first top heading outside the furniture, or the root."""
+    for path, slot in page.slots.items():
+        if slot.tag == "h1" and all(page.slots[outer].kind != FURNITURE for outer in _ancestry(page.slots, path)):
+            return path
+    return ROOT
+
+
 def _nest(classes: Iterable[list[Mapping]]) -> tuple[dict[int, Slot], list[Mapping]]:
     """The slots, parents first, and the fixed texts of the valid classes.
 

@@ -65,6 +65,19 @@ def test_the_article_and_nothing_else_is_extracted(extracted, layout):
         assert text == article
 
 
+@pytest.mark.parametrize(
+    "shares", [{"semantic": 40, "nameless": 3}, dict.fromkeys(LAYOUTS, 20)], ids=["second layout", "no majority"]
+)
+def test_each_layout_of_a_host_gets_its_own_template(spark, shares):
+    rng = Random(0)
+    made = [made_up_page(rng, layout, number) for layout, count in shares.items() for number in range(count)]
+    rows = [(f"https://mixed.example/{number}", *page) for number, page in enumerate(made)]
+    pages = local_frame(spark, rows, "url string, html string, wanted string")
+    templates = deduce_templates(pages)
+    assert_same_rows(extract_main_text(pages, templates).select("url", "text"), pages.select("url", "wanted").collect())
+    assert templates.count() == len(shares)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
