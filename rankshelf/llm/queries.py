@@ -13,12 +13,12 @@ from rankshelf.llm.neighbours import embedding_duplicates
 from rankshelf.llm.pieces import encode_and_verify
 from rankshelf.llm.quality import judge_quality
 from rankshelf.llm.recipe import read_table
-from rankshelf.llm.sharding import hilbert_shards
+from rankshelf.llm.sharding import hilbert_shards, write_shards
 from rankshelf.llm.signatures import MinHash
 from rankshelf.llm.token_counts import count_tokens
 from rankshelf.llm.toxicity import score_toxicity
 from rankshelf.llm.unigram import count_unigrams, score_unigrams
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import materialize, scratch_folder
 
 SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "size")
@@ -30,13 +30,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal row counts, clustered by language, source and size."""
+    """Each document's place in 16 shards of equal row counts, clustered by language, source and size.
+
+    The documents are written into their shards in the shared folder, and the result describes what is read back.
+    """
     content = F.nvl("text", F.lit("")).cast("binary")
-    digests = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    documents = materialize(read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", *digests))
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    documents = read_table(spark, data_dir, "documents").withColumn("size", size)
+    sharded, path = hilbert_shards(documents, SHARD_DIMENSIONS, SHARDS), f"{scratch_folder(spark, 'shards')}/documents"
+    write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    sharded = hilbert_shards(documents, SHARD_DIMENSIONS, SHARDS)
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index")
+    return stored.select("doc_id", size, checksum, law, "shard", "slot", grown_shard, "curve_index")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

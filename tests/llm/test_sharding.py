@@ -58,3 +58,12 @@ def test_the_query_digests_odd_texts_and_copes_with_fewer_rows_than_shards(spark
     content = [(text or "").encode() for text in ODD_TEXTS]
     expected = [(number, len(raw) + 1, zlib.crc32(raw), "rows", None) for number, raw in enumerate(content)]
     assert_same_rows(result.select("doc_id", "size", "text_crc32", "law", "grown_shard"), expected)
+
+
+def test_the_query_moves_the_texts_into_shards_and_reads_its_result_from_them(spark, tmp_path):
+    docs = [(number, text, "en", "web") for number, text in enumerate(ODD_TEXTS * 5)]
+    result = document_shards(spark, write_corpus(tmp_path, docs))
+    assert all("/shard=" in file for file in result.inputFiles())
+    stored = spark.read.parquet(result.inputFiles()[0].partition("/shard=")[0])
+    assert_same_rows(stored.select("doc_id", "text", "lang", "source"), docs)
+    assert_same_rows(stored.select("doc_id", "shard", "slot"), result.select("doc_id", "shard", "slot"))
