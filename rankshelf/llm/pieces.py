@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.llm.frames import with_fields
-from rankshelf.llm.spans import binary_array, bounds_of, list_array, map_slices, slices, sum_groups, text_bytes
+from rankshelf.llm.spans import binary_array, bounds_of, list_array, slices, sum_groups, text_bytes
 from rankshelf.llm.vocabulary import BATCH_BYTES, WORD_START, Vocabulary, share_model
 
 EACH_BAD_BYTE = "replace_each_byte"
@@ -36,8 +36,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "t
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(Vocabulary(model.value))
-        for texts in batches:
-            yield map_slices(encoder.encode_texts, texts, BATCH_BYTES)
+        for _, ids in encoder.encode_batches(batches):
+            yield ids
 
     return docs.withColumn(name, encode(text))
 
@@ -71,8 +71,7 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None, text: str
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(model.value)
         encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
-        for texts in batches:
-            ids = map_slices(encoder.encode_texts, texts, BATCH_BYTES)
+        for texts, ids in encoder.encode_batches(batches):
             same = [decoded == given.as_py() for decoded, given in zip(decoder.decode(ids), texts)]
             columns = [ids, ids.value_lengths().fill_null(0).cast(pa.int64()), pa.array(same, pa.bool_())]
             yield pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trip"])
@@ -91,19 +90,28 @@ class PieceEncoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        return pa.concat_arrays([ids for _, ids in self.encode_batches([texts])])
+
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """The texts in small slices, each with its ids, so that neither Python nor the JVM holds a batch's ids."""
+        for batch in batches:
+            for texts in slices(batch, BATCH_BYTES):
+                yield from self._encode_slices(texts)
+
+    def _encode_slices(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        # Arrow keeps freed memory, also that of a reused worker's earlier tasks, where Python objects cannot use it.
+        pa.default_memory_pool().release_unused()
         words = self.vocabulary.marked_words(texts)
         order = pc.sort_indices(words.distinct).to_numpy()
         parts = slices(words.distinct.take(order))
+        pa.default_memory_pool().release_unused()
         encoded = self.encode_sorted(word for part in parts for word in part.to_numpy(zero_copy_only=False))
         encoded = encoded.take(np.argsort(order))
         lengths = encoded.value_lengths().to_numpy()
-        sizes = [sum_groups(lengths[part.values.to_numpy()], part.offsets.to_numpy(), np.int64) for part in words.lists]
-        offsets = bounds_of(np.concatenate(sizes))
-        ids, filled = np.empty(offsets[-1], np.int32), 0
-        for part in words.lists:
-            spelled = encoded.take(part.values).flatten().to_numpy()
-            ids[filled : (filled := filled + len(spelled))] = spelled
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
+        for part, lists in zip(slices(texts), words.lists):
+            sizes = sum_groups(lengths[lists.values.to_numpy()], lists.offsets.to_numpy(), np.int64)
+            ids = encoded.take(lists.values).flatten()
+            yield part, pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), ids, mask=part.is_null())
 
     def encode_sorted(self, words: Iterable[str]) -> pa.Array:
         """The ids on the best path through each word. The more neighbours have in common, the less is searched."""

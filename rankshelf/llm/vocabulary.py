@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
-from rankshelf.llm.spans import binary_array, list_array, slices, text_bytes
+from rankshelf.llm.spans import binary_array, bounds_of, list_array, slices, text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece marks a space with this sign. Here it is turned back into a space, which is a single byte.
@@ -94,20 +94,22 @@ class Vocabulary:
 
     def marked_words(self, texts: pa.Array) -> MarkedWords:
         """Normalise the texts and cut them wherever no piece reaches across: before spaces, at most punctuation."""
-        words, bounds = zip(*map(self._cut, slices(texts)))
-        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ends = np.cumsum([len(part) for part in words])
-        lists = [list_array(numbered.indices[end - part[-1] : end], part) for end, part in zip(ends, bounds)]
+        words, bounds = map(list, zip(*map(self._cut, slices(texts))))
+        numbered = pa.chunked_array([part.dictionary for part in words]).dictionary_encode().combine_chunks()
+        starts = bounds_of([len(part.dictionary) for part in words])
+        # Each slice is let go as soon as it is renumbered.
+        lists = [list_array(numbered.indices[at:].take(words.pop(0).indices), part) for at, part in zip(starts, bounds)]
         return MarkedWords(numbered.dictionary, lists)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of a slice, each distinct one spelled out only once, and the bounds of each text's."""
         marked = [self.normalise(text or "").replace(MARK, " ") for text in texts.to_pylist()]
         data, offsets = text_bytes(pa.array(marked, pa.string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._cuts_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return binary_array(data, cuts).cast(pa.string()), np.searchsorted(cuts, offsets)
+        return binary_array(data, cuts).cast(pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _cut_table(self) -> np.ndarray:
         """For each two bytes, whether every path has a boundary between them, with no run of unknowns across it."""

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from rankshelf.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_and_verify, encode_pieces
 from rankshelf.llm.queries import document_pieces, document_token_counts
 from rankshelf.llm.recipe import read_table
+from rankshelf.llm.spans import SLICE_BYTES
 from rankshelf.llm.token_counts import TokenCounter, count_tokens
 from rankshelf.llm.vocabulary import DEFAULT_MODEL, Vocabulary
 from tests.comparing import assert_same_rows, rows_of
@@ -124,3 +125,12 @@ def test_the_queries_agree_with_the_library_on_the_sample(spark, bpe, sample_dir
     expected = [(doc_id, bpe.library.encode(text)) for doc_id, text in docs]
     assert_same_rows(document_pieces(spark, sample_dir), [(doc_id, ids, len(ids), True) for doc_id, ids in expected])
     assert_same_rows(document_token_counts(spark, sample_dir), [(doc_id, len(ids)) for doc_id, ids in expected])
+
+
+def test_the_ids_of_a_large_batch_come_in_small_slices(bpe_model):
+    texts = [None if number % 97 == 0 else f"word{number} and more, " * 60 for number in range(2000)]
+    parts = list(PieceEncoder(Vocabulary(bpe_model)).encode_batches([pa.array(texts)]))
+    assert len(parts) > 3 and max(part.nbytes for part, _ in parts) < 1.1 * SLICE_BYTES
+    assert [text for part, _ in parts for text in part.to_pylist()] == texts
+    library = SentencePieceProcessor(model_proto=bpe_model)
+    assert [row for _, ids in parts for row in ids.to_pylist()] == [text and library.encode(text) for text in texts]
