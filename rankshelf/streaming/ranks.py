@@ -1,14 +1,19 @@
 """Each placement's current rank and price, from a stream of impressions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankshelf.functions.clock import epoch_micros
 from rankshelf.model import PLACEMENT
 from rankshelf.plans.ranking.placements import sightings
 from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import for_each_batch, phrase_bucket, upsert_into
 
+# Taken from this, any 32-bit integer leaves a positive number of at most ten digits.
+INT_CEILING = 1 << 31
+TEN_DIGITS = 10**10
+
 
 def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `latest_positions`: when each placement was first and last seen, and its last rank and price.
@@ -16,13 +21,27 @@ def start_latest_positions(positions: DataFrame, warehouse: Warehouse, every: st
     The latest row wins, then the lowest position, then the lowest price, null last. The state is one row per
     placement. A batch yields only the placements that it holds, and rewrites only their phrases' buckets.
     """
-    # In a struct, a null sorts lowest, so a null price loses.
-    merit = F.expr("struct(created_at, -bigint(position), -bigint(price), position, price)")
+    best = F.max(_merit()).alias("best")
     latest = (
         sightings(positions)
         .groupBy(*PLACEMENT)
-        .agg(F.min("created_at").alias("first_seen"), F.max(merit).alias("best"))
-        .selectExpr(*PLACEMENT, "first_seen", "best.created_at as last_seen", "best.position", "best.price")
+        .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"), best)
+        .selectExpr(
+            *PLACEMENT,
+            "first_seen",
+            "last_seen",
+            f"int({INT_CEILING} - pmod(best, {TEN_DIGITS**2}BD) div {TEN_DIGITS}) as position",
+            f"int({INT_CEILING} - nullif(pmod(best, {TEN_DIGITS}), 0)) as price",
+        )
     )
     table = warehouse.table("latest_positions", latest.schema, phrase_bucket(warehouse.spark))
     return for_each_batch(latest, upsert_into(table, PLACEMENT), warehouse.checkpoint("latest_positions"), every)
+
+
+def _merit() -> Column:
+    """A row's time, position and price as the digits of one number, which is greatest for the row that wins.
+
+    Spark finds the greatest number with one entry per placement. For the greatest struct it would sort all rows.
+    """
+    time = epoch_micros("created_at") * F.expr(f"{TEN_DIGITS**2}BD")
+    return time + F.expr(f"({INT_CEILING} - position) * {TEN_DIGITS}BD + coalesce({INT_CEILING} - price, 0)")
