@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankshelf.functions.clock import day_of
 from rankshelf.model import IMPRESSION, RUN, SLOT
+from rankshelf.operators.repeats import combine_repeats
 from rankshelf.operators.stacking import stack
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.table import BY_DAY, Table
 from rankshelf.sources.warehouse import Warehouse
 
 SLOT_CONTENT = ("brand", "name", "price")
+STORED_ORDER = ("query", "city", "created_at", "position")
 
 
 def append_runs(history: Table, impressions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -35,15 +38,18 @@ def repair_slots(history: Table, impressions: DataFrame) -> None:
 def one_row_per_slot(positions: DataFrame) -> DataFrame:
     """The best row of each slot, and the number of `copies` it stands for.
 
-    The best row has the fewest nulls; ties go to the lowest brand, name and price, nulls last.
+    The best row has the fewest nulls; ties go to the lowest brand, name and price, nulls last. A partition
+    holds a range of days and phrases, so it can be written by day as it is, and compresses well.
     """
     nulls = sum(F.isnull(column).cast("int") for column in SLOT_CONTENT)
     order = [part for column in SLOT_CONTENT for part in (F.isnull(column), column)]
-    slots = (
-        positions.where(_has_slot())
-        .groupBy(*SLOT)
-        .agg(F.min(F.struct(nulls, *order)).alias("best"), F.count("*").alias("copies"))
+    rows = positions.where(_has_slot()).select(
+        day_of("created_at").alias("day"),
+        *STORED_ORDER,
+        F.struct(nulls, *order).alias("best"),
+        F.lit(1).cast("long").alias("copies"),
     )
+    slots = combine_repeats(rows, {"best": F.min, "copies": F.sum}, ["day", *STORED_ORDER], in_ranges=True)
     return slots.select("*", "best.*").select(*IMPRESSION, "copies")
 
 
@@ -51,7 +57,7 @@ def compact(positions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write `one_row_per_slot` by day and read it back. Rows without a slot go to a quarantine table."""
     warehouse["quarantined_positions"].overwrite(positions.where(f"not ({_has_slot()})"))
     compacted = one_row_per_slot(positions)
-    return warehouse.table("compacted_positions", compacted.schema, BY_DAY).overwrite(compacted)
+    return warehouse.table("compacted_positions", compacted.schema, BY_DAY).overwrite(compacted, rebalance=False)
 
 
 def _has_slot() -> str:

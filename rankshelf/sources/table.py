@@ -128,11 +128,11 @@ class Table:
         """
         return self._commit(self._current(), rows, rebalance=rebalance)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Replace the content by `rows`, and read it back. The table is created if need be, and takes their columns."""
         manifest = self.create_if_absent(rows.schema)._current()
         reshaped = replace(manifest, schema=rows.schema.toNullable().jsonValue())
-        return self._commit(reshaped, rows, replaced=manifest.parts())
+        return self._commit(reshaped, rows, replaced=manifest.parts(), rebalance=rebalance)
 
     def rewrite(
         self, touching: DataFrame, rebuild: Callable[[DataFrame], DataFrame], load_id: str | None = None

@@ -1,11 +1,18 @@
 """What one task holds, and what a shuffle carries, stays small however long the history grows."""
 
+import re
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from rankshelf.catalog import named_queries
+from rankshelf.operators.repeats import combine_repeats, thin_hot_keys
 from rankshelf.streaming.plumbing import read_stream
 from rankshelf.streaming.ranks import start_latest_positions
 from tests.building import RUN, impression, write_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_statement, assert_same_rows
 
 
 def test_the_latest_row_is_found_without_sorting_the_batch(spark, warehouse, tmp_path):
@@ -24,3 +31,46 @@ def test_the_latest_row_is_found_without_sorting_the_batch(spark, warehouse, tmp
     assert_same_rows(warehouse["latest_positions"].read(), expected)
     plan = stream._jsq.explainInternal(False)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def shuffles_of(rows) -> list[set[str]]:
+    """The columns of each shuffle in the plan of `rows`."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+@pytest.fixture
+def run_checked(spark, awkward_dir, monkeypatch):
+    """Runs a query as if no table were small, checks it against its SQL, and gives the shuffles of all its steps."""
+    session, shuffles, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched_write(writer, path):
+        shuffles.extend(shuffles_of(writer._df))
+        write(writer, path)
+
+    def run(name: str, has_sql: bool = True) -> list[set[str]]:
+        result = named_queries()[name](session, awkward_dir)
+        shuffles.extend(shuffles_of(result))
+        if has_sql:
+            assert_matches_statement(result, name, awkward_dir)
+        return shuffles
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return run
+
+
+def test_compacting_shuffles_the_history_once(run_checked):
+    shuffles = run_checked("compact_history")
+    assert sum(bool(columns & {"copies", "count"}) for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_more_rows_make_more_tasks_and_only_hot_keys_are_combined_early(spark, monkeypatch, in_ranges):
+    monkeypatch.setattr("rankshelf.operators.repeats.ROWS_PER_TASK", 200)
+    rows = spark.range(6000).selectExpr("if(id < 2000, null, id div 2) as key", "id as low", "1L as n")
+    combined = combine_repeats(rows, {"low": F.min, "n": F.sum}, ["key"], in_ranges)
+    assert_same_rows(combined, [(None, 0, 2000), *[(key, 2 * key, 2) for key in range(1000, 3000)]])
+    assert combined.rdd.getNumPartitions() >= 30
+    thinned, total = thin_hot_keys(rows, ["key"], lambda hot: hot.dropDuplicates(["key"]), 200)
+    assert total == 6000 and thinned.where("key is null").count() == 1 and thinned.count() > 3900
