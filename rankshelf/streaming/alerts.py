@@ -10,7 +10,7 @@ bucket, so all others are left alone:
 - `rank_trail_ends` has each placement's last sighting, for those that return after a long absence.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,77 +23,108 @@ from rankshelf.sources.warehouse import Warehouse
 from rankshelf.streaming.plumbing import cached, for_each_batch, phrase_bucket
 
 PLACEMENT_DAY = (*PLACEMENT, "day")
+# Spark sorts by the first eight bytes of a key, and compares whole rows where those are equal. A brand leaves
+# nearly everything to that slow way, so groups, windows and joins go by the placement's hash first.
+HASHED = ("hash", *PLACEMENT)
+HASHED_DAY = (*HASHED, "day")
 
 
 def start_rank_drop_alerts(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `rank_drop_alerts`: each sighting outside the top ten whose previous one was inside."""
-    shape = _with_lead_in(_by_day(positions))
-    bucket = phrase_bucket(warehouse.spark)
-    trail = warehouse.table("rank_trail", shape.schema, f"day || '_' || {bucket}")
-    ends = warehouse.table("rank_trail_ends", _last_sightings(shape).schema, bucket)
-    alerts = warehouse.table("rank_drop_alerts", _drops(shape).schema, f"{BY_DAY} || '_' || {bucket}")
+    shape = _by_day(positions).select(*PLACEMENT_DAY, "sightings", F.col("last").alias("lead_in"))
+    bucket, daily_bucket = phrase_bucket(warehouse.spark), phrase_bucket(warehouse.spark, daily=True)
+    trail = warehouse.table("rank_trail", shape.schema, f"day || '_' || {daily_bucket}")
+    ends = warehouse.table("rank_trail_ends", shape.selectExpr(*PLACEMENT, "lead_in as last").schema, bucket)
+    alerts = warehouse.table("rank_drop_alerts", _drops(shape).schema, f"{BY_DAY} || '_' || {daily_bucket}")
+
+    def store(changed: DataFrame) -> None:
+        def with_new_alerts(stored: DataFrame) -> DataFrame:
+            kept = _outside(stored.withColumn("day", day_of("created_at")), changed)
+            return kept.drop("day").unionByName(_drops(changed))
+
+        # The alerts go first: after a stop, a trail that is already up to date would show no change.
+        alerts.rewrite(changed.withColumn("created_at", F.col("day").cast("timestamp_ntz")), with_new_alerts)
+        trail.rewrite(changed, lambda stored: _outside(stored, changed).unionByName(changed))
 
     def update(batch: DataFrame) -> None:
-        with cached(_by_day(batch)) as arrived:
-            with cached(_changed_days(arrived, trail, ends.read_touched(arrived))) as changed:
-                # The alerts go first: after a stop, a trail that is already up to date would show no change.
-                touching = changed.withColumn("created_at", F.col("day").cast("timestamp_ntz"))
-                alerts.rewrite(touching, lambda stored: _outside(stored, changed).unionByName(_drops(changed)))
-                trail.upsert(changed, PLACEMENT_DAY)
-            ends.rewrite(arrived, lambda stored: _last_sightings(stack(_as_days(stored), arrived)))
+        with cached(_by_day(batch)) as arrived, cached(_extents(arrived, ends.read_touched(arrived))) as extents:
+            with cached(_changed_days(arrived, trail, extents)) as changed:
+                store(changed)
+            ends.rewrite(extents, lambda _: extents.select(*PLACEMENT, "last"))
 
     return for_each_batch(positions, update, warehouse.checkpoint("rank_drop_alerts"), every)
 
 
 def _by_day(positions: DataFrame) -> DataFrame:
-    """A placement's distinct runs and positions of a day. Repeats, however many, take no room."""
-    days = sightings(positions).groupBy(*PLACEMENT, day_of("created_at").alias("day"))
-    return days.agg(F.collect_set(F.struct("created_at", "position")).alias("sightings"))
-
-
-def _changed_days(arrived: DataFrame, trail: Table, ends: DataFrame) -> DataFrame:
-    """The rows of the trail that the `arrived` days add or alter."""
-    starts = arrived.groupBy(*PLACEMENT).agg(F.min("day").alias("first_day")).join(ends, list(PLACEMENT), "left")
-    last_day = day_of("last.created_at")
-    stored_days = starts.where(last_day >= F.col("first_day")).select(
-        "query", F.explode(F.sequence("first_day", last_day)).alias("day")
+    """A placement's `sightings` of a day, and the `last` of them. Repeats, however many, take no room."""
+    days = sightings(positions).withColumn("day", day_of("created_at"))
+    return (
+        days.groupBy(F.xxhash64(*PLACEMENT_DAY), *PLACEMENT_DAY)
+        .agg(F.sort_array(F.collect_set(F.struct("created_at", "position"))).alias("sightings"))
+        .select(*PLACEMENT_DAY, _best_of_each_run("sightings").alias("sightings"))
+        .withColumn("last", F.element_at("sightings", -1))
     )
-    recent = trail.read_touched(stored_days).join(starts.drop("last"), list(PLACEMENT)).where("day >= first_day")
-    earlier = _as_days(stack(recent.withColumnRenamed("lead_in", "last"), starts)).where("day < first_day")
 
-    best_of_each_run = "filter(sightings, (seen, i) -> i = 0 or seen.created_at != sightings[i - 1].created_at)"
-    days = (
-        stack(recent.withColumn("stored", F.struct("sightings", "lead_in")), arrived, earlier)
-        .groupBy(*PLACEMENT_DAY)
+
+def _extents(arrived: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per placement: the `first_day` that arrived, if any, and its last sighting, as stored and as it is now."""
+    rows = stack(arrived.drop("sightings"), ends.withColumn("stored_last", F.col("last")))
+    return (
+        _hashed(rows)
+        .groupBy(*HASHED)
         .agg(
-            F.sort_array(F.flatten(F.collect_list("sightings"))).alias("sightings"),
-            F.any_value("stored", True).alias("stored"),
-            F.expr("count_if(day < first_day) = 0 as is_whole"),
+            F.min("day").alias("first_day"),
+            F.any_value("stored_last", True).alias("stored_last"),
+            F.expr("max_by(last, struct(last.created_at, -bigint(last.position))) as last"),
         )
-        .withColumn("sightings", F.expr(best_of_each_run))
+        .drop("hash")
     )
-    changed = _with_lead_in(days).where("is_whole and not stored <=> struct(sightings, lead_in)")
-    return changed.drop("stored", "is_whole")
 
 
-def _as_days(ends: DataFrame) -> DataFrame:
-    """Each `last` sighting as a day that holds nothing else."""
-    return ends.withColumns({"day": day_of("last.created_at"), "sightings": F.array("last")})
+def _changed_days(arrived: DataFrame, trail: Table, extents: DataFrame) -> DataFrame:
+    """The rows of the trail that the `arrived` days add or alter, found in one shuffle and one sort."""
+    returning = extents.where("first_day is not null and stored_last is not null")
+    last_day = day_of("stored_last.created_at")
+    stored_days = returning.where(last_day >= F.col("first_day")).select(
+        "query", F.explode(F.sequence("first_day", last_day)).alias("day")
+    )
+    # A placement's last sighting is the lead-in of whatever comes next: a row without a day, sorted last.
+    stored = stack(trail.read_touched(stored_days), returning.selectExpr(*PLACEMENT, "stored_last as lead_in"))
+    rows = stack(arrived.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True)))
+
+    in_time = Window.partitionBy(*HASHED).orderBy(F.asc_nulls_last("day"), "is_stored")
+    neighbours = {
+        "added": F.when(F.lag("day").over(in_time) == F.col("day"), F.lag("sightings").over(in_time)),
+        "next_day": F.lead("day").over(in_time),
+        "is_earlier": F.min("is_stored").over(in_time),
+    }
+    days = (
+        _hashed(rows)
+        .withColumns(neighbours)
+        .where("not is_earlier and (is_stored or not day <=> next_day)")
+        .withColumn("merged", F.sort_array(F.concat("sightings", "added")))
+        .withColumn("merged", F.coalesce(_best_of_each_run("merged"), "sightings"))
+    )
+    # The first day that is left takes over the earliest stored lead-in. In a struct, a null one counts too.
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earliest = F.min(F.when(F.col("is_stored"), F.struct("lead_in"))).over(whole)["lead_in"]
+    return (
+        days.withColumn("before", F.coalesce(F.lag(F.element_at("merged", -1)).over(in_time), earliest))
+        .where("day is not null and not (is_stored and merged = sightings and before <=> lead_in)")
+        .selectExpr(*PLACEMENT_DAY, "merged as sightings", "before as lead_in")
+    )
 
 
-def _outside(alerts: DataFrame, days: DataFrame) -> DataFrame:
-    return alerts.withColumn("day", day_of("created_at")).join(days, list(PLACEMENT_DAY), "left_anti").drop("day")
+def _best_of_each_run(in_order: str) -> Column:
+    return F.expr(f"filter({in_order}, (seen, i) -> i = 0 or seen.created_at != {in_order}[i - 1].created_at)")
 
 
-def _with_lead_in(days: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy(*PLACEMENT).orderBy("day")
-    return days.withColumn("lead_in", F.lag(F.element_at("sightings", -1)).over(by_day))
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash", F.xxhash64(*PLACEMENT))
 
 
-def _last_sightings(days: DataFrame) -> DataFrame:
-    """Each placement's latest run, with its lowest position in that run."""
-    latest_and_best = "max_by(seen, struct(seen.created_at, -bigint(seen.position))) as last"
-    return days.withColumn("seen", F.explode("sightings")).groupBy(*PLACEMENT).agg(F.expr(latest_and_best))
+def _outside(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return _hashed(rows).join(_hashed(days), list(HASHED_DAY), "left_anti").drop("hash")
 
 
 def _drops(days: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ from rankshelf.sources.scratch import scratch_folder
 from rankshelf.sources.table import Table
 
 FILES_PER_REPLAYED_BATCH = 3
+# A row group is read by one task, so with Parquet's own 128 MB a batch of a few files would leave most cores idle.
+REPLAYED_ROW_GROUP = 500_000
 BUCKETS_SETTING = "spark.rankshelf.phraseBuckets"
+TASKS_PER_DAILY_BUCKET = 16
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,19 +39,22 @@ def replay(inputs: Inputs, table: str, batches: int = 3, without: Sequence[str]
     rows = inputs.read(table).drop(*without)
     folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
     rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_REPLAYED_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+    writer.option("parquet.block.row.count.limit", REPLAYED_ROW_GROUP).parquet(folder)
     files = sum(name.endswith(".parquet") for name in Folder(inputs.spark, folder).names())
     return read_stream(inputs.spark, folder, table, math.ceil(files / batches))
 
 
-def phrase_bucket(spark: SparkSession) -> str:
+def phrase_bucket(spark: SparkSession, daily: bool = False) -> str:
     """A partition expression that deals the phrases out to buckets. A table keeps the number it was created with.
 
     That is the setting `spark.rankshelf.phraseBuckets`, or else the number of shuffle partitions, so that a
-    bucket is about one task's share however large the data is.
+    bucket is about one task's share however large the data is. A table that is also partitioned `daily` gets
+    fewer unless that setting is made, or it would spend its time on opening thousands of tiny files.
     """
-    buckets = spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    return f"pmod(xxhash64(query), {int(buckets)})"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fitting = max(math.ceil(tasks / TASKS_PER_DAILY_BUCKET), 2) if daily else tasks
+    return f"pmod(xxhash64(query), {int(spark.conf.get(BUCKETS_SETTING, None) or fitting)})"
 
 
 def for_each_batch(

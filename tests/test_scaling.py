@@ -3,13 +3,16 @@
 import re
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rankshelf.catalog import named_queries
 from rankshelf.operators.repeats import combine_repeats, thin_hot_keys
-from rankshelf.streaming.plumbing import read_stream
+from rankshelf.sources.inputs import Inputs
+from rankshelf.streaming.alerts import start_rank_drop_alerts
+from rankshelf.streaming.plumbing import read_stream, replay
 from rankshelf.streaming.ranks import start_latest_positions
 from tests.building import RUN, impression, write_file
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -74,3 +77,19 @@ def test_more_rows_make_more_tasks_and_only_hot_keys_are_combined_early(spark, m
     assert combined.rdd.getNumPartitions() >= 30
     thinned, total = thin_hot_keys(rows, ["key"], lambda hot: hot.dropDuplicates(["key"]), 200)
     assert total == 6000 and thinned.where("key is null").count() == 1 and thinned.count() > 3900
+
+
+def test_a_day_of_the_trail_is_not_cut_into_a_file_per_task(spark, warehouse, tmp_path):
+    write_file(tmp_path / "inbox" / "all.parquet", "positions", [impression(1, query=str(n)) for n in range(100)])
+    start_rank_drop_alerts(read_stream(spark, str(tmp_path / "inbox"), "positions"), warehouse).awaitTermination()
+    trail = warehouse["rank_trail"].read()
+    assert trail.count() == 100 and len(trail.inputFiles()) == 2
+
+
+def test_a_replayed_file_can_be_shared_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankshelf.streaming.plumbing.REPLAYED_ROW_GROUP", 200)
+    monkeypatch.setattr("rankshelf.streaming.plumbing.scratch_folder", lambda *_: str(tmp_path / "replay"))
+    write_file(tmp_path / "positions.parquet", "positions", [impression(rank) for rank in range(9000)])
+    replay(Inputs(spark, str(tmp_path)), "positions")
+    files = [pq.read_metadata(path) for path in (tmp_path / "replay" / "positions").glob("*.parquet")]
+    assert [(file.num_rows, file.num_row_groups) for file in files] == [(1000, 5)] * 9
