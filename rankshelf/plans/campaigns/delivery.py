@@ -32,13 +32,14 @@ def delivery_audit(campaigns: DataFrame, positions: DataFrame, watchlists: Watch
     ends = {"start": epoch_micros("starts_at"), "end": F.coalesce(epoch_micros("ends_at"), F.lit(FOR_EVER))}
     running = campaigns.withColumns(ends).where("end > start")
     runs = positions.select("created_at").dropna().distinct()
-    shown = matching.in_scopes(positions.dropna(subset="created_at"), running).select(*matching.SCOPE_RUN).distinct()
+    targeting = matching.Targeting.of(running, positions)
+    shown = targeting.in_scopes(positions.dropna(subset="created_at")).select(*matching.SCOPE_RUN).distinct()
     listed = _under_targets(running, lambda own: F.array(_exactly(own), F.lit("any")))
     asking = _under_targets(running, _compatible_with)
 
     events = stack(
         _entries(runs, "runs", epoch_micros("created_at")),
-        _entries(shown.select("scope.*", "created_at"), "shown", epoch_micros("created_at")),
+        _entries(targeting.scopes.decode(shown), "shown", epoch_micros("created_at")),
         _entries(listed, "starts", F.col("start")),
         _entries(listed, "ends", F.col("end") - 1),
     )

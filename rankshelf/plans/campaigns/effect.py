@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, epoch_micros
-from rankshelf.model import LOOKUP, PLACEMENT
+from rankshelf.model import LOOKUP
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.key_codes import KeyCodes
 from rankshelf.plans.campaigns import matching
 from rankshelf.plans.campaigns.step_model import ESTIMATE, estimate_steps
 from rankshelf.plans.ranking.placements import sightings
@@ -31,6 +32,7 @@ LEAST_VARIANCE = 1e-4
 # Assumed where no placement was seen twice without a switch in between.
 UNKNOWN_VARIANCE = 1.0
 Z_95 = 1.96
+MAX_BROADCAST_LOOKUPS = 500_000
 
 
 def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
@@ -42,7 +44,9 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     estimate if the product was not seen both during and outside the campaign ('unmeasurable'), or if another
     campaign was always switched together with it ('confounded').
     """
-    cells = materialize(_placement_series(campaigns, positions))
+    ranked = sightings(positions).where("position >= 1")
+    targeting = matching.Targeting.of(campaigns, ranked)
+    cells = materialize(_placement_series(campaigns, ranked, targeting))
     price_slope, pooled_variance = _fit_quiet_steps(cells)
 
     @F.arrow_udf(ESTIMATE)
@@ -60,8 +64,7 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     levels = F.filter("runs", is_running)["level"]
     promoted = F.exp(F.try_divide(F.aggregate(levels, F.lit(0.0), lambda total, level: total + level), F.size(levels)))
     measured = (
-        matching.with_scope(campaigns)
-        .join(_scope_series(cells, price_slope), "scope")
+        targeting.campaigns.join(_scope_series(cells, price_slope), "scope")
         .withColumns({"promoted_position": promoted, "estimate": estimate(F.transform("runs", for_campaign))})
         .select("campaign_id", "promoted_position", "estimate.*")
     )
@@ -88,36 +91,41 @@ def causal_effect(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _placement_series(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
+def _placement_series(campaigns: DataFrame, ranked: DataFrame, targeting: matching.Targeting) -> DataFrame:
     """Per scope, placement and run: log `rank` and `price` net of the market, and the campaigns running (`dose`)."""
-    ranked = sightings(positions).where("position >= 1")
-    logs = ranked.selectExpr(*matching.CELL, "ln(position) as rank", "ln(price) as price")
-    scoped = matching.in_scopes(logs, campaigns)
-    cells = materialize(scoped.groupBy("scope", *matching.CELL).agg(*_means("rank", "price")))
-    doses = matching.over_running_campaigns(cells.drop("rank", "price"), campaigns, F.sum, F.lit(1), "dose")
+    scoped = _with_logs(targeting.in_scopes(ranked, "city"))
+    cells = materialize(scoped.groupBy("scope", *matching.CELL, "city").agg(*_means("rank", "price")))
+    doses = matching.over_running_campaigns(cells.select("scope", *matching.CELL), targeting, F.sum, F.lit(1), "dose")
+    market = materialize(_market_movement(ranked, campaigns, targeting.placements))
     net = "rank as level", "rank - market_rank as rank", "price - market_price as price"
     return (
         cells.join(doses, list(matching.CELL), "left")
-        .join(_market_movement(logs, campaigns), list(LOOKUP), "left")
+        .join(F.broadcast(market) if market.count() <= MAX_BROADCAST_LOOKUPS else market, list(LOOKUP), "left")
         .fillna(0, ["dose", "market_rank", "market_price"])
         .selectExpr("scope", *matching.CELL, "dose", *net)
     )
 
 
-def _market_movement(logs: DataFrame, campaigns: DataFrame) -> DataFrame:
+def _market_movement(ranked: DataFrame, campaigns: DataFrame, placements: KeyCodes) -> DataFrame:
     """Per run and city: how far the placements that are never advertised stand from their own norms."""
-    controls = logs.join(campaigns, ["brand", "query"], "left_anti")
-    norms = group_figures(controls, PLACEMENT, F.avg("rank").alias("usual_rank"), F.avg("price").alias("usual_price"))
+    controls = placements.listed().join(campaigns, ["brand", "query"], "left_anti").select("placement", "city")
+    rows, usual = placements.encode(ranked), (F.avg("rank").alias("usual_rank"), F.avg("price").alias("usual_price"))
+    norms = materialize(_with_logs(rows).groupBy("placement").agg(*usual).join(controls, "placement"))
     return (
-        controls.join(norms, list(PLACEMENT))
+        _with_logs(rows.join(norms, "placement"))
         .groupBy(*LOOKUP)
         .agg(F.expr("avg(rank - usual_rank) as market_rank"), F.expr("avg(price - usual_price) as market_price"))
     )
 
 
+def _with_logs(rows: DataFrame) -> DataFrame:
+    """Add log `rank`, and take the log of `price`. This comes after a shuffle, since whole numbers compress better."""
+    return rows.withColumns({"rank": F.ln("position"), "price": F.ln("price")})
+
+
 def _fit_quiet_steps(cells: DataFrame) -> tuple[float, float]:
     """From one run to the next without a switch: the slope of rank on price, and the variance of a run's noise."""
-    in_time = Window.partitionBy("scope", *PLACEMENT).orderBy("created_at")
+    in_time = Window.partitionBy("placement", "scope").orderBy("created_at")
     steps = cells.select(*[(F.col(name) - F.lag(name).over(in_time)).alias(name) for name in ("rank", "price", "dose")])
     moments = ("avg(price * price)", "avg(price * rank)", "avg(rank * rank)")
     xx, xy, yy = steps.where("dose = 0").fillna(0).selectExpr(*moments).first()
@@ -129,8 +137,8 @@ def _fit_quiet_steps(cells: DataFrame) -> tuple[float, float]:
 
 def _scope_series(cells: DataFrame, price_slope: float) -> DataFrame:
     """Each scope's `runs` in time order, with its placements' mean `value`: what price and rhythm leave unexplained."""
-    placement = Window.partitionBy("scope", *PLACEMENT)
-    same_hour = Window.partitionBy("scope", *PLACEMENT, F.hour("created_at"))
+    placement = Window.partitionBy("placement", "scope")
+    same_hour = Window.partitionBy("placement", "scope", F.hour("created_at"))
     unadvertised = F.when(F.col("dose") == 0, F.col("value"))
     # A run has no say in its own hour's mean, and a mean of few days is pulled towards 0 as if by one more.
     others_sum = F.zeroifnull(F.sum(unadvertised).over(same_hour)) - F.zeroifnull(unadvertised)

@@ -21,8 +21,9 @@ def daily_ledger(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     the latest run. An impression is paid if a campaign for its product, phrase and city was running.
     """
     totals = as_totals(positions.dropna(subset=["brand", "created_at"]))
-    cells = materialize(roll_up(matching.in_scopes(totals, campaigns), "scope", *matching.CELL, "day"))
-    paid = matching.over_running_campaigns(cells, campaigns, F.max, F.lit(True), "covered")
+    targeting = matching.Targeting.of(campaigns, totals)
+    cells = materialize(roll_up(targeting.in_scopes(totals, "brand"), "scope", *matching.CELL, "brand", "day"))
+    paid = matching.over_running_campaigns(cells, targeting, F.max, F.lit(True), "covered")
     entries = stack(
         totals.select("brand", "day", *COUNTED),
         paid.select("brand", "day", *[F.col(name).alias(f"paid_{name}") for name in COUNTED]),

@@ -4,27 +4,55 @@ A campaign's *scope* is its brand, phrase, title and city, of which the last two
 An impression therefore lies in at most four scopes. The history is reduced to one row per scope and
 run before it meets the campaigns, so a campaign meets at most one row per run of its own days, however
 many impressions or other campaigns share its brand and phrase.
+
+Texts are compared once per distinct placement. The impressions carry only codes, of `placement` and `scope`.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.model import PLACEMENT
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.key_codes import KeyCodes
 from rankshelf.operators.periods import Span, join_periods
+from rankshelf.sources.scratch import materialize
 
-CELL = (*PLACEMENT, "created_at")
+CELL = ("placement", "created_at")
 SCOPE_RUN = ("scope", "created_at")
 
 
-def with_scope(campaigns: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Targeting:
+    """The `campaigns` with the code of their `scope`, and `links` from each placement to the scopes it lies in."""
+
+    campaigns: DataFrame
+    links: DataFrame
+    placements: KeyCodes
+    scopes: KeyCodes
+
+    @classmethod
+    def of(cls, campaigns: DataFrame, rows: DataFrame) -> "Targeting":
+        """Match the placements that occur in `rows` to `campaigns`."""
+        placements = KeyCodes.of(rows, PLACEMENT, "placement")
+        links = materialize(_in_scopes(placements.listed(), campaigns))
+        scopes = KeyCodes.of(links.select("scope.*").union(campaigns.select(*PLACEMENT)), PLACEMENT, "scope")
+        links = scopes.encode(links.select("placement", F.struct(*PLACEMENT).alias("texts"), "scope.*"))
+        return cls(scopes.encode(campaigns), links.select("placement", "scope", "texts.*"), placements, scopes)
+
+    def in_scopes(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Each row once for every `scope` that it lies in, whatever the time, with its placement's `kept` texts."""
+        return self.placements.encode(rows).join(self.links.select("placement", "scope", *kept), "placement")
+
+
+def _with_scope(campaigns: DataFrame) -> DataFrame:
     """The campaigns with their targeting folded into `scope`. As struct fields, nulls compare equal."""
     return campaigns.withColumn("scope", F.struct(*PLACEMENT)).drop(*PLACEMENT)
 
 
-def in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+def _in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each row once for every campaign `scope` that it lies in, whatever the time.
 
     The scopes of a brand and phrase are summed up in a 64-bit Bloom filter per kind of targeting. That
@@ -33,7 +61,7 @@ def in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """
     scope_bit = F.expr("shiftleft(1L, pmod(hash(scope), 64))")
     kinds = (
-        with_scope(campaigns)
+        _with_scope(campaigns)
         .withColumns({"any_name": F.isnull("scope.name"), "any_city": F.isnull("scope.city")})
         .groupBy("scope.brand", "scope.query", "any_name", "any_city")
         .agg(F.bit_or(scope_bit).alias("scope_bits"))
@@ -49,7 +77,7 @@ def in_scopes(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def over_running_campaigns(
-    cells: DataFrame, campaigns: DataFrame, combine: Callable[[Column], Column], value: Column, name: str
+    cells: DataFrame, targeting: Targeting, combine: Callable[[Column], Column], value: Column, name: str
 ) -> DataFrame:
     """Aggregate `value` over the campaigns that cover a placement in a run, into a column `name`.
 
@@ -58,6 +86,6 @@ def over_running_campaigns(
     must be an aggregate like `sum` or `max`.
     """
     runs = cells.select(*SCOPE_RUN).distinct()
-    running = join_periods(runs, with_scope(campaigns), ["scope"], F.col("starts_at"), F.col("ends_at"), Span.of(cells))
+    running = join_periods(runs, targeting.campaigns, ["scope"], F.col("starts_at"), F.col("ends_at"), Span.of(cells))
     covered = cells.join(group_figures(running, SCOPE_RUN, combine(value).alias(name)), list(SCOPE_RUN))
     return covered.groupBy(cells.drop("scope").columns).agg(combine(F.col(name)).alias(name))

@@ -17,8 +17,9 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """
     span = Span.of(positions)
     start, end = F.col("starts_at"), F.coalesce("ends_at", add_hours(span.last, 1))
+    targeting = matching.Targeting.of(campaigns, positions)
     runs = (
-        matching.in_scopes(positions.dropna(subset=["created_at", "position"]), campaigns)
+        targeting.in_scopes(positions.dropna(subset=["created_at", "position"]))
         .groupBy(*matching.SCOPE_RUN)
         .agg(F.count("*").alias("n"), F.sum("position").alias("total"))
     )
@@ -28,7 +29,7 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
         count, total = (f"sum({column}) filter (where {test})" for column in ("n", "total"))
         figures += [F.expr(f"{count} as n_{side}"), F.expr(f"{total} / {count} as avg_{side}")]
 
-    compared = join_periods(runs, matching.with_scope(campaigns), ["scope"], start - (end - start), end, span)
+    compared = join_periods(runs, targeting.campaigns, ["scope"], start - (end - start), end, span)
     return (
         campaigns.select("campaign_id")
         .join(compared.groupBy("campaign_id").agg(*figures), "campaign_id", "left")
@@ -39,13 +40,14 @@ def rank_lift(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
 
 def cost_per_impression(campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Each campaign's spend per impression. Of several running campaigns, the latest to start is credited."""
+    targeting = matching.Targeting.of(campaigns, positions)
     cells = materialize(
-        matching.in_scopes(positions, campaigns)
+        targeting.in_scopes(positions)
         .groupBy("scope", *matching.CELL)
         .agg(F.count("*").alias("impressions"), F.count_if(F.col("position") <= TOP_TEN).alias("top_ten"))
     )
     credited = (
-        matching.over_running_campaigns(cells, campaigns, F.max, F.struct("starts_at", "campaign_id"), "winner")
+        matching.over_running_campaigns(cells, targeting, F.max, F.struct("starts_at", "campaign_id"), "winner")
         .groupBy("winner.campaign_id")
         .agg(F.sum("impressions").alias("impressions"), F.sum("top_ten").alias("top_ten"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rankshelf.catalog import named_queries
+from rankshelf.operators.key_codes import KeyCodes
 from rankshelf.operators.repeats import combine_repeats, thin_hot_keys
 from rankshelf.sources.inputs import Inputs
 from rankshelf.streaming.alerts import start_rank_drop_alerts
@@ -93,3 +94,23 @@ def test_a_replayed_file_can_be_shared_by_several_tasks(spark, tmp_path, monkeyp
     replay(Inputs(spark, str(tmp_path)), "positions")
     files = [pq.read_metadata(path) for path in (tmp_path / "replay" / "positions").glob("*.parquet")]
     assert [(file.num_rows, file.num_row_groups) for file in files] == [(1000, 5)] * 9
+
+
+def assert_runs_travel_without_texts(shuffles: list[set[str]]) -> None:
+    per_run = [columns for columns in shuffles if "created_at" in columns]
+    assert per_run and not any(columns & {"name", "query"} for columns in per_run)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_codes_tell_all_keys_apart_even_if_their_hashes_do_not(spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr("rankshelf.operators.key_codes._hash", lambda key, _: F.xxhash64(*key) % 2)
+    keys = [(a, b) for a in (None, "", "x") for b in (None, "", "x")]
+    rows = spark.createDataFrame([(*key, n) for n, key in enumerate(keys * 2)], "a string, b string, n int")
+    codes = KeyCodes.of(rows, ["a", "b"], "code")
+    assert (dict(codes.encode(rows).dtypes)["code"] == "bigint") != colliding
+    assert_same_rows(codes.decode(codes.encode(rows)), rows)
+
+
+def test_causal_effects_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("campaign_causal_effect", has_sql=False))
