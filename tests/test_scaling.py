@@ -114,3 +114,7 @@ def test_codes_tell_all_keys_apart_even_if_their_hashes_do_not(spark, monkeypatc
 
 def test_causal_effects_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("campaign_causal_effect", has_sql=False))
+
+
+def test_rank_lift_shuffles_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("campaign_rank_lift"))
