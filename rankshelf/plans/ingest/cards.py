@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions import payload
-from rankshelf.model import HTTP_OK, PAGE_DEPTH, SEARCH
+from rankshelf.model import HTTP_OK, PAGE_DEPTH, REQUEST, SEARCH
 from rankshelf.operators.groups import group_figures
+from rankshelf.operators.picking import latest_per_key
+from rankshelf.operators.repeats import thin_hot_keys
 from rankshelf.operators.spreading import spread_if_uneven
 
+# A search with about this many attempts loses its outdated ones before the shuffle.
+HOT_SEARCH_ATTEMPTS = 1000
 # For each field: the card's key that it comes from, and how the value is read.
 CARD_FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "card_id": ("id", payload.json_long),
@@ -53,9 +57,16 @@ def search_results(attempts: DataFrame, depth: int = PAGE_DEPTH) -> DataFrame:
 
     For each page the attempt with the greatest `response_id` counts. A failed or unreadable page has
     no cards, so those of the next page move up.
+
+    Most pages have one attempt, so they are dealt out before they are compared. Otherwise each task would sort
+    all cards of its input split, to drop next to none.
     """
+    attempts, _ = thin_hot_keys(
+        attempts, SEARCH, lambda hot: latest_per_key(hot, REQUEST, "response_id"), HOT_SEARCH_ATTEMPTS
+    )
     latest = [F.max_by("cards", F.when(F.col("page") == page, F.col("response_id"))) for page in range(1, depth + 1)]
-    return attempts.groupBy(*SEARCH).agg(F.flatten(F.array_compact(F.array(*latest))).alias("cards"))
+    searches = attempts.repartition(*SEARCH).groupBy(*SEARCH)
+    return searches.agg(F.flatten(F.array_compact(F.array(*latest))).alias("cards"))
 
 
 def one_row_per_card(results: DataFrame) -> DataFrame:

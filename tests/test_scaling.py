@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rankshelf.catalog import named_queries
 from rankshelf.operators.key_codes import KeyCodes
 from rankshelf.operators.repeats import combine_repeats, thin_hot_keys
+from rankshelf.plans.ingest.cards import ranked_cards
 from rankshelf.sources.inputs import Inputs
 from rankshelf.streaming.alerts import start_rank_drop_alerts
 from rankshelf.streaming.plumbing import read_stream, replay
@@ -118,3 +119,13 @@ def test_causal_effects_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_rank_lift_shuffles_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("campaign_rank_lift"))
+
+
+def test_cards_are_not_sorted_by_the_task_that_parses_them(spark, awkward_dir):
+    plan = ranked_cards(Inputs(spark, awkward_dir).search_responses)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_searches_with_very_many_attempts_give_the_same_cards(run_checked, monkeypatch):
+    monkeypatch.setattr("rankshelf.plans.ingest.cards.HOT_SEARCH_ATTEMPTS", 2)
+    assert len(run_checked("ranked_cards")) == 2
