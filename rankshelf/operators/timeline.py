@@ -11,20 +11,23 @@ from rankshelf.session import local_frame
 from rankshelf.sources.scratch import materialize
 
 MICROS_PER_DAY = 86_400_000_000
+MAX_BROADCAST_MOMENTS = 500_000
 
 
 def number_moments(rows: DataFrame, column: str) -> DataFrame:
     """The distinct non-null times in `column`, each with its `tick` (1, 2, ...) and the `last_tick`.
 
     Times are numbered within their day, in parallel, and shifted by the number of times on earlier days.
-    Only one count per day is collected for that, so nothing is sorted in a single task.
+    Only one count per day is collected for that, so nothing is sorted in a single task. Unless the times are
+    very many, they are marked for broadcast, so that rows get their ticks without a shuffle.
     """
     moments = materialize(rows.select(column).dropna().distinct()).withColumn("day", day_of(column))
     per_day = dict(sorted(moments.groupBy("day").count().collect()))
     *earlier, total = accumulate(per_day.values(), initial=0)
     offsets = local_frame(rows.sparkSession, list(zip(per_day, earlier)), "day date, earlier bigint")
     tick = F.col("earlier") + F.row_number().over(Window.partitionBy("day").orderBy(column))
-    return moments.join(offsets, "day").select(column, tick.alias("tick"), F.lit(total).alias("last_tick"))
+    ticks = moments.join(offsets, "day").select(column, tick.alias("tick"), F.lit(total).alias("last_tick"))
+    return F.broadcast(ticks) if total <= MAX_BROADCAST_MOMENTS else ticks
 
 
 def count_earlier(events: DataFrame, probes: DataFrame, key: str) -> DataFrame:

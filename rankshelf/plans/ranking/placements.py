@@ -1,7 +1,8 @@
 """Reports on placements: one product under one phrase in one city.
 
 Each first reduces the impressions to one row per placement and run or day. A window over a placement
-is then no longer than the calendar, however many rows the placement has.
+is then no longer than the calendar, however many rows the placement has. Those rows carry a code in place
+of the placement's four texts, which are put back only into the results.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from rankshelf.functions import ColumnOrName
 from rankshelf.functions.clock import day_of
 from rankshelf.model import PLACEMENT, PRODUCT, TOP_TEN
+from rankshelf.operators.key_codes import KeyCodes
 from rankshelf.operators.picking import top_per_group
+from rankshelf.operators.repeats import combine_repeats
 from rankshelf.operators.timeline import number_moments
 
 
@@ -19,18 +22,23 @@ def sightings(positions: DataFrame) -> DataFrame:
     return positions.dropna(subset=[*PLACEMENT, "created_at", "position"])
 
 
-def best_positions(positions: DataFrame, period: ColumnOrName = "created_at") -> DataFrame:
-    """Each placement's lowest `position` per run, or per another period. One title may be on several cards."""
-    return sightings(positions).groupBy(*PLACEMENT, period).agg(F.min("position").alias("position"))
+def best_positions(positions: DataFrame, period: ColumnOrName = "created_at") -> tuple[DataFrame, KeyCodes]:
+    """Each `placement`'s lowest `position` per run, or per another period, and the codes of the placements.
+
+    One title may be on several cards. All rows of a placement are in one partition.
+    """
+    seen = sightings(positions).select(*PLACEMENT, period, "position")
+    placements = KeyCodes.of(seen, PLACEMENT, "placement")
+    return combine_repeats(placements.encode(seen), {"position": F.min}, ["placement"]), placements
 
 
 def daily_rank_movers(positions: DataFrame, per_brand: int = 10) -> DataFrame:
     """Per brand and day, the placements whose best position changed most since the day before."""
-    by_day = Window.partitionBy(*PLACEMENT).orderBy("day")
+    best, placements = best_positions(positions, day_of("created_at").alias("day"))
+    by_day = Window.partitionBy("placement").orderBy("day")
     yesterday = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("position").over(by_day))
-    changes = (
-        best_positions(positions, day_of("created_at").alias("day"))
-        .select(*PLACEMENT, "day", yesterday.alias("previous_position"), F.col("position").alias("best_position"))
+    changes = placements.decode(
+        best.select("placement", "day", yesterday.alias("previous_position"), F.col("position").alias("best_position"))
         .withColumn("gain", F.col("previous_position") - F.col("best_position"))
         .where("gain != 0")
     )
@@ -40,10 +48,9 @@ def daily_rank_movers(positions: DataFrame, per_brand: int = 10) -> DataFrame:
 
 def top_products_per_query(positions: DataFrame, per_search: int = 3) -> DataFrame:
     """Per phrase and city, the products that are in the top ten most often."""
-    records = (
-        best_positions(positions)
-        .groupBy(*PLACEMENT)
-        .agg(
+    best, placements = best_positions(positions)
+    records = placements.decode(
+        best.groupBy("placement").agg(
             F.count_if(F.col("position") <= TOP_TEN).alias("top_ten"),
             F.count("*").alias("searches"),
             F.min("position").alias("best_position"),
@@ -56,11 +63,12 @@ def top_products_per_query(positions: DataFrame, per_search: int = 3) -> DataFra
 
 def visibility_spells(positions: DataFrame) -> DataFrame:
     """Each unbroken sequence of runs that show a placement. An hour without any run breaks nothing."""
-    seen = best_positions(positions).join(number_moments(positions, "created_at"), "created_at")
-    runs_missed = F.col("tick") - F.row_number().over(Window.partitionBy(*PLACEMENT).orderBy("tick"))
-    return (
+    best, placements = best_positions(positions)
+    seen = best.join(number_moments(positions, "created_at"), "created_at")
+    runs_missed = F.col("tick") - F.row_number().over(Window.partitionBy("placement").orderBy("tick"))
+    return placements.decode(
         seen.withColumn("spell", runs_missed)
-        .groupBy(*PLACEMENT, "spell")
+        .groupBy("placement", "spell")
         .agg(
             F.min("created_at").alias("first_run"),
             F.max("created_at").alias("last_run"),

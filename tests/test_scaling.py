@@ -129,3 +129,7 @@ def test_cards_are_not_sorted_by_the_task_that_parses_them(spark, awkward_dir):
 def test_searches_with_very_many_attempts_give_the_same_cards(run_checked, monkeypatch):
     monkeypatch.setattr("rankshelf.plans.ingest.cards.HOT_SEARCH_ATTEMPTS", 2)
     assert len(run_checked("ranked_cards")) == 2
+
+
+def test_spells_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("visibility_spells"))
