@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import SECONDS_PER_HOUR, epoch_micros
 from rankshelf.model import PLACEMENT, PRODUCT
+from rankshelf.operators.key_codes import KeyCodes
+from rankshelf.operators.repeats import combine_repeats
 
 OFFER = (*PRODUCT, "city")
 NEGLIGIBLE_SLOPE = 1e-9
@@ -12,23 +14,25 @@ NEGLIGIBLE_SLOPE = 1e-9
 
 def price_periods(positions: DataFrame) -> DataFrame:
     """Each stretch of runs in which a product kept its price in a city. Runs without it break nothing."""
-    by_run = Window.partitionBy(*OFFER).orderBy("created_at")
+    runs, offers = _offer_runs(positions.where("price >= 0"))
+    by_run = Window.partitionBy("offer").orderBy("created_at")
     whole = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = _offer_runs(positions.where("price >= 0")).withColumns(
+    numbered = runs.withColumns(
         {
             "previous_price": F.lag("price").over(by_run),
             "number": F.row_number().over(by_run),
             "beyond_last": F.count("*").over(whole) + 1,
         }
     )
-    return numbered.where("not price <=> previous_price").select(
-        *OFFER,
+    periods = numbered.where("not price <=> previous_price").select(
+        "offer",
         F.col("created_at").alias("valid_from"),
         F.lead("created_at").over(by_run).alias("valid_to"),
         "price",
         "previous_price",
         (F.coalesce(F.lead("number").over(by_run), "beyond_last") - F.col("number")).alias("runs"),
     )
+    return offers.decode(periods)
 
 
 def rank_around_price_changes(positions: DataFrame, hours: int = 24) -> DataFrame:
@@ -38,7 +42,7 @@ def rank_around_price_changes(positions: DataFrame, hours: int = 24) -> DataFram
     to impressions and one sort serves everything.
     """
     span = hours * SECONDS_PER_HOUR * 1_000_000
-    by_time = Window.partitionBy(*OFFER).orderBy("micros")
+    by_time = Window.partitionBy("offer").orderBy("micros")
 
     def before(offset: int):
         return by_time.rangeBetween(Window.unboundedPreceding, offset - 1)
@@ -53,14 +57,15 @@ def rank_around_price_changes(positions: DataFrame, hours: int = 24) -> DataFram
         mean = F.try_divide(between("position_sum", *bounds), count)
         figures += [count.alias(f"n_{side}"), mean.alias(f"avg_{side}")]
 
-    runs = _offer_runs(positions).withColumn("micros", epoch_micros("created_at"))
-    return runs.select(
-        *OFFER,
+    runs, offers = _offer_runs(positions)
+    compared = runs.withColumn("micros", epoch_micros("created_at")).select(
+        "offer",
         F.col("created_at").alias("changed_at"),
         F.last("price", ignorenulls=True).over(before(0)).alias("previous_price"),
         "price",
         *figures,
-    ).where("price != previous_price")
+    )
+    return offers.decode(compared.where("price != previous_price"))
 
 
 def price_rank_elasticity(positions: DataFrame) -> DataFrame:
@@ -89,14 +94,18 @@ def price_rank_elasticity(positions: DataFrame) -> DataFrame:
     )
 
 
-def _offer_runs(positions: DataFrame) -> DataFrame:
-    """One row per product, city and run: its lowest real price under any phrase, and its position totals."""
-    return (
-        positions.dropna(subset=[*OFFER, "created_at"])
-        .groupBy(*OFFER, "created_at")
-        .agg(
-            F.min(F.when(F.col("price") >= 0, F.col("price"))).alias("price"),
-            F.count("position").alias("position_count"),
-            F.sum("position").alias("position_sum"),
-        )
+def _offer_runs(positions: DataFrame) -> tuple[DataFrame, KeyCodes]:
+    """One row per `offer` and run: its lowest real price under any phrase, and its position totals.
+
+    An offer is the code of a product in a city; the codes are returned too. All its rows are in one partition.
+    """
+    seen = positions.dropna(subset=[*OFFER, "created_at"]).selectExpr(
+        *OFFER,
+        "created_at",
+        "if(price >= 0, price, null) as price",
+        "bigint(position is not null) as position_count",
+        "bigint(position) as position_sum",
     )
+    offers = KeyCodes.of(seen, OFFER, "offer")
+    figures = {"price": F.min, "position_count": F.sum, "position_sum": F.sum}
+    return combine_repeats(offers.encode(seen), figures, ["offer"]), offers

@@ -133,3 +133,7 @@ def test_searches_with_very_many_attempts_give_the_same_cards(run_checked, monke
 
 def test_spells_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("visibility_spells"))
+
+
+def test_price_periods_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("price_history_periods"))
