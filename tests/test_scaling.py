@@ -137,3 +137,7 @@ def test_spells_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_price_periods_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("price_history_periods"))
+
+
+def test_level_shifts_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("rank_level_shifts", has_sql=False))
