@@ -141,3 +141,7 @@ def test_price_periods_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_level_shifts_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("rank_level_shifts", has_sql=False))
+
+
+def test_price_changes_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("price_change_rank_effect"))
