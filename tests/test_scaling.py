@@ -145,3 +145,7 @@ def test_level_shifts_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_price_changes_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("price_change_rank_effect"))
+
+
+def test_top_products_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("top_products_per_query"))
