@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.clock import hour_of, week_of
 from rankshelf.model import CARDS_PER_PAGE, SEARCH, TOP_TEN
+from rankshelf.operators.key_codes import KeyCodes
+from rankshelf.operators.repeats import combine_repeats
 from rankshelf.operators.timeline import number_moments
 from rankshelf.plans.history.totals import as_totals, mean_of, roll_up
 from rankshelf.sources.scratch import materialize
@@ -95,10 +97,11 @@ def head_to_head(positions: DataFrame) -> DataFrame:
     which is no longer than the brand watchlist however many rows the search holds. Equal line-ups are
     counted together, a long one is shared out in blocks, and duels are added up in the task that finds them.
     """
-    ranked = positions.dropna(subset=[*SEARCH, "brand", "position"])
-    best = ranked.groupBy(*SEARCH, "brand").agg(F.min("position").alias("best"))
+    ranked = positions.select(*SEARCH, "brand", F.col("position").alias("best")).dropna()
+    shelves, search = KeyCodes.of(ranked, ["city", "query"], "shelf"), ["shelf", "created_at"]
     line_ups = (
-        best.groupBy(*SEARCH)
+        combine_repeats(shelves.encode(ranked), {"best": F.min}, search)
+        .groupBy(*search)
         .agg(F.sort_array(F.collect_list(F.struct("brand", "best"))).alias("line_up"))
         .where("size(line_up) > 1")
         .withColumn("block_start", F.expr(f"explode(sequence(1, size(line_up), {BRANDS_PER_BLOCK}))"))

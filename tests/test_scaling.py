@@ -149,3 +149,7 @@ def test_price_changes_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_top_products_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("top_products_per_query"))
+
+
+def test_line_ups_shuffle_codes_in_place_of_texts(run_checked):
+    assert_runs_travel_without_texts(run_checked("brand_head_to_head"))
