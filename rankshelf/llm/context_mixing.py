@@ -12,10 +12,10 @@ bits, so a corpus is reduced to its distinct events and their counts before any
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rankshelf.llm.lookup import KeyIndex
 from rankshelf.llm.spans import WORD_BYTES, bounds_of, list_array, mix, scrambled_range, sum_groups, text_bytes
 
 WORD_END, TEXT_END = ord(" "), ord("\n")
@@ -242,17 +242,17 @@ class BitMeter:
     """Adds up the costs of those events of texts that it was given, and lists the others."""
 
     def __init__(self, keys: np.ndarray, costs: np.ndarray):
-        self.index, self.costs = pd.Index(keys), np.append(costs, 0)
+        self.index, self.costs = KeyIndex(keys), np.append(costs, 0)
 
     def measure(self, texts: pa.Array) -> pa.Array:
         """Per text, its `size` in coded bytes, the `cost` of its known events, and the `rare` ones that remain."""
         events, bounds = find_events(texts)
         keys = events.view(np.int64)
-        places = self.index.get_indexer(keys)
+        places = self.index.places(keys)
         rare = np.flatnonzero(places < 0)
         columns = {
             "size": np.diff(bounds).astype(np.int64),
-            "cost": sum_groups(self.costs[places], bounds, np.int64),
+            "cost": sum_groups(self.costs.take(places), bounds, np.int64),
             "rare": list_array(keys[rare], np.searchsorted(rare, bounds)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
