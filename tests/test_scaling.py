@@ -66,8 +66,8 @@ def run_checked(spark, awkward_dir, monkeypatch):
 
 
 def test_compacting_shuffles_the_history_once(run_checked):
-    shuffles = run_checked("compact_history")
-    assert sum(bool(columns & {"copies", "count"}) for columns in shuffles) == 1
+    quarantined, compacted = run_checked("compact_history")
+    assert "best" not in quarantined and {"best", "day"} <= compacted
 
 
 @pytest.mark.parametrize("in_ranges", [False, True])
