@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankshelf.session import run_together
 from rankshelf.sources.scratch import materialize
 
 HASH_SEEDS = 3
@@ -21,12 +23,35 @@ class KeyCodes:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], name: str) -> "KeyCodes":
-        """Find a code for the `key` of `rows`. Null is a value like any other.
+        """Find a code for the `key` of `rows`, in which each key may recur anywhere. Null is a value like any other.
 
-        A code is a 64-bit hash, so rows get theirs without a join. It is used only after it has been seen to tell
-        all the keys apart. If no seed does that, each key stands for itself.
+        Every split of a history shows much the same keys. A plain `distinct` would send their texts once per split,
+        which grows with the square of the table. Here one task per core reads on through the splits, so a key is sent
+        at most once per core, and only as the codes of its two halves. The halves, such as the products and the
+        shelves of placements, are far fewer than the keys, and their texts are joined on once per key.
         """
-        keys = materialize(rows.select(*key).distinct())
+        spark, middle = rows.sparkSession, (len(key) + 1) // 2
+        rows = rows.select(*key).coalesce(spark.sparkContext.defaultParallelism)
+        if len(key) == 1:
+            return cls.of_list(rows, name)
+        halves = {f"{name}_head": key[:middle], f"{name}_tail": key[middle:]}
+        head, tail = run_together(spark, [partial(cls.of_list, rows.select(*halves[half]), half) for half in halves])
+        pairs = head.encode(tail.encode(rows)).distinct()
+        return cls._of_distinct(head.decode(tail.decode(pairs)), name)
+
+    @classmethod
+    def of_list(cls, keys: DataFrame, name: str) -> "KeyCodes":
+        """Find a code for the rows of `keys`, which are few or seldom repeated, so that their texts may be shuffled."""
+        return cls._of_distinct(keys.distinct(), name)
+
+    @classmethod
+    def _of_distinct(cls, keys: DataFrame, name: str) -> "KeyCodes":
+        """A code is a 64-bit hash, so rows get theirs without a join.
+
+        It is used only after it has been seen to tell all the keys apart. If no seed does that, each key stands
+        for itself.
+        """
+        keys, key = materialize(keys), keys.columns
         for seed in range(HASH_SEEDS):
             code = _hash(key, seed)
             if keys.groupBy(code).count().where("count > 1").isEmpty():

@@ -38,7 +38,7 @@ class Targeting:
         """Match the placements that occur in `rows` to `campaigns`."""
         placements = KeyCodes.of(rows, PLACEMENT, "placement")
         links = materialize(_in_scopes(placements.listed(), campaigns))
-        scopes = KeyCodes.of(links.select("scope.*").union(campaigns.select(*PLACEMENT)), PLACEMENT, "scope")
+        scopes = KeyCodes.of_list(links.select("scope.*").union(campaigns.select(*PLACEMENT)), "scope")
         links = scopes.encode(links.select("placement", F.struct(*PLACEMENT).alias("texts"), "scope.*"))
         return cls(scopes.encode(campaigns), links.select("placement", "scope", "texts.*"), placements, scopes)
 

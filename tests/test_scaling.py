@@ -153,3 +153,42 @@ def test_top_products_shuffle_codes_in_place_of_texts(run_checked):
 
 def test_line_ups_shuffle_codes_in_place_of_texts(run_checked):
     assert_runs_travel_without_texts(run_checked("brand_head_to_head"))
+
+
+def text_rows_shuffled(plan) -> int:
+    """How many rows with a title or a phrase the shuffles of an executed `plan` have carried."""
+    below = sum(text_rows_shuffled(plan.children().apply(n)) for n in range(plan.children().size()))
+    if plan.nodeName() == "Exchange" and {"name", "query"} & set(plan.schema().fieldNames()):
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+@pytest.fixture
+def texts_sent(spark, tmp_path, monkeypatch):
+    """Runs a query on a history whose splits all show the same placements, and counts the shuffled rows with texts."""
+    session, steps, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.files.openCostInBytes", "1g")
+
+    def watched_write(writer, path):
+        steps.append(writer._df)
+        write(writer, path)
+
+    def run(name: str, splits_per_core: int) -> int:
+        folder = tmp_path / str(splits_per_core)
+        write_file(folder / "ad_campaigns.parquet", "ad_campaigns", [(1, "Ours", "0", "0", None, RUN, None, 100)])
+        for hour in range(splits_per_core * spark.sparkContext.defaultParallelism):
+            rows = [impression(1, RUN + timedelta(hours=hour), name=str(n % 5), query=str(n % 4)) for n in range(20)]
+            write_file(folder / "positions.parquet" / f"{hour}.parquet", "positions", rows)
+        steps.clear()
+        steps.append(named_queries()[name](session, str(folder)))
+        for step in steps:
+            step.collect()
+        return sum(text_rows_shuffled(step._jdf.queryExecution().executedPlan()) for step in steps)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return run
+
+
+def test_rank_lift_sends_no_more_texts_for_more_splits(texts_sent):
+    assert texts_sent("campaign_rank_lift", 3) == texts_sent("campaign_rank_lift", 1) > 0
