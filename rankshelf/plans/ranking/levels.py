@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankshelf.model import PLACEMENT
 from rankshelf.plans.ranking.placements import best_positions
 
 CUTTING = "cost double, levels array<struct<start int, runs bigint, mean double>>"
@@ -32,11 +33,11 @@ def level_shifts(positions: DataFrame, min_runs: int = 6, level_cost: float = 2.
     in_time = F.sort_array(F.collect_list(F.struct("created_at", "position"))).alias("series")
     level = "struct(series[level.start].created_at as first_run, level.runs, exp(level.mean) as typical_position)"
     best, placements = best_positions(positions.where("position >= 1"))
-    return placements.decode(
-        best.groupBy("placement")
-        .agg(F.count("*").alias("runs"), in_time)
+    # The texts are joined on first: after a Python step Spark would deal all results out again for that join.
+    return (
+        placements.decode(best.groupBy("placement").agg(F.count("*").alias("runs"), in_time))
         .withColumn("cutting", cut("series.position"))
-        .selectExpr("placement", "runs", "cutting.cost", f"transform(cutting.levels, level -> {level}) as levels")
+        .selectExpr(*PLACEMENT, "runs", "cutting.cost", f"transform(cutting.levels, level -> {level}) as levels")
     )
 
 

@@ -192,3 +192,8 @@ def texts_sent(spark, tmp_path, monkeypatch):
 
 def test_rank_lift_sends_no_more_texts_for_more_splits(texts_sent):
     assert texts_sent("campaign_rank_lift", 3) == texts_sent("campaign_rank_lift", 1) > 0
+
+
+def test_level_shifts_shuffle_neither_series_nor_levels(run_checked):
+    shuffles = run_checked("rank_level_shifts", has_sql=False)
+    assert shuffles and not any(columns & {"series", "levels"} for columns in shuffles)
