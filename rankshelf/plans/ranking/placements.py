@@ -27,9 +27,11 @@ def best_positions(positions: DataFrame, period: ColumnOrName = "created_at") ->
 
     One title may be on several cards. All rows of a placement are in one partition.
     """
-    seen = sightings(positions).select(*PLACEMENT, period, "position")
+    seen = sightings(positions).select(*PLACEMENT, "position", period)
     placements = KeyCodes.of(seen, PLACEMENT, "placement")
-    return combine_repeats(placements.encode(seen), {"position": F.min}, ["placement"]), placements
+    # Code and position change from row to row. In this order they adjoin, and the shuffle compresses better.
+    coded = placements.encode(seen).select("placement", *seen.drop(*PLACEMENT).columns)
+    return combine_repeats(coded, {"position": F.min}, ["placement"]), placements
 
 
 def daily_rank_movers(positions: DataFrame, per_brand: int = 10) -> DataFrame:

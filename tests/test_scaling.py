@@ -197,3 +197,13 @@ def test_rank_lift_sends_no_more_texts_for_more_splits(texts_sent):
 def test_level_shifts_shuffle_neither_series_nor_levels(run_checked):
     shuffles = run_checked("rank_level_shifts", has_sql=False)
     assert shuffles and not any(columns & {"series", "levels"} for columns in shuffles)
+
+
+def test_top_products_send_no_more_texts_for_more_splits(texts_sent):
+    assert texts_sent("top_products_per_query", 2) == texts_sent("top_products_per_query", 1) > 0
+
+
+def test_a_sighting_is_shuffled_with_its_position_next_to_its_code(spark, awkward_dir):
+    plan = named_queries()["top_products_per_query"](spark, awkward_dir)._jdf.queryExecution()
+    described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    assert re.search(r"\) Exchange\nInput \[3\]: \[placement#\w+, position#\w+, created_at#\w+\]", described)
